@@ -115,3 +115,8 @@ class DayRange:
     def as_frame(self, spark: SparkSession) -> DataFrame:
         """One row per ``date``, for reports that also list the days without data."""
         return spark.range(1, numPartitions=1).select(F.explode(self.as_array()).alias("date"))
+
+
+def handled_by(run_date: date) -> DayRange:
+    """The single day that a run on ``run_date`` handles, as a range."""
+    return DayRange(day_before(run_date), day_before(run_date))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.functions.dates import DayRange, day_before
+from shelfrank.functions.dates import handled_by
 from shelfrank.operators.ranking import number_rows
 from shelfrank.operators.unions import stack_tagged
 from shelfrank.plans.branches import run_together
@@ -38,10 +38,9 @@ from shelfrank.sources.tables import Tables
 def run_to_files(tables: Tables, folder: str, run_date: date, *, depth: int = LIST_DEPTH) -> None:
     """Rank the day before ``run_date``. Running a date twice appends its batch twice."""
     tables.require(*LOGS, ADVERTISERS)
-    day = day_before(run_date)
 
     def events(log: str) -> DataFrame:
-        rows = keep_active(on_days(tables.read(log), DayRange(day, day)), tables.advertisers)
+        rows = keep_active(on_days(tables.read(log), handled_by(run_date)), tables.advertisers)
         return rankable(replace_snapshot(rows, folder, log))
 
     def snapshot(ranking: DataFrame, model: str) -> DataFrame:

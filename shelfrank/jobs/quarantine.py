@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from shelfrank.errors import UnreadableInputError
 from shelfrank.rankings.events import unreadable_dates
 
 
-class UnreadableInputError(ValueError):
-    """A strict run met input that it could not read."""
-
-
 def quarantine_path(output: str, dataset: str, label: object) -> str:
     """Where the run called ``label`` leaves what it could not read of ``dataset``."""
     return f"{output}/quarantine/{dataset}/{label}"

@@ -19,7 +19,7 @@ from shelfrank.rankings.lists import stack_models
 from shelfrank.schemas import ADS_LOG, ADVERTISERS, LOGS, VIEWS_LOG
 from shelfrank.sources.database import embedded_database
 from shelfrank.sources.history import History
-from shelfrank.sources.landing import latest_uploads, upload_lines
+from shelfrank.sources.landing import current_lines
 from shelfrank.sources.tables import Tables
 
 
@@ -48,7 +48,7 @@ def run_daily_from_csv(
     spark: SparkSession, data_dir: str, *, run_date: date = defaults.LANDING_RUN_DATE
 ) -> DataFrame:
     """Both rankings of the day before ``run_date``, published from the uploaded CSV files."""
-    lines = _current_lines(spark, data_dir, (*LOGS, ADVERTISERS))
+    lines = current_lines(Tables(spark, data_dir).uploads, (*LOGS, ADVERTISERS))
     history = landed.run_daily_from_lines(lines, scratch_path(spark, "landed-run"), run_date)
     return stack_models(history.read())
 
@@ -98,7 +98,7 @@ def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the uploaded event files, loaded or quarantined."""
-    lines = _current_lines(spark, data_dir, LOGS)
+    lines = current_lines(Tables(spark, data_dir).uploads, LOGS)
     return landed.ingest_events(lines, scratch_path(spark, "ingest"))
 
 
@@ -106,7 +106,7 @@ def sync_advertiser_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is added, removed and kept when the uploaded list is merged into a copy of the stored."""
     stored_list = scratch_path(spark, "advertisers")
     Tables(spark, data_dir).advertisers.write.parquet(stored_list)
-    lines = _current_lines(spark, data_dir, [ADVERTISERS])
+    lines = current_lines(Tables(spark, data_dir).uploads, [ADVERTISERS])
     return advertiser_list.sync_advertisers(lines, stored_list)
 
 
@@ -148,11 +148,6 @@ def _daily_run(spark: SparkSession, data_dir: str, run_date: date) -> DailyRun:
     return DailyRun(Tables(spark, data_dir), scratch_path(spark, "daily-run"), run_date)
 
 
-def _current_lines(spark: SparkSession, data_dir: str, datasets: Iterable[str]) -> DataFrame:
-    uploads = Tables(spark, data_dir).uploads.where(F.col("dataset").isin(*datasets))
-    return upload_lines(latest_uploads(uploads))
-
-
 def _copy_of_history(tables: Tables) -> str:
     folder = scratch_path(tables.spark, "history")
     History(tables.spark, folder).replace_all(tables.rankings)

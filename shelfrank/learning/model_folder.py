@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.errors import InputError
 from shelfrank.functions.dates import DayRange
 from shelfrank.sources import files
 from shelfrank.sources.tables import table_path
@@ -56,4 +57,4 @@ class ModelFolder:
 def require_later(training_days: DayRange, test_days: DayRange) -> None:
     """Refuse to judge a model on days that do not come after those it has learned from."""
     if test_days.first <= training_days.last:
-        raise ValueError("the test days must come after the training days")
+        raise InputError("the test days must come after the training days")

@@ -18,6 +18,8 @@ VARIATION_KEYS = {
 }
 STABILITY_KEYS = ("advertiser_id_mas_estables", "score")
 
+LEADER_COLUMNS = ("advertiser_id", "score")
+
 
 def json_record(model: str, score: Column) -> Column:
     """One recommendation as a JSON object; a score that JSON cannot hold becomes null."""
@@ -31,6 +33,12 @@ def json_record(model: str, score: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
+def answer_json(answer: DataFrame, model: str) -> str:
+    """The answer to a single lookup as a JSON array."""
+    records = answer.select(json_record(model, F.col("score"))).toLocalIterator()
+    return f"[{','.join(record for (record,) in records)}]"
+
+
 def prepared_answers(rankings: Mapping[str, DataFrame]) -> DataFrame:
     """Each published list as a JSON array ``body`` in served order, for a key-value store."""
 
@@ -84,19 +92,23 @@ def write_statistics_json(history: DataFrame, today: date, folder: str) -> None:
     lines.orderBy("part", "advertiser_id").select("text").write.mode("overwrite").text(folder)
 
 
+def variation_fields() -> list[Column]:
+    """A variation leader's entry: its own model's two keys are filled, the other's are null."""
+    return [
+        F.when(F.col("model") == model, F.col(column)).alias(key)
+        for model, keys in VARIATION_KEYS.items()
+        for key, column in zip(keys, LEADER_COLUMNS)
+    ]
+
+
 def _leader_sections(history: DataFrame, today: date) -> dict[str, DataFrame]:
     return {"variation": variation(history, today), "stability": stability(history)}
 
 
 def _leader_arrays() -> list[Column]:
-    values = (F.col("advertiser_id"), F.col("score"))
     fields = {
-        "variation": [
-            F.when(F.col("model") == model, value).alias(key)
-            for model, keys in VARIATION_KEYS.items()
-            for key, value in zip(keys, values)
-        ],
-        "stability": [value.alias(key) for key, value in zip(STABILITY_KEYS, values)],
+        "variation": variation_fields(),
+        "stability": [F.col(name).alias(key) for key, name in zip(STABILITY_KEYS, LEADER_COLUMNS)],
     }
     order = [F.col("model").eqNullSafe(CTR_MODEL), -F.col("score"), F.col("advertiser_id")]
     return [

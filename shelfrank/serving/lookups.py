@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.errors import UnknownAdvertiserError, UnknownModelError
 from shelfrank.functions.dates import day_before, day_literal
 from shelfrank.rankings.lists import recent, stack_models
 from shelfrank.schemas import LOOKBACK_DAYS, MODELS
@@ -13,14 +14,6 @@ from shelfrank.schemas import LOOKBACK_DAYS, MODELS
 ANSWER_COLUMNS = ("product_id", "model", "score")
 
 
-class UnknownModelError(ValueError):
-    """The requested model is not one of the two."""
-
-
-class UnknownAdvertiserError(ValueError):
-    """The requested advertiser is not in the advertiser list."""
-
-
 def served_order() -> list[Column]:
     """The order of one day's answer. Null scores come first, as a database sorts them."""
     return [F.desc_nulls_first("score"), F.asc_nulls_last("product_id")]

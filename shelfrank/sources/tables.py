@@ -6,14 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank import schemas
+from shelfrank.errors import MissingColumnsError
 from shelfrank.plans.branches import run_for_each
 from shelfrank.sources import files
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that the job needs."""
-
-
 @dataclass(frozen=True)
 class Tables:
     """Parquet tables at ``folder/NAME.parquet``, each one file or a folder of files.

@@ -5,16 +5,25 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfrank.schemas import SCHEMAS
 from shelfrank.sql_checks import equivalent_sql, with_shared_relations
 
+LARGE_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
 
 def may(day: int) -> date:
     return date(2024, 5, day)
@@ -25,8 +34,12 @@ def at(day: int, hour: int = 0, minute: int = 0, second: int = 0, micros: int =
 
 
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
-    schema = to_arrow_schema(SCHEMAS[name])
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    return _typed(rows, SCHEMAS[name])
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(_typed(rows, schema), schema)
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
@@ -49,11 +62,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping(owner: type, method: str, before: bool = False) -> Iterator[None]:
+    """Expect the block to crash just after, or just before, a call of the method."""
+    original = getattr(owner, method)
+
+    def crash(*arguments):
+        if not before:
+            original(*arguments)
+        raise Stop("stopped by the test")
+
+    with patch.object(owner, method, crash), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def select(folder: str, statement: str) -> list[tuple]:
@@ -84,6 +111,11 @@ def assert_matches_sql(result: DataFrame, query, folder: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def _typed(rows: Iterable[tuple], schema: StructType) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(f.name, "list" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
 
