@@ -1 +1 @@
-"""Checks of the logs and of the published history, to be read before a ranking is trusted."""
+"""Checks of the input and of what was published, to be read before a ranking is trusted."""

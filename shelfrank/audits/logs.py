@@ -1,6 +1,7 @@
 """What is wrong with the logs, and what that does to the rankings."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from shelfrank.functions.columns import collect_in_order, sum_if, sums
 from shelfrank.functions.dates import DayRange
 from shelfrank.functions.rates import CLICK, IMPRESSION, is_type
 from shelfrank.operators.ranking import top_k_by_rule
+from shelfrank.operators.rolling import into_rolling_windows
 from shelfrank.rankings import events
-from shelfrank.rankings.variants import into_rolling_windows
 from shelfrank.schemas import ADS_LOG, DAILY_PRODUCT_KEY, LIST_DEPTH, LIST_KEY, VIEWS_LOG
 
+WAIT_HOURS = (0, 1, 3, 6, 12, 24, 48, 96, 168)
+
 
 def quality_profile(views: DataFrame, ads: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Per log and arrival date, the rows that the rankings drop, miss or count twice.
@@ -44,7 +47,7 @@ def quality_profile(views: DataFrame, ads: DataFrame, advertisers: DataFrame) ->
 
 
 def discarded_traffic(views: DataFrame, ads: DataFrame, advertisers: DataFrame) -> DataFrame:
-    """The traffic of unlisted advertisers, with the listed id that each is a likely misspelling of.
+    """The traffic of unlisted advertisers, with the listed id that each probably misspells.
 
     Ids are alike if they differ only in outer spaces and in the case of ASCII letters.
     """
@@ -68,6 +71,34 @@ def discarded_traffic(views: DataFrame, ads: DataFrame, advertisers: DataFrame)
     )
 
 
+def completeness(
+    views: DataFrame, ads: DataFrame, advertisers: DataFrame, waits: Sequence[int] = WAIT_HOURS
+) -> DataFrame:
+    """Per log, the ``share`` of rankable events logged within ``wait_hours`` after their day."""
+    days_late = F.datediff(F.col("logged_at").cast("date"), "date")
+    delays = (
+        events.rankable(events.both_logs(views, ads))
+        .withColumn("hours_late", 24 * (days_late - 1) + F.hour("logged_at"))
+        .groupBy("log", "advertiser_id", F.greatest("hours_late", F.lit(-1)).alias("hours_late"))
+        .count()
+    )
+    figures = [
+        F.struct(
+            F.lit(hours).alias("wait_hours"),
+            F.sum("count").alias("events"),
+            sum_if(F.col("hours_late") < hours, F.col("count")).alias("arrived"),
+        )
+        for hours in waits
+    ]
+    return (
+        events.keep_active(delays, advertisers)
+        .groupBy("log")
+        .agg(F.array(*figures).alias("figures"))
+        .select("log", F.inline("figures"))
+        .withColumn("share", F.col("arrived") / F.col("events"))
+    )
+
+
 def lateness_impact(views: DataFrame, advertisers: DataFrame, depth: int = LIST_DEPTH) -> DataFrame:
     """For each list with views logged after its day, how a run at midnight would have differed.
 

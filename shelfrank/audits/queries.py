@@ -1,8 +1,8 @@
-"""Named queries: audits of the logs and the history in a folder of tables."""
+"""Named queries: audits of the logs, uploads, history and calls in a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.audits import logs, published
+from shelfrank.audits import logs, published, service, uploads
 from shelfrank.defaults import LOGGED_DAYS, RECONCILED_DAYS
 from shelfrank.functions.dates import DayRange
 from shelfrank.rankings.events import on_days
@@ -23,6 +23,12 @@ def inactive_advertiser_traffic(spark: SparkSession, data_dir: str) -> DataFrame
     return logs.discarded_traffic(tables.views, tables.ads, tables.advertisers)
 
 
+def log_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a day has been logged some hours after midnight, for choosing when to run."""
+    tables = Tables(spark, data_dir)
+    return logs.completeness(tables.views, tables.ads, tables.advertisers)
+
+
 def late_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most-viewed lists that a run at midnight computes from incomplete views."""
     tables = Tables(spark, data_dir)
@@ -37,6 +43,17 @@ def traffic_anomalies(
     return logs.view_anomalies(tables.views, tables.advertisers, days.without_first(7))
 
 
+def upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded file's unreadable lines, and whether it only repeats another file."""
+    return uploads.file_health(Tables(spark, data_dir).uploads)
+
+
+def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and endpoint, the lookup calls that were refused, answered or left without a list."""
+    tables = Tables(spark, data_dir)
+    return service.call_outcomes(tables.requests, tables.advertisers, read_history(spark, data_dir))
+
+
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published lists that were damaged by reruns or missing products."""
     return published.damaged_lists(read_history(spark, data_dir))

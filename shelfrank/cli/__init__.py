@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from shelfrank.cli.commands import COMMANDS
 from shelfrank.cli.options import OPTIONS
 from shelfrank.errors import InputError
+from shelfrank.plans.scratch import discard_scratch
 from shelfrank.session import build_session
 
 
@@ -35,11 +36,14 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0, or 1 if its input was refused."""
     arguments = vars(build_parser().parse_args(argv))
-    logging.basicConfig(format="%(message)s")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        arguments.pop("command")(build_session(), **arguments)
+        arguments.pop("command")(spark, **arguments)
     except InputError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    finally:
+        discard_scratch(spark)
     return 0

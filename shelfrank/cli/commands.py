@@ -21,7 +21,7 @@ from shelfrank.jobs.log_store import store_by_day
 from shelfrank.learning.model_folder import ModelFolder
 from shelfrank.learning.segments import segment_advertisers
 from shelfrank.rankings.lists import stack_models
-from shelfrank.schemas import ADVERTISERS, LIST_DEPTH, LOGS
+from shelfrank.schemas import ADVERTISERS, LIST_DEPTH, LOGS, MODELS
 from shelfrank.serving import documents, lookups
 from shelfrank.sources.database import Database
 from shelfrank.sources.landing import folder_lines
@@ -59,16 +59,37 @@ def daily_csv(
     landed.run_daily_from_lines(lines, output, run_date, strict=strict, depth=depth)
 
 
+def backfill_csv(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    run_dates: DayRange,
+    location: Assignments = (),
+    depth: int = LIST_DEPTH,
+    strict: bool = False,
+) -> None:
+    """Publish the rankings of a range of run dates from landed CSV files."""
+    lines = _landed_lines(spark, landing, location, (*LOGS, ADVERTISERS))
+    landed.backfill_from_lines(lines, output, run_dates, strict=strict, depth=depth)
+
+
 def daily_files(
     spark: SparkSession,
-    data: str,
     output: str,
     run_date: date,
+    data: str | None = None,
+    landing: str | None = None,
     location: Assignments = (),
     depth: int = LIST_DEPTH,
 ) -> None:
     """Run the file-only daily job: replace the CSV snapshots and append to the CSV histories."""
-    run_to_files(Tables(spark, data, dict(location)), output, run_date, depth=depth)
+    if bool(data) == bool(landing):
+        raise InputError("give either --data or --landing")
+    if data:
+        run_to_files(Tables(spark, data, dict(location)), output, run_date, depth=depth)
+    else:
+        lines = _landed_lines(spark, landing, location, (*LOGS, ADVERTISERS))
+        landed.run_lines_to_files(lines, output, run_date, depth=depth)
 
 
 def backfill(
@@ -137,15 +158,18 @@ def sync_advertisers(
 
 
 def report(
-    spark: SparkSession, kind: str, output: str, data: str = ".", from_database: bool = False
+    spark: SparkSession,
+    kind: str,
+    output: str,
+    data: str | None = None,
+    location: Assignments = (),
+    from_database: bool = False,
 ) -> None:
     """Replace a CSV report of daily click-through rates or visits."""
     log, compute = reports.REPORTS[kind]
-    if from_database:
-        rows = Database.from_environment(spark).read(log)
-    else:
-        rows = Tables(spark, data).as_stored(log)
-    reports.export_report(compute(rows), output)
+    tables = _tables_or_database(spark, data, location, from_database)
+    rows = tables.read(log) if from_database else tables.as_stored(log)
+    reports.export_report(compute(rows), output, kind)
 
 
 def store_logs(spark: SparkSession, data: str, output: str, location: Assignments = ()) -> None:
@@ -167,45 +191,45 @@ def compact(spark: SparkSession, data: str, output: str, depth: int = LIST_DEPTH
 
 def recommendations(
     spark: SparkSession,
-    data: str,
     advertiser: str,
     model: str,
     today: date,
+    data: str | None = None,
     location: Assignments = (),
     from_database: bool = False,
 ) -> None:
     """Print an advertiser's list of yesterday as JSON."""
-    tables = Tables(spark, data, dict(location))
-    rankings = _rankings(tables, from_database)
-    answer = lookups.recommendations_for(rankings, tables.advertisers, advertiser, model, today)
+    rankings, advertisers = _lookup_tables(spark, data, location, from_database)
+    answer = lookups.recommendations_for(rankings, advertisers, advertiser, model, today)
     print(documents.answer_json(answer, model))
 
 
 def history(
     spark: SparkSession,
-    data: str,
     advertiser: str,
     model: str,
     today: date,
+    data: str | None = None,
     location: Assignments = (),
     from_database: bool = False,
 ) -> None:
     """Print an advertiser's lists of the last seven days as JSON."""
-    tables = Tables(spark, data, dict(location))
-    rankings = _rankings(tables, from_database)
-    answer = lookups.history_for(rankings, tables.advertisers, advertiser, model, today)
+    rankings, advertisers = _lookup_tables(spark, data, location, from_database)
+    answer = lookups.history_for(rankings, advertisers, advertiser, model, today)
     print(documents.answer_json(answer, model))
 
 
 def stats(
     spark: SparkSession,
     today: date,
-    data: str = ".",
+    data: str | None = None,
+    location: Assignments = (),
     output: str | None = None,
     from_database: bool = False,
 ) -> None:
-    """Print the statistics document as JSON, or write it in parts to the output folder."""
-    published = stack_models(_rankings(Tables(spark, data), from_database))
+    """Print the statistics document as JSON, or write it in parts below the output folder."""
+    tables = _tables_or_database(spark, data, location, from_database)
+    published = stack_models({model: tables.read(model) for model in MODELS})
     if output:
         documents.write_statistics_json(published, today, output)
     else:
@@ -277,10 +301,23 @@ def _landed_lines(
     return folder_lines(spark, folders)
 
 
-def _rankings(tables: Tables, from_database: bool) -> dict[str, DataFrame]:
+def _tables_or_database(
+    spark: SparkSession, data: str | None, location: Assignments, from_database: bool
+) -> Tables | Database:
     if from_database:
-        return database_export.read_rankings(Database.from_environment(tables.spark))
-    return tables.rankings
+        return Database.from_environment(spark)
+    if not data:
+        raise InputError("give --data or --from-database")
+    return Tables(spark, data, dict(location))
+
+
+def _lookup_tables(
+    spark: SparkSession, data: str | None, location: Assignments, from_database: bool
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The rankings, and the advertiser list, which comes from files whenever they are given."""
+    tables = _tables_or_database(spark, data, location, from_database)
+    listing = Tables(spark, data, dict(location)) if data else tables
+    return {model: tables.read(model) for model in MODELS}, listing.read(ADVERTISERS)
 
 
 COMMANDS = (
@@ -288,6 +325,7 @@ COMMANDS = (
     daily_csv,
     daily_files,
     backfill,
+    backfill_csv,
     catch_up,
     republish,
     export_database,

@@ -1,6 +1,6 @@
 """The dates that the named queries use unless they are given others.
 
-Nothing in the library reads the clock, so that any run can be repeated.
+No result depends on the clock, so that any run can be repeated.
 """
 
 from datetime import date

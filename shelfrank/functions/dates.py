@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -20,7 +21,15 @@ def event_day(text: Column) -> Column:
 
     A time or zone after a space or ``T`` is ignored, so a zone never moves the day.
     """
-    return F.when(text.rlike(DAY_PREFIX), text.try_cast("date"))
+    # The cast alone would also take signs, padding, longer years and missing parts. Nearly all
+    # text is a bare 2yyy-MM-dd, in which these cheap tests leave no room for any of them.
+    is_plain = (
+        (F.octet_length(text) == 10)
+        & text.startswith("2")
+        & (F.instr(text, "-") == 5)
+        & F.lit(string.digits).contains(F.substring(text, 10, 1))
+    )
+    return F.when(is_plain | text.rlike(DAY_PREFIX), text.try_cast("date"))
 
 
 def dated_name(dataset: Column, day: Column) -> Column:
@@ -38,6 +47,11 @@ def day_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of ``days``."""
+    return day.isin([day_literal(wanted) for wanted in days])
+
+
 def instant_literal(instant: datetime) -> Column:
     """A timestamp constant without a zone; ``lit`` would attach the machine's zone."""
     return F.lit(instant.isoformat()).cast("timestamp_ntz")
@@ -72,6 +86,9 @@ class DayRange:
         if self.last < self.first:
             raise ValueError(f"the range ends on {self.last}, before it starts on {self.first}")
 
+    def __str__(self) -> str:
+        return str(self.first) if self.first == self.last else f"{self.first}_to_{self.last}"
+
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 

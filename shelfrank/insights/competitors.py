@@ -29,7 +29,7 @@ def competing_groups(history: DataFrame) -> DataFrame:
     """
     catalogs = materialize(history.select(*PRODUCT_KEY).distinct())
     first_holder = {"b": F.min("advertiser_id")}
-    links = with_group_totals(with_product(catalogs), ["product_id"], first_holder, "advertiser_id")
+    links = with_group_totals(with_product(catalogs), ["product_id"], first_holder)
     labels = connected_components(links.select(F.col("advertiser_id").alias("a"), "b"))
     members = (
         catalogs.select("advertiser_id")
@@ -38,5 +38,4 @@ def competing_groups(history: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "advertiser_id"))
     )
     group = {"group_id": F.min("advertiser_id"), "group_size": F.count("*")}
-    grouped = with_group_totals(materialize(members), ["component"], group, "advertiser_id")
-    return grouped.drop("component")
+    return with_group_totals(materialize(members), ["component"], group).drop("component")

@@ -9,8 +9,8 @@ from pyspark.sql.types import BinaryType
 from shelfrank.functions.columns import sums
 from shelfrank.functions.dates import DayRange
 from shelfrank.functions.rates import IMPRESSION, is_type
+from shelfrank.operators.rolling import into_rolling_windows
 from shelfrank.rankings import events
-from shelfrank.rankings.variants import into_rolling_windows
 from shelfrank.schemas import ADS_LOG, DATE, LIST_KEY, LONG, TEXT, VIEWS_LOG, schema_of
 from shelfrank.sources.day_table import DayTable
 from shelfrank.sources.tables import table_path
@@ -108,7 +108,7 @@ def daily_quantiles(
 
 
 def catalog_overlap(views: DataFrame, ads: DataFrame, advertisers: DataFrame) -> DataFrame:
-    """Each advertiser's distinct products ``viewed``, ``advertised`` and both, by theta sketches."""
+    """Estimate each advertiser's distinct products ``viewed``, ``advertised`` and ``shared``."""
     sketches = [
         F.theta_sketch_agg(F.when(F.col("log") == log, _product_hash()), SKETCH_BITS).alias(log)
         for log in (VIEWS_LOG, ADS_LOG)

@@ -1,4 +1,5 @@
-SELECT ['advertiser_week', 'advertiser', 'week', 'total'][grouping(advertiser_id, week) + 1] AS level,
+SELECT ['advertiser_week', 'advertiser', 'week', 'total'][grouping(advertiser_id, week) + 1]
+           AS level,
        advertiser_id, week, count(*) AS events,
        count(*) FILTER (type = 'impression') AS impressions,
        count(*) FILTER (type = 'click') AS clicks,

@@ -1,5 +1,6 @@
 WITH lists AS (
-    SELECT model, advertiser_id, date, list(product_id) AS products FROM published_lists GROUP BY ALL
+    SELECT model, advertiser_id, date, list(product_id) AS products
+    FROM published_lists GROUP BY ALL
 )
 SELECT model, advertiser_id, date, len(list_intersect(products, previous)) AS kept,
        len(products) - kept AS entered, len(previous) - kept AS dropped,

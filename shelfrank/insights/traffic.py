@@ -8,6 +8,7 @@ from shelfrank.functions.dates import DayRange, day_literal, week_start
 from shelfrank.functions.rates import ctr_floor_one, ctr_or_zero
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.totals import with_group_totals
+from shelfrank.plans.scratch import reusable
 from shelfrank.rankings.events import active_traffic, keep_active, rankable, type_counts, with_day
 from shelfrank.schemas import LIST_DEPTH, PRODUCT_KEY
 
@@ -19,7 +20,7 @@ def funnel(views: DataFrame, ads: DataFrame, advertisers: DataFrame) -> DataFram
     """Each product's views beside its ad events, with its shares of its advertiser's totals."""
     products = active_traffic(views, ads, advertisers, keys=PRODUCT_KEY).drop("first_seen")
     totals = {"all_views": F.sum("views"), "all_impressions": F.sum("impressions")}
-    return with_group_totals(products, ["advertiser_id"], totals, row_id="product_id").select(
+    return with_group_totals(reusable(products), ["advertiser_id"], totals).select(
         *products.columns,
         ctr_floor_one(F.col("clicks"), F.col("impressions")).alias("ctr"),
         F.try_divide("views", "all_views").alias("view_share"),
@@ -34,12 +35,13 @@ def weekly_rollup(ads: DataFrame) -> DataFrame:
     """
     level = F.lit(list(ROLLUP_LEVELS))[F.grouping_id().cast("int")]
     figures = ("events", "impressions", "clicks")
+    products = F.count_distinct("product_id")
     return (
         with_day(ads)
         .groupBy(*PRODUCT_KEY, week_start(F.col("date")).alias("week"))
         .agg(F.count("*").alias("events"), *type_counts())
         .cube("advertiser_id", "week")
-        .agg(level.alias("level"), *sums(*figures), F.count_distinct("product_id").alias("products"))
+        .agg(level.alias("level"), *sums(*figures), products.alias("products"))
         .select("level", "advertiser_id", "week", *figures, "products")
         .withColumn("ctr", ctr_or_zero(F.col("clicks"), F.col("impressions")))
     )

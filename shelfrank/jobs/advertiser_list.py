@@ -9,30 +9,29 @@ from shelfrank.functions.dates import instant_literal
 from shelfrank.operators.intervals import merge_intervals
 from shelfrank.operators.unions import stack
 from shelfrank.plans.scratch import materialize
-from shelfrank.schemas import ADVERTISERS, SCHEMAS
-from shelfrank.sources import files
+from shelfrank.schemas import ADVERTISERS
 from shelfrank.sources.landing import bind_lines, upload_lines
+from shelfrank.sources.tables import Tables, replace_table
 
 FILE_GROUPS = 256
 
 
-def sync_advertisers(lines: DataFrame, stored_list: str) -> DataFrame:
-    """Make the table at ``stored_list`` hold each id of the landed list files once.
+def sync_advertisers(lines: DataFrame, folder: str) -> DataFrame:
+    """Make the advertiser table in ``folder`` hold each id of the landed list files once.
 
     Returns every id of the old or new list with its ``change`` (added, removed or kept) and the
     number of ``files`` that hold it.
     """
-    spark = lines.sparkSession
+    tables = Tables(lines.sparkSession, folder)
     sources = [_mentions(lines).select("advertiser_id", "file_name").distinct()]
-    if files.exists(spark, stored_list):
-        sources.append(spark.read.schema(SCHEMAS[ADVERTISERS]).parquet(stored_list).dropna())
+    if tables.has(ADVERTISERS):
+        sources.append(tables.advertisers.dropna())
     ids = materialize(
         stack(sources)
         .groupBy("advertiser_id")
         .agg(F.count("file_name").alias("files"), F.max(F.isnull("file_name")).alias("was_stored"))
     )
-    new_list = ids.where(F.col("files") > 0).select("advertiser_id")
-    new_list.write.mode("overwrite").parquet(stored_list)
+    replace_table(ids.where(F.col("files") > 0).select("advertiser_id"), tables.path(ADVERTISERS))
     change = F.when(~F.col("was_stored"), "added").when(F.col("files") == 0, "removed")
     return ids.select("advertiser_id", change.otherwise("kept").alias("change"), "files")
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import sums
-from shelfrank.functions.dates import DayRange, day_literal
-from shelfrank.jobs.quarantine import quarantine_path, screen_dates
+from shelfrank.functions.dates import DayRange, is_among
+from shelfrank.jobs.quarantine import screen_dates
 from shelfrank.operators.unions import stack, stack_tagged
 from shelfrank.plans.branches import run_for_each
 from shelfrank.rankings.events import on_days
@@ -75,7 +75,7 @@ def catch_up_report(history: DataFrame, due: DayRange, published: Iterable[date]
         .withColumn("advertisers", F.lit(1))
     )
     calendar = due.as_frame(history.sparkSession)
-    was_published = F.col("date").isin([day_literal(day) for day in published])
+    was_published = is_among(F.col("date"), published)
     return (
         stack([lists, stack_tagged(dict.fromkeys(MODELS, calendar), "model")])
         .withColumn("action", F.when(was_published, "published").otherwise("kept"))
@@ -92,12 +92,11 @@ def _checked_rankings(
     def check(name: str) -> None:
         tables.require(name)
         if name in LOGS:
-            path = quarantine_path(output, name, f"{span.first}_to_{span.last}")
-            screen_dates(tables.read(name), path, strict)
+            screen_dates(tables.read(name), output, name, span, strict)
 
     run_for_each(tables.spark, (*LOGS, ADVERTISERS), check)
     views, ads = on_days(tables.views, span), on_days(tables.ads, span)
     if len(days) < len(span):
-        wanted = F.col("date").isin([day_literal(day) for day in days])
+        wanted = is_among(F.col("date"), days)
         views, ads = views.where(wanted), ads.where(wanted)
     return rank_both_models(views, ads, tables.advertisers, depth=depth)

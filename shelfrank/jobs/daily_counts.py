@@ -1,12 +1,13 @@
 """A table of daily counts, kept current by weekly batches so that late events correct old days."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import sums
-from shelfrank.functions.dates import day_literal, week_start
+from shelfrank.functions.dates import day_literal, is_among, week_start
 from shelfrank.plans.scratch import materialize
 from shelfrank.rankings.events import both_logs, rankable, traffic_counts
 from shelfrank.schemas import DAILY_PRODUCT_KEY, DATE, LOGS, LONG, TEXT, schema_of
@@ -14,6 +15,8 @@ from shelfrank.sources import files
 from shelfrank.sources.day_table import MergedTable
 from shelfrank.sources.tables import Tables, table_path
 
+logger = logging.getLogger(__name__)
+
 COUNTS_SCHEMA = schema_of(
     date=DATE,
     advertiser_id=TEXT,
@@ -51,10 +54,10 @@ class DailyCounts:
         While the logs still grow, give today as ``before`` to leave out the unfinished week.
         """
         tables.require(*LOGS)
-        pending = materialize(self._unmerged_counts(tables, before))
+        pending = materialize(self._unmerged_counts(tables, before), partition_by="last_batch")
         days_by_batch = dict(pending.groupBy("last_batch").agg(F.collect_set("date")).collect())
-        # A batch that was interrupted is in the journal, and goes first so as not to be lost.
-        interrupted = self.table.last_batch()
+        # An interrupted batch goes first, while the journal still holds what it started from.
+        interrupted = self.table.journal.latest_batch()
         batches = sorted(days_by_batch, key=lambda batch: (str(batch) != interrupted, batch))
         for batch in batches:
             counts = pending.where(F.col("last_batch") == day_literal(batch))
@@ -63,7 +66,7 @@ class DailyCounts:
 
     def _unmerged_counts(self, tables: Tables, before: date | None) -> DataFrame:
         batch = week_start(F.col("logged_at").cast("date"))
-        is_due = ~batch.isin([day_literal(merged) for merged in self.merged_batches()])
+        is_due = ~is_among(batch, self.merged_batches())
         if before:
             is_due &= batch < week_start(day_literal(before))
         events = rankable(both_logs(tables.views, tables.ads).where(is_due))
@@ -71,10 +74,11 @@ class DailyCounts:
 
     def _merge(self, batch: date, counts: DataFrame, days: list[date]) -> None:
         totals = (
-            self.table.read(days)
+            self.table.read_before(batch, days)
             .unionByName(counts)
             .groupBy(*DAILY_PRODUCT_KEY)
             .agg(*sums("views", "impressions", "clicks"), F.max("last_batch").alias("last_batch"))
         )
-        self.table.merge(str(batch), totals, days)
+        self.table.replace_days(totals, days)
         files.write_marker(self.spark, f"{self._merged_folder}/{batch}")
+        logger.info("merged the week of %s into %d days", batch, len(days))

@@ -4,6 +4,7 @@ Its folder holds ``latest/DATASET``, replaced by every run, and ``history/MODEL`
 run appends. It scores clicks without impressions as zero.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,23 +37,37 @@ from shelfrank.sources.tables import Tables
 
 
 def run_to_files(tables: Tables, folder: str, run_date: date, *, depth: int = LIST_DEPTH) -> None:
-    """Rank the day before ``run_date``. Running a date twice appends its batch twice."""
+    """Run the job over the input tables."""
     tables.require(*LOGS, ADVERTISERS)
+    logs = {log: tables.read(log) for log in LOGS}
+    rank_to_files(logs, tables.advertisers, folder, run_date, depth=depth)
+
+
+def rank_to_files(
+    logs: Mapping[str, DataFrame],
+    advertisers: DataFrame,
+    folder: str,
+    run_date: date,
+    *,
+    depth: int = LIST_DEPTH,
+) -> None:
+    """Rank the day before ``run_date``. Running a date twice appends its batch twice."""
+    spark = advertisers.sparkSession
 
     def events(log: str) -> DataFrame:
-        rows = keep_active(on_days(tables.read(log), handled_by(run_date)), tables.advertisers)
+        rows = keep_active(on_days(logs[log], handled_by(run_date)), advertisers)
         return rankable(replace_snapshot(rows, folder, log))
 
     def snapshot(ranking: DataFrame, model: str) -> DataFrame:
         return replace_snapshot(ranking.select(*SCHEMAS[model].names), folder, model)
 
     by_views, by_ctr = run_together(
-        tables.spark,
+        spark,
         lambda: snapshot(rank_by_views(count_views(events(VIEWS_LOG)), depth), VIEWS_MODEL),
         lambda: snapshot(rank_by_ctr_zero(count_ad_events(events(ADS_LOG)), depth), CTR_MODEL),
     )
     run_together(
-        tables.spark,
+        spark,
         lambda: append_batches(by_views, folder, VIEWS_MODEL),
         lambda: append_batches(by_ctr, folder, CTR_MODEL),
     )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import dated_name, event_day
-from shelfrank.jobs.quarantine import quarantine, quarantine_path
+from shelfrank.jobs.quarantine import quarantine
 from shelfrank.operators.unions import stack, stack_tagged
 from shelfrank.plans.branches import run_for_each, run_together
 from shelfrank.rankings.events import on_days
-from shelfrank.schemas import LOGS, SCHEMAS, dated_schema
+from shelfrank.schemas import LOGS, dated_schema
 from shelfrank.sources.day_table import DayTable
 from shelfrank.sources.tables import Tables, table_path
 
@@ -25,13 +25,12 @@ def store_by_day(tables: Tables, output: str) -> DataFrame:
         tables.require(log)
         rows = tables.read(log)
         by_day = DayTable(spark, table_path(output, log), dated_schema(log))
-        undated_path = quarantine_path(output, log, "undated")
-        run_together(
+        without_day = rows.where(event_day(F.col("date")).isNull())
+        undated, _ = run_together(
             spark,
+            lambda: quarantine(without_day, output, log, "undated"),
             lambda: by_day.replace_days(on_days(rows), days=()),
-            lambda: quarantine(rows.where(event_day(F.col("date")).isNull()), undated_path),
         )
-        undated = spark.read.schema(SCHEMAS[log]).parquet(undated_path)
         return stack([by_day.read().select("date", "logged_at"), undated.select("logged_at")])
 
     return (

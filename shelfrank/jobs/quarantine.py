@@ -1,23 +1,34 @@
 """Setting aside input that cannot be read, so that it is neither used nor silently lost."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from shelfrank.errors import UnreadableInputError
 from shelfrank.rankings.events import unreadable_dates
+from shelfrank.sources.tables import replace_table
 
+logger = logging.getLogger(__name__)
 
-def quarantine_path(output: str, dataset: str, label: object) -> str:
-    """Where the run called ``label`` leaves what it could not read of ``dataset``."""
-    return f"{output}/quarantine/{dataset}/{label}"
 
+def quarantine(
+    rejects: DataFrame, output: str, dataset: str, label: object, strict: bool = False
+) -> DataFrame:
+    """Store ``rejects`` at ``output/quarantine/DATASET/LABEL`` and return them as stored.
 
-def quarantine(rejects: DataFrame, path: str, strict: bool = False) -> None:
-    """Replace the rejects at ``path``; a strict run then stops if there are any."""
-    rejects.write.mode("overwrite").parquet(path)
-    if strict and not rejects.sparkSession.read.schema(rejects.schema).parquet(path).isEmpty():
-        raise UnreadableInputError(f"unreadable input was found; see {path}")
+    A rerun with the same label replaces them. A strict run then stops if there are any.
+    """
+    path = f"{output}/quarantine/{dataset}/{label}"
+    stored = replace_table(rejects, path)
+    count = stored.count()
+    if count and strict:
+        raise UnreadableInputError(f"{count} unreadable rows were found; see {path}")
+    logger.info("set aside %d rows at %s", count, path)
+    return stored
 
 
-def screen_dates(log: DataFrame, path: str, strict: bool = False) -> None:
+def screen_dates(
+    rows: DataFrame, output: str, log: str, label: object, strict: bool = False
+) -> None:
     """Quarantine the rows of a raw log whose date text names no day."""
-    quarantine(unreadable_dates(log), path, strict)
+    quarantine(unreadable_dates(rows), output, log, label, strict)

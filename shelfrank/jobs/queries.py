@@ -4,12 +4,11 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank import defaults
 from shelfrank.functions.dates import DayRange
-from shelfrank.jobs import backfill as many_days
 from shelfrank.jobs import advertiser_list, database_export, file_run, landed, reports
+from shelfrank.jobs import backfill as many_days
 from shelfrank.jobs.compaction import compact
 from shelfrank.jobs.daily import DailyRun
 from shelfrank.jobs.daily_counts import DailyCounts
@@ -20,7 +19,7 @@ from shelfrank.schemas import ADS_LOG, ADVERTISERS, LOGS, VIEWS_LOG
 from shelfrank.sources.database import embedded_database
 from shelfrank.sources.history import History
 from shelfrank.sources.landing import current_lines
-from shelfrank.sources.tables import Tables
+from shelfrank.sources.tables import Tables, table_path
 
 
 def run_daily(
@@ -103,11 +102,10 @@ def ingest_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_advertiser_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who is added, removed and kept when the uploaded list is merged into a copy of the stored."""
-    stored_list = scratch_path(spark, "advertisers")
-    Tables(spark, data_dir).advertisers.write.parquet(stored_list)
-    lines = current_lines(Tables(spark, data_dir).uploads, [ADVERTISERS])
-    return advertiser_list.sync_advertisers(lines, stored_list)
+    """Who is added, removed and kept when the uploads are merged into a copy of the list."""
+    tables, folder = Tables(spark, data_dir), scratch_path(spark, "advertisers")
+    tables.advertisers.write.parquet(table_path(folder, ADVERTISERS))
+    return advertiser_list.sync_advertisers(current_lines(tables.uploads, [ADVERTISERS]), folder)
 
 
 def advertiser_list_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +116,13 @@ def advertiser_list_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def ctr_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported daily click-through rate of every advertiser and product."""
     report = reports.daily_ctr(Tables(spark, data_dir).as_stored(ADS_LOG))
-    return reports.export_report(report, scratch_path(spark, "ctr-report"))
+    return reports.export_report(report, scratch_path(spark, "reports"), "ctr")
 
 
 def visits_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported daily number of views of every advertiser and product."""
     report = reports.daily_visits(Tables(spark, data_dir).as_stored(VIEWS_LOG))
-    return reports.export_report(report, scratch_path(spark, "visits-report"))
+    return reports.export_report(report, scratch_path(spark, "reports"), "visits")
 
 
 def store_logs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,12 +33,12 @@ def in_report_order(report: DataFrame) -> DataFrame:
     return report.orderBy(*map(F.asc_nulls_last, REPORT_KEY))
 
 
-def export_report(report: DataFrame, folder: str) -> DataFrame:
-    """Replace the CSV report in ``folder`` and return it as read back.
+def export_report(report: DataFrame, output: str, kind: str) -> DataFrame:
+    """Replace the CSV report at ``output/KIND_report`` and return it as read back.
 
     Its files, taken in the order of their names, hold the rows in report order.
     """
-    return replace_csv(in_report_order(report), folder)
+    return replace_csv(in_report_order(report), f"{output}/{kind}_report")
 
 
 def _dated(log: DataFrame, needed: list[str]) -> DataFrame:

@@ -5,10 +5,6 @@ also covers products and advertisers never seen before. A logistic regression th
 estimate. It learns from how the estimate of the earlier training days fared on the later ones.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -31,67 +27,49 @@ REGULARIZATION = 0.01
 SMALLEST_CHANCE = 1e-6
 FEATURES = 3
 
+COUNTS = ("views", "impressions", "clicks")
+
 
-@dataclass(frozen=True)
-class TrackRecord:
-    """The counts of the past, per product and per advertiser, and the overall rate."""
-
-    products: DataFrame
-    advertisers: DataFrame
-    overall_ctr: float
-
-    @classmethod
-    def of(cls, products: DataFrame) -> TrackRecord:
-        """From ``views``, ``impressions`` and ``clicks`` per advertiser and product."""
-        clicks, impressions = products.agg(*sums("clicks", "impressions")).first()
-        advertisers = products.groupBy("advertiser_id").agg(*sums("clicks", "impressions"))
-        return cls(products, advertisers, (clicks + 0.5) / (impressions + 1))
-
-    def describe(self, pairs: DataFrame) -> DataFrame:
-        """Add to (advertiser, product) rows the estimate's ``log_odds`` and the ``features``."""
-        advertiser_ctr = _shrunk_rate(F.lit(self.overall_ctr), ADVERTISER_PRIOR_IMPRESSIONS, F.col)
-        rates = self.advertisers.select("advertiser_id", advertiser_ctr.alias("advertiser_ctr"))
-        counts = self.products.select(
-            *PRODUCT_KEY, F.struct("views", "impressions", "clicks").alias("past")
-        )
-
-        def past(name: str) -> Column:
-            return F.coalesce(F.col("past")[name], F.lit(0))
-
-        prior = F.coalesce("advertiser_ctr", F.lit(self.overall_ctr))
-        log_odds = _logit(_shrunk_rate(prior, PRODUCT_PRIOR_IMPRESSIONS, past))
-        doubt = PRODUCT_PRIOR_IMPRESSIONS / (past("impressions") + PRODUCT_PRIOR_IMPRESSIONS)
-        features = F.array(
-            doubt * (log_odds - _logit(prior)),
-            doubt * (_logit(prior) - _logit(F.lit(self.overall_ctr))),
-            doubt * (F.log1p(past("views")) - F.log1p(past("impressions"))),
-        )
-        joined = lookup_join(pairs.join(counts, list(PRODUCT_KEY), "left"), rates, ["advertiser_id"], "left")
-        return joined.select(*pairs.columns, log_odds.alias("log_odds"), features.alias("features"))
-
-
-def train(traffic: DataFrame, days: DayRange, folder: ModelFolder) -> None:
-    """Fit to the daily counts of ``days`` and save all that :func:`predict` needs."""
+def period_counts(tables: Tables, days: DayRange) -> DataFrame:
+    """Each product's counts in the first two thirds of ``days`` and in the last (``is_later``).
+
+    A day's ``clicks`` are capped at its impressions, so that one flood does not pass for a good
+    product; ``all_clicks`` are not.
+    """
     is_later = days.without_first(len(days) * 2 // 3).covers(F.col("date"))
+    return (
+        active_traffic(tables.views, tables.ads, tables.advertisers, days)
+        .withColumnRenamed("clicks", "all_clicks")
+        .withColumn("clicks", F.least("all_clicks", "impressions"))
+        .groupBy(*PRODUCT_KEY, is_later.alias("is_later"))
+        .agg(*sums(*COUNTS, "all_clicks"))
+    )
+
+
+def train(periods: DataFrame, folder: ModelFolder) -> None:
+    """Fit to :func:`period_counts` and save all that :func:`predict` needs."""
 
     def save_regression() -> None:
-        earlier = TrackRecord.of(materialize(_per_product(traffic.where(~is_later))))
-        outcomes = _per_product(traffic.where(is_later)).where(F.col("impressions") > 0)
-        _fit(earlier.describe(outcomes)).write().overwrite().save(folder.regression_path)
+        outcomes = periods.where(F.col("is_later") & (F.col("impressions") > 0))
+        examples = _describe(outcomes, periods.where(~F.col("is_later")))
+        _fit(examples).write().overwrite().save(folder.regression_path)
+
+    def save_past() -> None:
+        folder.save("products", periods.groupBy(*PRODUCT_KEY).agg(*sums(*COUNTS)))
 
-    run_together(folder.spark, save_regression, lambda: folder.save("products", _per_product(traffic)))
+    run_together(folder.spark, save_regression, save_past)
 
 
 def predict(pairs: DataFrame, folder: ModelFolder) -> DataFrame:
     """Add ``predicted_ctr``, strictly between 0 and 1, from the model saved in ``folder``."""
-    regression, record = run_together(
+    regression, described = run_together(
         folder.spark,
         lambda: GeneralizedLinearRegressionModel.load(folder.regression_path),
-        lambda: TrackRecord.of(folder.load("products")),
+        lambda: _describe(pairs, folder.load("products")),
     )
-    described = record.describe(pairs).withColumn("features", array_to_vector("features"))
+    predicted = regression.transform(described.withColumn("features", array_to_vector("features")))
     chance = F.least(F.greatest("prediction", F.lit(SMALLEST_CHANCE)), F.lit(1 - SMALLEST_CHANCE))
-    return regression.transform(described).select(*pairs.columns, chance.alias("predicted_ctr"))
+    return predicted.select(*pairs.columns, chance.alias("predicted_ctr"))
 
 
 def train_and_test(
@@ -102,14 +80,14 @@ def train_and_test(
     The baseline predicts the training days' overall rate everywhere.
     """
     require_later(training_days, test_days)
-    traffic, shown = run_together(
+    periods, shown = run_together(
         tables.spark,
-        lambda: materialize(active_traffic(tables.views, tables.ads, tables.advertisers, training_days)),
+        lambda: materialize(period_counts(tables, training_days)),
         lambda: materialize(_shown_products(tables, test_days)),
     )
-    train(traffic, training_days, folder)
+    train(periods, folder)
     predictions = folder.save("predictions", predict(shown, folder))
-    overall = traffic.agg(F.try_divide(F.sum("clicks"), F.sum("impressions"))).scalar()
+    overall = periods.agg(F.try_divide(F.sum("all_clicks"), F.sum("impressions"))).scalar()
     compared = predictions.withColumn("overall_ctr", overall)
     losses = compared.agg(_log_loss("predicted_ctr"), _log_loss("overall_ctr")).first()
     folder.save_report(Report("log loss per impression", *losses))
@@ -122,10 +100,29 @@ def _shown_products(tables: Tables, days: DayRange) -> DataFrame:
     return counts.where(F.col("impressions") > 0).select(*PRODUCT_KEY, "impressions", clicks)
 
 
-def _per_product(traffic: DataFrame) -> DataFrame:
-    # Capping each day's clicks keeps one flood from passing for a good product.
-    capped = traffic.withColumn("clicks", F.least("clicks", "impressions"))
-    return capped.groupBy(*PRODUCT_KEY).agg(*sums("views", "impressions", "clicks"))
+def _describe(pairs: DataFrame, past: DataFrame) -> DataFrame:
+    """Add to products the ``log_odds`` and ``features`` that follow from their ``past`` counts."""
+    all_clicks, all_impressions = past.agg(*sums("clicks", "impressions")).first()
+    overall_ctr = F.lit((all_clicks + 0.5) / (all_impressions + 1))
+    advertiser_ctr = _shrunk_rate(
+        F.sum("clicks"), F.sum("impressions"), overall_ctr, ADVERTISER_PRIOR_IMPRESSIONS
+    )
+    advertisers = past.groupBy("advertiser_id").agg(advertiser_ctr.alias("advertiser_ctr"))
+    products = past.select(*PRODUCT_KEY, F.struct(*COUNTS).alias("past"))
+
+    views, impressions, clicks = (F.coalesce(f"past.{name}", F.lit(0)) for name in COUNTS)
+    prior = F.coalesce("advertiser_ctr", overall_ctr)
+    log_odds = _logit(_shrunk_rate(clicks, impressions, prior, PRODUCT_PRIOR_IMPRESSIONS))
+    doubt = PRODUCT_PRIOR_IMPRESSIONS / (impressions + PRODUCT_PRIOR_IMPRESSIONS)
+    features = F.array(
+        doubt * (log_odds - _logit(prior)),
+        doubt * (_logit(prior) - _logit(overall_ctr)),
+        doubt * (F.log1p(views) - F.log1p(impressions)),
+    )
+    with_past = pairs.join(products, list(PRODUCT_KEY), "left")
+    return lookup_join(with_past, advertisers, ["advertiser_id"], "left").select(
+        *pairs.columns, log_odds.alias("log_odds"), features.alias("features")
+    )
 
 
 def _fit(outcomes: DataFrame) -> GeneralizedLinearRegressionModel:
@@ -145,8 +142,8 @@ def _fit(outcomes: DataFrame) -> GeneralizedLinearRegressionModel:
     return regression.fit(materialize(examples).withColumn("features", array_to_vector("features")))
 
 
-def _shrunk_rate(prior: Column, prior_impressions: int, count) -> Column:
-    return (count("clicks") + prior * prior_impressions) / (count("impressions") + prior_impressions)
+def _shrunk_rate(clicks: Column, impressions: Column, prior: Column, trust: int) -> Column:
+    return (clicks + prior * trust) / (impressions + trust)
 
 
 def _logit(chance: Column) -> Column:

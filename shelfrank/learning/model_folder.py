@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.errors import InputError
 from shelfrank.functions.dates import DayRange
 from shelfrank.sources import files
-from shelfrank.sources.tables import table_path
+from shelfrank.sources.tables import replace_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -37,8 +37,7 @@ class ModelFolder:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table and continue from the stored copy."""
-        rows.write.mode("overwrite").parquet(table_path(self.path, name))
-        return self.spark.read.schema(rows.schema).parquet(table_path(self.path, name))
+        return replace_table(rows, table_path(self.path, name))
 
     def load(self, name: str) -> DataFrame:
         """A stored table."""

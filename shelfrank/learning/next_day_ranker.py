@@ -4,20 +4,23 @@ A linear regression predicts a product's views from fading averages of its earli
 impressions. Impressions let it list products that are advertised but have not been viewed yet.
 """
 
+import math
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import sum_if, sums
 from shelfrank.functions.dates import DayRange, day_literal
 from shelfrank.learning.model_folder import ModelFolder, Report, require_later
 from shelfrank.operators.ranking import top_k
-from shelfrank.operators.unions import stack_tagged
+from shelfrank.plans.branches import run_together
 from shelfrank.plans.scratch import materialize
 from shelfrank.rankings.events import active_traffic
-from shelfrank.rankings.variants import most_viewed_rolling
-from shelfrank.schemas import DAILY_PRODUCT_KEY, LIST_DEPTH, LIST_KEY, PRODUCT_KEY
+from shelfrank.schemas import LIST_DEPTH, LIST_KEY, PRODUCT_KEY
 from shelfrank.sources.tables import Tables
 
 # Each feature averages one count, a day weighing this much of the day after it.
@@ -27,67 +30,56 @@ FEATURES = {
     "recent_impressions": ("impressions", 0.7),
     "usual_impressions": ("impressions", 0.9),
 }
+# Days are weighed in whole millionths. Those add up alike in any order, so equal pasts tie exactly.
+WEIGHT_SCALE = 1_000_000
+
 TARGET_DAYS = 7
 LEAST_VARIANCE = 0.3
+FINEST_CELL = 0.02
 
 
 def candidates(traffic: DataFrame, dates: DayRange) -> DataFrame:
-    """For each date, every product with traffic before it, and its ``features`` from those days.
+    """For each date, every product with traffic before it, and its features from those days.
 
-    Counts are weighed relative to the first date, which lets all days before it be summed once
-    per product rather than once per date.
+    ``views`` is what the product then got on the date itself.
     """
-    first, last = day_literal(dates.first), day_literal(dates.last)
-    age = F.datediff(first, "date") - 1
-    weighed = [
-        F.sum(F.col(count) * (1 - fading) * F.pow(fading, age)).alias(name)
-        for name, (count, fading) in FEATURES.items()
-    ]
-    elapsed = F.datediff("date", first)
-    features = [F.sum(name) * F.pow(fading, elapsed) for name, (_, fading) in FEATURES.items()]
-    return (
-        traffic.where(F.col("date") < last)
-        .repartition(*PRODUCT_KEY)
-        .groupBy(*PRODUCT_KEY, F.greatest(F.date_add("date", 1), first).alias("known_from"))
-        .agg(*weighed)
-        .withColumn("date", F.explode(F.sequence("known_from", last)))
-        .groupBy(*DAILY_PRODUCT_KEY)
-        .agg(F.array(*features).alias("features"))
-    )
+    weights = {fading: _fading_weights(fading) for _, fading in FEATURES.values()}
+
+    def features(age: Column) -> list[Column]:
+        weight = {fading: F.get(by_age, age - 1) for fading, by_age in weights.items()}
+        return [
+            (sum_if(age > 0, F.col(count) * weight[fading]) / WEIGHT_SCALE).alias(name)
+            for name, (count, fading) in FEATURES.items()
+        ]
+
+    return _for_each_date(traffic, dates, features)
 
 
 def train(traffic: DataFrame, days: DayRange, folder: ModelFolder) -> None:
     """Learn to predict each of the last of ``days`` from the days before it, and save the model."""
-    traffic = traffic.where(days.covers(F.col("date")))
     targets = days.without_first(max(len(days) - TARGET_DAYS, 0))
-    outcomes = traffic.where(targets.covers(F.col("date")))
+    examples = _pooled(candidates(traffic.where(days.covers(F.col("date"))), targets))
     # Two examples of "tomorrow is like before" keep the fit defined when there is little data.
     steady = traffic.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(F.col("id").cast("double"), len(FEATURES)), "id"
+        F.lit(1.0).alias("weight"), *(F.col("id").alias(name) for name in (*FEATURES, "views"))
     )
-    # A count varies as much as it is large, so busy products must not dominate the fit.
-    level = sum(F.col("features")[index] for index in range(len(FEATURES))) / len(FEATURES)
-    examples = (
-        candidates(traffic, targets)
-        .join(outcomes, list(DAILY_PRODUCT_KEY), "left")
-        .select("features", F.coalesce("views", F.lit(0)).alias("label"))
-        .union(steady)
-        .withColumn("weight", 1 / (level + LEAST_VARIANCE))
-        .withColumn("features", array_to_vector("features"))
+    vectors = materialize(examples.unionByName(steady)).withColumn(
+        "features", array_to_vector(F.array(*FEATURES))
     )
-    regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3).fit(examples)
-    regression.write().overwrite().save(folder.regression_path)
+    learner = LinearRegression(solver="normal", labelCol="views", weightCol="weight", regParam=1e-3)
+    learner.fit(vectors).write().overwrite().save(folder.regression_path)
 
 
 def recommend(
     traffic: DataFrame, dates: DayRange, folder: ModelFolder, depth: int = LIST_DEPTH
 ) -> DataFrame:
-    """The lists for ``dates`` by the model saved in ``folder``, each from earlier days only."""
+    """The lists for ``dates`` by the model saved in ``folder``, each scored from earlier days."""
     regression = LinearRegressionModel.load(folder.regression_path)
-    terms = [F.col("features")[at] * float(w) for at, w in enumerate(regression.coefficients)]
-    scored = candidates(traffic, dates).withColumn("score", sum(terms) + regression.intercept)
-    ranked = top_k(scored, LIST_KEY, [F.desc("score"), "product_id"], depth)
-    return ranked.select(*LIST_KEY, "position", "product_id", "score")
+    terms = [F.col(name) * float(slope) for name, slope in zip(FEATURES, regression.coefficients)]
+    scored = candidates(traffic, dates).select(
+        *LIST_KEY, "product_id", (sum(terms) + regression.intercept).alias("score"), "views"
+    )
+    return top_k(scored, LIST_KEY, [F.desc("score"), "product_id"], depth)
 
 
 def train_and_test(
@@ -99,18 +91,67 @@ def train_and_test(
     """
     require_later(training_days, test_days)
     days = DayRange(training_days.first, test_days.last)
-    traffic = materialize(active_traffic(tables.views, tables.ads, tables.advertisers, days))
-    train(traffic, training_days, folder)
-    lists = folder.save("predictions", recommend(traffic, test_days, folder))
-
-    viewed = traffic.where(F.col("views") > 0).select(*DAILY_PRODUCT_KEY, "views")
-    baseline = most_viewed_rolling(viewed, test_days.shifted(-1))
-    contestants = {"model": lists, "baseline": baseline.withColumn("date", F.date_add("date", 1))}
-    covered = (
-        stack_tagged(contestants, "by")
-        .select("by", *DAILY_PRODUCT_KEY)
-        .join(viewed.where(test_days.covers(F.col("date"))), list(DAILY_PRODUCT_KEY))
-        .agg(*(sum_if(F.col("by") == name, F.col("views")) for name in contestants))
+    counts = active_traffic(tables.views, tables.ads, tables.advertisers, days)
+    traffic = materialize(counts.drop("clicks", "first_seen"))
+
+    def learned_lists() -> DataFrame:
+        train(traffic, training_days, folder)
+        return folder.save("predictions", recommend(traffic, test_days, folder))
+
+    lists, baseline = run_together(
+        tables.spark, learned_lists, lambda: _covered(_last_weeks_favourites(traffic, test_days))
     )
-    folder.save_report(Report("covered views", *covered.first()))
-    return lists
+    folder.save_report(Report("covered views", _covered(lists), baseline))
+    return lists.select(*LIST_KEY, "position", "product_id", "score")
+
+
+def _for_each_date(
+    traffic: DataFrame, dates: DayRange, figures: Callable[[Column], list[Column]]
+) -> DataFrame:
+    """Aggregate each product's days into ``figures`` of their age, for all dates in one shuffle."""
+
+    def on(day: date) -> Column:
+        age = F.datediff(day_literal(day), "date")
+        views = sum_if(age == 0, F.col("views")).alias("views")
+        return F.struct(day_literal(day).alias("date"), views, *figures(age))
+
+    return (
+        traffic.groupBy(*PRODUCT_KEY)
+        .agg(F.min("date").alias("first_day"), F.array(*map(on, dates)).alias("dates"))
+        .select(*PRODUCT_KEY, "first_day", F.inline("dates"))
+        .where(F.col("first_day") < F.col("date"))
+        .drop("first_day")
+    )
+
+
+def _fading_weights(fading: float) -> Column:
+    """The weights of yesterday, the day before and so on, until they round to nothing."""
+    days = range(math.ceil(math.log(1 / WEIGHT_SCALE, fading)))
+    return F.lit([round(WEIGHT_SCALE * (1 - fading) * fading**day) for day in days])
+
+
+def _pooled(examples: DataFrame) -> DataFrame:
+    """Merge examples of similar features into their weighted mean, which fits the same line.
+
+    A feature's cells double in width, so even the largest log leaves few rows to fit.
+    """
+    # A count varies as much as it is large, so busy products must not dominate the fit.
+    weight = 1 / (sum(map(F.col, FEATURES)) / len(FEATURES) + LEAST_VARIANCE)
+    cells = [F.floor(F.log2(1 + F.col(name) / FINEST_CELL)) for name in FEATURES]
+    columns = (*FEATURES, "views")
+    means = [(F.sum(F.col("weight") * F.col(c)) / F.sum("weight")).alias(c) for c in columns]
+    pooled = examples.withColumn("weight", weight).groupBy(*cells).agg(*sums("weight"), *means)
+    return pooled.select("weight", *columns)
+
+
+def _last_weeks_favourites(traffic: DataFrame, dates: DayRange) -> DataFrame:
+    def last_week(age: Column) -> list[Column]:
+        return [sum_if(age.between(1, 7), F.col("views")).alias("score")]
+
+    scored = _for_each_date(traffic.where(F.col("views") > 0), dates, last_week)
+    viewed = scored.where(F.col("score") > 0)
+    return top_k(viewed, LIST_KEY, [F.desc("score"), "product_id"], LIST_DEPTH)
+
+
+def _covered(lists: DataFrame) -> int:
+    return lists.agg(*sums("views")).first()[0]

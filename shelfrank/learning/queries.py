@@ -22,28 +22,44 @@ def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_probability_model(
-    spark: SparkSession, data_dir: str, *, train: DayRange = TRAINING_DAYS, test: DayRange = LAST_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train: DayRange = TRAINING_DAYS,
+    test: DayRange = LAST_WEEK,
 ) -> DataFrame:
     """The learned chance of a click beside what happened, for the products shown in ``test``."""
     return click_model.train_and_test(Tables(spark, data_dir), _new_folder(spark), train, test)
 
 
 def learned_top_products(
-    spark: SparkSession, data_dir: str, *, train: DayRange = TRAINING_DAYS, test: DayRange = LAST_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train: DayRange = TRAINING_DAYS,
+    test: DayRange = LAST_WEEK,
 ) -> DataFrame:
     """For each day of ``test``, the 20 products per advertiser most likely to be viewed."""
     return next_day_ranker.train_and_test(Tables(spark, data_dir), _new_folder(spark), train, test)
 
 
 def view_forecast(
-    spark: SparkSession, data_dir: str, *, train: DayRange = TRAINING_DAYS, test: DayRange = LAST_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train: DayRange = TRAINING_DAYS,
+    test: DayRange = LAST_WEEK,
 ) -> DataFrame:
     """Each advertiser's forecast and true views for each day of ``test``."""
     return forecast.train_and_test(Tables(spark, data_dir), _new_folder(spark), train, test)
 
 
 def catalog_suggestions(
-    spark: SparkSession, data_dir: str, *, train: DayRange = TRAINING_DAYS, test: DayRange = LAST_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train: DayRange = TRAINING_DAYS,
+    test: DayRange = LAST_WEEK,
 ) -> DataFrame:
     """For each advertiser, 20 products of other advertisers that could suit it."""
     return suggestions.train_and_test(Tables(spark, data_dir), _new_folder(spark), train, test)

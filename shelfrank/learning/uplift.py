@@ -9,7 +9,7 @@ are compared. Products served by the other model that day are left out of both g
 This is an observational estimate: it assumes that calls do not anticipate a product's good days.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import DayRange
@@ -42,9 +42,10 @@ def estimate_uplift(
     units = materialize(_units(traffic, exposure, days))
     stratum_means = {"usual_served": F.avg("served"), "usual_excess": F.avg("excess")}
     stratum = ["model", "outcome", "date", "band"]
-    dose, response = F.col("served") - F.col("usual_served"), F.col("excess") - F.col("usual_excess")
+    dose = F.col("served") - F.col("usual_served")
+    response = F.col("excess") - F.col("usual_excess")
     clusters = (
-        with_group_totals(units, stratum, stratum_means, row_id="advertiser_id")
+        with_group_totals(units, stratum, stratum_means)
         .groupBy("model", "outcome", "advertiser_id")
         .agg(
             F.sum("served").alias("served"),
@@ -56,7 +57,9 @@ def estimate_uplift(
     moved, varied = F.col("moved"), F.col("varied")
     uplift = F.try_divide(F.sum(moved), F.sum(varied))
     squared_misses = (
-        F.sum(moved * moved) - 2 * uplift * F.sum(moved * varied) + uplift**2 * F.sum(varied * varied)
+        F.sum(moved * moved)
+        - 2 * uplift * F.sum(moved * varied)
+        + uplift**2 * F.sum(varied * varied)
     )
     error = F.try_divide(F.sqrt(F.greatest(squared_misses, F.lit(0.0))), F.sum(varied))
     return clusters.groupBy("model", "outcome").agg(
@@ -93,20 +96,19 @@ def _exposure(history: DataFrame, requests: DataFrame, days: DayRange) -> DataFr
 
 
 def _units(traffic: DataFrame, exposure: DataFrame, days: DayRange) -> DataFrame:
-    """Per model, outcome, day and listed product: ``served``, its ``excess`` and traffic ``band``."""
+    """Per model, outcome, day and listed product: ``served``, ``excess`` and traffic ``band``."""
     product = Window.partitionBy(*PRODUCT_KEY)
     is_listed = F.coalesce(*MODELS).isNotNull()
     unlisted_days = F.greatest(len(days) - F.count_if(is_listed).over(product), F.lit(1))
-    measured = [
-        F.struct(
+
+    def measured(outcome: str) -> Column:
+        while_unlisted = F.sum(F.when(is_listed, 0).otherwise(F.col(outcome))).over(product)
+        return F.struct(
             F.lit(outcome).alias("outcome"),
             F.col(outcome).alias("observed"),
-            (F.sum(F.when(is_listed, 0).otherwise(F.col(outcome))).over(product) / unlisted_days).alias(
-                "baseline"
-            ),
+            (while_unlisted / unlisted_days).alias("baseline"),
         )
-        for outcome in OUTCOMES
-    ]
+
     by_model = [F.struct(F.lit(m).alias("model"), F.col(m).alias("served")) for m in MODELS]
     times_served = sum(F.coalesce(model, F.lit(0)) for model in MODELS)
     return (
@@ -115,7 +117,7 @@ def _units(traffic: DataFrame, exposure: DataFrame, days: DayRange) -> DataFrame
         .groupBy(*DAILY_PRODUCT_KEY)
         .agg(*(F.max(name).alias(name) for name in (*OUTCOMES, *MODELS)))
         .fillna(0, list(OUTCOMES))
-        .withColumn("measured", F.array(*measured))
+        .withColumn("measured", F.array(*map(measured, OUTCOMES)))
         .select("*", F.inline(F.array(*by_model)))
         .where(times_served == F.col("served"))
         .select("model", "date", "advertiser_id", "served", F.inline("measured"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.plans.sizing import is_small
@@ -32,53 +32,12 @@ def lookup_join(
     return joined.select(*rows.columns, *added)
 
 
-def as_of_join(
-    probes: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    value: str,
-    slot: Column | None = None,
-) -> DataFrame:
-    """Add to each probe ``match``: the latest fact with equal keys at or before its time ``at``.
+def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup_join` for a lookup that may itself hold one key very many times.
 
-    ``match`` is a struct of the fact's ``at`` and ``value``, or null. Facts of one moment go to
-    the highest value; null keys match nothing. No pairs are formed: both sides are reduced to
-    distinct moments, along which the latest fact is carried forward. Where a key can have very
-    many moments, ``slot`` is a coarser time by which they are split over tasks.
+    The copies of a row are made in the task where it lies, so even a join that needs no shuffle
+    first deals each key's rows out over the cluster.
     """
-    marks = (
-        facts.select(*keys, at, value, F.lit(False).alias("_probed"))
-        .unionByName(probes.select(*keys, at, F.lit(True).alias("_probed")), True)
-        .dropna(subset=list(keys))
-    )
-    fact = F.when(F.max(value).isNotNull(), F.struct(at, F.max(value).alias(value)))
-    moments = marks.groupBy(*keys, at).agg(fact.alias("match"), F.max("_probed").alias("_probed"))
-    if slot is None:
-        answers = _carry_to_probes(moments, keys, at)
-    else:
-        answers = _carry_across_slots(moments.withColumn("_slot", slot), keys, at)
-    return lookup_join(probes, answers.select(*keys, at, "match"), [*keys, at], "left", FEW_SALTS)
-
-
-def _carry_to_probes(moments: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
-    return moments.withColumn("match", F.last("match", True).over(so_far)).where("_probed")
-
-
-def _carry_across_slots(moments: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    """Answer from the probe's own slot, or else from the last fact of any earlier slot."""
-    slot_keys = [*keys, "_slot"]
-    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
-        moments.groupBy(*slot_keys)
-        .agg(F.max("match").alias("match"), F.max("_probed").alias("_probed"))
-        .withColumn("_inherited", F.last("match", True).over(earlier))
-        .where("_probed")
-        .select(*slot_keys, "_inherited")
-    )
-    return (
-        _carry_to_probes(moments, slot_keys, at)
-        .join(inherited, slot_keys)
-        .withColumn("match", F.coalesce("match", "_inherited"))
-    )
+    if is_small(lookup):
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+    return lookup_join(rows, lookup, keys)

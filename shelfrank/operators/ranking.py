@@ -5,10 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.skew import ROWS_PER_TASK, by_group_size
 from shelfrank.plans.scratch import materialize
-from shelfrank.plans.sizing import is_small
-
-ROWS_PER_TASK = 1_000_000
 
 Order = Sequence[Column | str]
 
@@ -46,19 +44,17 @@ def number_rows(
 ) -> DataFrame:
     """All rows with a bigint ``position`` from 1 within their group; keys must not be null.
 
-    A window does it as long as every group fits one task. Otherwise the rows are sorted over the
-    whole cluster, and each slice continues the count of the slices before it.
+    A window does it for the groups that fit a task. Larger groups are sorted over the whole
+    cluster, and each slice continues the count of the slices before it.
     """
-    if is_small(rows) or not has_group_above(rows, keys, rows_per_task):
-        numbered = _number_in_one_task(rows, keys, order)
-        return numbered.withColumn("position", F.col("position").cast("long"))
-    return _number_in_slices(rows, keys, order)
-
-
-def has_group_above(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    """Whether any group has more than ``limit`` rows. Runs one pre-aggregated count."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return not sizes.where(F.col("_rows") > limit).isEmpty()
+    numbered = by_group_size(
+        rows,
+        keys,
+        lambda ordinary: _number_in_one_task(ordinary, keys, order),
+        lambda oversized: _number_in_slices(oversized, keys, order),
+        rows_per_task,
+    )
+    return numbered.withColumn("position", F.col("position").cast("long"))
 
 
 def _number_in_one_task(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -76,7 +72,7 @@ def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Dat
         .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     so_far = Window.partitionBy(*keys).orderBy("_slice")
-    shifts = (
+    shifts = materialize(
         sliced.groupBy(*keys, "_slice")
         .agg(F.max("_id").alias("_last_id"), F.count("*").alias("_rows"))
         .select(*keys, "_slice", (F.sum("_rows").over(so_far) - F.col("_last_id")).alias("_shift"))

@@ -50,7 +50,8 @@ def nearest_sets(members: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     met, tails = materialize(met), materialize(_with_tails(crowded))
     last_places = _nearest(met, k).where(F.col("position") == k)
     bars = materialize(last_places.select("owner", F.col("similarity").alias("bar")))
-    candidates = stack([met, _unmet_candidates(tails, bars, k)]).groupBy(*PAIR).agg(*sums("uncrowded"))
+    unmet = _unmet_candidates(tails, bars, k)
+    candidates = stack([met, unmet]).groupBy(*PAIR).agg(*sums("uncrowded"))
     return _nearest(_with_exact_overlap(candidates, tails, bars), k)
 
 

@@ -5,45 +5,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.plans.sizing import is_small
-
-HOT_GROUPS = 10_000
+from shelfrank.operators.joins import lookup_join
+from shelfrank.operators.skew import ROWS_PER_TASK, by_group_size
+from shelfrank.plans.scratch import materialize
 
 
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
     totals: Mapping[str, Column],
-    row_id: str,
-    hot_groups: int = HOT_GROUPS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add a column per aggregate in ``totals``, taken over all rows with equal ``keys``.
 
-    A window alone would put each group into one task. So the totals of the ``hot_groups`` largest
-    groups are aggregated beforehand and broadcast, and their rows pass the window scattered by
-    ``row_id``. Any other group has at most one ``hot_groups``-th of the rows.
+    A window does it for the groups that fit a task. The totals of larger groups are aggregated and
+    joined back, and being few they are broadcast, so those groups' rows are not shuffled at all.
     """
-    if is_small(rows):
+
+    def over_window(part: DataFrame) -> DataFrame:
         group = Window.partitionBy(*keys)
-        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
-
-    all_totals = F.struct(*(total.alias(name) for name, total in totals.items()))
-    hot = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), all_totals.alias("_totals"))
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(hot_groups)
-        .select(*(F.col(key).alias(f"_hot_{key}") for key in keys), "_totals")
-    )
-    same_group = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    is_hot = F.col("_totals").isNotNull()
-    group = Window.partitionBy(*keys, "_scatter")
-    attached = [
-        F.when(is_hot, F.col("_totals")[name]).otherwise(total.over(group)).alias(name)
-        for name, total in totals.items()
-    ]
-    return (
-        rows.join(F.broadcast(hot), same_group, "left")
-        .withColumn("_scatter", F.when(is_hot, F.col(row_id)))
-        .select(*rows.columns, *attached)
-    )
+        return part.withColumns({name: total.over(group) for name, total in totals.items()})
+
+    def joined_back(part: DataFrame) -> DataFrame:
+        # Inside a struct, null keys are equal to each other, as they are for a window.
+        keyed = part.withColumn("_group", F.struct(*keys))
+        named_totals = [total.alias(name) for name, total in totals.items()]
+        groups = materialize(keyed.groupBy("_group").agg(*named_totals))
+        return lookup_join(keyed, groups, ["_group"]).drop("_group")
+
+    return by_group_size(rows, keys, over_window, joined_back, rows_per_task)

@@ -7,12 +7,13 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.plans.sizing import is_small
+from shelfrank.sources import files
+
 SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
 
-
-@cache
-def _process_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="shelfrank-", ignore_cleanup_errors=True)
+# The scratch paths that this process has handed out and not yet discarded.
+_handed_out: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,17 +31,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/shelfrank-{application}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder."""
+    path = f"{shared_folder(spark)}/shelfrank-{purpose}-{uuid.uuid4().hex}"
+    _handed_out.append(path)
+    return path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared folder and continue from the written table.
 
     This cuts the lineage, survives the loss of executors and gives Spark the true size.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def reusable(frame: DataFrame) -> DataFrame:
+    """``frame`` in a form that is cheap to read several times: as it is if small, else written."""
+    return frame if is_small(frame) else materialize(frame)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove what this process wrote to scratch paths. Frames that read it cannot be used again."""
+    while _handed_out:
+        system, path = files.locate(spark, _handed_out.pop())
+        system.delete(path, True)
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="shelfrank-", ignore_cleanup_errors=True)

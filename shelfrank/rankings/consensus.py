@@ -5,19 +5,21 @@ al., "Rank aggregation methods for the Web", 2001). With probability ``JUMP`` it
 product. Otherwise it moves to a product that beat the current one, in proportion to the number of
 lists in which it did; a product that was never beaten stays put.
 
-No pairs of products are formed. What flows into a product from one list is the sum of what the
-lower-scored products of that list pass on per defeat, which is a running total along the list.
-The weights start at zero and grow towards a sum of 1, so the missing mass is the exact error.
+The weights start out equal and are passed on step by step until they settle. No pairs of products
+are formed: what flows into a product from one list is the sum of what the lower-scored products of
+that list pass on per defeat, which is a running total along the list.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import FEW_SALTS, lookup_join
-from shelfrank.operators.ranking import ROWS_PER_TASK
-from shelfrank.plans.scratch import materialize
+from shelfrank.operators.skew import ROWS_PER_TASK, by_group_size
+from shelfrank.plans.scratch import materialize, reusable
 from shelfrank.plans.shipping import runs_on_executors
 from shelfrank.plans.sizing import is_small
 from shelfrank.rankings.lists import listed_products
@@ -25,40 +27,47 @@ from shelfrank.schemas import MODEL_LIST_KEY, PRODUCT_KEY
 
 JUMP = 0.15
 TOLERANCE = 1e-11
+ENTRIES_PER_TASK = 1_000_000
 WEIGHTS_SCHEMA = "advertiser_id string, product_id string, lists bigint, weight double"
 
+# Running totals are kept as whole multiples of this unit. In doubles, the tiny shares of a large
+# catalog would be rounded away when added to the total of the lists before it.
+UNIT = 2.0**-62
+
 
 def consensus_weights(
-    history: DataFrame, tolerance: float = TOLERANCE, rows_per_task: int = ROWS_PER_TASK
+    history: DataFrame, tolerance: float = TOLERANCE, rows_per_task: int = ENTRIES_PER_TASK
 ) -> DataFrame:
     """Each listed product's number of ``lists`` and its ``weight``; 1 in all per advertiser.
 
-    Advertisers with up to ``rows_per_task`` list entries are solved inside tasks, many at a time.
-    Larger ones are solved by the same iteration spread over the cluster.
+    The errors of an advertiser's weights add up to about ``tolerance`` at most. Advertisers with
+    up to ``rows_per_task`` list entries are solved inside tasks, many at a time. Larger ones are
+    solved by the same iteration spread over the cluster.
     """
     entries = listed_products(history.where(F.col("score").isNotNull())).drop("copies")
-    parallelism = entries.sparkSession.sparkContext.defaultParallelism
-    if is_small(entries):
-        return _solve_in_tasks(entries, parallelism, tolerance)
+    return by_group_size(
+        reusable(entries),
+        ["advertiser_id"],
+        lambda ordinary: _solve_in_tasks(ordinary, tolerance),
+        lambda oversized: _solve_on_cluster(oversized, tolerance),
+        rows_per_task,
+    )
 
-    entries = materialize(entries)
-    sizes = entries.groupBy("advertiser_id").count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    buckets = max(parallelism, total // rows_per_task)
-    if largest <= rows_per_task:
-        return _solve_in_tasks(entries, buckets, tolerance)
 
-    oversized = materialize(sizes.where(F.col("count") > rows_per_task).select("advertiser_id"))
-    ordinary = lookup_join(entries, oversized, ["advertiser_id"], "left_anti")
-    huge = materialize(lookup_join(entries, oversized, ["advertiser_id"], "left_semi"))
-    return _solve_in_tasks(ordinary, buckets, tolerance).union(_solve_on_cluster(huge, tolerance))
+def _most_steps(tolerance: float) -> int:
+    """Every step shrinks the error by ``1 - JUMP`` at least."""
+    return math.ceil(math.log(tolerance / 2, 1 - JUMP))
 
 
-def _most_steps(tolerance: float) -> int:
-    return int(np.log(tolerance) / np.log(1 - JUMP)) + 1
+def _settled_change(tolerance: float) -> float:
+    """Once a step changes this little, all further steps together change at most ``tolerance``."""
+    return tolerance * JUMP / (1 - JUMP)
 
 
-def _solve_in_tasks(entries: DataFrame, buckets: int, tolerance: float) -> DataFrame:
+def _solve_in_tasks(entries: DataFrame, tolerance: float) -> DataFrame:
+    buckets = 4 * entries.sparkSession.sparkContext.defaultParallelism
+    if not is_small(entries):
+        buckets = max(buckets, entries.count() // ROWS_PER_TASK)
     bucket = F.pmod(F.xxhash64("advertiser_id"), F.lit(buckets)).alias("bucket")
     return entries.groupBy(bucket).applyInArrow(
         lambda table: _solve_bucket(table, tolerance), WEIGHTS_SCHEMA
@@ -67,33 +76,31 @@ def _solve_in_tasks(entries: DataFrame, buckets: int, tolerance: float) -> DataF
 
 @runs_on_executors
 def _solve_bucket(entries: pa.Table, tolerance: float) -> pa.Table:
-    advertiser = _group_numbers(entries, "advertiser_id")
     product = _group_numbers(entries, *PRODUCT_KEY)
-    score_rank = np.unique(entries["score"].to_numpy(), return_inverse=True)[1]
+    first_entry = np.unique(product, return_index=True)[1]
+    products = entries.select(list(PRODUCT_KEY)).take(first_entry)
+    advertiser = _group_numbers(products, "advertiser_id")
 
     # Sorting by this one number lines up each list's entries from the lowest score to the highest.
     list_base = _group_numbers(entries, *MODEL_LIST_KEY) * len(entries)
-    order = np.argsort(list_base + score_rank)
-    level, list_base, holder = (list_base + score_rank)[order], list_base[order], product[order]
+    level = list_base + np.unique(entries["score"].to_numpy(), return_inverse=True)[1]
+    order = np.argsort(level)
+    level, list_base, product = level[order], list_base[order], product[order]
     list_start, level_start = np.searchsorted(level, [list_base, level])
     level_end, list_end = np.searchsorted(level, [level + 1, list_base + len(entries)])
-    defeats = np.bincount(holder, list_end - level_end)
-
-    first_entry = np.unique(product, return_index=True)[1]
-    owner = advertiser[first_entry]
-    jump = JUMP / np.bincount(owner)[owner]
-    share_per_defeat = (defeats > 0) / np.maximum(defeats, 1)
-    staying = np.where(defeats > 0, 1, 1 / JUMP)
+    defeats = np.bincount(product, list_end - level_end)
 
-    weight = np.zeros(len(defeats))
+    even = 1 / np.bincount(advertiser)[advertiser]
+    units_per_defeat = (defeats > 0) / np.maximum(defeats, 1) / UNIT
+    running = np.zeros(len(entries) + 1, dtype=np.uint64)
+    weight = even
     for _ in range(_most_steps(tolerance)):
-        running = np.concatenate([[0], np.cumsum((weight * share_per_defeat)[holder])])
-        inflow = np.bincount(holder, running[level_start] - running[list_start])
-        weight = (jump + (1 - JUMP) * inflow) * staying
-        if 1 - np.bincount(owner, weight).min() <= tolerance:
+        # The total may wrap around, which leaves the differences within a list exact.
+        np.cumsum(np.rint(weight * units_per_defeat).astype(np.uint64)[product], out=running[1:])
+        inflow = np.bincount(product, (running[level_start] - running[list_start]) * UNIT)
+        previous, weight = weight, JUMP * even + (1 - JUMP) * (inflow + weight * (defeats == 0))
+        if np.bincount(advertiser, np.abs(weight - previous)).max() <= _settled_change(tolerance):
             break
-
-    products = entries.select(list(PRODUCT_KEY)).take(first_entry)
     return products.append_column("lists", [np.bincount(product)]).append_column("weight", [weight])
 
 
@@ -107,41 +114,41 @@ def _group_numbers(table: pa.Table, *columns: str) -> np.ndarray:
 
 
 def _solve_on_cluster(entries: DataFrame, tolerance: float) -> DataFrame:
-    defeats = _sum_over_rivals(entries, entries.withColumn("amount", F.lit(1.0)), F.desc("score"))
-    jumps = defeats.groupBy("advertiser_id").agg((JUMP / F.count("*")).alias("jump"))
-    products = materialize(
-        lookup_join(defeats.withColumnRenamed("total", "defeats"), jumps, ["advertiser_id"])
-    ).withColumn("weight", F.lit(0.0))
-
-    staying = F.when(F.col("defeats") > 0, 1.0).otherwise(1 / JUMP)
-    next_weight = (F.col("jump") + (1 - JUMP) * F.col("total")) * staying
+    """Iterate over a row per product, which holds its ``places``: at most one per model and day."""
+    places = F.collect_list(F.struct("model", "date", "score")).alias("places")
+    products = materialize(entries.groupBy(*PRODUCT_KEY).agg(places))
+    even = products.groupBy("advertiser_id").agg((1 / F.count("*")).alias("even"))
+    products = _add_rivals_total(products, F.lit(1.0), F.desc("score"), "defeats")
+    products = lookup_join(products, materialize(even), ["advertiser_id"])
+    products = materialize(products.withColumn("weight", F.col("even")))
+
+    staying = F.when(F.col("defeats") == 0, F.col("weight")).otherwise(0.0)
+    next_weight = JUMP * F.col("even") + (1 - JUMP) * (F.col("inflow") + staying)
+    step = {"change": F.abs(next_weight - F.col("weight")), "weight": next_weight}
+    per_defeat = F.try_divide("weight", "defeats")
     for _ in range(_most_steps(tolerance)):
-        shares = products.select(*PRODUCT_KEY, F.try_divide("weight", "defeats").alias("amount"))
-        inflows = _sum_over_rivals(entries, entries.join(shares, list(PRODUCT_KEY)), F.asc("score"))
-        products = materialize(
-            products.join(inflows.drop("lists"), list(PRODUCT_KEY))
-            .withColumn("weight", next_weight)
-            .drop("total")
-        )
-        masses = products.groupBy("advertiser_id").agg(F.sum("weight").alias("mass"))
-        if masses.where(1 - F.col("mass") > tolerance).isEmpty():
+        fed = _add_rivals_total(products, per_defeat, F.asc("score"), "inflow")
+        products = materialize(fed.withColumns(step).drop("inflow"))
+        changes = products.groupBy("advertiser_id").agg(F.sum("change").alias("change"))
+        if changes.where(F.col("change") > _settled_change(tolerance)).isEmpty():
             break
-    return products.select(*PRODUCT_KEY, "lists", "weight")
+    return products.select(*PRODUCT_KEY, F.size("places").cast("long").alias("lists"), "weight")
 
 
-def _sum_over_rivals(entries: DataFrame, amounts: DataFrame, order: Column) -> DataFrame:
-    """Per product, the ``total`` amount of the entries strictly before it in its ``lists``."""
+def _add_rivals_total(products: DataFrame, amount: Column, order: Column, name: str) -> DataFrame:
+    """Add up, over a product's lists, the ``amount`` of the products strictly before it."""
     level = [*MODEL_LIST_KEY, "score"]
-    before = (
-        Window.partitionBy(*MODEL_LIST_KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    levels = (
-        amounts.groupBy(*level)
+    entries = products.select(*PRODUCT_KEY, amount.alias("amount"), F.inline("places"))
+    along_list = Window.partitionBy(*MODEL_LIST_KEY).orderBy(order)
+    before = F.sum("amount").over(along_list.rowsBetween(Window.unboundedPreceding, -1))
+    levels = materialize(
+        entries.groupBy(*level)
         .agg(F.sum("amount").alias("amount"))
-        .select(*level, F.coalesce(F.sum("amount").over(before), F.lit(0.0)).alias("before"))
+        .select(*level, F.coalesce(before, F.lit(0.0)).alias("before"))
     )
-    return (
-        lookup_join(entries, levels, level, salts=FEW_SALTS)
+    totals = (
+        lookup_join(entries.drop("amount"), levels, level, salts=FEW_SALTS)
         .groupBy(*PRODUCT_KEY)
-        .agg(F.count("*").alias("lists"), F.sum("before").alias("total"))
+        .agg(F.sum("before").alias(name))
     )
+    return products.join(totals, list(PRODUCT_KEY))

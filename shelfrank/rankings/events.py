@@ -143,7 +143,7 @@ def with_daily_totals(events: DataFrame) -> DataFrame:
         "impressions": F.sum(F.when(has_product, is_type(IMPRESSION).cast("long"))),
         "clicks": F.sum(F.when(has_product, is_type(CLICK).cast("long"))),
     }
-    return with_group_totals(events, DAILY_PRODUCT_KEY, totals, row_id="seq").withColumn(
+    return with_group_totals(events, DAILY_PRODUCT_KEY, totals).withColumn(
         "ctr", ctr_floor_one(F.col("clicks"), F.col("impressions"))
     )
 

@@ -16,11 +16,12 @@ from shelfrank.sources.tables import Tables
 
 def stack_models(rankings: Mapping[str, DataFrame]) -> DataFrame:
     """The rankings as one history frame: model, advertiser_id, product_id, date and score."""
-    scored = {
-        model: rows.select(*RANKED_PRODUCT, F.col(SCORE_COLUMN[model]).cast("double").alias("score"))
-        for model, rows in rankings.items()
-    }
-    return stack_tagged(scored, "model")
+
+    def scored(model: str) -> DataFrame:
+        score = F.col(SCORE_COLUMN[model]).cast("double")
+        return rankings[model].select(*RANKED_PRODUCT, score.alias("score"))
+
+    return stack_tagged({model: scored(model) for model in rankings}, "model")
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from shelfrank.defaults import LOGGED_DAYS
 from shelfrank.functions.dates import DayRange
 from shelfrank.rankings import events, models, variants
 from shelfrank.rankings.consensus import consensus_weights
+from shelfrank.rankings.floods import without_floods
 from shelfrank.rankings.lists import read_history
 from shelfrank.rankings.steady import steady_lists
 from shelfrank.schemas import DAILY_PRODUCT_KEY
@@ -34,7 +35,7 @@ def window_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad event of an active advertiser with its product's totals and rate for that day."""
     tables = Tables(spark, data_dir)
     dated = events.on_days(tables.ads.drop("logged_at"))
-    return events.with_daily_totals(events.keep_active(dated, tables.advertisers))
+    return events.keep_active(events.with_daily_totals(dated), tables.advertisers)
 
 
 def align_clicks_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,7 @@ def top_products_trailing_week(
 ) -> DataFrame:
     """The most-viewed lists over every seven consecutive days that lie within ``days``."""
     tables = Tables(spark, data_dir)
-    daily = events.active_view_counts(tables.views, tables.advertisers, days)
-    return variants.most_viewed_rolling(daily, days.without_first(6))
+    return variants.most_viewed_rolling(tables.views, tables.advertisers, days.without_first(6))
 
 
 def top_ctr_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,13 @@ def top_ctr_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.cautious_ctr_ranking(tables.ads, tables.advertisers)
 
 
+def top_ctr_without_floods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily click-through lists when floods of clicks on one product do not count."""
+    tables = Tables(spark, data_dir)
+    counts = events.active_ad_counts(without_floods(tables.ads), tables.advertisers)
+    return models.rank_by_ctr(counts)
+
+
 def blended_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' published lists combined into one top 20 per advertiser and day."""
     return variants.blend_models(read_history(spark, data_dir))

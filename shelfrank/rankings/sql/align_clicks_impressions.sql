@@ -1,4 +1,5 @@
-SELECT date, advertiser_id, product_id, clicks, impressions, coalesce(clicks / impressions, 0) AS ctr
+SELECT date, advertiser_id, product_id, clicks, impressions,
+       coalesce(clicks / impressions, 0) AS ctr
 FROM (SELECT date, advertiser_id, product_id, count(*) AS clicks
       FROM usable_rows WHERE type = 'click' GROUP BY ALL)
 FULL JOIN (SELECT date, advertiser_id, product_id, count(*) AS impressions

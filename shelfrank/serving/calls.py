@@ -1,10 +1,11 @@
 """Answering a whole table of recorded lookup calls with joins instead of a query per call."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import collect_in_order
-from shelfrank.operators.joins import as_of_join, lookup_join
+from shelfrank.operators.as_of import as_of_join
+from shelfrank.operators.joins import FEW_SALTS, fan_out_join, lookup_join
 from shelfrank.operators.ranking import number_rows
 from shelfrank.rankings.events import keep_active, with_active_flag
 from shelfrank.rankings.lists import clean_lists
@@ -14,6 +15,9 @@ from shelfrank.serving.lookups import ANSWER_COLUMNS, newest_first, served_order
 RECOMMENDATIONS = "recommendations"
 HISTORY = "history"
 
+INVALID_MODEL = "invalid_model"
+INVALID_ADVERTISER = "invalid_advertiser"
+
 CALL_KEY = ("model", "advertiser_id")
 
 
@@ -22,15 +26,19 @@ def lookup_calls(requests: DataFrame, *endpoints: str, lookback: int = LOOKBACK_
     today = F.col("requested_at").cast("date")
     days = [F.date_sub(today, 1).alias("yesterday"), F.date_sub(today, lookback).alias("since")]
     calls = requests.where(F.col("endpoint").isin(*endpoints))
-    return calls.select("request_id", *CALL_KEY, *days).distinct()
+    return calls.select("request_id", "endpoint", *CALL_KEY, *days).distinct()
+
+
+def refusal_reason() -> Column:
+    """Why a call with an ``active`` flag is refused, the model first; null if it is accepted."""
+    is_known_model = F.col("model").isin(*MODELS).eqNullSafe(True)
+    return F.when(~is_known_model, INVALID_MODEL).when(~F.col("active"), INVALID_ADVERTISER)
 
 
 def judge_calls(requests: DataFrame, advertisers: DataFrame) -> DataFrame:
-    """The HTTP ``status`` of each lookup call and the ``reason`` of a refusal, the model first."""
+    """The HTTP ``status`` of each lookup call and the ``reason`` of a refusal."""
     calls = with_active_flag(lookup_calls(requests, RECOMMENDATIONS, HISTORY), advertisers)
-    reason = F.when(
-        F.col("model").isin(*MODELS), F.when(~F.col("active"), "invalid_advertiser")
-    ).otherwise("invalid_model")
+    reason = refusal_reason()
     status = F.when(reason.isNull(), 200).otherwise(400)
     return calls.select("request_id", status.alias("status"), reason.alias("reason"))
 
@@ -41,7 +49,7 @@ def answer_recommendations(
     """Each accepted recommendation call's rows: the list of the day before, just as published."""
     calls = _accepted(requests, advertisers, RECOMMENDATIONS).withColumnRenamed("yesterday", "date")
     lists = number_rows(_within_reach(history, requests, 1), MODEL_LIST_KEY, served_order())
-    return _answers(lookup_join(lists, calls, MODEL_LIST_KEY))
+    return _answers(fan_out_join(lists, calls, MODEL_LIST_KEY))
 
 
 def answer_history(
@@ -54,7 +62,7 @@ def answer_history(
     """
     calls = _accepted(requests, advertisers, HISTORY, lookback)
     numbered = number_rows(_within_reach(history, requests, lookback), CALL_KEY, newest_first())
-    return _answers(lookup_join(numbered, calls, CALL_KEY).where(F.col("date") >= F.col("since")))
+    return _answers(fan_out_join(numbered, calls, CALL_KEY).where(F.col("date") >= F.col("since")))
 
 
 def answer_with_fallback(
@@ -67,7 +75,9 @@ def answer_with_fallback(
         .groupBy(*MODEL_LIST_KEY)
         .agg(collect_in_order(F.col("product_id"), F.col("position")).alias("products"))
     )
-    return as_of_join(calls, lists, CALL_KEY, "date", "products").select(
+    wanted = calls.select(*MODEL_LIST_KEY).distinct()
+    served = as_of_join(wanted, lists, CALL_KEY, "date", "products")
+    return lookup_join(calls, served, MODEL_LIST_KEY, salts=FEW_SALTS).select(
         "request_id",
         F.col("match.date").alias("served_date"),
         F.datediff("date", "match.date").alias("stale_days"),

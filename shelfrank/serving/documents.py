@@ -76,20 +76,21 @@ def statistics_json(history: DataFrame, today: date) -> str:
     return statistics_document(history, today).select(F.to_json(F.struct("*"))).first()[0]
 
 
-def write_statistics_json(history: DataFrame, today: date, folder: str) -> None:
-    """Write the same JSON as text files that, joined in the order of their names, form it."""
+def write_statistics_json(history: DataFrame, today: date, output: str) -> None:
+    """Write the same JSON to ``output/statistics``, as files to be joined in the order of names."""
     advertisers = ranked_advertisers(history)
     is_first = F.col("advertiser_id") == advertisers.agg(F.min("advertiser_id")).scalar()
     entry = F.concat(F.when(is_first, "").otherwise(","), F.to_json(F.struct("advertiser_id")))
     leaders = stack_tagged(_leader_sections(history, today), "section").agg(*_leader_arrays())
-    ending = F.concat(F.lit("],"), F.substr(F.to_json(F.struct("variation", "stability")), F.lit(2)))
+    without_opening_brace = F.substr(F.to_json(F.struct("variation", "stability")), F.lit(2))
     parts = [
         history.sparkSession.range(1).select(F.lit('{"advertisers":[').alias("text")),
         advertisers.withColumn("text", entry),
-        leaders.select(ending.alias("text")),
+        leaders.select(F.concat(F.lit("],"), without_opening_brace).alias("text")),
     ]
     lines = stack(part.withColumn("part", F.lit(number)) for number, part in enumerate(parts))
-    lines.orderBy("part", "advertiser_id").select("text").write.mode("overwrite").text(folder)
+    in_order = lines.orderBy("part", "advertiser_id").select("text")
+    in_order.write.mode("overwrite").text(f"{output}/statistics")
 
 
 def variation_fields() -> list[Column]:

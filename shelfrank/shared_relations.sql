@@ -4,8 +4,8 @@ WITH active AS (
 ),
 log_rows AS (
     SELECT * EXCLUDE (date), date AS date_text,
-           CASE WHEN date NOT LIKE '0000%' THEN
-               TRY_CAST(regexp_extract(date, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T]|$)', 1) AS DATE)
+           CASE WHEN date NOT LIKE '0000%' THEN TRY_CAST(
+               regexp_extract(date, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T]|$)', 1) AS DATE)
            END AS date
     FROM (SELECT 'ads_views' AS log, * FROM ads_views
           UNION ALL BY NAME
@@ -77,9 +77,11 @@ upload_fields AS (
            END AS fields
     FROM (SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
           FROM (SELECT * EXCLUDE (body),
-                       regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') AS lines,
-                       row_number() OVER (PARTITION BY dataset, file_name
-                                          ORDER BY uploaded_at DESC, upload_id DESC) = 1 AS is_latest
+                       regexp_split_to_array(
+                           regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') AS lines,
+                       row_number() OVER (
+                           PARTITION BY dataset, file_name
+                           ORDER BY uploaded_at DESC, upload_id DESC) = 1 AS is_latest
                 FROM csv_uploads))
 ),
 upload_records AS (

@@ -1,5 +1,6 @@
 """Headered CSV that gives every value back unchanged, and the daily staging area built on it."""
 
+import logging
 import uuid
 from collections.abc import Callable
 from datetime import date
@@ -9,12 +10,15 @@ from pyspark.sql.types import StructType
 
 from shelfrank.sources import files
 
+logger = logging.getLogger(__name__)
+
 # Quoted line breaks make a file unsplittable for readers, so files are kept moderate in size.
 ROWS_PER_FILE = 2_000_000
 
 DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -80,6 +84,7 @@ class StagedDay:
         if not self.has(dataset):
             write_csv(rows().select(*schema.names), self._path(dataset))
             files.write_marker(self.spark, f"{self._path(dataset)}/_run", self.run_id)
+            logger.info("staged %s", self._path(dataset))
         return read_csv(self.spark, self._path(dataset), schema)
 
     def _path(self, dataset: str) -> str:

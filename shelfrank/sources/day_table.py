@@ -1,11 +1,8 @@
 """Parquet tables partitioned by day, in which a day can be read or replaced alone."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +10,27 @@ from pyspark.sql.types import StructType
 
 from shelfrank.plans.branches import run_for_each
 from shelfrank.sources import files
+from shelfrank.sources.journal import Journal
 
 DAY_FOLDER = "date="
-BATCH_MARKER = "_batch_"
 
 
 def days_in(rows: DataFrame, column: str = "date") -> list[date]:
     """The distinct days in a column; the calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """A table with one ``date=`` folder per day. ``schema`` includes the ``date`` column."""
+    """A table with one ``date=`` folder per day. ``schema`` includes the ``date`` column.
+
+    Files are sorted by the ``sorted_by`` columns, so that filters on those can skip most pages.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    sorted_by: tuple[str, ...] = ()
 
     def days(self) -> list[date]:
         """The days that have a folder, cleared ones included."""
@@ -55,11 +56,14 @@ class DayTable:
         """Make ``rows`` the content of their days, and clear those of ``days`` that have none.
 
         A day's new files appear only when the whole write has succeeded. Spark leaves a day
-        without new rows as it was, which shows in its file names not having changed.
+        without new rows as it was, which shows in an old file of it still being there.
         """
-        before = {day: self._file_names(day) for day in self._stored_among(days)}
+        old_files = {
+            day: files.first_match(self.spark, f"{self._folder(day)}/[^_.]*")
+            for day in self._stored_among(days)
+        }
         self._overwrite_folders(rows.select(*self.schema.names), "date")
-        self.clear(day for day, names in before.items() if self._file_names(day) == names)
+        self.clear(day for day, old in old_files.items() if old and files.exists(self.spark, old))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -75,8 +79,11 @@ class DayTable:
 
     def _overwrite_folders(self, rows: DataFrame, *partitioning: str) -> None:
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        writer = rows.hint("rebalance", "date").write.partitionBy(*partitioning)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        laid_out = rows.hint("rebalance", "date")
+        if self.sorted_by:
+            laid_out = laid_out.sortWithinPartitions(*partitioning, *self.sorted_by)
+        writer = laid_out.write.partitionBy(*partitioning).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _stored_among(self, days: Iterable[date]) -> list[date]:
         wanted = set(days)
@@ -85,9 +92,6 @@ class DayTable:
     def _folder(self, day: date) -> str:
         return f"{self.path}/{DAY_FOLDER}{day.isoformat()}"
 
-    def _file_names(self, day: date) -> list[str]:
-        return files.child_names(self.spark, self._folder(day))
-
     def _no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
         return self.spark.range(1).select(*nulls).limit(0)
@@ -102,17 +106,16 @@ class BatchTable(DayTable):
         numbered = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
         self._overwrite_folders(numbered, "date", "batch")
 
-    def read_before(self, batch: int, days: Iterable[date]) -> DataFrame:
-        """The rows that batches before ``batch`` added to ``days``."""
-        numbered = DayTable(self.spark, self.path, StructType([*self.schema]).add("batch", "long"))
-        return numbered.read(days).where(F.col("batch") < batch).drop("batch")
-
+    def days_of(self, batch: int) -> list[date]:
+        """The days to which ``batch`` added rows."""
+        folders = {day: f"{self._folder(day)}/batch={batch}" for day in self.days()}
+        return [day for day, folder in folders.items() if files.exists(self.spark, folder)]
 
-class Change(NamedTuple):
-    """The complete new content of some days."""
-
-    rows: DataFrame
-    days: list[date]
+    def read_batches(self, batches: range, days: Iterable[date]) -> DataFrame:
+        """The rows that consecutive batches added to ``days``."""
+        numbered = DayTable(self.spark, self.path, StructType([*self.schema]).add("batch", "long"))
+        is_wanted = F.col("batch").between(batches.start, batches.stop - 1)
+        return numbered.read(days if batches else ()).where(is_wanted).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -120,30 +123,15 @@ class MergedTable(DayTable):
     """A day table whose new content is computed from its old content, batch after batch.
 
     That cannot simply be repeated after a failure, because the old content may be half replaced.
-    So a batch's result goes to a journal folder first, and a repeated batch is copied from there.
+    So a batch reads the days that it will replace through a journal.
     """
 
-    def merge(self, batch: int | str, rows: DataFrame, days: Iterable[date]) -> Change:
-        """Replace ``days`` with ``rows``, which may be derived from this table, exactly once.
-
-        Returns what was stored, for tables that are derived from this one.
-        """
-        if self.last_batch() != str(batch):
-            rows.select(*self.schema.names).write.mode("overwrite").parquet(self._journal)
-            files.write_marker(self.spark, f"{self._journal}/_days", " ".join(map(str, days)))
-            files.write_marker(self.spark, f"{self._journal}/{BATCH_MARKER}{batch}")
-        journaled_days = files.read_marker(self.spark, f"{self._journal}/_days").split()
-        change = Change(
-            self.spark.read.schema(self.schema).parquet(self._journal),
-            [date.fromisoformat(day) for day in journaled_days],
-        )
-        self.replace_days(change.rows, change.days)
-        return change
-
-    def last_batch(self) -> str | None:
-        """The batch that the journal holds, whether or not it has reached the table."""
-        return next(iter(files.child_names(self.spark, self._journal, BATCH_MARKER)), None)
-
     @property
-    def _journal(self) -> str:
-        return f"{self.path}.journal"
+    def journal(self) -> Journal:
+        """The old content of the days that the latest batch replaced."""
+        return Journal(self.spark, f"{self.path}.journal")
+
+    def read_before(self, batch: object, days: Iterable[date]) -> DataFrame:
+        """The rows of ``days`` as they were before the first attempt at ``batch``."""
+        stored = self._stored_among(days)
+        return self.journal.keep(batch, self.read(stored), known_empty=not stored)

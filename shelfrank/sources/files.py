@@ -1,37 +1,46 @@
 """Listing folders and keeping small marker files, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``location``, and its path there."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
 def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in ``folder`` that start with ``prefix``, less the prefix."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if not system.exists(path):
         return []
     names = (status.getPath().getName() for status in system.listStatus(path))
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """One location that matches a glob pattern, or None if none does."""
+    system, path = locate(spark, pattern)
+    matches = system.globStatus(path)
+    return matches[0].getPath().toString() if matches else None
+
+
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
     """Create or replace a small text file, and the folders above it."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.create(path, True)
     try:
         stream.write(text.encode())
@@ -41,7 +50,7 @@ def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
 
 def read_marker(spark: SparkSession, location: str) -> str | None:
     """The text of a small file, or None if it does not exist."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     if not system.exists(path):
         return None
     stream = system.open(path)

@@ -26,6 +26,10 @@ class Tables:
         """Where a table lies."""
         return self.locations.get(name, table_path(self.folder, name)).rstrip("/")
 
+    def has(self, name: str) -> bool:
+        """Whether a table has been written."""
+        return files.exists(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """A table as a batch. A log stored in ``date=`` folders is pruned by filters on days."""
         schema = schemas.SCHEMAS[name]
@@ -88,6 +92,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the content of a job's own table, and continue from the stored copy."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def require_columns(frame: DataFrame, needed: list[str], description: str) -> None:
     """Raise :class:`MissingColumnsError` unless ``frame`` has all ``needed`` columns."""
     missing = [name for name in needed if name not in frame.columns]

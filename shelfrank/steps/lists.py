@@ -113,4 +113,5 @@ def sum_set_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lookup_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calls.lookup_calls(Tables(spark, data_dir).requests, calls.RECOMMENDATIONS, calls.HISTORY)
+    requests = Tables(spark, data_dir).requests
+    return calls.lookup_calls(requests, calls.RECOMMENDATIONS, calls.HISTORY)

@@ -71,7 +71,9 @@ def count_clicks_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.active_ad_counts(tables.ads, tables.advertisers)
 
 
-def count_by_event_type(spark: SparkSession, data_dir: str, *, kind: str = rates.CLICK) -> DataFrame:
+def count_by_event_type(
+    spark: SparkSession, data_dir: str, *, kind: str = rates.CLICK
+) -> DataFrame:
     """Each product's daily ``count`` of one event type; products without it are absent."""
     rows = events.rankable(filter_event_type(spark, data_dir, kind=kind))
     return rows.groupBy(*DAILY_PRODUCT_KEY).count()

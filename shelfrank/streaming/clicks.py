@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import DayRange, instant_literal, time_slot, whole_seconds
 from shelfrank.functions.rates import CLICK, IMPRESSION, is_type
+from shelfrank.operators.as_of import as_of_join
 from shelfrank.operators.intervals import condense_instants, merge_intervals
-from shelfrank.operators.joins import as_of_join
 from shelfrank.operators.unions import stack
-from shelfrank.plans.branches import run_together
 from shelfrank.rankings.events import with_both_ids
-from shelfrank.schemas import ADS_LOG, DATE, INSTANT, LONG, PRODUCT_KEY, TEXT, dated_schema, schema_of
+from shelfrank.rankings.floods import FLOOD_CLICKS, FLOOD_GAP
+from shelfrank.schemas import (
+    ADS_LOG,
+    DATE,
+    INSTANT,
+    LONG,
+    PRODUCT_KEY,
+    TEXT,
+    dated_schema,
+    schema_of,
+)
 from shelfrank.sources.tables import Tables
 from shelfrank.streaming.job import StreamJob
 
@@ -31,7 +40,7 @@ MATCHES_SCHEMA = schema_of(
 
 
 class ClickBurstStream(StreamJob):
-    """Finds runs of at least ``min_clicks`` clicks on one product, each within ``gap`` of the last.
+    """Finds runs of ``min_clicks`` or more clicks on a product, each within ``gap`` of the last.
 
     A burst is visible while it is still going on. Shorter runs are stored too, under the day on
     which they end, because later batches can extend or connect them.
@@ -41,8 +50,8 @@ class ClickBurstStream(StreamJob):
         self,
         tables: Tables,
         folder: str,
-        gap: timedelta = timedelta(seconds=60),
-        min_clicks: int = 5,
+        gap: timedelta = FLOOD_GAP,
+        min_clicks: int = FLOOD_CLICKS,
     ) -> None:
         super().__init__(tables, folder)
         self.gap = gap
@@ -60,9 +69,9 @@ class ClickBurstStream(StreamJob):
         if earliest is None:
             return
         days = self.runs.days_since((earliest - self.gap).date())
-        periods = stack([self.runs.read(days), arrived])
+        periods = stack([self.runs.read_before(batch, days), arrived])
         runs = merge_intervals(periods, PRODUCT_KEY, self.gap, add_up=["clicks"])
-        self.runs.merge(batch, runs.withColumn("date", F.col("last_at").cast("date")), days)
+        self.runs.replace_days(runs.withColumn("date", F.col("last_at").cast("date")), days)
 
     def read(self) -> DataFrame:
         return self.runs.read().where(F.col("clicks") >= self.min_clicks).drop("date")
@@ -88,24 +97,21 @@ class ClickMatchingStream(StreamJob):
         return timed.where(F.col("type").isin(CLICK, IMPRESSION))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._hold("arrived", rows)
+        self.events.add(rows, batch)
+        arrived = self.events.read_batches(range(batch, batch + 1), self.events.days_of(batch))
         first, last = arrived.agg(F.min("logged_at"), F.max("logged_at")).first()
         if first is None:
             return
         since, until = first - self.horizon, last + self.horizon
-        earlier = self.events.read_before(batch, DayRange(since.date(), until.date()))
-        events = earlier.where(_logged_between(since, until)).unionByName(arrived)
-
+        nearby = self.events.read(DayRange(since.date(), until.date()))
         is_affected = _logged_between(first, until)
-        clicks = events.where(is_type(CLICK) & is_affected)
-        settled = match_clicks(clicks, events.where(is_type(IMPRESSION)), self.horizon)
+        clicks = nearby.where(is_type(CLICK) & is_affected)
+        impressions = nearby.where(is_type(IMPRESSION) & _logged_between(since, until))
+        settled = match_clicks(clicks, impressions, self.horizon)
+
         days = [day for day in self.matches.days_since(first.date()) if day <= until.date()]
-        matches = self.matches.read(days).where(~is_affected).unionByName(settled)
-        run_together(
-            self.spark,
-            lambda: self.events.add(arrived, batch),
-            lambda: self.matches.merge(batch, matches, days),
-        )
+        unaffected = self.matches.read_before(batch, days).where(~is_affected)
+        self.matches.replace_days(unaffected.unionByName(settled), days)
 
     def read(self) -> DataFrame:
         return self.matches.read().drop("logged_at", "date")

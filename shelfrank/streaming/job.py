@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfrank.sources.day_table import BatchTable, DayTable, MergedTable
+from shelfrank.sources.journal import Journal
 from shelfrank.sources.tables import Tables, table_path
 
 
 class StreamJob(ABC):
-    """A stream from ``tables`` into stored tables under ``folder``, with its checkpoint beside them.
+    """A stream from ``tables`` into stored tables under ``folder``, beside its checkpoint.
 
     After a stop Spark hands over the unfinished batch again under the same number, so
     :meth:`store` must leave the same tables however often and however far it has run before.
@@ -62,8 +63,12 @@ class StreamJob(ABC):
     def _merged_table(self, name: str, schema: StructType) -> MergedTable:
         return MergedTable(self.spark, table_path(self.folder, name), schema)
 
+    def _journal(self, name: str) -> Journal:
+        """For rows that a batch derives from a table which it then changes."""
+        return Journal(self.spark, f"{self.folder}/{name}.journal")
+
     def _hold(self, name: str, rows: DataFrame) -> DataFrame:
-        """Compute rows that a batch needs several times once, into a folder the next batch reuses."""
+        """Compute once the rows that a batch needs several times; the next batch replaces them."""
         path = f"{self.folder}/work/{name}"
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -17,9 +17,9 @@ from shelfrank.sources.day_table import days_in
 from shelfrank.sources.tables import Tables
 from shelfrank.streaming.job import StreamJob
 
-WINDOWS_SCHEMA = schema_of(
+SLOTS_SCHEMA = schema_of(
     advertiser_id=TEXT,
-    window_start=INSTANT,
+    slot_start=INSTANT,
     intake_day=TimestampType(),
     impressions=LONG,
     clicks=LONG,
@@ -34,49 +34,54 @@ NOT_RESUMED = date.max
 
 
 class SlidingCtrStream(StreamJob):
-    """Each active advertiser's click-through rate over sliding windows.
+    """Each active advertiser's click-through rate over ``length_hours``, every ``slide_hours``.
+
+    Events are counted once, in slots as long as the slide, and a window is the sum of its slots.
 
     Spark's state holds the running counts of what is taken in on one day. The watermark is on that
     intake day and not on the event time: it clears the state daily, yet no event is ever late for
-    it. A window that was fed on several days has a stored row for each, which are added on reading.
+    it. A slot that was fed on several days has a stored row for each.
     """
 
     output_mode = "update"
 
     def __init__(
-        self, tables: Tables, folder: str, length: str = "24 hours", slide: str = "6 hours"
+        self, tables: Tables, folder: str, length_hours: int = 24, slide_hours: int = 6
     ) -> None:
+        if length_hours % slide_hours:
+            raise ValueError("a window must last a whole number of slides")
         super().__init__(tables, folder)
-        self.length = length
-        self.slide = slide
-        self.windows = self._merged_table("windows", WINDOWS_SCHEMA)
+        self.length = f"{length_hours} hours"
+        self.slide = f"{slide_hours} hours"
+        self.slots = self._merged_table("slots", SLOTS_SCHEMA)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        events = self.tables.stream(ADS_LOG, files_per_batch)
-        window = F.window("logged_at", self.length, self.slide)
+        slot_start = F.window("logged_at", self.slide)["start"]
         return (
-            events.where(F.col("type").isin(CLICK, IMPRESSION))
+            self.tables.stream(ADS_LOG, files_per_batch)
+            .where(F.col("type").isin(CLICK, IMPRESSION))
             .select("advertiser_id", "type", "logged_at")
             .withColumn("intake_day", F.date_trunc("day", F.current_timestamp()))
             .withWatermark("intake_day", "1 hour")
-            .groupBy("advertiser_id", window["start"].alias("window_start"), "intake_day")
+            .groupBy("advertiser_id", slot_start.alias("slot_start"), "intake_day")
             .agg(*type_counts())
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        updated = self._hold("updated", rows.withColumn("date", F.col("window_start").cast("date")))
+        updated = self._hold("updated", rows.withColumn("date", F.col("slot_start").cast("date")))
         days = days_in(updated)
         if not days:
             return
-        key = ["advertiser_id", "window_start", "intake_day"]
-        unchanged = self.windows.read(days).join(updated, key, "left_anti")
+        key = ["advertiser_id", "slot_start", "intake_day"]
+        unchanged = self.slots.read_before(batch, days).join(updated, key, "left_anti")
         active = keep_active(updated, self.tables.advertisers)
-        self.windows.merge(batch, unchanged.unionByName(active), days)
+        self.slots.replace_days(unchanged.unionByName(active), days)
 
     def read(self) -> DataFrame:
+        window_start = F.window("slot_start", self.length, self.slide)["start"]
         return (
-            self.windows.read()
-            .groupBy("advertiser_id", "window_start")
+            self.slots.read()
+            .groupBy("advertiser_id", window_start.alias("window_start"))
             .agg(*sums("impressions", "clicks"))
             .withColumn("ctr", ctr_floor_one(F.col("clicks"), F.col("impressions")))
         )
@@ -106,8 +111,9 @@ class OutageStream(StreamJob):
         if earliest is None:
             return
         days = self.spells.days_since(earliest.date())
-        change = self.spells.merge(batch, self._extend(self.spells.read(days), arrived), days)
-        self.alerts.replace_days(self._alerts(change.rows), change.days)
+        self.spells.replace_days(self._extend(self.spells.read_before(batch, days), arrived), days)
+        revised = self.spells.read(self.spells.days_since(earliest.date()))
+        self.alerts.replace_days(self._alerts(revised), self.alerts.days_since(earliest.date()))
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("date")

@@ -24,6 +24,7 @@ class NewProductStream(StreamJob):
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
         self.register = self._merged_table("new_products", REGISTER_SCHEMA)
+        self.sightings = self._journal("sightings")
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         logs = both_logs(*(self.tables.stream(log, files_per_batch) for log in LOGS))
@@ -34,8 +35,8 @@ class NewProductStream(StreamJob):
         recommended = stack_models(self.tables.rankings).select(*key).distinct()
         sighting = F.struct("first_at", "first_log")
         known = self.register.read().select(*key, sighting.alias("known"))
-        earlier = self._hold(
-            "earlier",
+        earlier = self.sightings.keep(
+            batch,
             keep_active(_first_sightings(rows), self.tables.advertisers)
             .join(recommended, key, "left_anti")
             .join(known, key, "left")
@@ -43,8 +44,8 @@ class NewProductStream(StreamJob):
         )
         old_and_new_day = F.array("date", F.col("known.first_at").cast("date"))
         days = days_in(earlier.select(F.explode(old_and_new_day).alias("date")))
-        unchanged = self.register.read(days).join(earlier, key, "left_anti")
-        self.register.merge(batch, unchanged.unionByName(earlier.drop("known")), days)
+        unchanged = self.register.read_before(batch, days).join(earlier, key, "left_anti")
+        self.register.replace_days(unchanged.unionByName(earlier.drop("known")), days)
 
     def read(self) -> DataFrame:
         return self.register.read().drop("date")

@@ -1,4 +1,4 @@
-"""Named queries: each streams its tables into a new scratch folder and returns the stored result."""
+"""Named queries: each streams its tables into a new scratch folder and returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from shelfrank.functions.columns import sums
 from shelfrank.operators.joins import FEW_SALTS, lookup_join
-from shelfrank.plans.branches import run_together
+from shelfrank.operators.unions import stack
 from shelfrank.rankings.events import active_ad_counts, active_view_counts
 from shelfrank.rankings.models import rank_by_ctr, rank_by_views
 from shelfrank.schemas import (
@@ -23,7 +23,6 @@ from shelfrank.schemas import (
     VIEWS_LOG,
     schema_of,
 )
-from shelfrank.sources.day_table import days_in
 from shelfrank.sources.tables import Tables
 from shelfrank.streaming.job import StreamJob
 
@@ -58,18 +57,14 @@ class RankingStream(StreamJob):
         return self.tables.stream(self.log, files_per_batch).drop("logged_at")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._hold("arrived", self.count(rows))
-        days = days_in(arrived)
+        self.counts.add(self.count(rows), batch)
+        days = self.counts.days_of(batch)
+        arrived = self.counts.read_batches(range(batch, batch + 1), days)
         changed = arrived.select(*LIST_KEY).distinct()
-        earlier = self.counts.read_before(batch, days)
-        counts = lookup_join(earlier, changed, LIST_KEY, "left_semi", FEW_SALTS).unionByName(arrived)
-        unchanged = self.ranking.read(days).join(changed, list(LIST_KEY), "left_anti")
-        lists = unchanged.unionByName(self.rank(counts).select(*self.ranking_schema.names))
-        run_together(
-            self.spark,
-            lambda: self.counts.add(arrived, batch),
-            lambda: self.ranking.merge(batch, lists, days),
-        )
+        earlier = self.counts.read_batches(range(batch), days)
+        counts = stack([lookup_join(earlier, changed, LIST_KEY, "left_semi", FEW_SALTS), arrived])
+        unchanged = self.ranking.read_before(batch, days).join(changed, list(LIST_KEY), "left_anti")
+        self.ranking.replace_days(stack([unchanged, self.rank(counts)]), days)
 
     def read(self) -> DataFrame:
         return self.ranking.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from shelfrank.jobs.quarantine import quarantine_path, screen_dates
+from shelfrank.jobs.quarantine import screen_dates
 from shelfrank.plans.branches import run_together
 from shelfrank.rankings.events import keep_active, on_days
 from shelfrank.schemas import ADS_LOG, dated_schema
@@ -25,7 +25,7 @@ class ActiveAdsStream(StreamJob):
         run_together(
             self.spark,
             lambda: self.events.add(active, batch),
-            lambda: screen_dates(rows, quarantine_path(self.folder, ADS_LOG, f"batch={batch}")),
+            lambda: screen_dates(rows, self.folder, ADS_LOG, f"batch={batch}"),
         )
 
     def read(self) -> DataFrame:

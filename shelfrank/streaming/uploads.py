@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.columns import sums
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.unions import stack
+from shelfrank.plans.branches import run_together
 from shelfrank.schemas import DATE, INSTANT, LOGS, LONG, TEXT, UPLOADS, schema_of
 from shelfrank.sources.day_table import days_in
 from shelfrank.sources.landing import FILE_KEY, bind_lines, upload_lines, upload_version
@@ -40,28 +41,38 @@ class UploadCountStream(StreamJob):
         super().__init__(tables, folder)
         self.counts = self._merged_table("counts", COUNTS_SCHEMA)
         self.ledger = self._merged_table("ledger", LEDGER_SCHEMA)
+        self.entries = self._journal("entries")
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         return self.tables.stream(UPLOADS, files_per_batch).where(F.col("dataset").isin(*LOGS))
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        entries = self.entries.keep(batch, self._signed_entries(rows))
+        run_together(
+            self.spark,
+            lambda: self._merge_counts(entries, batch),
+            lambda: self._merge_ledger(entries, batch),
+        )
+
+    def read(self) -> DataFrame:
+        return self.counts.read()
+
+    def _signed_entries(self, uploads: DataFrame) -> DataFrame:
+        """The ledger rows that ``uploads`` bring (``sign`` 1) and those that they replace (-1)."""
         ledger = self.ledger.read()
-        successions = self._hold("successions", _successions(rows, ledger))
+        successions = self._hold("successions", _successions(uploads, ledger))
         winners = successions.select(F.col("new_id").alias("upload_id"))
         losers = successions.select(F.col("old_id").alias("upload_id"))
-        added = _ledger_entries(rows.join(winners, "upload_id", "left_semi"))
+        added = _ledger_entries(uploads.join(winners, "upload_id", "left_semi"))
         removed = lookup_join(ledger, losers, ["upload_id"], "left_semi")
-        signed = stack([added.withColumn("sign", F.lit(1)), removed.withColumn("sign", F.lit(-1))])
-        entries = self._hold("entries", signed)
+        return stack([added.withColumn("sign", F.lit(1)), removed.withColumn("sign", F.lit(-1))])
 
-        # The counts go first: a repeated batch can only work them out from the unchanged ledger.
-        self._merge_counts(entries, batch)
+    def _merge_ledger(self, entries: DataFrame, batch: int) -> None:
         days = days_in(entries)
-        standing = lookup_join(self.ledger.read(days), losers, ["upload_id"], "left_anti")
-        self.ledger.merge(batch, stack([standing, entries.where(F.col("sign") > 0)]), days)
-
-    def read(self) -> DataFrame:
-        return self.counts.read()
+        replaced = entries.where((F.col("sign") < 0) & F.col("events").isNull()).select("upload_id")
+        before = self.ledger.read_before(batch, days)
+        standing = lookup_join(before, replaced, ["upload_id"], "left_anti")
+        self.ledger.replace_days(stack([standing, entries.where(F.col("sign") > 0)]), days)
 
     def _merge_counts(self, entries: DataFrame, batch: int) -> None:
         changes = entries.where(F.col("events").isNotNull()).select(
@@ -72,15 +83,15 @@ class UploadCountStream(StreamJob):
             F.col("sign").alias("files"),
         )
         days = days_in(changes)
-        totals = stack([self.counts.read(days), changes]).groupBy(*COUNT_KEY)
+        totals = stack([self.counts.read_before(batch, days), changes]).groupBy(*COUNT_KEY)
         counts = totals.agg(*sums("events", "files")).where(F.col("files") > 0)
-        self.counts.merge(batch, counts, days)
+        self.counts.replace_days(counts, days)
 
 
 def _successions(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each file that these uploads bring a later version of, its ``new_id`` and ``old_id``."""
     arrived = uploads.groupBy(*FILE_KEY).agg(F.max(upload_version()).alias("new"))
-    current = ledger.where(F.col("events").isNull()).select(*FILE_KEY, upload_version().alias("old"))
+    current = ledger.where(F.isnull("events")).select(*FILE_KEY, upload_version().alias("old"))
     return (
         arrived.join(current, list(FILE_KEY), "left")
         .where(F.col("old").isNull() | (F.col("new") > F.col("old")))

@@ -18,12 +18,15 @@ LINE_BREAKING_PRODUCTS = ["two\nlines", "cr\rlf\r\n", "nul\0"]
 PLAIN_PRODUCTS = [f"p{number}" for number in range(45)]
 
 TYPES = ["impression"] * 8 + ["click"] * 5 + ["Click", "click ", "hover", "", None]
-DAYS = [date(2024, 4, 30), *(date(2024, 5, day) for day in (1, 2, 3, 13, 14, 14, 14, 15, 21, 22, 28))]
+DAYS_IN_MAY = (1, 2, 3, 13, 14, 14, 14, 15, 21, 22, 28)
+DAYS = [date(2024, 4, 30), *(date(2024, 5, day) for day in DAYS_IN_MAY)]
 SPELLINGS = ["{:%Y-%m-%d}", "{0.year}-{0.month}-{0.day}", "{:%Y-%m-%d}T23:10:00-03:00", "{:%F} x"]
 ODD_DATES = [
-    *(None, "", "2024-02-30", "14/05/2024", " 2024-05-14", "2024-05-14x", "2024-05-14\n", "2024-05"),
-    *("0000-01-01", "+2024-05-14", "0001-01-01", "1582-10-10", "1970-01-01", "9999-12-31"),
+    *(None, "", "2024-02-30", "14/05/2024", " 2024-05-14", "2024-05-14x", "2024-05-14\n"),
+    *("2024-05", "0000-01-01", "+2024-05-14"),
+    *("0001-01-01", "1582-10-10", "1970-01-01", "9999-12-31"),
 ]
+LANDED_DATES = ["2024-05-29"] * 5 + ["2024-5-29T01", "2024-05-30", "29/5", None]
 RATES = [0.0, 0.0, 0.25, 1 / 3, 0.5, 2.0, None, float("nan"), float("inf")]
 DAMAGED_LINES = ["", " ", ",,,,,,", 'a"b,c,d', '"open,c,d', '"a"b,c,d']
 
@@ -63,7 +66,8 @@ def _events(dice: random.Random) -> list[tuple]:
             microseconds=dice.choice([0, 0, 0, 1, 999_999]),
         )
         logged_at = datetime.fromordinal(day.toordinal()) + delay
-        rows += [(_advertiser(dice), _product(dice), text, logged_at)] * dice.choice([1, 1, 1, 2, 7])
+        event = (_advertiser(dice), _product(dice), text, logged_at)
+        rows += [event] * dice.choice([1, 1, 1, 2, 7])
     return rows
 
 
@@ -91,7 +95,8 @@ def _history(dice: random.Random, scores: list, null_products: bool) -> list[tup
 def _requests(dice: random.Random) -> list[tuple]:
     rows = []
     for request_id in range(150):
-        at = datetime(2024, 4, 23) + timedelta(days=dice.randrange(14), seconds=dice.choice([0, -1]))
+        elapsed = timedelta(days=dice.randrange(14), seconds=dice.choice([0, -1]))
+        at = datetime(2024, 4, 23) + elapsed
         endpoint = dice.choice(["recommendations"] * 4 + ["history", "history", "History", None])
         model = dice.choice([*MODELS * 4, "top_ctr_df ", None])
         rows += [(request_id, at, endpoint, _advertiser(dice), model)] * dice.choice([1, 1, 2])
@@ -115,7 +120,7 @@ def _csv_body(dice: random.Random, needed: list[str]) -> str:
         "advertiser_id": lambda: _advertiser(dice),
         "product_id": lambda: dice.choice(dice.choice([PLAIN_PRODUCTS, ODD_PRODUCTS])),
         "type": lambda: dice.choice(TYPES),
-        "date": lambda: dice.choice(["2024-05-29"] * 5 + ["2024-5-29T01", "2024-05-30", "29/5", None]),
+        "date": lambda: dice.choice(LANDED_DATES),
         "note": lambda: "a, b",
     }
 

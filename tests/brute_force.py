@@ -1,8 +1,9 @@
 """Direct and slow versions of the results that SQL does not state well."""
 
 import math
+import re
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 
@@ -14,6 +15,14 @@ def grouped(pairs):
     return groups
 
 
+def event_day(text):
+    written = re.match(r"(\d{4})-(\d\d?)-(\d\d?)(?:[ T]|\Z)", text, re.ASCII)
+    try:
+        return date(*map(int, written.groups())) if written else None
+    except ValueError:
+        return None
+
+
 def components(links):
     """The set of all nodes connected to each node."""
     group_of = {}

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
         }
     )
     session._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))

@@ -4,10 +4,15 @@ from pathlib import Path
 import pytest
 
 from shelfrank.cli import build_parser, main
+from shelfrank.jobs.file_run import read_file_history
 from shelfrank.rankings.lists import read_history
+from shelfrank.schemas import ADVERTISERS, CTR_MODEL, VIEWS_MODEL
 from shelfrank.sources.database import embedded_database
 from tests.support import assert_same_rows, may
 
+LOOKUP = "--data {out} --location advertiser_ids={data}/advertiser_ids.parquet --today 2024-05-10"
+HISTORY_COLUMNS = ("model", "advertiser_id", "product_id", "date", "score")
+
 
 @pytest.fixture
 def shelfrank(example, output, capsys):
@@ -19,9 +24,6 @@ def shelfrank(example, output, capsys):
     return run
 
 
-LOOKUP = "--data {out} --location advertiser_ids={data}/advertiser_ids.parquet --today 2024-05-10"
-
-
 def test_from_the_daily_run_to_the_lookups(shelfrank):
     shelfrank("daily --data {data} --output {out} --run-date 2024-05-10 --depth 1")
     shelfrank("backfill --data {data} --output {out} --run-dates 2024-05-03..2024-05-04")
@@ -33,19 +35,25 @@ def test_from_the_daily_run_to_the_lookups(shelfrank):
     assert len(json.loads(shelfrank("stats --data {out} --today 2024-05-10"))["advertisers"]) == 2
 
 
-def test_lookups_from_the_database(spark, shelfrank, monkeypatch):
+def test_lookups_from_the_database(spark, example, shelfrank, monkeypatch):
     shelfrank("daily --data {data} --output {out} --run-date 2024-05-10")
     with embedded_database(spark) as database:
         monkeypatch.setenv("SHELFRANK_DB_URL", database.url)
         shelfrank("export-database --staged {out}/staging --days 2024-05-09")
         answer = shelfrank(f"history {LOOKUP} --advertiser B --model top_ctr_df --from-database")
+        database.append_together({ADVERTISERS: example.advertisers})
+        without_files = "--today 2024-05-10 --advertiser B --model top_ctr_df --from-database"
+        assert shelfrank(f"recommendations {without_files}") == answer
     assert [entry["product_id"] for entry in json.loads(answer)] == ["p1", "p2"]
 
 
 def test_jobs_over_landed_folders(spark, shelfrank, tmp_path, output):
+    # The cut-off line is made up for the test.
     bodies = {
         "advertiser_ids": "advertiser_id\r\n007\r\n",
-        "product_views": "date,product_id,advertiser_id\n2024-05-01,p,007\n2024-05-01,p,7\n",
+        "product_views": (
+            "date,product_id,advertiser_id\n2024-05-01,p,007\n2024-05-01,p,7\n2024-5-3,r,007\n"
+        ),
         "ads_views": "advertiser_id,product_id,type,date\n007,q,click,2024-05-01\nshort\n",
     }
     for dataset, body in bodies.items():
@@ -53,8 +61,14 @@ def test_jobs_over_landed_folders(spark, shelfrank, tmp_path, output):
         (tmp_path / dataset / "a.csv").write_bytes(body.encode())
     folders = f"--landing {tmp_path} --output {{out}}"
     shelfrank(f"daily-csv {folders} --run-date 2024-05-02")
-    expected = [("top_product_df", "007", "p", may(1), 1.0), ("top_ctr_df", "007", "q", may(1), 1.0)]
+    expected = [(VIEWS_MODEL, "007", "p", may(1), 1.0), (CTR_MODEL, "007", "q", may(1), 1.0)]
     assert_same_rows(read_history(spark, output), expected)
+    shelfrank(f"daily-files {folders} --run-date 2024-05-02")
+    by_zero_rule = [expected[0], (CTR_MODEL, "007", "q", may(1), 0.0)]
+    assert_same_rows(read_file_history(spark, output).select(*HISTORY_COLUMNS), by_zero_rule)
+    shelfrank(f"backfill-csv {folders} --run-dates 2024-05-02..2024-05-09")
+    later = (VIEWS_MODEL, "007", "r", may(3), 1.0)
+    assert_same_rows(read_history(spark, output), [*expected, later])
     assert "malformed" in shelfrank(f"ingest {folders}")
     assert "unreadable" in shelfrank(f"ingest {folders} --strict", status=1)
     assert "added" in shelfrank(f"sync-advertisers {folders}")
@@ -65,13 +79,19 @@ def test_jobs_over_landed_folders(spark, shelfrank, tmp_path, output):
     [
         ("daily-files --run-date 2024-05-10", "history/top_ctr_df/*.csv"),
         ("catch-up --due 2024-05-08..2024-05-09", "top_ctr_df.parquet/date=2024-05-09"),
-        ("republish --days 2024-05-01..2024-05-02 2024-05-09", "top_ctr_df.parquet/date=2024-05-09"),
-        ("report --kind visits", "*.csv"),
+        (
+            "republish --days 2024-05-01..2024-05-02 2024-05-09",
+            "top_ctr_df.parquet/date=2024-05-09",
+        ),
+        ("report --kind visits", "visits_report/*.csv"),
         ("store-logs", "ads_views.parquet/date=2024-05-03"),
         ("merge-counts --today 2024-05-13", "daily_counts.parquet/date=2024-05-09"),
         ("compact", "top_product_df.parquet"),
         ("stream --job top-products", "ranking.parquet/date=2024-05-09"),
-        ("train --learner forecast --training-days 2024-05-03 --test-days 2024-05-09", "report.json"),
+        (
+            "train --learner forecast --training-days 2024-05-03 --test-days 2024-05-09",
+            "report.json",
+        ),
         ("segment", "mean_profiles.parquet"),
         ("query --name top_k_by_count --param run_date=2024-05-10", "*.parquet"),
     ],
@@ -81,9 +101,21 @@ def test_commands_write_their_output(shelfrank, output, command, written):
     assert list(Path(output).glob(written))
 
 
+def test_a_command_leaves_no_scratch_and_spares_other_files(spark, shelfrank, output):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    bystanders = [shared / "other-job", Path(output, "notes")]
+    for path in bystanders:
+        path.mkdir(parents=True)
+    for command in ("compact", "report --kind ctr", "stats --today 2024-05-10"):
+        shelfrank(command + " --data {data} --output {out}")
+    assert not list(shared.glob("shelfrank-*"))
+    assert all(path.exists() for path in bystanders)
+
+
 def test_mistakes_are_explained(shelfrank):
     assert "top_products()" in shelfrank("queries")
     assert "no query" in shelfrank("query --name best --data {data}", status=1)
     assert "no setting" in shelfrank("query --name top_ctr --data {data} --param k=3", status=1)
+    assert "--from-database" in shelfrank("stats --today 2024-05-10", status=1)
     with pytest.raises(SystemExit):
         build_parser().parse_args("backfill --data d --output o --run-dates 2024-05-09..x".split())

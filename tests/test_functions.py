@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from shelfrank.functions.csv_text import field_value, split_fields, split_lines
 from shelfrank.functions.dates import DayRange, event_day, time_slot, week_start
 from shelfrank.functions.rates import ctr_floor_one, ctr_or_zero, four_decimals, wilson_lower_bound
 from shelfrank.rankings.events import on_days
+from tests import brute_force
 from tests.support import at, frame, may, rows_of
 
 
@@ -23,6 +25,17 @@ def test_event_day_reads_the_written_day_and_nothing_else(spark):
     assert days == [may(1)] * len(readable) + [None] * len(unreadable)
 
 
+def test_event_day_agrees_with_a_plain_parser_on_damaged_dates(spark):
+    # Every way of overwriting two characters of a few dates; all are made up for the test.
+    texts = {
+        "".join({first: one, second: other}.get(place, kept) for place, kept in enumerate(text))
+        for text in ("2024-02-29", "2024-5-1T3", "2024-12-1")
+        for first, second in combinations(range(len(text)), 2)
+        for one, other in product("013-+ T\n\x7fé", repeat=2)
+    }
+    assert evaluate(spark, "string", texts, event_day) == list(map(brute_force.event_day, texts))
+
+
 @pytest.mark.parametrize("first, length", [(may(1), 1), (date(2024, 9, 28), 15), (may(5), 300)])
 def test_the_text_filter_for_a_range_loses_no_spelling(spark, first, length):
     days = DayRange(first, first + timedelta(days=length - 1))
@@ -86,7 +99,9 @@ def test_fields_follow_the_strict_dialect(spark):
         ' "a",c': None,
         '"open,c': None,
     }
-    values = evaluate(spark, "string", expected, lambda t: F.transform(split_fields(t), field_value))
+    values = evaluate(
+        spark, "string", expected, lambda line: F.transform(split_fields(line), field_value)
+    )
     assert values == list(expected.values())
 
 

@@ -19,7 +19,7 @@ from shelfrank.jobs.log_store import store_by_day
 from shelfrank.rankings.lists import read_history, stack_models
 from shelfrank.rankings.models import rank_both_models
 from shelfrank.schemas import ADS_LOG, ADVERTISERS, CTR_MODEL, LOGS, VIEWS_MODEL
-from shelfrank.sources.day_table import DayTable, MergedTable
+from shelfrank.sources.day_table import DayTable
 from shelfrank.sources.history import History
 from shelfrank.sources.landing import NEEDED_COLUMNS, current_lines
 from shelfrank.sources.tables import Tables
@@ -50,7 +50,8 @@ def csv_rows(folder):
 
 
 def ranked(tables, days=WEEK):
-    return rows_of(stack_models(rank_both_models(tables.views, tables.ads, tables.advertisers, days)))
+    rankings = rank_both_models(tables.views, tables.ads, tables.advertisers, days)
+    return rows_of(stack_models(rankings))
 
 
 def test_a_daily_run_stages_quarantines_and_publishes(spark, example, output):
@@ -153,13 +154,14 @@ def test_the_file_job_replaces_snapshots_and_appends_numbered_batches(spark, exa
 
 
 def test_reports_replace_their_folder_and_sort_nulls_last(example, output):
-    reports.export_report(reports.daily_ctr(example.ads.withColumnRenamed("date", "dates")), output)
-    header, rows = csv_rows(output)
+    for log in (example.ads.limit(1), example.ads.withColumnRenamed("date", "dates")):
+        reports.export_report(reports.daily_ctr(log), output, "ctr")
+    header, rows = csv_rows(f"{output}/ctr_report")
     assert header == "advertiser_id,product_id,date,ctr"
     assert [row[3] for row in rows] == ["0.5", "0.0", "0.0", "0.5", "0.0312", "0.0", "0.0"]
 
-    reports.export_report(reports.daily_visits(example.views), output)
-    header, rows = csv_rows(output)
+    reports.export_report(reports.daily_visits(example.views), output, "visits")
+    header, rows = csv_rows(f"{output}/visits_report")
     assert header == "advertiser_id,product_id,date,count"
     assert rows[:2] == [["A", "p1", "2024-05-09", "3"], ["A", "p1", "", "2"]]
     assert [row[:2] for row in rows[-3:]] == [["A", ""], ["B", "p1"], ["Z", "p1"]]
@@ -179,7 +181,7 @@ def test_stored_logs_serve_as_input_and_are_not_doubled(spark, example, output):
 def test_daily_counts_survive_stops_and_replays(spark, awkward_dir, output):
     tables, counts = Tables(spark, awkward_dir), DailyCounts(spark, output)
     assert counts.merge_logs(tables, before=may(15))[-1] == may(6)
-    with stopping(MergedTable, "merge"):
+    with stopping(DayTable, "replace_days"):
         counts.merge_logs(tables)
     assert counts.merge_logs(tables)[0] == may(13)
     assert counts.merge_logs(tables) == []
@@ -201,7 +203,8 @@ def test_the_landed_run_can_be_repeated_or_made_strict(spark, awkward_dir, outpu
         landed.run_daily_from_lines(lines, output, may(30), strict=True, depth=1)
     history = read_history(spark, output)
     assert not history.where(F.col("date") == may(30)).isEmpty()
-    assert_matches_sql(history.where(F.col("date") == may(29)), queries.run_daily_from_csv, awkward_dir)
+    rerun_day = history.where(F.col("date") == may(29))
+    assert_matches_sql(rerun_day, queries.run_daily_from_csv, awkward_dir)
 
 
 def test_ingest_keeps_the_text_of_every_refused_line(spark, awkward_dir, output):
@@ -219,7 +222,7 @@ def test_syncing_the_list_again_changes_nothing(spark, awkward_dir, output):
     again = advertiser_list.sync_advertisers(lines, output)
     assert {change for _, change, _ in added} == {"added"}
     assert_same_rows(again, [(advertiser, "kept", files) for advertiser, _, files in added])
-    assert_same_rows(spark.read.parquet(output), [row[:1] for row in added])
+    assert_same_rows(Tables(spark, output).advertisers, [row[:1] for row in added])
 
 
 def test_moving_between_files_at_one_instant_is_no_break(spark, tmp_path):

@@ -41,7 +41,8 @@ def test_the_click_model_beats_the_overall_rate(train, sample_dir):
     rows, report = train(click_model, sample_dir)
     shown = select(
         sample_dir,
-        f"""SELECT advertiser_id, product_id, sum(impressions)::BIGINT AS n, least(sum(clicks), n)::BIGINT
+        f"""SELECT advertiser_id, product_id,
+                   sum(impressions)::BIGINT AS n, least(sum(clicks), n)::BIGINT
             FROM ad_counts WHERE {IN_TEST} GROUP BY advertiser_id, product_id HAVING n > 0""",
     )
     assert_same_rows([row[:4] for row in rows], shown)
@@ -67,7 +68,7 @@ def test_learned_lists_cover_more_views_than_last_weeks_favourites(train, sample
             WHERE {IN_TEST} QUALIFY row_number() OVER (
                 PARTITION BY date, advertiser_id ORDER BY views DESC, product_id) <= 20""",
     )
-    assert report.model == sum(views[day, advertiser, product] for day, advertiser, _, product, _ in rows)
+    assert report.model == sum(views[day, name, product] for day, name, _, product, _ in rows)
     assert report.model > report.baseline == sum(views[row[:3]] for row in favourites)
 
     lengths = select(
@@ -82,13 +83,17 @@ def test_learned_lists_cover_more_views_than_last_weeks_favourites(train, sample
 
 def test_the_forecast_beats_repeating_last_week(train, sample_dir):
     rows, report = train(forecast, sample_dir)
-    daily = select(sample_dir, "SELECT advertiser_id, date, sum(views)::BIGINT FROM view_counts GROUP BY ALL")
+    daily = select(
+        sample_dir, "SELECT advertiser_id, date, sum(views)::BIGINT FROM view_counts GROUP BY ALL"
+    )
     views = Counter({row[:2]: row[2] for row in daily})
     known = {advertiser for advertiser, day in views if day in TRAINING_DAYS}
     expected = [(name, day, views[name, day]) for name in known for day in LAST_WEEK]
     assert_same_rows([row[:3] for row in rows], expected)
     assert report.model == sum(abs(seen - predicted) for _, _, seen, predicted in rows)
-    assert report.baseline == sum(abs(n - views[name, may(day.day - 7)]) for name, day, n in expected)
+    assert report.baseline == sum(
+        abs(seen - views[name, may(day.day - 7)]) for name, day, seen in expected
+    )
     assert report.model < 0.9 * report.baseline
 
 
@@ -113,14 +118,20 @@ def test_an_advertiser_with_nearly_everything_gets_what_is_left(spark, either_pl
     monkeypatch.setattr(suggestions, "PLACES_PER_BLOCK", 7)
     rows = [*(("BIG", f"p{n:02d}", 1) for n in range(60)), ("B", "z", 1), ("C", "", 1)]
     catalogs = frame(spark, "advertiser_id string, product_id string, views long", rows)
-    found = brute_force.grouped((r[0], r[2]) for r in sorted(rows_of(suggestions.suggest(catalogs)[0])))
+    suggested, _ = suggestions.suggest(catalogs)
+    found = brute_force.grouped((row[0], row[2]) for row in sorted(rows_of(suggested)))
     assert found["BIG"] == ["", "z"]
     assert found["B"] == ["", *(f"p{n:02d}" for n in range(19))]
 
 
 @pytest.mark.parametrize(
     "learner, changed_day, outcome_columns",
-    [(click_model, 22, (2, 3)), (forecast, 22, (2,)), (suggestions, 22, ()), (next_day_ranker, 28, ())],
+    [
+        (click_model, 22, (2, 3)),
+        (forecast, 22, (2,)),
+        (suggestions, 22, ()),
+        (next_day_ranker, 28, ()),
+    ],
 )
 def test_odd_rows_are_handled_and_later_days_are_not_seen(
     train, awkward_dir, tmp_path, learner, changed_day, outcome_columns
@@ -146,13 +157,20 @@ def test_a_model_is_not_judged_on_its_training_days(spark, example, output):
 def drawn_from_a_prior():
     dice = np.random.default_rng(3)
     impressions = dice.integers(1, 400, 1_500)
-    return list(zip(impressions.tolist(), dice.binomial(impressions, dice.beta(2, 18, 1_500)).tolist()))
+    clicks = dice.binomial(impressions, dice.beta(2, 18, 1_500))
+    return list(zip(impressions.tolist(), clicks.tolist()))
 
 
 @pytest.mark.parametrize(
     "counts",
-    [drawn_from_a_prior(), [(50, 0)] * 3, [(9, 9)], [(100, 10)] * 5, [(7, 0), (7, 7)], [(1, 0), (1, 1)]],
-    ids=["drawn", "no clicks", "all clicked", "one rate", "all or nothing", "single impressions"],
+    [
+        pytest.param(drawn_from_a_prior(), id="drawn"),
+        pytest.param([(50, 0)] * 3, id="no clicks"),
+        pytest.param([(9, 9)], id="all clicked"),
+        pytest.param([(100, 10)] * 5, id="one rate"),
+        pytest.param([(7, 0), (7, 7)], id="all or nothing"),
+        pytest.param([(1, 0), (1, 1)], id="single impressions"),
+    ],
 )
 def test_no_prior_is_more_likely_than_the_fitted_one(spark, counts):
     alpha, beta = fit_prior(frame(spark, "impressions long, clicks long", counts))
@@ -168,7 +186,8 @@ def test_smoothed_rates_lie_between_the_own_rate_and_the_prior(spark, awkward_di
     rows = rows_of(queries.smoothed_ctr(spark, awkward_dir))
     shown = select(
         awkward_dir,
-        """SELECT advertiser_id, product_id, sum(impressions)::BIGINT AS n, least(sum(clicks), n)::BIGINT
+        """SELECT advertiser_id, product_id,
+                  sum(impressions)::BIGINT AS n, least(sum(clicks), n)::BIGINT
            FROM ad_counts GROUP BY advertiser_id, product_id HAVING n > 0""",
     )
     assert_same_rows([row[:4] for row in rows], shown)
@@ -182,9 +201,8 @@ def test_advertisers_lie_nearest_to_their_own_segment(spark, request, output, ta
     folder, saved = request.getfixturevalue(tables), ModelFolder(spark, output)
     inputs = Tables(spark, folder)
     rows = rows_of(segment_advertisers(inputs.views, inputs.advertisers, saved))
-    hours = brute_force.grouped(
-        select(folder, "SELECT advertiser_id, hour(logged_at) FROM active_rows WHERE log = 'product_views'")
-    )
+    viewed = "SELECT advertiser_id, hour(logged_at) FROM active_rows WHERE log = 'product_views'"
+    hours = brute_force.grouped(select(folder, viewed))
     assert_same_rows([r[:2] for r in rows], [(k, len(v)) for k, v in hours.items() if len(v) >= 50])
 
     profiles = np.array([np.bincount(hours[row[0]], minlength=24) / row[1] for row in rows])

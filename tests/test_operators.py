@@ -1,17 +1,22 @@
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.functions.dates import DayRange
+from shelfrank.operators import skew
+from shelfrank.operators.as_of import as_of_join
 from shelfrank.operators.components import connected_components
 from shelfrank.operators.intervals import condense_instants, merge_intervals
-from shelfrank.operators.joins import as_of_join, lookup_join
+from shelfrank.operators.joins import fan_out_join, lookup_join
 from shelfrank.operators.ranking import number_rows, top_k, top_k_by_rule
+from shelfrank.operators.rolling import rolling_counts
 from shelfrank.operators.similarity import nearest_sets
 from shelfrank.operators.totals import with_group_totals
 from tests import brute_force
-from tests.support import assert_same_rows, at, frame, rows_of, settings
+from tests.support import assert_same_rows, at, frame, may, rows_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -42,12 +47,37 @@ def test_lookup_join_spreads_a_hot_key(spark, skewed, large_plans):
         assert largest_task_share(lookup_join(skewed, lookup, ["key"])) < 1 / 4
 
 
-@pytest.mark.parametrize("hot_groups", [1, 5, 10_000])
-def test_group_totals_are_exact_whichever_groups_are_hot(skewed, either_plan, hot_groups):
+def test_fan_out_join_spreads_the_copies_of_one_key(spark, either_plan):
+    rows = spark.range(200).withColumn("key", F.col("id") % 2).repartition("key")
+    calls = spark.range(50).toDF("call").withColumn("key", F.col("call") * 0)
+    with settings(spark, UNCOALESCED):
+        joined = fan_out_join(rows, calls, ["key"])
+        assert joined.count() == 5_000 and largest_task_share(joined) < 2 / 3
+
+
+@pytest.mark.parametrize(
+    "rows_per_task, most_named, singled_out", [(2_000, 9, 0), (1_999, 9, 2_000), (100, 1, 6_000)]
+)
+def test_only_groups_above_the_limit_take_the_costly_plan(
+    skewed, large_plans, monkeypatch, rows_per_task, most_named, singled_out
+):
+    monkeypatch.setattr(skew, "MOST_NAMED_GROUPS", most_named)
+    routed = skew.by_group_size(
+        skewed,
+        ["key"],
+        lambda rows: rows.withColumn("oversized", F.lit(False)),
+        lambda rows: rows.withColumn("oversized", F.lit(True)),
+        rows_per_task,
+    )
+    assert rows_of(routed.agg(F.count("*"), F.count_if("oversized"))) == [(6_000, singled_out)]
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 100, 10_000])
+def test_group_totals_are_exact_whichever_groups_are_hot(skewed, either_plan, rows_per_task):
     totals = {"rows": F.count("*"), "total": F.sum("id")}
     ids = brute_force.grouped((key, row_id) for row_id, key in rows_of(skewed))
     expected = [(one, key, len(group), sum(group)) for key, group in ids.items() for one in group]
-    assert_same_rows(with_group_totals(skewed, ["key"], totals, "id", hot_groups), expected)
+    assert_same_rows(with_group_totals(skewed, ["key"], totals, rows_per_task), expected)
 
 
 def test_top_k_cuts_ties_and_refuses_empty_lists(spark):
@@ -76,8 +106,8 @@ def test_numbering_continues_across_slices_and_through_copies(skewed, large_plan
         assert_same_rows(number_rows(rows, ["key"], [F.desc("score")], rows_per_task), expected)
 
 
-@pytest.mark.parametrize("slot_length", [None, 1, 7, 1_000])
-def test_as_of_join_finds_the_latest_fact(spark, either_plan, slot_length):
+@pytest.mark.parametrize("slot_length, rows_per_task", [(None, 1), (1, 1), (7, 80), (1_000, 1)])
+def test_as_of_join_finds_the_latest_fact(spark, either_plan, slot_length, rows_per_task):
     dice = random.Random(slot_length or 0)
     keys = ["a", "a", "b", None]
     facts = [(dice.choice(keys), dice.randrange(10, 90), value) for value in range(80)]
@@ -89,6 +119,7 @@ def test_as_of_join_finds_the_latest_fact(spark, either_plan, slot_length):
         "time",
         "value",
         slot=F.floor(F.col("time") / slot_length) if slot_length else None,
+        rows_per_task=rows_per_task,
     )
 
     def latest(key, time):
@@ -99,6 +130,21 @@ def test_as_of_join_finds_the_latest_fact(spark, either_plan, slot_length):
     assert_same_rows(matches, [(*probe, *latest(*probe)) for probe in probes])
 
 
+@pytest.mark.parametrize("length, window_days", [(1, 1), (22, 7), (70, 7), (60, 45)])
+def test_rolling_counts_span_the_borders_of_blocks(spark, length, window_days):
+    dice, dates = random.Random(length), DayRange(may(1), may(1) + timedelta(days=length - 1))
+    rows = [
+        (dice.choice(["a", "b", None]), may(1) + timedelta(days=dice.randrange(-50, 80)))
+        for _ in range(300)
+    ]
+    expected = Counter(
+        (end, key) for key, day in rows for end in dates if 0 <= (end - day).days < window_days
+    )
+    events = frame(spark, "key string, date date", [*rows, ("a", None)])
+    counts = rolling_counts(events, ["key"], dates, window_days)
+    assert_same_rows(counts, [(*key, count) for key, count in expected.items()])
+
+
 def test_intervals_merge_up_to_the_gap_and_when_nested(spark):
     periods = [(1, at(1), at(9)), (1, at(2), at(3)), (1, at(10), at(11)), (1, at(12, 1), at(13))]
     rows = frame(spark, "key int, first_at timestamp_ntz, last_at timestamp_ntz", periods)

@@ -6,10 +6,14 @@ from shelfrank.rankings import models
 from shelfrank.rankings.consensus import consensus_weights
 from shelfrank.rankings.events import active_ad_counts, active_view_counts
 from shelfrank.rankings.lists import read_history, stack_models
-from shelfrank.rankings.queries import consensus_ranking, steady_recommendations
+from shelfrank.rankings.queries import (
+    consensus_ranking,
+    steady_recommendations,
+    top_ctr_without_floods,
+)
 from shelfrank.sources.tables import Tables
 from tests import brute_force
-from tests.support import assert_same_rows, may, rows_of, select, write_tables
+from tests.support import assert_same_rows, at, may, rows_of, select, write_tables
 from tests.worked_example import DEPTH
 
 LIST_ENTRIES = """
@@ -79,6 +83,24 @@ def test_an_oversized_advertiser_gets_the_same_weights(spark, tmp_path, large_pl
     assert_same_rows(weights, brute_force.consensus_weights(select(folder, LIST_ENTRIES)))
 
 
+def test_a_large_catalog_keeps_its_precision_beside_many_small_ones(spark, tmp_path):
+    small = [(f"A{n}", name, may(1), ord(name)) for n in range(30_000) for name in "ab"]
+    large = [("LARGE", f"p{n}", may(1), n % 2) for n in range(100_000)]
+    folder = write_tables(tmp_path, top_product_df=small + large)
+    weights = consensus_ranking(spark, folder).where(F.col("advertiser_id") == "LARGE")
+    loser, winner, total = weights.agg(F.min("weight"), F.max("weight"), F.sum("weight")).first()
+    assert (loser * 100_000, winner * 100_000, total) == pytest.approx((0.15, 1.85, 1), rel=1e-8)
+
+
+def test_a_flood_of_clicks_does_not_win_the_list(spark, tmp_path):
+    clicks = [("flooded", at(1, 0, minute)) for minute in (0, 1, 2, 3, 4, 9)]
+    clicks += [("liked", at(1, 0, minute, micros=minute)) for minute in range(5)]
+    ads = [(seq, "A", name, "click", "2024-05-01", time) for seq, (name, time) in enumerate(clicks)]
+    folder = write_tables(tmp_path, advertiser_ids=[("A",)], ads_views=ads)
+    ranking = top_ctr_without_floods(spark, folder).select("position", "product_id", "clicks")
+    assert_same_rows(ranking, [(1, "liked", 5), (2, "flooded", 1)])
+
+
 def test_groups_are_the_components_of_shared_products(spark, folder, either_plan):
     catalogs = select(folder, "SELECT DISTINCT product_id, advertiser_id FROM published")
     holders = brute_force.grouped(catalogs)

@@ -32,7 +32,7 @@ def test_recommendations_are_yesterdays_list_best_first(example, rankings):
         {"product_id": "p1", "model": VIEWS_MODEL, "count": 3},
         {"product_id": "p2", "model": VIEWS_MODEL, "count": 2},
     ]
-    assert products(recommendations_for(rankings, example.advertisers, "C", CTR_MODEL, may(10))) == []
+    assert recommendations_for(rankings, example.advertisers, "C", CTR_MODEL, may(10)).isEmpty()
 
 
 def test_history_reaches_seven_days_back_and_has_no_upper_bound(example, rankings):
@@ -76,7 +76,8 @@ def test_the_document_written_in_parts_is_the_same_json(spark, request, output,
     history = read_history(spark, request.getfixturevalue(tables))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         documents.write_statistics_json(history, may(2), output)
-    joined = "".join(part.read_text("utf-8") for part in sorted(Path(output).glob("*.txt")))
+    parts = sorted(Path(output).glob("statistics/*.txt"))
+    joined = "".join(part.read_text("utf-8") for part in parts)
     assert json.loads(joined) == json.loads(documents.statistics_json(history, may(2)))
 
 

@@ -1,3 +1,4 @@
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -29,6 +30,11 @@ def test_csv_gives_awkward_values_back(spark, output):
     assert_same_rows(replace_csv(written, output), rows)
 
 
+def test_csv_gives_every_short_mix_of_special_characters_back(spark, output):
+    rows = [("".join(mix), "".join(mix[:2])) for mix in product('",\\\r\n \0#a', repeat=3)]
+    assert_same_rows(replace_csv(frame(spark, "first string, last string", rows), output), rows)
+
+
 @hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.none() | st.text() | st.text('",\\\r\n \0#'), min_size=60, max_size=60))
 def test_csv_gives_any_text_back(spark, tmp_path_factory, texts):
@@ -71,15 +77,18 @@ def test_a_repeated_batch_replaces_itself(spark, output):
     for batch, n in [(0, 5), (1, 6), (1, 6)]:
         table.add(numbers(spark, (1, n)), batch)
     assert_same_rows(table.read(), [(may(1), 5), (may(1), 6)])
-    assert_same_rows(table.read_before(1, [may(1)]), [(may(1), 5)])
+    assert_same_rows(table.read_batches(range(1), [may(1)]), [(may(1), 5)])
+    assert (table.days_of(1), table.days_of(2)) == ([may(1)], [])
 
 
 def test_a_merge_that_stopped_halfway_is_finished_from_the_journal(spark, output, monkeypatch):
     table = MergedTable(spark, output, SCHEMA)
-    table.merge(0, numbers(spark, (1, 1), (2, 1)), [])
+    for _ in range(2):
+        before = table.read_before(0, table.days())
+        table.replace_all(before.union(numbers(spark, (1, 1), (2, 1))))
 
     def add_one():
-        table.merge(1, table.read().withColumn("n", F.col("n") + 1), table.days())
+        table.replace_all(table.read_before(1, table.days()).withColumn("n", F.col("n") + 1))
 
     def lose_a_day(self, rows, days):
         self.clear([may(1)])
@@ -100,7 +109,10 @@ def test_folders_give_the_same_records_as_uploads_even_when_split(spark, awkward
         (tmp_path / dataset).mkdir(exist_ok=True)
         Path(tmp_path, dataset, name).write_bytes(body.encode())
     folders = {dataset: str(tmp_path / dataset) for dataset in landing.NEEDED_COLUMNS}
-    small_blocks = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+    small_blocks = {
+        "spark.sql.files.maxPartitionBytes": "20000",
+        "spark.sql.files.openCostInBytes": "0",
+    }
     with settings(spark, small_blocks):
         records = landing.bind_lines(landing.folder_lines(spark, folders))
         expected = landing.bind_lines(landing.current_lines(uploads, folders))
