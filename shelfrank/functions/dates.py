@@ -70,6 +70,11 @@ def time_slot(instant: Column, length: timedelta) -> Column:
     return F.floor(whole_seconds(instant - instant_literal(datetime.min)) / seconds)
 
 
+def moved(instant: datetime, by: timedelta) -> datetime:
+    """``instant + by``, held within the years 1 to 9999, whose ends faulty senders like to use."""
+    return instant + max(min(by, datetime.max - instant), datetime.min - instant)
+
+
 def day_before(day: date) -> date:
     """The day that a run on ``day`` handles, and that a lookup on ``day`` reads."""
     return day - timedelta(days=1)
@@ -95,6 +100,9 @@ class DayRange:
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(days=offset) for offset in range(len(self)))
 
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
     def shifted(self, days: int) -> DayRange:
         """The range of equal length that lies ``days`` later."""
         return DayRange(self.first + timedelta(days=days), self.last + timedelta(days=days))

@@ -1,12 +1,14 @@
 """The list of active advertisers, which arrives spread over several CSV files."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.dates import instant_literal
+from shelfrank.functions.dates import instant_literal, time_slot
 from shelfrank.operators.intervals import merge_intervals
+from shelfrank.operators.skew import ROWS_PER_TASK, by_group_size
 from shelfrank.operators.unions import stack
 from shelfrank.plans.scratch import materialize
 from shelfrank.schemas import ADVERTISERS
@@ -36,7 +38,7 @@ def sync_advertisers(lines: DataFrame, folder: str) -> DataFrame:
     return ids.select("advertiser_id", change.otherwise("kept").alias("change"), "files")
 
 
-def activity_periods(uploads: DataFrame) -> DataFrame:
+def activity_periods(uploads: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each id's unbroken periods in the list, from ``valid_from`` until just before ``valid_to``.
 
     An id is active while the latest upload of any file holds it; ``valid_to`` is null while it
@@ -44,12 +46,12 @@ def activity_periods(uploads: DataFrame) -> DataFrame:
     """
     uploads = uploads.where(F.col("dataset") == ADVERTISERS)
     forever = instant_literal(datetime.max)
-    replaced_at = F.lead("uploaded_at").over(Window.partitionBy("file_name").orderBy("uploaded_at"))
-    terms = (
-        uploads.groupBy("file_name", "uploaded_at")
-        .agg(F.max("upload_id").alias("upload_id"))
-        .select("upload_id", F.coalesce(replaced_at, forever).alias("last_at"))
+    versions = uploads.groupBy("file_name", "uploaded_at").agg(
+        F.max("upload_id").alias("upload_id")
     )
+    terms = by_group_size(
+        versions, ["file_name"], _with_next_upload, _with_next_upload_by_slots, rows_per_task
+    ).select("upload_id", F.coalesce("next_at", forever).alias("last_at"))
     held = _mentions(upload_lines(uploads.join(terms, "upload_id"))).select(
         "advertiser_id", "file_name", F.col("uploaded_at").alias("first_at"), "last_at"
     )
@@ -70,5 +72,20 @@ def listed_at(periods: DataFrame, instant: datetime) -> DataFrame:
     return periods.where((F.col("valid_from") <= at) & is_open).select("advertiser_id")
 
 
+def _with_next_upload(versions: DataFrame, within: Sequence[str] = ("file_name",)) -> DataFrame:
+    in_turn = Window.partitionBy(*within).orderBy("uploaded_at")
+    return versions.withColumn("next_at", F.lead("uploaded_at").over(in_turn))
+
+
+def _with_next_upload_by_slots(versions: DataFrame) -> DataFrame:
+    """For a file sent very often: the next upload of its minute, or the first of a later one."""
+    slot_key = ["file_name", "slot"]
+    slotted = versions.withColumn("slot", time_slot(F.col("uploaded_at"), timedelta(minutes=1)))
+    firsts = slotted.groupBy(*slot_key).agg(F.min("uploaded_at").alias("uploaded_at"))
+    later = _with_next_upload(firsts).select(*slot_key, F.col("next_at").alias("later_at"))
+    joined = _with_next_upload(slotted, slot_key).join(later, slot_key)
+    return joined.select(*versions.columns, F.coalesce("next_at", "later_at").alias("next_at"))
+
+
 def _mentions(lines: DataFrame) -> DataFrame:
     return bind_lines(lines.where(F.col("dataset") == ADVERTISERS)).dropna(subset="advertiser_id")

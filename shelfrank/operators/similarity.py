@@ -1,31 +1,29 @@
-"""Exact nearest sets by Jaccard similarity, without pairing up all owners of a popular item.
+"""Exact nearest sets by Jaccard similarity, without pairing up the owners of a popular item.
 
-An item with more than ``crowd`` owners is *crowded*. The search has two passes.
+An item with more than ``crowd`` owners is *crowded*. A set's nearest partners are of two kinds.
 
-1. Every owner of an item meets that item's ``crowd`` smallest sets, so the work is linear. If no
-   item is crowded, these are all pairs that overlap, and the search is over.
-2. Otherwise the first pass gives each owner a *bar*: a similarity that ``k`` partners reach. A
-   partner not met yet shares only crowded items. Take the rarest of them: all their overlap lies
-   in the partner's *tail*, its items that are at least as popular. Among owners with the same
-   tail only the ``k + 1`` smallest sets can be anybody's nearest, and of those only the ones whose
-   size and tail length leave room to reach the bar are looked at. Their overlap is then counted.
+1. Those that share an uncrowded item with it. There are at most ``crowd`` per item, so a join finds
+   them all, and what they share of crowded items is then looked up.
+2. Those that share only crowded items. They are among its ``k`` nearest even when only crowded
+   items count as shared, and that search is the job of :func:`nearest_on_items`.
 
-The bounds are those of prefix filtering (Xiao et al., "Top-k set similarity joins", 2009).
+Nothing is sampled or cut off: ``crowd`` only decides which of the two ways handles an item.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import sums
-from shelfrank.operators.joins import FEW_SALTS, lookup_join
+from shelfrank.operators.joins import FEW_SALTS, fan_out_join, lookup_join
+from shelfrank.operators.overlap_search import PAIR, nearest_on_items
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.unions import stack
+from shelfrank.plans.branches import run_together
 from shelfrank.plans.scratch import materialize
 
 CROWD = 64
 
-PAIR = ("owner", "size", "other", "other_size")
-AS_OTHER = {"owner": "other", "size": "other_size", "tail": "other_tail"}
+AS_OTHER = {"owner": "other", "size": "other_size", "length": "other_length"}
 
 
 def nearest_sets(members: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
@@ -34,33 +32,37 @@ def nearest_sets(members: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     ``members`` holds distinct, non-null (owner, item) rows and is read several times. The result
     has ``shared``, ``similarity`` and ``position``; ties go to the smaller ``other``.
     """
-    crowd = max(crowd, k + 1)
-    entries = materialize(_shared_entries(members).withColumn("crowded", F.col("owners") > crowd))
-    smallest = top_k(entries, ["item"], ["size", "owner"], crowd).select("item", "owner", "size")
-    met = (
-        lookup_join(entries, smallest.withColumnsRenamed(AS_OTHER), ["item"], salts=FEW_SALTS)
-        .where(F.col("owner") != F.col("other"))
+    entries = materialize(_shared_entries(members))
+    uncrowded = entries.where(F.col("owners") <= crowd).drop("owners")
+    pairs = (
+        uncrowded.join(uncrowded.withColumnsRenamed(AS_OTHER), "item")
+        .where(F.col("owner") < F.col("other"))
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("shared"), F.count_if(~F.col("crowded")).alias("uncrowded"))
+        .agg(F.count("*").alias("shared"))
     )
-    crowded = entries.where("crowded")
-    if crowded.isEmpty():
-        return _nearest(met, k)
+    crowded = entries.where(F.col("owners") > crowd)
+    candidates = _both_ways(pairs) if crowded.isEmpty() else _with_crowded(pairs, crowded, k)
+    return _nearest(candidates, k).drop("size", "other_size")
 
-    met, tails = materialize(met), materialize(_with_tails(crowded))
-    last_places = _nearest(met, k).where(F.col("position") == k)
-    bars = materialize(last_places.select("owner", F.col("similarity").alias("bar")))
-    unmet = _unmet_candidates(tails, bars, k)
-    candidates = stack([met, unmet]).groupBy(*PAIR).agg(*sums("uncrowded"))
-    return _nearest(_with_exact_overlap(candidates, tails, bars), k)
+
+def _with_crowded(pairs: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
+    both_kinds = run_together(
+        pairs.sparkSession,
+        lambda: _nearest(_both_ways(_add_overlap(pairs, crowded)), k),
+        lambda: _nearest(nearest_on_items(crowded, k), k),
+    )
+    # A pair that was found twice is counted in full only as one of the first kind.
+    return stack(both_kinds).groupBy(*PAIR).agg(F.max("shared").alias("shared"))
 
 
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("other_size") - shared)
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    turned = [F.col(source).alias(name) for source, name in zip(PAIR[2:] + PAIR[:2], PAIR)]
+    return pairs.select(F.inline(F.array(F.struct(*PAIR), F.struct(*turned))), "shared")
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:
-    scored = pairs.select("owner", "other", "shared", _jaccard(F.col("shared")).alias("similarity"))
+    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+    scored = pairs.select(*PAIR, "shared", similarity.alias("similarity"))
     return top_k(scored, ["owner"], [F.desc("similarity"), "other"], k)
 
 
@@ -71,69 +73,21 @@ def _shared_entries(members: DataFrame) -> DataFrame:
     return lookup_join(lookup_join(members, items, ["item"], salts=FEW_SALTS), sizes, ["owner"])
 
 
-def _with_tails(crowded: DataFrame) -> DataFrame:
-    """Add the length and a 128-bit fingerprint of the tail that starts at each crowded item."""
-    tail = Window.partitionBy("owner").orderBy(F.desc("owners"), "item")
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).over(tail) for half in range(2)]
-    return crowded.select(
-        "owner",
-        "size",
-        "item",
-        F.count("*").over(tail).alias("tail"),
-        F.array(*halves).alias("fingerprint"),
-    )
-
+def _add_overlap(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to ``shared`` the ``entries`` common to both sides, looking up the side with fewer."""
+    lengths = entries.groupBy("owner").agg(F.count("*").alias("length"))
+    pairs = lookup_join(pairs, lengths, ["owner"], "left")
+    pairs = materialize(lookup_join(pairs, lengths.withColumnsRenamed(AS_OTHER), ["other"], "left"))
 
-def _unmet_candidates(tails: DataFrame, bars: DataFrame, k: int) -> DataFrame:
-    """Pairs that might reach the bar on crowded items alone.
-
-    An item's contenders are sorted into bands of similar size and tail length. An owner is first
-    compared with the few bands, and meets only the members of those that leave room.
-    """
-    band = F.array(*(F.floor(2 * F.log2(name)) for name in ("other_size", "other_tail")))
-    contenders = (
-        top_k(tails, ["item", "fingerprint"], ["size", "owner"], k + 1)
-        .select("item", *AS_OTHER)
-        .withColumnsRenamed(AS_OTHER)
-        .withColumn("band", band)
-    )
-    bands = contenders.groupBy("item", "band").agg(
-        F.min("other_size").alias("other_size"), F.max("other_tail").alias("other_tail")
-    )
-    leaves_room = _jaccard(F.least("tail", "other_tail")) >= F.col("bar")
-    seekers = lookup_join(tails.drop("fingerprint"), bars, ["owner"], salts=FEW_SALTS)
-    open_bands = lookup_join(seekers, bands, ["item"]).where(leaves_room)
-    return (
-        lookup_join(open_bands.drop("other_size", "other_tail"), contenders, ["item", "band"])
-        .where(leaves_room & (F.col("owner") != F.col("other")))
-        .select(*PAIR)
-    )
-
-
-def _with_exact_overlap(candidates: DataFrame, tails: DataFrame, bars: DataFrame) -> DataFrame:
-    """Count ``shared`` for the candidates that can still reach the bar.
-
-    The crowded items of whichever side has fewer are looked up in the other side.
-    """
-    lengths = tails.groupBy("owner").agg(F.max("tail").alias("tail"))
-    for lookup in (bars, lengths, lengths.withColumnsRenamed(AS_OTHER)):
-        candidates = lookup_join(candidates, lookup, lookup.columns[:1], "left")
-    at_most = F.col("uncrowded") + F.least("tail", "other_tail")
-    candidates = materialize(candidates.fillna(0).where(_jaccard(at_most) >= F.col("bar")))
-
-    owner_is_shorter = F.col("tail") <= F.col("other_tail")
-    sides = candidates.select(
+    owner_is_shorter = F.col("length") <= F.col("other_length")
+    sides = pairs.dropna().select(
         *PAIR,
         F.when(owner_is_shorter, F.col("owner")).otherwise(F.col("other")).alias("shorter"),
         F.when(owner_is_shorter, F.col("other")).otherwise(F.col("owner")).alias("longer"),
     )
-    held = tails.select("owner", "item")
-    probes = lookup_join(sides, held.withColumnRenamed("owner", "shorter"), ["shorter"])
+    held = entries.select("owner", "item")
+    probes = fan_out_join(sides, held.withColumnRenamed("owner", "shorter"), ["shorter"])
     found = lookup_join(
         probes, held.withColumnRenamed("owner", "longer"), ["longer", "item"], "left_semi"
     )
-    overlaps = [
-        candidates.select(*PAIR, F.col("uncrowded").alias("shared")),
-        found.select(*PAIR, F.lit(1).alias("shared")),
-    ]
-    return stack(overlaps).groupBy(*PAIR).agg(*sums("shared"))
+    return stack([pairs, found.withColumn("shared", F.lit(1))]).groupBy(*PAIR).agg(*sums("shared"))

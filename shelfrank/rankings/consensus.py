@@ -27,7 +27,8 @@ from shelfrank.schemas import MODEL_LIST_KEY, PRODUCT_KEY
 
 JUMP = 0.15
 TOLERANCE = 1e-11
-ENTRIES_PER_TASK = 1_000_000
+# Solving this many list entries takes a task about a gigabyte.
+ENTRIES_PER_TASK = 5_000_000
 WEIGHTS_SCHEMA = "advertiser_id string, product_id string, lists bigint, weight double"
 
 # Running totals are kept as whole multiples of this unit. In doubles, the tiny shares of a large

@@ -13,6 +13,7 @@ from shelfrank.sources import files
 from shelfrank.sources.journal import Journal
 
 DAY_FOLDER = "date="
+DATA_FILES = "[^_.]*"
 
 
 def days_in(rows: DataFrame, column: str = "date") -> list[date]:
@@ -59,7 +60,7 @@ class DayTable:
         without new rows as it was, which shows in an old file of it still being there.
         """
         old_files = {
-            day: files.first_match(self.spark, f"{self._folder(day)}/[^_.]*")
+            day: next(files.matching(self.spark, f"{self._folder(day)}/{DATA_FILES}"), None)
             for day in self._stored_among(days)
         }
         self._overwrite_folders(rows.select(*self.schema.names), "date")
@@ -108,8 +109,9 @@ class BatchTable(DayTable):
 
     def days_of(self, batch: int) -> list[date]:
         """The days to which ``batch`` added rows."""
-        folders = {day: f"{self._folder(day)}/batch={batch}" for day in self.days()}
-        return [day for day, folder in folders.items() if files.exists(self.spark, folder)]
+        folders = files.matching(self.spark, f"{self.path}/{DAY_FOLDER}*/batch={batch}")
+        names = (folder.split("/")[-2].removeprefix(DAY_FOLDER) for folder in folders)
+        return sorted(map(date.fromisoformat, names))
 
     def read_batches(self, batches: range, days: Iterable[date]) -> DataFrame:
         """The rows that consecutive batches added to ``days``."""

@@ -1,5 +1,7 @@
 """Listing folders and keeping small marker files, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -31,11 +33,10 @@ def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """One location that matches a glob pattern, or None if none does."""
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The locations that match a glob pattern."""
     system, path = locate(spark, pattern)
-    matches = system.globStatus(path)
-    return matches[0].getPath().toString() if matches else None
+    return (status.getPath().toString() for status in system.globStatus(path) or ())
 
 
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:

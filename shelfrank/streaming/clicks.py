@@ -1,11 +1,12 @@
 """Suspicious clicks: floods of them, and clicks without an impression. Timed by ``logged_at``."""
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.dates import DayRange, instant_literal, time_slot, whole_seconds
+from shelfrank.functions.dates import DayRange, instant_literal, moved, time_slot, whole_seconds
 from shelfrank.functions.rates import CLICK, IMPRESSION, is_type
 from shelfrank.operators.as_of import as_of_join
 from shelfrank.operators.intervals import condense_instants, merge_intervals
@@ -68,7 +69,7 @@ class ClickBurstStream(StreamJob):
         earliest = arrived.agg(F.min("first_at")).first()[0]
         if earliest is None:
             return
-        days = self.runs.days_since((earliest - self.gap).date())
+        days = self.runs.days_since(moved(earliest, -self.gap).date())
         periods = stack([self.runs.read_before(batch, days), arrived])
         runs = merge_intervals(periods, PRODUCT_KEY, self.gap, add_up=["clicks"])
         self.runs.replace_days(runs.withColumn("date", F.col("last_at").cast("date")), days)
@@ -98,19 +99,21 @@ class ClickMatchingStream(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.events.add(rows, batch)
-        arrived = self.events.read_batches(range(batch, batch + 1), self.events.days_of(batch))
-        first, last = arrived.agg(F.min("logged_at"), F.max("logged_at")).first()
-        if first is None:
+        arrival_days = self.events.days_of(batch)
+        if not arrival_days:
             return
-        since, until = first - self.horizon, last + self.horizon
-        nearby = self.events.read(DayRange(since.date(), until.date()))
+        arrived = self.events.read_batches(range(batch, batch + 1), arrival_days)
+        first, last = arrived.agg(F.min("logged_at"), F.max("logged_at")).first()
+        since, until = moved(first, -self.horizon), moved(last, self.horizon)
         is_affected = _logged_between(first, until)
-        clicks = nearby.where(is_type(CLICK) & is_affected)
-        impressions = nearby.where(is_type(IMPRESSION) & _logged_between(since, until))
-        settled = match_clicks(clicks, impressions, self.horizon)
 
-        days = [day for day in self.matches.days_since(first.date()) if day <= until.date()]
+        days = _days_reached(arrival_days, self.horizon)
+        clicks = self.events.read(days).where(is_type(CLICK) & is_affected)
+        impressions = self.events.read(_days_reached(days, -self.horizon)).where(
+            is_type(IMPRESSION) & _logged_between(since, until)
+        )
         unaffected = self.matches.read_before(batch, days).where(~is_affected)
+        settled = match_clicks(clicks, impressions, self.horizon)
         self.matches.replace_days(unaffected.unionByName(settled), days)
 
     def read(self) -> DataFrame:
@@ -134,5 +137,14 @@ def match_clicks(clicks: DataFrame, impressions: DataFrame, horizon: timedelta)
     )
 
 
+def _days_reached(days: Iterable[date], reach: timedelta) -> set[date]:
+    """``days`` and the others that lie within ``reach`` of any moment of them."""
+    reached = set()
+    for day in days:
+        edge = datetime.combine(day, time.max if reach > timedelta(0) else time.min)
+        reached.update(DayRange(*sorted([day, moved(edge, reach).date()])))
+    return reached
+
+
 def _logged_between(first: datetime, last: datetime) -> Column:
     return F.col("logged_at").between(instant_literal(first), instant_literal(last))

@@ -236,3 +236,13 @@ def test_moving_between_files_at_one_instant_is_no_break(spark, tmp_path):
     assert_same_rows(periods, [("X", at(1), None), ("Y", at(1), at(2)), ("Y", at(3), None)])
     assert_same_rows(advertiser_list.listed_at(periods, at(2)), [("X",)])
     assert_same_rows(advertiser_list.listed_at(periods, datetime(2024, 4, 1)), [])
+
+
+def test_files_sent_very_often_give_the_same_periods(spark, tmp_path, large_plans):
+    uploads = [
+        (n, ADVERTISERS, "ab"[n % 7 == 0], at(1, 0, n // 5 * 2, n % 4), f"advertiser_id\nX{n % 3}")
+        for n in range(40)
+    ]
+    folder = write_tables(tmp_path, csv_uploads=uploads)
+    periods = advertiser_list.activity_periods(Tables(spark, folder).uploads, rows_per_task=10)
+    assert_matches_sql(periods, queries.advertiser_list_periods, folder)
