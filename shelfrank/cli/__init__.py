@@ -6,7 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from shelfrank.cli.commands import COMMANDS
+from shelfrank.cli import analyses, answers, commands
 from shelfrank.cli.options import OPTIONS
 from shelfrank.errors import InputError
 from shelfrank.plans.scratch import discard_scratch
@@ -14,10 +14,13 @@ from shelfrank.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each command function, with an option for each of its parameters."""
+    """A subcommand for each command function, with an option for each of its parameters.
+
+    A parameter without a default is a required option.
+    """
     parser = argparse.ArgumentParser(prog="shelfrank", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in (*commands.COMMANDS, *answers.COMMANDS, *analyses.COMMANDS):
         subparser = subcommands.add_parser(
             command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
         )

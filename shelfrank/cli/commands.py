@@ -1,6 +1,5 @@
-"""The commands. A parameter without a default is a required option."""
+"""The commands that run the batch and streaming jobs."""
 
-import inspect
 from collections.abc import Sequence
 from datetime import date
 from itertools import chain
@@ -8,26 +7,19 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.catalog import named_queries
-from shelfrank.cli.options import LEARNERS, STREAMS, day_range
+from shelfrank.cli.options import STREAMS, Assignments
 from shelfrank.errors import InputError
 from shelfrank.functions.dates import DayRange
-from shelfrank.jobs import advertiser_list, compaction, database_export, landed, reports
+from shelfrank.jobs import advertiser_list, compaction, database_export, landed
 from shelfrank.jobs import backfill as many_days
 from shelfrank.jobs.daily import DailyRun
 from shelfrank.jobs.daily_counts import DailyCounts
 from shelfrank.jobs.file_run import run_to_files
 from shelfrank.jobs.log_store import store_by_day
-from shelfrank.learning.model_folder import ModelFolder
-from shelfrank.learning.segments import segment_advertisers
-from shelfrank.rankings.lists import stack_models
-from shelfrank.schemas import ADVERTISERS, LIST_DEPTH, LOGS, MODELS
-from shelfrank.serving import documents, lookups
+from shelfrank.schemas import ADVERTISERS, LIST_DEPTH, LOGS
 from shelfrank.sources.database import Database
 from shelfrank.sources.landing import folder_lines
-from shelfrank.sources.tables import Tables, table_path
-
-Assignments = Sequence[tuple[str, str]]
+from shelfrank.sources.tables import Tables
 
 
 def daily(
@@ -59,20 +51,6 @@ def daily_csv(
     landed.run_daily_from_lines(lines, output, run_date, strict=strict, depth=depth)
 
 
-def backfill_csv(
-    spark: SparkSession,
-    landing: str,
-    output: str,
-    run_dates: DayRange,
-    location: Assignments = (),
-    depth: int = LIST_DEPTH,
-    strict: bool = False,
-) -> None:
-    """Publish the rankings of a range of run dates from landed CSV files."""
-    lines = _landed_lines(spark, landing, location, (*LOGS, ADVERTISERS))
-    landed.backfill_from_lines(lines, output, run_dates, strict=strict, depth=depth)
-
-
 def daily_files(
     spark: SparkSession,
     output: str,
@@ -106,6 +84,20 @@ def backfill(
     many_days.backfill(tables, output, run_dates, strict=strict, depth=depth)
 
 
+def backfill_csv(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    run_dates: DayRange,
+    location: Assignments = (),
+    depth: int = LIST_DEPTH,
+    strict: bool = False,
+) -> None:
+    """Publish the rankings of a range of run dates from landed CSV files."""
+    lines = _landed_lines(spark, landing, location, (*LOGS, ADVERTISERS))
+    landed.backfill_from_lines(lines, output, run_dates, strict=strict, depth=depth)
+
+
 def catch_up(
     spark: SparkSession,
     data: str,
@@ -153,25 +145,10 @@ def sync_advertisers(
 ) -> None:
     """Bring the stored advertiser list in line with the landed one, and print what changed."""
     lines = _landed_lines(spark, landing, location, [ADVERTISERS])
-    changes = advertiser_list.sync_advertisers(lines, table_path(output, ADVERTISERS))
+    changes = advertiser_list.sync_advertisers(lines, output)
     changes.groupBy("change").count().show()
 
 
-def report(
-    spark: SparkSession,
-    kind: str,
-    output: str,
-    data: str | None = None,
-    location: Assignments = (),
-    from_database: bool = False,
-) -> None:
-    """Replace a CSV report of daily click-through rates or visits."""
-    log, compute = reports.REPORTS[kind]
-    tables = _tables_or_database(spark, data, location, from_database)
-    rows = tables.read(log) if from_database else tables.as_stored(log)
-    reports.export_report(compute(rows), output, kind)
-
-
 def store_logs(spark: SparkSession, data: str, output: str, location: Assignments = ()) -> None:
     """Store both raw logs by day, and print the latest days stored."""
     store_by_day(Tables(spark, data, dict(location)), output).orderBy(F.desc("date"), "log").show()
@@ -184,58 +161,16 @@ def merge_counts(
     print(*DailyCounts(spark, output).merge_logs(Tables(spark, data, dict(location)), today))
 
 
+def adopt_history(spark: SparkSession, data: str, output: str, location: Assignments = ()) -> None:
+    """Copy existing history tables into the by-day layout that the jobs add to."""
+    compaction.adopt_history(Tables(spark, data, dict(location)), output)
+
+
 def compact(spark: SparkSession, data: str, output: str, depth: int = LIST_DEPTH) -> None:
     """Rewrite both history tables with one clean list per advertiser and day."""
     compaction.compact(Tables(spark, data), output, depth=depth)
 
 
-def recommendations(
-    spark: SparkSession,
-    advertiser: str,
-    model: str,
-    today: date,
-    data: str | None = None,
-    location: Assignments = (),
-    from_database: bool = False,
-) -> None:
-    """Print an advertiser's list of yesterday as JSON."""
-    rankings, advertisers = _lookup_tables(spark, data, location, from_database)
-    answer = lookups.recommendations_for(rankings, advertisers, advertiser, model, today)
-    print(documents.answer_json(answer, model))
-
-
-def history(
-    spark: SparkSession,
-    advertiser: str,
-    model: str,
-    today: date,
-    data: str | None = None,
-    location: Assignments = (),
-    from_database: bool = False,
-) -> None:
-    """Print an advertiser's lists of the last seven days as JSON."""
-    rankings, advertisers = _lookup_tables(spark, data, location, from_database)
-    answer = lookups.history_for(rankings, advertisers, advertiser, model, today)
-    print(documents.answer_json(answer, model))
-
-
-def stats(
-    spark: SparkSession,
-    today: date,
-    data: str | None = None,
-    location: Assignments = (),
-    output: str | None = None,
-    from_database: bool = False,
-) -> None:
-    """Print the statistics document as JSON, or write it in parts below the output folder."""
-    tables = _tables_or_database(spark, data, location, from_database)
-    published = stack_models({model: tables.read(model) for model in MODELS})
-    if output:
-        documents.write_statistics_json(published, today, output)
-    else:
-        print(documents.statistics_json(published, today))
-
-
 def stream(
     spark: SparkSession,
     job: str,
@@ -250,50 +185,6 @@ def stream(
     chosen.start(every, files_per_batch).awaitTermination()
 
 
-def train(
-    spark: SparkSession,
-    learner: str,
-    data: str,
-    output: str,
-    training_days: DayRange,
-    test_days: DayRange,
-    location: Assignments = (),
-) -> None:
-    """Fit a model, and save it with its predictions and its comparison with a baseline."""
-    tables = Tables(spark, data, dict(location))
-    LEARNERS[learner](tables, ModelFolder(spark, output), training_days, test_days)
-
-
-def segment(spark: SparkSession, data: str, output: str, location: Assignments = ()) -> None:
-    """Segment advertisers by the hours of their views, and save members and mean profiles."""
-    tables, folder = Tables(spark, data, dict(location)), ModelFolder(spark, output)
-    folder.save("segments", segment_advertisers(tables.views, tables.advertisers, folder))
-
-
-def query(
-    spark: SparkSession, name: str, data: str, output: str | None = None, param: Assignments = ()
-) -> None:
-    """Run a named query, and write its rows as Parquet or print the first ones."""
-    chosen = named_queries().get(name)
-    if chosen is None:
-        raise InputError(f"there is no query {name!r}")
-    defaults = chosen.__kwdefaults__ or {}
-    if unknown := dict(param).keys() - defaults.keys():
-        raise InputError(f"{name} has no setting {', '.join(sorted(unknown))}")
-    parsers = {date: date.fromisoformat, DayRange: day_range, str: str}
-    rows = chosen(spark, data, **{key: parsers[type(defaults[key])](text) for key, text in param})
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.show()
-
-
-def queries(spark: SparkSession) -> None:
-    """Print the named queries with their settings and purposes."""
-    for name, function in named_queries().items():
-        print(f"{name}({', '.join(function.__kwdefaults__ or ())}): {inspect.getdoc(function)}")
-
-
 def _landed_lines(
     spark: SparkSession, landing: str, location: Assignments, datasets: Sequence[str]
 ) -> DataFrame:
@@ -301,25 +192,6 @@ def _landed_lines(
     return folder_lines(spark, folders)
 
 
-def _tables_or_database(
-    spark: SparkSession, data: str | None, location: Assignments, from_database: bool
-) -> Tables | Database:
-    if from_database:
-        return Database.from_environment(spark)
-    if not data:
-        raise InputError("give --data or --from-database")
-    return Tables(spark, data, dict(location))
-
-
-def _lookup_tables(
-    spark: SparkSession, data: str | None, location: Assignments, from_database: bool
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The rankings, and the advertiser list, which comes from files whenever they are given."""
-    tables = _tables_or_database(spark, data, location, from_database)
-    listing = Tables(spark, data, dict(location)) if data else tables
-    return {model: tables.read(model) for model in MODELS}, listing.read(ADVERTISERS)
-
-
 COMMANDS = (
     daily,
     daily_csv,
@@ -331,16 +203,9 @@ COMMANDS = (
     export_database,
     ingest,
     sync_advertisers,
-    report,
     store_logs,
     merge_counts,
+    adopt_history,
     compact,
-    recommendations,
-    history,
-    stats,
     stream,
-    train,
-    segment,
-    query,
-    queries,
 )

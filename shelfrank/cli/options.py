@@ -1,5 +1,6 @@
 """How the options of the commands are written and parsed."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from shelfrank.functions.dates import DayRange
@@ -13,6 +14,8 @@ from shelfrank.streaming.rankings import TopCtrStream, TopProductsStream
 from shelfrank.streaming.staging import ActiveAdsStream
 from shelfrank.streaming.uploads import UploadCountStream
 
+Assignments = Sequence[tuple[str, str]]
+
 STREAMS = {
     "active-ads": ActiveAdsStream,
     "top-products": TopProductsStream,
@@ -57,10 +60,12 @@ OPTIONS = {
     "location": {**REPEATED, "metavar": "NAME=PATH", "help": "an input that lies elsewhere"},
     "output": {**FOLDER, "help": "where the results go"},
     "staged": {**FOLDER, "help": "a daily job's staging folder, or a folder of history tables"},
+    "saved": {**FOLDER, "help": "the output folder of the training or summarizing command"},
     "run_date": {**DAY, "help": "the run handles the day before"},
     "today": {**DAY, "help": "the day on which the command counts as being run"},
     "run_dates": {**DAYS, "help": "each run handles the day before"},
     "due": {**DAYS, "help": "the days that should be in the history"},
+    "dates": {**DAYS, "help": "a single day or a range"},
     "days": {**DAYS, "nargs": "+", "help": "single days or ranges"},
     "training_days": {**DAYS, "help": "the days to learn from"},
     "test_days": {**DAYS, "help": "the later days on which the model is judged"},

@@ -9,11 +9,18 @@ from shelfrank.functions.columns import collect_in_order, sum_if, sums
 from shelfrank.functions.dates import DayRange
 from shelfrank.functions.rates import ctr_floor_one, ctr_or_zero
 from shelfrank.operators.ranking import top_k_by_rule
-from shelfrank.operators.unions import stack
+from shelfrank.operators.unions import stack, stack_tagged
 from shelfrank.plans.scratch import materialize
 from shelfrank.rankings.events import active_ad_counts, active_traffic, active_view_counts
 from shelfrank.rankings.models import most_viewed, rank_by_ctr, rank_by_views
-from shelfrank.schemas import CTR_MODEL, DAILY_PRODUCT_KEY, LIST_DEPTH, LIST_KEY, VIEWS_MODEL
+from shelfrank.schemas import (
+    CTR_MODEL,
+    DAILY_PRODUCT_KEY,
+    LIST_DEPTH,
+    LIST_KEY,
+    PRODUCT_KEY,
+    VIEWS_MODEL,
+)
 
 DEPTHS = (1, 5, 10, 20, 50, 100)
 
@@ -31,33 +38,23 @@ def backtest(
         VIEWS_MODEL: rank_by_views(traffic.where(F.col("views") > 0), depth),
         CTR_MODEL: rank_by_ctr(traffic.where(F.col("first_seen").isNotNull()), depth),
     }
-    served = [
-        ranking.withColumn("date", F.date_add("date", 1)).select(
-            *DAILY_PRODUCT_KEY, F.lit(True).alias(model)
-        )
-        for model, ranking in rankings.items()
-    ]
-    products = (
-        stack([traffic, *served, dates.as_frame(traffic.sparkSession)])
-        .where(dates.covers(F.col("date")))
-        .groupBy(*DAILY_PRODUCT_KEY)
-        .agg(*sums("views", "clicks"), *(F.max(model).alias(model) for model in rankings))
+    served = stack_tagged(rankings, "model").select(
+        "model", F.date_add("date", 1).alias("date"), *PRODUCT_KEY
+    )
+    covered = served.join(traffic, list(DAILY_PRODUCT_KEY)).withColumnsRenamed(
+        {"views": "covered_views", "clicks": "covered_clicks"}
+    )
+    totals = (
+        stack([traffic, dates.as_frame(traffic.sparkSession)])
+        .groupBy("date")
+        .agg(*sums("views", "clicks"))
+        .withColumn("model", F.explode(F.lit(list(rankings))))
     )
-    figures = [
-        F.struct(
-            F.lit(model).alias("model"),
-            "date",
-            F.sum("views").alias("views"),
-            sum_if(F.col(model), F.col("views")).alias("covered_views"),
-            F.sum("clicks").alias("clicks"),
-            sum_if(F.col(model), F.col("clicks")).alias("covered_clicks"),
-        )
-        for model in rankings
-    ]
     return (
-        products.groupBy("date")
-        .agg(F.array(*figures).alias("figures"))
-        .select(F.inline("figures"))
+        stack([totals, covered])
+        .where(dates.covers(F.col("date")))
+        .groupBy("model", "date")
+        .agg(*sums("views", "covered_views", "clicks", "covered_clicks"))
         .withColumn("view_share", F.try_divide("covered_views", "views"))
         .withColumn("click_share", F.try_divide("covered_clicks", "clicks"))
     )

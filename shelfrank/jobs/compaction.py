@@ -1,4 +1,4 @@
-"""Repairing history tables into which days were inserted more than once."""
+"""Rewriting whole history tables: taking existing ones over, and repairing repeated inserts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,12 @@ from shelfrank.sources.history import History
 from shelfrank.sources.tables import Tables
 
 
+def adopt_history(tables: Tables, output: str) -> None:
+    """Copy both histories unchanged to ``output``, stored by day so that jobs can add to them."""
+    tables.require(*MODELS)
+    History(tables.spark, output).replace_all(tables.rankings)
+
+
 def compact(tables: Tables, output: str, *, depth: int = LIST_DEPTH) -> DataFrame:
     """Write both histories to ``output`` with one clean list per advertiser and day.
 

@@ -9,7 +9,7 @@ from shelfrank import defaults
 from shelfrank.functions.dates import DayRange
 from shelfrank.jobs import advertiser_list, database_export, file_run, landed, reports
 from shelfrank.jobs import backfill as many_days
-from shelfrank.jobs.compaction import compact
+from shelfrank.jobs.compaction import adopt_history, compact
 from shelfrank.jobs.daily import DailyRun
 from shelfrank.jobs.daily_counts import DailyCounts
 from shelfrank.jobs.log_store import store_by_day
@@ -148,5 +148,5 @@ def _daily_run(spark: SparkSession, data_dir: str, run_date: date) -> DailyRun:
 
 def _copy_of_history(tables: Tables) -> str:
     folder = scratch_path(tables.spark, "history")
-    History(tables.spark, folder).replace_all(tables.rankings)
+    adopt_history(tables, folder)
     return folder

@@ -37,6 +37,8 @@ TARGET_DAYS = 7
 LEAST_VARIANCE = 0.3
 FINEST_CELL = 0.02
 
+LIST_COLUMNS = (*LIST_KEY, "position", "product_id", "score")
+
 
 def candidates(traffic: DataFrame, dates: DayRange) -> DataFrame:
     """For each date, every product with traffic before it, and its features from those days.
@@ -82,6 +84,16 @@ def recommend(
     return top_k(scored, LIST_KEY, [F.desc("score"), "product_id"], depth)
 
 
+def rank_from_logs(
+    tables: Tables, folder: ModelFolder, dates: DayRange, depth: int = LIST_DEPTH
+) -> DataFrame:
+    """The lists for ``dates`` by a model trained before, reading only days that still weigh."""
+    memory = max(_days_remembered(fading) for _, fading in FEATURES.values())
+    days = dates.with_lead_in(memory)
+    traffic = active_traffic(tables.views, tables.ads, tables.advertisers, days)
+    return recommend(traffic, dates, folder, depth).select(*LIST_COLUMNS)
+
+
 def train_and_test(
     tables: Tables, folder: ModelFolder, training_days: DayRange, test_days: DayRange
 ) -> DataFrame:
@@ -102,7 +114,7 @@ def train_and_test(
         tables.spark, learned_lists, lambda: _covered(_last_weeks_favourites(traffic, test_days))
     )
     folder.save_report(Report("covered views", _covered(lists), baseline))
-    return lists.select(*LIST_KEY, "position", "product_id", "score")
+    return lists.select(*LIST_COLUMNS)
 
 
 def _for_each_date(
@@ -124,9 +136,13 @@ def _for_each_date(
     )
 
 
+def _days_remembered(fading: float) -> int:
+    return math.ceil(math.log(1 / WEIGHT_SCALE, fading))
+
+
 def _fading_weights(fading: float) -> Column:
     """The weights of yesterday, the day before and so on, until they round to nothing."""
-    days = range(math.ceil(math.log(1 / WEIGHT_SCALE, fading)))
+    days = range(_days_remembered(fading))
     return F.lit([round(WEIGHT_SCALE * (1 - fading) * fading**day) for day in days])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.errors import InputError
 from shelfrank.plans.branches import run_for_each
 from shelfrank.sources import files
 from shelfrank.sources.journal import Journal
@@ -79,6 +80,9 @@ class DayTable:
         run_for_each(self.spark, self._stored_among(days), write_nothing)
 
     def _overwrite_folders(self, rows: DataFrame, *partitioning: str) -> None:
+        flat_files = files.matching(self.spark, f"{self.path}/*.parquet")
+        if files.is_file(self.spark, self.path) or any(flat_files):
+            raise InputError(f"{self.path} holds a table that is not stored by day")
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
         laid_out = rows.hint("rebalance", "date")
         if self.sorted_by:

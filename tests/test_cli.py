@@ -8,6 +8,7 @@ from shelfrank.jobs.file_run import read_file_history
 from shelfrank.rankings.lists import read_history
 from shelfrank.schemas import ADVERTISERS, CTR_MODEL, VIEWS_MODEL
 from shelfrank.sources.database import embedded_database
+from shelfrank.sources.tables import Tables
 from tests.support import assert_same_rows, may
 
 LOOKUP = "--data {out} --location advertiser_ids={data}/advertiser_ids.parquet --today 2024-05-10"
@@ -72,6 +73,20 @@ def test_jobs_over_landed_folders(spark, shelfrank, tmp_path, output):
     assert "malformed" in shelfrank(f"ingest {folders}")
     assert "unreadable" in shelfrank(f"ingest {folders} --strict", status=1)
     assert "added" in shelfrank(f"sync-advertisers {folders}")
+    assert_same_rows(Tables(spark, output).advertisers, [("007",)])
+
+
+def test_saved_summaries_and_models_are_used_by_later_commands(spark, shelfrank, output):
+    shelfrank("summarize-views --data {data} --output {out} --dates 2024-05-01..2024-05-09")
+    shelfrank("count-products --saved {out} --dates 2024-05-02..2024-05-03 --output {out}/counted")
+    assert_same_rows(spark.read.parquet(f"{output}/counted"), [("A", 2, 2)])
+
+    days = "--training-days 2024-05-02..2024-05-03 --test-days 2024-05-10"
+    shelfrank("train --learner next-day --data {data} --output {out} " + days)
+    shelfrank("rank-learned --data {data} --saved {out} --dates 2024-05-10 --output {out}/lists")
+    lists = spark.read.parquet(f"{output}/lists")
+    assert lists.count() == 7
+    assert_same_rows(lists, Tables(spark, output).as_stored("predictions").select(*lists.columns))
 
 
 @pytest.mark.parametrize(
@@ -86,6 +101,7 @@ def test_jobs_over_landed_folders(spark, shelfrank, tmp_path, output):
         ("report --kind visits", "visits_report/*.csv"),
         ("store-logs", "ads_views.parquet/date=2024-05-03"),
         ("merge-counts --today 2024-05-13", "daily_counts.parquet/date=2024-05-09"),
+        ("adopt-history", "top_ctr_df.parquet"),
         ("compact", "top_product_df.parquet"),
         ("stream --job top-products", "ranking.parquet/date=2024-05-09"),
         (
@@ -116,6 +132,8 @@ def test_mistakes_are_explained(shelfrank):
     assert "top_products()" in shelfrank("queries")
     assert "no query" in shelfrank("query --name best --data {data}", status=1)
     assert "no setting" in shelfrank("query --name top_ctr --data {data} --param k=3", status=1)
+    misspelt = "query --name stats_variation --data {data} --param today=soon"
+    assert "cannot be read" in shelfrank(misspelt, status=1)
     assert "--from-database" in shelfrank("stats --today 2024-05-10", status=1)
     with pytest.raises(SystemExit):
         build_parser().parse_args("backfill --data d --output o --run-dates 2024-05-09..x".split())

@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.errors import MissingColumnsError, UnreadableInputError
+from shelfrank.errors import InputError, MissingColumnsError, UnreadableInputError
 from shelfrank.functions.dates import DayRange
 from shelfrank.jobs import advertiser_list, landed, queries, reports
 from shelfrank.jobs.backfill import backfill, catch_up, publish_days
-from shelfrank.jobs.compaction import compact
+from shelfrank.jobs.compaction import adopt_history, compact
 from shelfrank.jobs.daily import DailyRun
 from shelfrank.jobs.daily_counts import DailyCounts
 from shelfrank.jobs.file_run import read_file_history, run_to_files
@@ -103,6 +103,16 @@ def test_a_missing_column_stops_the_run(spark, example, tmp_path, output):
     assert not list(Path(output).glob("top_*"))
 
 
+def test_a_flat_history_is_not_written_to_but_can_be_adopted(spark, example, tmp_path, output):
+    flat = write_tables(tmp_path / "flat", top_ctr_df=[("A", None, may(1), None)] * 2)
+    with pytest.raises(InputError, match="not stored by day"):
+        publish_days(example, flat, WEEK)
+    adopt_history(Tables(spark, flat), output)
+    publish_days(example, output, WEEK)
+    adopted = [(CTR_MODEL, "A", None, may(1), None)] * 2
+    assert_same_rows(read_history(spark, output), adopted + ranked(example))
+
+
 def test_a_stopped_run_resumes_without_its_input(spark, example, tmp_path, output):
     with stopping(History, "publish", before=True):
         DailyRun(example, output, may(10)).run()
@@ -211,7 +221,7 @@ def test_ingest_keeps_the_text_of_every_refused_line(spark, awkward_dir, output)
     lines = current_lines(Tables(spark, awkward_dir).uploads, LOGS)
     landed.ingest_events(lines, output)
     refused = spark.read.parquet(f"{output}/quarantine/lines/ingest")
-    loaded = sum(Tables(spark, output).as_stored(log).count() for log in LOGS)
+    loaded = sum(Tables(spark, f"{output}/ingested").as_stored(log).count() for log in LOGS)
     assert loaded + refused.count() == lines.count()
     assert refused.join(lines, ["dataset", "file_name", "line_no", "line"], "left_anti").isEmpty()
 
