@@ -15,7 +15,7 @@ from shelfrank.schemas import ADVERTISERS
 from shelfrank.sources.landing import bind_lines, upload_lines
 from shelfrank.sources.tables import Tables, replace_table
 
-FILE_GROUPS = 256
+MERGED_PARTS = 256
 
 
 def sync_advertisers(lines: DataFrame, folder: str) -> DataFrame:
@@ -55,8 +55,9 @@ def activity_periods(uploads: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     held = _mentions(upload_lines(uploads.join(terms, "upload_id"))).select(
         "advertiser_id", "file_name", F.col("uploaded_at").alias("first_at"), "last_at"
     )
-    # Merging within groups of files first keeps an id that is in very many from filling one task.
-    parts = held.withColumn("part", F.pmod(F.xxhash64("file_name"), F.lit(FILE_GROUPS)))
+    # Merging in parts first keeps an id that is in very many uploads from filling one task.
+    file_and_day = F.xxhash64("file_name", F.col("first_at").cast("date"))
+    parts = held.withColumn("part", F.pmod(file_and_day, F.lit(MERGED_PARTS)))
     periods = merge_intervals(merge_intervals(parts, ["advertiser_id", "part"]), ["advertiser_id"])
     return periods.select(
         "advertiser_id",

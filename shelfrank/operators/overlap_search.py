@@ -21,25 +21,23 @@ from shelfrank.plans.scratch import materialize
 from shelfrank.plans.shipping import runs_on_executors
 from shelfrank.schemas import LONG, schema_of
 
-ENTRIES_PER_BLOCK = 200_000
-
 PAIR = ("owner", "size", "other", "other_size")
 
 
-def nearest_on_items(entries: DataFrame, k: int) -> DataFrame:
+def nearest_on_items(entries: DataFrame, k: int, entries_per_block: int) -> DataFrame:
     """Pairs with their number of ``shared`` entries, among them each owner's best ``k``.
 
     An entry is an ``owner`` with the ``size`` of its whole set, and an ``item`` with its number of
     ``owners``. Best is by Jaccard similarity, then by the smaller ``other``.
     """
-    members = _contenders_in_blocks(entries, k)
+    members = _contenders_in_blocks(entries, k, entries_per_block)
     # A block that very many entries come to is copied to several tasks, which share the owners.
     callers = F.sum("owners").over(Window.partitionBy("block"))
     routes = materialize(
         members.select("item", "block")
         .distinct()
         .join(entries.select("item", "owners").distinct(), "item")
-        .select("item", "block", F.ceil(callers / ENTRIES_PER_BLOCK).alias("copies"))
+        .select("item", "block", F.ceil(callers / entries_per_block).alias("copies"))
     )
     seekers = lookup_join(entries.drop("owners"), routes, ["item"]).withColumn(
         "copy", F.pmod(F.xxhash64("owner"), "copies")
@@ -57,12 +55,12 @@ def nearest_on_items(entries: DataFrame, k: int) -> DataFrame:
     return best.where(F.col("owner") != F.col("other"))
 
 
-def _contenders_in_blocks(entries: DataFrame, k: int) -> DataFrame:
+def _contenders_in_blocks(entries: DataFrame, k: int, entries_per_block: int) -> DataFrame:
     """The contenders' entries by ``block``; sorting puts sets that start alike into one block."""
     sets = entries.groupBy("owner", "size").agg(F.sort_array(F.collect_list("item")).alias("items"))
     contenders = materialize(top_k(sets, ["items"], ["size", "owner"], k + 1))
     total = contenders.agg(F.sum(F.size("items"))).first()[0] or 1
-    in_blocks = contenders.repartitionByRange(math.ceil(total / ENTRIES_PER_BLOCK), "items")
+    in_blocks = contenders.repartitionByRange(math.ceil(total / entries_per_block), "items")
     block = F.spark_partition_id().alias("block")
     return materialize(in_blocks.select("owner", "size", F.explode("items").alias("item"), block))
 

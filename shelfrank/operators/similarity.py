@@ -17,11 +17,13 @@ from shelfrank.functions.columns import sums
 from shelfrank.operators.joins import FEW_SALTS, fan_out_join, lookup_join
 from shelfrank.operators.overlap_search import PAIR, nearest_on_items
 from shelfrank.operators.ranking import top_k
+from shelfrank.operators.skew import in_oversized_group
 from shelfrank.operators.unions import stack
 from shelfrank.plans.branches import run_together
 from shelfrank.plans.scratch import materialize
 
 CROWD = 64
+ENTRIES_PER_BLOCK = 200_000
 
 AS_OTHER = {"owner": "other", "size": "other_size", "length": "other_length"}
 
@@ -33,13 +35,9 @@ def nearest_sets(members: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     has ``shared``, ``similarity`` and ``position``; ties go to the smaller ``other``.
     """
     entries = materialize(_shared_entries(members))
-    uncrowded = entries.where(F.col("owners") <= crowd).drop("owners")
-    pairs = (
-        uncrowded.join(uncrowded.withColumnsRenamed(AS_OTHER), "item")
-        .where(F.col("owner") < F.col("other"))
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("shared"))
-    )
+    uncrowded = entries.where(F.col("owners") <= crowd)
+    meetings = uncrowded.join(_as_others(uncrowded), "item")
+    pairs = _count_shared(meetings.where(F.col("owner") < F.col("other")))
     crowded = entries.where(F.col("owners") > crowd)
     candidates = _both_ways(pairs) if crowded.isEmpty() else _with_crowded(pairs, crowded, k)
     return _nearest(candidates, k).drop("size", "other_size")
@@ -49,12 +47,32 @@ def _with_crowded(pairs: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
     both_kinds = run_together(
         pairs.sparkSession,
         lambda: _nearest(_both_ways(_add_overlap(pairs, crowded)), k),
-        lambda: _nearest(nearest_on_items(crowded, k), k),
+        lambda: _nearest(_on_crowded_alone(crowded, k), k),
     )
     # A pair that was found twice is counted in full only as one of the first kind.
     return stack(both_kinds).groupBy(*PAIR).agg(F.max("shared").alias("shared"))
 
 
+def _on_crowded_alone(crowded: DataFrame, k: int) -> DataFrame:
+    """Search in blocks. The rare sets that fill more than a block meet their partners by a join."""
+    is_giant = in_oversized_group(crowded, ["owner"], ENTRIES_PER_BLOCK)
+    if is_giant is None:
+        return nearest_on_items(crowded, k, ENTRIES_PER_BLOCK)
+    giants = materialize(_as_others(crowded.where(is_giant)))
+    meetings = lookup_join(crowded, giants, ["item"])
+    with_giants = _count_shared(meetings.where(F.col("owner") != F.col("other")))
+    among_the_rest = nearest_on_items(crowded.where(~is_giant), k, ENTRIES_PER_BLOCK)
+    return stack([_both_ways(with_giants).distinct(), among_the_rest])
+
+
+def _as_others(entries: DataFrame) -> DataFrame:
+    return entries.drop("owners").withColumnsRenamed(AS_OTHER)
+
+
+def _count_shared(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*PAIR).agg(F.count("*").alias("shared"))
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     turned = [F.col(source).alias(name) for source, name in zip(PAIR[2:] + PAIR[:2], PAIR)]
     return pairs.select(F.inline(F.array(F.struct(*PAIR), F.struct(*turned))), "shared")
@@ -77,7 +95,7 @@ def _add_overlap(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """Add to ``shared`` the ``entries`` common to both sides, looking up the side with fewer."""
     lengths = entries.groupBy("owner").agg(F.count("*").alias("length"))
     pairs = lookup_join(pairs, lengths, ["owner"], "left")
-    pairs = materialize(lookup_join(pairs, lengths.withColumnsRenamed(AS_OTHER), ["other"], "left"))
+    pairs = materialize(lookup_join(pairs, _as_others(lengths), ["other"], "left"))
 
     owner_is_shorter = F.col("length") <= F.col("other_length")
     sides = pairs.dropna().select(

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.plans.sizing import is_small
@@ -13,6 +13,22 @@ MOST_NAMED_GROUPS = 1_000
 Plan = Callable[[DataFrame], DataFrame]
 
 
+def in_oversized_group(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> Column | None:
+    """A test that the rows of all groups above ``rows_per_task`` pass; None if there are none.
+
+    Unless ``rows`` is small, this runs one pre-aggregated count. Groups are named by a hash, whose
+    collisions only let a small group pass too. If there are too many to name, all groups pass.
+    """
+    if is_small(rows):
+        return None
+    group = F.xxhash64(*keys)
+    large = rows.groupBy(group).count().where(F.col("count") > rows_per_task)
+    hashes = [row[0] for row in large.take(MOST_NAMED_GROUPS + 1)]
+    if len(hashes) > MOST_NAMED_GROUPS:
+        return F.lit(True)
+    return group.isin(hashes) if hashes else None
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -23,20 +39,10 @@ def by_group_size(
     """Apply ``ordinary`` to the groups of at most ``rows_per_task`` rows, ``oversized`` to others.
 
     Both plans must give the same result for any group. ``ordinary`` may gather a group in one
-    task, as a window does; ``oversized`` must not, and may cost more for it.
-
-    Unless ``rows`` is small, one pre-aggregated count finds the large groups, so ``rows`` should be
-    cheap to read again. They are named by a hash, whose collisions only move a small group to the
-    costlier plan. If there are too many to name in a filter, all groups take that plan.
+    task, as a window does; ``oversized`` must not, and may cost more for it. ``rows`` is read up
+    to three times, so it should be cheap to read.
     """
-    if is_small(rows):
-        return ordinary(rows)
-    group = F.xxhash64(*keys)
-    large = rows.groupBy(group).count().where(F.col("count") > rows_per_task)
-    hashes = [row[0] for row in large.take(MOST_NAMED_GROUPS + 1)]
-    if not hashes:
+    is_large = in_oversized_group(rows, keys, rows_per_task)
+    if is_large is None:
         return ordinary(rows)
-    if len(hashes) > MOST_NAMED_GROUPS:
-        return oversized(rows)
-    is_large = group.isin(hashes)
     return ordinary(rows.where(~is_large)).unionByName(oversized(rows.where(is_large)))

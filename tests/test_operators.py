@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import DayRange
-from shelfrank.operators import overlap_search, skew
+from shelfrank.operators import similarity, skew
 from shelfrank.operators.as_of import as_of_join
 from shelfrank.operators.components import connected_components
 from shelfrank.operators.intervals import condense_instants, merge_intervals
@@ -193,9 +193,14 @@ def test_nearest_sets_are_exact_however_many_items_are_crowded(spark, make_sets,
     assert_same_rows(nearest, brute_force.nearest_sets(sets, k=4))
 
 
-@pytest.mark.parametrize("make_sets", [popular_items, copies_and_a_giant])
-def test_nearest_sets_are_exact_across_many_blocks(spark, large_plans, monkeypatch, make_sets):
-    monkeypatch.setattr(overlap_search, "ENTRIES_PER_BLOCK", 30)
+@pytest.mark.parametrize(
+    "make_sets, block",
+    [(popular_items, 30), (popular_items, 8), (copies_and_a_giant, 30), (copies_and_a_giant, 1)],
+)
+def test_nearest_sets_are_exact_across_many_blocks_and_with_sets_that_fit_none(
+    spark, large_plans, monkeypatch, make_sets, block
+):
+    monkeypatch.setattr(similarity, "ENTRIES_PER_BLOCK", block)
     endings = ["", "é", "\N{REPLACEMENT CHARACTER}", "\N{GRINNING FACE}"]
     sets = {f"{n // 4}{endings[n % 4]}": items for n, items in make_sets(random.Random(5)).items()}
     members = [(owner, str(item or "")) for owner, items in sets.items() for item in items]

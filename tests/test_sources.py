@@ -1,3 +1,4 @@
+import gzip
 from itertools import product
 from pathlib import Path
 
@@ -119,6 +120,14 @@ def test_folders_give_the_same_records_as_uploads_even_when_split(spark, awkward
         assert_same_rows(records, expected.select(*records.columns))
 
 
+def test_files_of_one_name_in_several_folders_keep_their_own_headers(spark, tmp_path):
+    for folder, body in {"a": "advertiser_id,note\nA,x\n", "b": "note,advertiser_id\nx,B"}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "list.csv.gz").write_bytes(gzip.compress(body.encode()))
+    records = landing.bind_lines(landing.folder_lines(spark, {"advertiser_ids": f"{tmp_path}/*"}))
+    assert_same_rows(records.select("line_no", "advertiser_id"), [(2, "A"), (2, "B")])
+
+
 def test_each_line_gets_the_first_status_that_applies(spark):
     # The damaged files are made up for the test.
     good = 'date,note,product_id,advertiser_id,date\n2024-5-1,,"007",NA,x\n\nx,,p,A,x\nx,"\n,,,,\n'
