@@ -8,6 +8,7 @@ from shelfrank.functions.dates import DayRange, day_literal, week_start
 from shelfrank.functions.rates import ctr_floor_one, ctr_or_zero
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.totals import with_group_totals
+from shelfrank.operators.unions import stack
 from shelfrank.plans.scratch import reusable
 from shelfrank.rankings.events import active_traffic, keep_active, rankable, type_counts, with_day
 from shelfrank.schemas import LIST_DEPTH, PRODUCT_KEY
@@ -36,12 +37,18 @@ def weekly_rollup(ads: DataFrame) -> DataFrame:
     level = F.lit(list(ROLLUP_LEVELS))[F.grouping_id().cast("int")]
     figures = ("events", "impressions", "clicks")
     products = F.count_distinct("product_id")
-    return (
+    weekly = (
         with_day(ads)
         .groupBy(*PRODUCT_KEY, week_start(F.col("date")).alias("week"))
         .agg(F.count("*").alias("events"), *type_counts())
+    )
+    # A cube of no rows has no grand total, so a row of no events stands by.
+    no_events = ads.sparkSession.range(1, numPartitions=1).toDF("events")
+    return (
+        stack([weekly, no_events])
         .cube("advertiser_id", "week")
         .agg(level.alias("level"), *sums(*figures), products.alias("products"))
+        .where((F.col("events") > 0) | (F.col("level") == "total"))
         .select("level", "advertiser_id", "week", *figures, "products")
         .withColumn("ctr", ctr_or_zero(F.col("clicks"), F.col("impressions")))
     )

@@ -22,6 +22,7 @@ from shelfrank.sources.tables import Tables
 
 VOTERS = 20
 VOTES_PER_VOTER = 50
+CHART_HEAD = 500
 PLACES_PER_BLOCK = 10_000
 
 KEY = list(PRODUCT_KEY)
@@ -90,18 +91,27 @@ def _votes(catalogs: DataFrame, spread: DataFrame) -> DataFrame:
 def _most_widespread(catalogs: DataFrame, spread: DataFrame, depth: int) -> DataFrame:
     """Walk down the chart of all products just far enough to pass ``depth`` that are not one's own.
 
-    For a huge catalog the walk is long, so it is dealt out over tasks in blocks of places.
+    The head of the chart will do unless some advertiser has nearly all of it. Then the walk can be
+    long, so it is dealt out over tasks in blocks of places.
     """
-    one_chart = spread.withColumn("chart", F.lit(0))
-    chart = materialize(number_rows(one_chart, ["chart"], [F.desc("holders"), "product_id"]))
+    order = [F.desc("holders"), "product_id"]
+    charted = materialize(spread.orderBy(*order).limit(CHART_HEAD))
+    walks = _walk_lengths(catalogs, charted, depth)
+    if not walks.where(F.col("reach") > CHART_HEAD).isEmpty():
+        charted, walks = spread, _walk_lengths(catalogs, spread, depth)
+    chart = number_rows(charted.withColumn("chart", F.lit(0)), ["chart"], order)
+
     block_start = F.explode(F.sequence(F.lit(1), "reach", F.lit(PLACES_PER_BLOCK)))
     block_end = F.least(F.col("start") + PLACES_PER_BLOCK - 1, "reach")
     places = (
-        catalogs.groupBy("advertiser_id")
-        .agg((F.count("*") + depth).alias("reach"))
-        .withColumn("start", block_start)
+        walks.withColumn("start", block_start)
         .repartition("advertiser_id", "start")
         .select("advertiser_id", F.explode(F.sequence("start", block_end)).alias("position"))
     )
     passed = lookup_join(places, chart, ["position"]).join(catalogs, KEY, "left_anti")
     return _best(passed.select(*KEY, (-1 / F.col("holders")).alias("score")), depth)
+
+
+def _walk_lengths(catalogs: DataFrame, charted: DataFrame, depth: int) -> DataFrame:
+    marked = lookup_join(catalogs, charted, ["product_id"], "left", FEW_SALTS)
+    return marked.groupBy("advertiser_id").agg((F.count("holders") + depth).alias("reach"))

@@ -1,5 +1,7 @@
 """Answering a whole table of recorded lookup calls with joins instead of a query per call."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from shelfrank.functions.columns import collect_in_order
 from shelfrank.operators.as_of import as_of_join
 from shelfrank.operators.joins import FEW_SALTS, fan_out_join, lookup_join
 from shelfrank.operators.ranking import number_rows
+from shelfrank.plans.scratch import reusable
 from shelfrank.rankings.events import keep_active, with_active_flag
 from shelfrank.rankings.lists import clean_lists
 from shelfrank.schemas import LIST_DEPTH, LOOKBACK_DAYS, MODEL_LIST_KEY, MODELS
@@ -43,12 +46,18 @@ def judge_calls(requests: DataFrame, advertisers: DataFrame) -> DataFrame:
     return calls.select("request_id", status.alias("status"), reason.alias("reason"))
 
 
+def asked_for(history: DataFrame, calls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the history that agree in ``keys`` with any of the calls."""
+    return lookup_join(history, calls.select(*keys).distinct(), keys, "left_semi", FEW_SALTS)
+
+
 def answer_recommendations(
     requests: DataFrame, advertisers: DataFrame, history: DataFrame
 ) -> DataFrame:
     """Each accepted recommendation call's rows: the list of the day before, just as published."""
     calls = _accepted(requests, advertisers, RECOMMENDATIONS).withColumnRenamed("yesterday", "date")
-    lists = number_rows(_within_reach(history, requests, 1), MODEL_LIST_KEY, served_order())
+    asked = asked_for(_within_reach(history, requests, 1), calls, MODEL_LIST_KEY)
+    lists = number_rows(reusable(asked), MODEL_LIST_KEY, served_order())
     return _answers(fan_out_join(lists, calls, MODEL_LIST_KEY))
 
 
@@ -61,7 +70,8 @@ def answer_history(
     are worked out once per advertiser and not once per call.
     """
     calls = _accepted(requests, advertisers, HISTORY, lookback)
-    numbered = number_rows(_within_reach(history, requests, lookback), CALL_KEY, newest_first())
+    asked = asked_for(_within_reach(history, requests, lookback), calls, CALL_KEY)
+    numbered = number_rows(reusable(asked), CALL_KEY, newest_first())
     return _answers(fan_out_join(numbered, calls, CALL_KEY).where(F.col("date") >= F.col("since")))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import TODAY
 from shelfrank.jobs.file_run import numbered_batches
-from shelfrank.operators.joins import lookup_join
 from shelfrank.rankings.events import with_active_flag
 from shelfrank.rankings.lists import read_history, recent
 from shelfrank.rankings.models import RANKED_PRODUCT
@@ -45,8 +44,8 @@ def advertiser_exists(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_advertiser_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rows whose advertiser, model and day some recommendation call asked for."""
     asked = calls.lookup_calls(Tables(spark, data_dir).requests, calls.RECOMMENDATIONS)
-    lists = asked.select(*calls.CALL_KEY, F.col("yesterday").alias("date")).distinct()
-    return lookup_join(read_history(spark, data_dir), lists, MODEL_LIST_KEY, "left_semi")
+    dated = asked.withColumnRenamed("yesterday", "date")
+    return calls.asked_for(read_history(spark, data_dir), dated, MODEL_LIST_KEY)
 
 
 def filter_trailing_days(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:

@@ -1,5 +1,7 @@
 """A register of products that have traffic but have never been recommended."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,12 @@ class NewProductStream(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         key = list(PRODUCT_KEY)
-        recommended = stack_models(self.tables.rankings).select(*key).distinct()
         sighting = F.struct("first_at", "first_log")
         known = self.register.read().select(*key, sighting.alias("known"))
         earlier = self.sightings.keep(
             batch,
             keep_active(_first_sightings(rows), self.tables.advertisers)
-            .join(recommended, key, "left_anti")
+            .join(self._recommended, key, "left_anti")
             .join(known, key, "left")
             .where(F.col("known").isNull() | (sighting < F.col("known"))),
         )
@@ -50,6 +51,12 @@ class NewProductStream(StreamJob):
     def read(self) -> DataFrame:
         return self.register.read().drop("date")
 
+    @cached_property
+    def _recommended(self) -> DataFrame:
+        """Read once per run: whatever is first recommended later has been sighted before that."""
+        history = stack_models(self.tables.rankings)
+        return self._hold("recommended", history.select(*PRODUCT_KEY).distinct())
+
 
 def _first_sightings(rows: DataFrame) -> DataFrame:
     first_at = F.min("logged_at")

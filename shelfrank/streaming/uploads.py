@@ -14,97 +14,88 @@ from shelfrank.sources.tables import Tables
 from shelfrank.streaming.job import StreamJob
 
 COUNT_KEY = ("dataset", "date", "advertiser_id")
-UPLOAD_KEY = (*FILE_KEY, "uploaded_at", "upload_id")
 
 COUNTS_SCHEMA = schema_of(dataset=TEXT, date=DATE, advertiser_id=TEXT, events=LONG, files=LONG)
+VERSIONS_SCHEMA = schema_of(
+    dataset=TEXT, file_name=TEXT, uploaded_at=INSTANT, upload_id=LONG, date=DATE
+)
 LEDGER_SCHEMA = schema_of(
-    dataset=TEXT,
-    file_name=TEXT,
-    uploaded_at=INSTANT,
-    upload_id=LONG,
-    event_day=DATE,
-    advertiser_id=TEXT,
-    events=LONG,
-    date=DATE,
+    upload_id=LONG, dataset=TEXT, event_day=DATE, advertiser_id=TEXT, events=LONG, date=DATE
 )
 
 
 class UploadCountStream(StreamJob):
     """Counts the events of the current upload of every file, per dataset, day and advertiser.
 
-    A ledger, filed by the day of upload, holds what each current upload contributes, so that it
-    can be taken back without reading the old file. It also has one row without events for every
-    current upload, by which even an empty file outranks an older version that arrives later.
+    ``versions`` names each file's current upload, by which even an empty one outranks an older
+    version that arrives later. ``ledger`` holds what each of them contributes, so that it can be
+    taken back without reading the old file. Both are filed under the day of the upload.
     """
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
         self.counts = self._merged_table("counts", COUNTS_SCHEMA)
+        self.versions = self._merged_table("versions", VERSIONS_SCHEMA)
         self.ledger = self._merged_table("ledger", LEDGER_SCHEMA)
-        self.entries = self._journal("entries")
+        self.successions = self._journal("successions")
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         return self.tables.stream(UPLOADS, files_per_batch).where(F.col("dataset").isin(*LOGS))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        entries = self.entries.keep(batch, self._signed_entries(rows))
+        successions = self.successions.keep(batch, _successions(rows, self.versions.read()))
+        new, old = (_filed(successions.select(*FILE_KEY, f"{side}.*")) for side in ("new", "old"))
+        days = days_in(stack([new, old]))
+        replaced = old.select("upload_id")
+
+        ledger = self.ledger.read_before(batch, days)
+        added = self._hold("added", _contributions(rows.join(new, "upload_id", "left_semi")))
+        removed = lookup_join(ledger, replaced, ["upload_id"], "left_semi")
+        standing = lookup_join(ledger, replaced, ["upload_id"], "left_anti")
+        current = self.versions.read_before(batch, days).join(replaced, "upload_id", "left_anti")
         run_together(
             self.spark,
-            lambda: self._merge_counts(entries, batch),
-            lambda: self._merge_ledger(entries, batch),
+            lambda: self._merge_counts(stack([_signed(added, 1), _signed(removed, -1)]), batch),
+            lambda: self.ledger.replace_days(stack([standing, added]), days),
+            lambda: self.versions.replace_days(stack([current, new]), days),
         )
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _signed_entries(self, uploads: DataFrame) -> DataFrame:
-        """The ledger rows that ``uploads`` bring (``sign`` 1) and those that they replace (-1)."""
-        ledger = self.ledger.read()
-        successions = self._hold("successions", _successions(uploads, ledger))
-        winners = successions.select(F.col("new_id").alias("upload_id"))
-        losers = successions.select(F.col("old_id").alias("upload_id"))
-        added = _ledger_entries(uploads.join(winners, "upload_id", "left_semi"))
-        removed = lookup_join(ledger, losers, ["upload_id"], "left_semi")
-        return stack([added.withColumn("sign", F.lit(1)), removed.withColumn("sign", F.lit(-1))])
-
-    def _merge_ledger(self, entries: DataFrame, batch: int) -> None:
-        days = days_in(entries)
-        replaced = entries.where((F.col("sign") < 0) & F.col("events").isNull()).select("upload_id")
-        before = self.ledger.read_before(batch, days)
-        standing = lookup_join(before, replaced, ["upload_id"], "left_anti")
-        self.ledger.replace_days(stack([standing, entries.where(F.col("sign") > 0)]), days)
-
-    def _merge_counts(self, entries: DataFrame, batch: int) -> None:
-        changes = entries.where(F.col("events").isNotNull()).select(
-            "dataset",
-            F.col("event_day").alias("date"),
-            "advertiser_id",
-            (F.col("sign") * F.col("events")).alias("events"),
-            F.col("sign").alias("files"),
-        )
+    def _merge_counts(self, changes: DataFrame, batch: int) -> None:
         days = days_in(changes)
         totals = stack([self.counts.read_before(batch, days), changes]).groupBy(*COUNT_KEY)
         counts = totals.agg(*sums("events", "files")).where(F.col("files") > 0)
         self.counts.replace_days(counts, days)
 
 
-def _successions(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For each file that these uploads bring a later version of, its ``new_id`` and ``old_id``."""
+def _successions(uploads: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each file that these uploads bring a later version of, the ``new`` and the ``old``."""
     arrived = uploads.groupBy(*FILE_KEY).agg(F.max(upload_version()).alias("new"))
-    current = ledger.where(F.isnull("events")).select(*FILE_KEY, upload_version().alias("old"))
+    current = versions.select(*FILE_KEY, upload_version().alias("old"))
+    is_later = F.col("old").isNull() | (F.col("new") > F.col("old"))
+    return arrived.join(current, list(FILE_KEY), "left").where(is_later)
+
+
+def _filed(uploads: DataFrame) -> DataFrame:
+    return uploads.withColumn("date", F.col("uploaded_at").cast("date"))
+
+
+def _contributions(uploads: DataFrame) -> DataFrame:
+    events = bind_lines(upload_lines(uploads)).dropna(subset=["date", "advertiser_id"])
     return (
-        arrived.join(current, list(FILE_KEY), "left")
-        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        .select(F.col("new.upload_id").alias("new_id"), F.col("old.upload_id").alias("old_id"))
+        _filed(events.withColumnRenamed("date", "event_day"))
+        .groupBy("upload_id", "date", "dataset", "event_day", "advertiser_id")
+        .agg(F.count("*").alias("events"))
     )
 
 
-def _ledger_entries(uploads: DataFrame) -> DataFrame:
-    contributions = (
-        bind_lines(upload_lines(uploads))
-        .dropna(subset=["date", "advertiser_id"])
-        .groupBy(*UPLOAD_KEY, F.col("date").alias("event_day"), "advertiser_id")
-        .agg(F.count("*").alias("events"))
+def _signed(contributions: DataFrame, sign: int) -> DataFrame:
+    return contributions.select(
+        "dataset",
+        F.col("event_day").alias("date"),
+        "advertiser_id",
+        (sign * F.col("events")).alias("events"),
+        F.lit(sign).alias("files"),
     )
-    entries = stack([contributions, uploads.select(*UPLOAD_KEY)])
-    return entries.withColumn("date", F.col("uploaded_at").cast("date"))

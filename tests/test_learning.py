@@ -114,7 +114,11 @@ def test_suggestions_hit_twice_as_often_as_the_most_widespread_products(train, s
     assert report.model >= 2 * report.baseline
 
 
-def test_an_advertiser_with_nearly_everything_gets_what_is_left(spark, either_plan, monkeypatch):
+@pytest.mark.parametrize("chart_head", [30, 500])
+def test_an_advertiser_with_nearly_everything_gets_what_is_left(
+    spark, either_plan, monkeypatch, chart_head
+):
+    monkeypatch.setattr(suggestions, "CHART_HEAD", chart_head)
     monkeypatch.setattr(suggestions, "PLACES_PER_BLOCK", 7)
     rows = [*(("BIG", f"p{n:02d}", 1) for n in range(60)), ("B", "z", 1), ("C", "", 1)]
     catalogs = frame(spark, "advertiser_id string, product_id string, views long", rows)
