@@ -100,9 +100,6 @@ class DayRange:
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(days=offset) for offset in range(len(self)))
 
-    def __contains__(self, day: date) -> bool:
-        return self.first <= day <= self.last
-
     def shifted(self, days: int) -> DayRange:
         """The range of equal length that lies ``days`` later."""
         return DayRange(self.first + timedelta(days=days), self.last + timedelta(days=days))

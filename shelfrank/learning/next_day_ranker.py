@@ -141,7 +141,7 @@ def _days_remembered(fading: float) -> int:
 
 
 def _fading_weights(fading: float) -> Column:
-    """The weights of yesterday, the day before and so on, until they round to nothing."""
+    """The weights of yesterday, the day before and so on, until nothing is left of them."""
     days = range(_days_remembered(fading))
     return F.lit([round(WEIGHT_SCALE * (1 - fading) * fading**day) for day in days])
 

@@ -55,10 +55,10 @@ def answer_recommendations(
     requests: DataFrame, advertisers: DataFrame, history: DataFrame
 ) -> DataFrame:
     """Each accepted recommendation call's rows: the list of the day before, just as published."""
-    calls = _accepted(requests, advertisers, RECOMMENDATIONS).withColumnRenamed("yesterday", "date")
+    calls = _recommendation_calls(requests)
     asked = asked_for(_within_reach(history, requests, 1), calls, MODEL_LIST_KEY)
     lists = number_rows(reusable(asked), MODEL_LIST_KEY, served_order())
-    return _answers(fan_out_join(lists, calls, MODEL_LIST_KEY))
+    return _answers(fan_out_join(lists, keep_active(calls, advertisers), MODEL_LIST_KEY))
 
 
 def answer_history(
@@ -69,17 +69,18 @@ def answer_history(
     An answer is always the beginning of the advertiser's history read newest first, so positions
     are worked out once per advertiser and not once per call.
     """
-    calls = _accepted(requests, advertisers, HISTORY, lookback)
+    calls = lookup_calls(_for_known_models(requests), HISTORY, lookback=lookback)
     asked = asked_for(_within_reach(history, requests, lookback), calls, CALL_KEY)
     numbered = number_rows(reusable(asked), CALL_KEY, newest_first())
-    return _answers(fan_out_join(numbered, calls, CALL_KEY).where(F.col("date") >= F.col("since")))
+    rows = fan_out_join(numbered, keep_active(calls, advertisers), CALL_KEY)
+    return _answers(rows.where(F.col("date") >= F.col("since")))
 
 
 def answer_with_fallback(
     requests: DataFrame, advertisers: DataFrame, history: DataFrame, depth: int = LIST_DEPTH
 ) -> DataFrame:
     """Serve each accepted recommendation call from the newest list before its day, if any."""
-    calls = _accepted(requests, advertisers, RECOMMENDATIONS).withColumnRenamed("yesterday", "date")
+    calls = keep_active(_recommendation_calls(requests), advertisers)
     lists = (
         clean_lists(history, depth)
         .groupBy(*MODEL_LIST_KEY)
@@ -95,11 +96,14 @@ def answer_with_fallback(
     )
 
 
-def _accepted(
-    requests: DataFrame, advertisers: DataFrame, endpoint: str, lookback: int = LOOKBACK_DAYS
-) -> DataFrame:
-    known_model = requests.where(F.col("model").isin(*MODELS))
-    return keep_active(lookup_calls(known_model, endpoint, lookback=lookback), advertisers)
+def _for_known_models(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("model").isin(*MODELS))
+
+
+def _recommendation_calls(requests: DataFrame) -> DataFrame:
+    """Each with the ``date`` of the list that it asks for."""
+    calls = lookup_calls(_for_known_models(requests), RECOMMENDATIONS)
+    return calls.withColumnRenamed("yesterday", "date")
 
 
 def _within_reach(history: DataFrame, requests: DataFrame, days_back: int) -> DataFrame:

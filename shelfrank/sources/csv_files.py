@@ -34,7 +34,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     rows.write.mode(mode).options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote, failing on a wrong header or a damaged line."""
     # By default the reader turns quoted empty text into null too; an unused token prevents it.
     reader = spark.read.schema(schema).options(**DIALECT, nullValue=uuid.uuid4().hex)

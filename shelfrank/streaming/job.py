@@ -71,4 +71,5 @@ class StreamJob(ABC):
         """Compute once the rows that a batch needs several times; the next batch replaces them."""
         path = f"{self.folder}/work/{name}"
         rows.write.mode("overwrite").parquet(path)
+        # The batch's own session may have adaptive execution switched off; this one does not.
         return self.spark.read.schema(rows.schema).parquet(path)
