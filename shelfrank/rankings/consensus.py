@@ -27,6 +27,7 @@ from shelfrank.schemas import MODEL_LIST_KEY, PRODUCT_KEY
 
 JUMP = 0.15
 TOLERANCE = 1e-11
+LEAP_STEPS = 6
 # Solving this many list entries takes a task about a gigabyte.
 ENTRIES_PER_TASK = 5_000_000
 WEIGHTS_SCHEMA = "advertiser_id string, product_id string, lists bigint, weight double"
@@ -127,15 +128,31 @@ def _solve_on_cluster(entries: DataFrame, tolerance: float) -> DataFrame:
     next_weight = JUMP * F.col("even") + (1 - JUMP) * (F.col("inflow") + staying)
     step = {"change": F.abs(next_weight - F.col("weight")), "weight": next_weight}
     per_defeat = F.try_divide("weight", "defeats")
-    for _ in range(_most_steps(tolerance)):
+    # At worst the leaps undo part of the progress, and the walk takes under three times as long.
+    for number in range(1, 3 * _most_steps(tolerance)):
         fed = _add_rivals_total(products, per_defeat, F.asc("score"), "inflow")
         products = materialize(fed.withColumns(step).drop("inflow"))
         changes = products.groupBy("advertiser_id").agg(F.sum("change").alias("change"))
         if changes.where(F.col("change") > _settled_change(tolerance)).isEmpty():
             break
+        products = _leap_ahead(products, number)
     return products.select(*PRODUCT_KEY, F.size("places").cast("long").alias("lists"), "weight")
 
 
+def _leap_ahead(products: DataFrame, steps_done: int) -> DataFrame:
+    """Now and then, remove the errors that fade only through the jumps, which are the slowest.
+
+    This is power extrapolation (Haveliwala et al., 2003). It about halves the steps that a large
+    catalog needs.
+    """
+    if steps_done % LEAP_STEPS:
+        return products
+    if steps_done % (2 * LEAP_STEPS):
+        return products.withColumn("earlier", F.col("weight"))
+    faded = (1 - JUMP) ** LEAP_STEPS
+    return products.withColumn("weight", (F.col("weight") - faded * F.col("earlier")) / (1 - faded))
+
+
 def _add_rivals_total(products: DataFrame, amount: Column, order: Column, name: str) -> DataFrame:
     """Add up, over a product's lists, the ``amount`` of the products strictly before it."""
     level = [*MODEL_LIST_KEY, "score"]
