@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -15,10 +16,14 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, *branches: Callable[[], Result]) -> list[Result]:
     """Submit the branches at once, so that one's last tasks do not leave the cluster idle.
 
-    Each inherits the caller's job group and tags. All have ended before a failure is raised.
+    Each inherits the caller's job group, tags and scratch scope. All have ended before a failure
+    is raised.
     """
     with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(branch))
+            for branch in branches
+        ]
     return [future.result() for future in pending]
 
 

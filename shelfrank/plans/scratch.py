@@ -3,7 +3,11 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +15,12 @@ from shelfrank.plans.sizing import is_small
 from shelfrank.sources import files
 
 SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The scratch paths that this process has handed out and not yet discarded.
-_handed_out: list[str] = []
+# The scratch paths that this process has handed out and not yet removed. No others are removed.
+_handed_out: set[str] = set()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope_paths: ContextVar[list[str]] = ContextVar("scope_paths")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
     path = f"{shared_folder(spark)}/shelfrank-{purpose}-{uuid.uuid4().hex}"
-    _handed_out.append(path)
+    _handed_out.add(path)
+    _scope_paths.get([]).append(path)
     return path
 
 
@@ -45,7 +53,9 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     frame.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_paths[table] = path
+    return table
 
 
 def reusable(frame: DataFrame) -> DataFrame:
@@ -53,10 +63,51 @@ def reusable(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else materialize(frame)
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned. Any other frame is left alone."""
+    for table in tables:
+        if table in _table_paths:
+            _remove(table.sparkSession, [_table_paths.pop(table)])
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Remove what a block wrote to scratch paths when it ends, such as a step's or a batch's.
+
+    Materialized tables that are added to the yielded list outlive the block.
+    """
+    paths: list[str] = []
+    survivors: list[DataFrame] = []
+    token = _scope_paths.set(paths)
+    try:
+        yield survivors
+    finally:
+        _scope_paths.reset(token)
+        kept = {_table_paths.get(table) for table in survivors}.intersection(paths)
+        _scope_paths.get([]).extend(kept)
+        _remove(spark, set(paths) - kept)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each query's shuffle files as soon as it ends, for a block that writes all results."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove what this process wrote to scratch paths. Frames that read it cannot be used again."""
-    while _handed_out:
-        system, path = files.locate(spark, _handed_out.pop())
+    _remove(spark, _handed_out)
+
+
+def _remove(spark: SparkSession, locations: Iterable[str]) -> None:
+    for location in _handed_out.intersection(locations):
+        _handed_out.discard(location)
+        system, path = files.locate(spark, location)
         system.delete(path, True)
 
 
