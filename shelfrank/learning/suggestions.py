@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.dates import DayRange
 from shelfrank.insights.competitors import most_similar
 from shelfrank.learning.model_folder import ModelFolder, Report, require_later
-from shelfrank.operators.joins import FEW_SALTS, lookup_join
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ranking import number_rows, top_k
 from shelfrank.operators.unions import stack, stack_tagged
 from shelfrank.plans.branches import run_together
@@ -71,7 +71,7 @@ def _best(scores: DataFrame, depth: int) -> DataFrame:
 def _votes(catalogs: DataFrame, spread: DataFrame) -> DataFrame:
     # A product that only one advertiser has is probably not for resale, and counts for less.
     resale = F.col("holders") / (F.col("holders") + 1) - 0.4
-    appeal = lookup_join(catalogs, spread, ["product_id"], salts=FEW_SALTS).withColumn(
+    appeal = lookup_join(catalogs, spread, ["product_id"]).withColumn(
         "score", F.log1p("views") * resale
     )
     ballots = _best(appeal, VOTES_PER_VOTER).select(
@@ -113,5 +113,5 @@ def _most_widespread(catalogs: DataFrame, spread: DataFrame, depth: int) -> Data
 
 
 def _walk_lengths(catalogs: DataFrame, charted: DataFrame, depth: int) -> DataFrame:
-    marked = lookup_join(catalogs, charted, ["product_id"], "left", FEW_SALTS)
+    marked = lookup_join(catalogs, charted, ["product_id"], "left")
     return marked.groupBy("advertiser_id").agg((F.count("holders") + depth).alias("reach"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import DayRange
-from shelfrank.operators.joins import FEW_SALTS, lookup_join
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.totals import with_group_totals
 from shelfrank.operators.unions import stack
 from shelfrank.plans.scratch import materialize
@@ -89,7 +89,7 @@ def _exposure(history: DataFrame, requests: DataFrame, days: DayRange) -> DataFr
     )
     served = F.coalesce("served", F.lit(0))
     return (
-        lookup_join(on_offer, calls, MODEL_LIST_KEY, "left", FEW_SALTS)
+        lookup_join(on_offer, calls, MODEL_LIST_KEY, "left")
         .groupBy(*DAILY_PRODUCT_KEY)
         .agg(*(F.max(F.when(F.col("model") == model, served)).alias(model) for model in MODELS))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import FEW_SALTS, lookup_join
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.skew import ROWS_PER_TASK, by_group_size
 from shelfrank.operators.unions import stack
 from shelfrank.plans.scratch import materialize
@@ -38,7 +38,7 @@ def as_of_join(
     def in_slots(rows: DataFrame) -> DataFrame:
         answers = materialize(_answer_moments(rows, keys, at, value, slot))
         asking = rows.where("_probe").drop("_probe", "match")
-        return lookup_join(asking, answers, [*keys, at], "left", FEW_SALTS)
+        return lookup_join(asking, answers, [*keys, at], "left")
 
     if slot is None:
         return whole(timelines)

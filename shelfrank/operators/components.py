@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import FEW_SALTS, lookup_join
+from shelfrank.operators.joins import lookup_join
 from shelfrank.plans.scratch import materialize
 from shelfrank.plans.shipping import runs_on_executors
 
@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     labels = materialize(links.coalesce(1).mapInArrow(_union_find, "node string, component string"))
     for leaders in reversed(steps):
         by_leader = labels.withColumnRenamed("node", "leader")
-        labelled = lookup_join(leaders, by_leader, ["leader"], "left", FEW_SALTS)
+        labelled = lookup_join(leaders, by_leader, ["leader"], "left")
         component = F.coalesce("component", "leader").alias("component")
         labels = materialize(labelled.select("node", component))
     return labels
@@ -55,7 +55,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _follow(links: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
-    joined = lookup_join(links, leaders.withColumnRenamed("node", end), [end], salts=FEW_SALTS)
+    joined = lookup_join(links, leaders.withColumnRenamed("node", end), [end])
     return joined.drop(end).withColumnRenamed("leader", end)
 
 

@@ -1,43 +1,91 @@
 """Joins that do not send a hot key to a single task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators import skew
+from shelfrank.operators.skew import ROWS_PER_TASK, every_part, one_part, with_parts
 from shelfrank.plans.sizing import is_small
 
-SALTS = 16
-FEW_SALTS = 4
-
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = SALTS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a smaller table; ``how`` is inner or one of the left joins.
 
-    Spark broadcasts a small lookup by itself. A larger one is repeated once per salt while the
-    rows are dealt out over the salts. Later steps cannot reuse the salted partitioning, which
-    leaves adaptive execution free to split what is still too large. A row's salt is a hash of its
-    content, so a task that is run again sends it to the same place. Use ``FEW_SALTS`` for a lookup
-    that is not much smaller than the rows.
+    Spark broadcasts a small lookup by itself. Otherwise the keys of ``rows`` are counted, unless
+    ``sizes`` already has their ``count``. The rows of a key too large for one task are dealt into
+    as many parts as it needs, and only that key's lookup rows are copied, once for each part.
     """
-    if is_small(lookup):
-        joined = rows.join(lookup, list(keys), how)
-    else:
-        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1)))
-        joined = dealt.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-    added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
-    return joined.select(*rows.columns, *added)
+    hot = None if is_small(lookup) else skew.oversized_groups(rows, keys, rows_per_task, sizes)
+    if hot is None:
+        return _in_input_order(rows.join(lookup, list(keys), how), rows)
+    parts = F.col("_parts")
+    dealt = with_parts(rows, keys, hot).withColumn("_parts", one_part(rows, parts))
+    copied = with_parts(lookup, _typed_as(rows, keys), hot).withColumn("_parts", every_part(parts))
+    return _in_input_order(dealt.join(copied, [*keys, "_parts"], how).drop("_parts"), rows)
 
 
-def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner :func:`lookup_join` for a lookup that may itself hold one key very many times.
+def fan_out_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """An inner join in which either side may hold one key very many times.
 
     The copies of a row are made in the task where it lies, so even a join that needs no shuffle
-    first deals each key's rows out over the cluster.
+    first deals each key's rows out over the cluster. In a larger one, a key whose result is too
+    large for one task has both sides cut into parts, and each pair of parts meets in its own.
     """
     if is_small(lookup):
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
-    return lookup_join(rows, lookup, keys)
+        dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+        return _in_input_order(dealt.join(lookup, list(keys)), rows)
+    typed_keys, grid = _typed_as(rows, keys), ["_row_parts", "_lookup_parts"]
+    hot = _keys_with_large_results(rows, lookup, typed_keys, rows_per_task)
+    if hot is None:
+        return _in_input_order(rows.join(lookup, list(keys)), rows)
+    left, right = (
+        with_parts(side, typed_keys, hot)
+        .withColumn(own, one_part(side, F.col(own)))
+        .withColumn(other, every_part(F.col(other)))
+        for side, (own, other) in ((rows, grid), (lookup, grid[::-1]))
+    )
+    return _in_input_order(left.join(right, [*keys, *grid]).drop(*grid), rows)
+
+
+def _keys_with_large_results(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[Column], rows_per_task: int
+) -> DataFrame | None:
+    def parts(own: str, other: str) -> Column:
+        part_size = F.greatest(F.lit(math.sqrt(rows_per_task)), rows_per_task / F.col(other))
+        return F.ceil(F.col(own) / part_size)
+
+    group = F.xxhash64(*keys).alias("_hash")
+    return skew.settled(
+        rows.select(group, F.lit(True).alias("is_row"))
+        .union(lookup.select(group, F.lit(False)))
+        .groupBy("_hash")
+        .agg(F.count_if("is_row").alias("rows"), F.count_if(~F.col("is_row")).alias("lookups"))
+        .where(F.col("rows").cast("double") * F.col("lookups") > rows_per_task)
+        .select(
+            "_hash",
+            parts("rows", "lookups").alias("_row_parts"),
+            parts("lookups", "rows").alias("_lookup_parts"),
+        )
+    )
+
+
+def _typed_as(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in the types that ``rows`` has, so that both sides hash them alike."""
+    return [F.col(key).try_cast(rows.schema[key].dataType.toNullable()) for key in keys]
+
+
+def _in_input_order(joined: DataFrame, rows: DataFrame) -> DataFrame:
+    added = [name for name in joined.columns if name not in rows.columns]
+    return joined.select(*rows.columns, *added)

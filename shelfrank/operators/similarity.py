@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import sums
-from shelfrank.operators.joins import FEW_SALTS, fan_out_join, lookup_join
+from shelfrank.operators.joins import fan_out_join, lookup_join
 from shelfrank.operators.overlap_search import PAIR, nearest_on_items
 from shelfrank.operators.ranking import top_k
-from shelfrank.operators.skew import in_oversized_group
+from shelfrank.operators.skew import split_by_group_size
 from shelfrank.operators.unions import stack
 from shelfrank.plans.branches import run_together
 from shelfrank.plans.scratch import materialize
@@ -55,13 +55,12 @@ def _with_crowded(pairs: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
 
 def _on_crowded_alone(crowded: DataFrame, k: int) -> DataFrame:
     """Search in blocks. The rare sets that fill more than a block meet their partners by a join."""
-    is_giant = in_oversized_group(crowded, ["owner"], ENTRIES_PER_BLOCK)
-    if is_giant is None:
+    ordinary, giants = split_by_group_size(crowded, ["owner"], ENTRIES_PER_BLOCK)
+    if giants is None:
         return nearest_on_items(crowded, k, ENTRIES_PER_BLOCK)
-    giants = materialize(_as_others(crowded.where(is_giant)))
-    meetings = lookup_join(crowded, giants, ["item"])
+    meetings = lookup_join(crowded, materialize(_as_others(giants)), ["item"])
     with_giants = _count_shared(meetings.where(F.col("owner") != F.col("other")))
-    among_the_rest = nearest_on_items(crowded.where(~is_giant), k, ENTRIES_PER_BLOCK)
+    among_the_rest = nearest_on_items(ordinary, k, ENTRIES_PER_BLOCK)
     return stack([_both_ways(with_giants).distinct(), among_the_rest])
 
 
@@ -88,7 +87,7 @@ def _shared_entries(members: DataFrame) -> DataFrame:
     """The members whose item has several ``owners``, with the ``size`` of the owner's whole set."""
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     items = members.groupBy("item").agg(F.count("*").alias("owners")).where(F.col("owners") > 1)
-    return lookup_join(lookup_join(members, items, ["item"], salts=FEW_SALTS), sizes, ["owner"])
+    return lookup_join(lookup_join(members, items, ["item"]), sizes, ["owner"])
 
 
 def _add_overlap(pairs: DataFrame, entries: DataFrame) -> DataFrame:

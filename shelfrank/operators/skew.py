@@ -1,32 +1,84 @@
-"""Giving the few groups that are too large for one task a plan of their own."""
+"""Finding the few groups that are too large for one task, and giving them a plan of their own."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.plans.scratch import materialize
 from shelfrank.plans.sizing import is_small
 
 ROWS_PER_TASK = 250_000
 MOST_NAMED_GROUPS = 1_000
+GROUP_TABLE_COPIES = 256
 
 Plan = Callable[[DataFrame], DataFrame]
 
 
-def in_oversized_group(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> Column | None:
-    """A test that the rows of all groups above ``rows_per_task`` pass; None if there are none.
+def oversized_groups(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int, sizes: DataFrame | None = None
+) -> DataFrame | None:
+    """The groups above ``rows_per_task`` with the ``_parts`` that they need; None without any.
 
-    Unless ``rows`` is small, this runs one pre-aggregated count. Groups are named by a hash, whose
-    collisions only let a small group pass too. If there are too many to name, all groups pass.
+    Unless ``rows`` is small, this runs one pre-aggregated count, or reads ``sizes``: the keys with
+    their ``count``. Groups are named by a ``_hash``, whose collisions only split a small group too.
     """
-    if is_small(rows):
+    if rows.isStreaming or is_small(rows):
         return None
-    group = F.xxhash64(*keys)
-    large = rows.groupBy(group).count().where(F.col("count") > rows_per_task)
-    hashes = [row[0] for row in large.take(MOST_NAMED_GROUPS + 1)]
-    if len(hashes) > MOST_NAMED_GROUPS:
-        return F.lit(True)
-    return group.isin(hashes) if hashes else None
+    group = F.xxhash64(*keys).alias("_hash")
+    sizes = rows.groupBy(group).count() if sizes is None else sizes.select(group, "count")
+    parts = F.ceil(F.col("count") / rows_per_task).alias("_parts")
+    return settled(sizes.where(F.col("count") > rows_per_task).select("_hash", parts))
+
+
+def settled(groups: DataFrame) -> DataFrame | None:
+    """A table of groups, computed now: held in the plan if they are few, written if many."""
+    first = groups.limit(MOST_NAMED_GROUPS + 1).toArrow()
+    if len(first) > MOST_NAMED_GROUPS:
+        return materialize(groups)
+    return groups.sparkSession.createDataFrame(first) if len(first) else None
+
+
+def with_parts(rows: DataFrame, keys: Sequence[Column | str], groups: DataFrame) -> DataFrame:
+    """Add to each row its group's numbers of parts, which are 1 for a group that is not listed."""
+    keyed = rows.withColumn("_hash", F.xxhash64(*keys))
+    if groups.isLocal() or is_small(groups):
+        joined = keyed.join(F.broadcast(groups), "_hash", "left")
+    else:
+        # Every key of this table is hot, and it is a tiny fraction of the rows.
+        copies = F.lit(GROUP_TABLE_COPIES)
+        dealt = keyed.withColumn("_copy", one_part(rows, copies))
+        copied = groups.withColumn("_copy", every_part(copies))
+        joined = dealt.join(copied, ["_hash", "_copy"], "left")
+    parts = [F.coalesce(name, F.lit(1)).alias(name) for name in groups.columns if name != "_hash"]
+    return joined.select(*rows.columns, *parts)
+
+
+def one_part(rows: DataFrame, parts: Column) -> Column:
+    """The part of its group to which a row is dealt.
+
+    It follows from the row's content and from the partition in which it lies, never from the order
+    of rows. A task that is run again thus deals alike, and a flood of identical rows stays as
+    widely spread as it arrived.
+    """
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), parts)
+
+
+def every_part(parts: Column) -> Column:
+    """Repeats a row once for each part."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+
+
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups up to ``rows_per_task``, and those of larger groups if there are any."""
+    groups = oversized_groups(rows, keys, rows_per_task)
+    if groups is None:
+        return rows, None
+    marked = with_parts(rows, keys, groups)
+    return marked.where("_parts = 1").drop("_parts"), marked.where("_parts > 1").drop("_parts")
 
 
 def by_group_size(
@@ -42,7 +94,5 @@ def by_group_size(
     task, as a window does; ``oversized`` must not, and may cost more for it. ``rows`` is read up
     to three times, so it should be cheap to read.
     """
-    is_large = in_oversized_group(rows, keys, rows_per_task)
-    if is_large is None:
-        return ordinary(rows)
-    return ordinary(rows.where(~is_large)).unionByName(oversized(rows.where(is_large)))
+    fitting, large = split_by_group_size(rows, keys, rows_per_task)
+    return ordinary(fitting) if large is None else ordinary(fitting).unionByName(oversized(large))

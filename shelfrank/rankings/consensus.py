@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import FEW_SALTS, lookup_join
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.skew import ROWS_PER_TASK, by_group_size
 from shelfrank.plans.scratch import materialize, reusable
 from shelfrank.plans.shipping import runs_on_executors
@@ -165,7 +165,7 @@ def _add_rivals_total(products: DataFrame, amount: Column, order: Column, name:
         .select(*level, F.coalesce(before, F.lit(0.0)).alias("before"))
     )
     totals = (
-        lookup_join(entries.drop("amount"), levels, level, salts=FEW_SALTS)
+        lookup_join(entries.drop("amount"), levels, level)
         .groupBy(*PRODUCT_KEY)
         .agg(F.sum("before").alias(name))
     )

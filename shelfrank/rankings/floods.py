@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.dates import time_slot
 from shelfrank.functions.rates import CLICK, is_type
 from shelfrank.operators.intervals import condense_instants, merge_intervals
-from shelfrank.operators.joins import FEW_SALTS, lookup_join
+from shelfrank.operators.joins import lookup_join
 from shelfrank.plans.scratch import reusable
 from shelfrank.rankings.events import with_both_ids
 from shelfrank.schemas import PRODUCT_KEY
@@ -36,4 +36,4 @@ def without_floods(
         .select(*PRODUCT_KEY, F.lit(CLICK).alias("type"), F.explode(slots).alias("slot"))
     )
     slotted = ads.withColumn("slot", time_slot(F.col("logged_at"), gap))
-    return lookup_join(slotted, flooded, flooded.columns, "left_anti", FEW_SALTS).drop("slot")
+    return lookup_join(slotted, flooded, flooded.columns, "left_anti").drop("slot")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import collect_in_order
 from shelfrank.operators.as_of import as_of_join
-from shelfrank.operators.joins import FEW_SALTS, fan_out_join, lookup_join
+from shelfrank.operators.joins import fan_out_join, lookup_join
 from shelfrank.operators.ranking import number_rows
 from shelfrank.plans.scratch import reusable
 from shelfrank.rankings.events import keep_active, with_active_flag
@@ -48,7 +48,7 @@ def judge_calls(requests: DataFrame, advertisers: DataFrame) -> DataFrame:
 
 def asked_for(history: DataFrame, calls: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of the history that agree in ``keys`` with any of the calls."""
-    return lookup_join(history, calls.select(*keys).distinct(), keys, "left_semi", FEW_SALTS)
+    return lookup_join(history, calls.select(*keys).distinct(), keys, "left_semi")
 
 
 def answer_recommendations(
@@ -88,7 +88,7 @@ def answer_with_fallback(
     )
     wanted = calls.select(*MODEL_LIST_KEY).distinct()
     served = as_of_join(wanted, lists, CALL_KEY, "date", "products")
-    return lookup_join(calls, served, MODEL_LIST_KEY, salts=FEW_SALTS).select(
+    return lookup_join(calls, served, MODEL_LIST_KEY).select(
         "request_id",
         F.col("match.date").alias("served_date"),
         F.datediff("date", "match.date").alias("stale_days"),

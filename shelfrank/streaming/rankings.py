@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from shelfrank.functions.columns import sums
-from shelfrank.operators.joins import FEW_SALTS, lookup_join
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.unions import stack
 from shelfrank.rankings.events import active_ad_counts, active_view_counts
 from shelfrank.rankings.models import rank_by_ctr, rank_by_views
@@ -62,7 +62,7 @@ class RankingStream(StreamJob):
         arrived = self.counts.read_batches(range(batch, batch + 1), days)
         changed = arrived.select(*LIST_KEY).distinct()
         earlier = self.counts.read_batches(range(batch), days)
-        counts = stack([lookup_join(earlier, changed, LIST_KEY, "left_semi", FEW_SALTS), arrived])
+        counts = stack([lookup_join(earlier, changed, LIST_KEY, "left_semi"), arrived])
         unchanged = self.ranking.read_before(batch, days).join(changed, list(LIST_KEY), "left_anti")
         self.ranking.replace_days(stack([unchanged, self.rank(counts)]), days)
 

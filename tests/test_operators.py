@@ -19,13 +19,14 @@ from tests import brute_force
 from tests.support import assert_same_rows, at, frame, may, rows_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+UNADAPTED = {"spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds a third of the rows, and some keys are null."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 50 > 1, F.col("id") % 400)
-    return spark.range(6_000).withColumn("key", key)
+    return spark.range(0, 6_000, numPartitions=16).withColumn("key", key)
 
 
 def largest_task_share(rows):
@@ -33,30 +34,49 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.parametrize("rows_per_task", [100, 10_000])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_a_plain_join(spark, skewed, either_plan, how):
-    lookup = frame(spark, "key long, label string", [(0, "a"), (0, "b"), (7, "c"), (None, "d")])
-    joined = lookup_join(skewed, lookup, ["key"], how)
+def test_lookup_join_equals_a_plain_join(spark, skewed, either_plan, how, rows_per_task):
+    lookup = frame(spark, "key int, label string", [(0, "a"), (0, "b"), (7, "c"), (None, "d")])
+    joined = lookup_join(skewed, lookup, ["key"], how, rows_per_task=rows_per_task)
     assert_same_rows(joined, skewed.join(lookup, "key", how).select(*joined.columns))
 
 
-def test_lookup_join_spreads_a_hot_key(spark, skewed, large_plans):
-    lookup = spark.range(400).toDF("key")
-    with settings(spark, UNCOALESCED):
-        assert largest_task_share(skewed.join(lookup, "key")) > 1 / 3
-        assert largest_task_share(lookup_join(skewed, lookup, ["key"])) < 1 / 4
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct", "identical"])
+def test_lookup_join_spreads_a_hot_key(spark, skewed, large_plans, columns):
+    rows, lookup = skewed.select(columns), spark.range(400).toDF("key")
+    with settings(spark, UNADAPTED):
+        assert largest_task_share(rows.join(lookup, "key")) > 1 / 3
+        assert largest_task_share(lookup_join(rows, lookup, ["key"], rows_per_task=50)) < 1 / 4
+
+
+def test_lookup_join_copies_only_the_rows_of_hot_keys(spark, skewed, large_plans):
+    hot = skew.oversized_groups(skewed, ["key"], rows_per_task=500)
+    parts = skew.with_parts(spark.range(400).toDF("key"), ["key"], hot)
+    assert dict(rows_of(parts)) == dict.fromkeys(range(400), 1) | {0: 4}
+    cold = lookup_join(skewed, spark.range(400).toDF("key"), ["key"], rows_per_task=2_000)
+    assert "Generate" not in cold._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_retried_task_deals_rows_alike_whatever_their_order(skewed):
+    def dealt(order):
+        rows = skewed.sortWithinPartitions(order).select("key")
+        return rows.select(F.spark_partition_id(), "key", skew.one_part(rows, F.lit(16)))
+
+    assert_same_rows(dealt(F.asc("id")), dealt(F.hash("id")))
 
 
 def test_fan_out_join_spreads_the_copies_of_one_key(spark, either_plan):
     rows = spark.range(200).withColumn("key", F.col("id") % 2).repartition("key")
-    calls = spark.range(50).toDF("call").withColumn("key", F.col("call") * 0)
+    calls = spark.range(51).toDF("call").withColumn("key", F.floor(F.col("call") / 50))
     with settings(spark, UNCOALESCED):
-        joined = fan_out_join(rows, calls, ["key"])
-        assert joined.count() == 5_000 and largest_task_share(joined) < 2 / 3
+        joined = fan_out_join(rows, calls, ["key"], rows_per_task=200)
+        assert largest_task_share(joined) < 2 / 3
+        assert_same_rows(joined, rows.join(calls, "key").select(*joined.columns))
 
 
 @pytest.mark.parametrize(
-    "rows_per_task, most_named, singled_out", [(2_000, 9, 0), (1_999, 9, 2_000), (100, 1, 6_000)]
+    "rows_per_task, most_named, singled_out", [(2_000, 9, 0), (1_999, 9, 2_000), (100, 1, 2_160)]
 )
 def test_only_groups_above_the_limit_take_the_costly_plan(
     skewed, large_plans, monkeypatch, rows_per_task, most_named, singled_out
