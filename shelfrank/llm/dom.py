@@ -45,6 +45,7 @@ FURNITURE_WORDS = HEADER_WORDS | set(
     "share sidebar social sponsor sponsored subscribe toolbar".split()
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,8 +71,9 @@ class Element:
 def parse(html: str) -> list[Element]:
     """The visible elements in page order, the body first, with character references decoded."""
     builder = _TreeBuilder()
-    # The standard parser rejects unknown marked sections; browsers skip them as comments.
-    builder.feed(html.replace("<![", "<!-["))
+    # The standard parser fails on unknown marked sections, which browsers skip as comments, and on
+    # references of thousands of digits, of which eight already lie beyond the last code point.
+    builder.feed(ENDLESS_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-["))
     builder.close()
     return builder.elements
 
