@@ -7,7 +7,6 @@ of that document's text and its index. Texts are fetched only for the lines that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.columns import evaluated_once
 from shelfrank.llm import union_find
 from shelfrank.llm.minhash import MinHash
 from shelfrank.llm.rows import let, pack, unpack
@@ -142,22 +141,25 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, minhash: Min
 
 
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    lines = F.col("lines")
-    blanks = F.transform(lines, lambda line, index: F.when(_trimmed(line) == "", index))
-    indexes = F.concat(F.coalesce("indexes", F.array()), F.array_compact(blanks))
+    def shorten(lines: Column) -> Column:
+        def outcome(indexes: Column) -> Column:
+            return F.struct(
+                F.array_join(F.transform(indexes, lambda index: lines[index]), "\n").alias("text"),
+                F.size(indexes).alias("kept"),
+                (F.size(lines) - F.size(indexes)).alias("removed"),
+            )
+
+        blanks = F.transform(lines, lambda line, index: F.when(_trimmed(line) == "", index))
+        indexes = F.concat(F.coalesce("indexes", F.array()), F.array_compact(blanks))
+        return F.when(lines.isNotNull(), let(F.sort_array(indexes), outcome))
+
     rows = (
         pack(docs, document=_document())
         .join(kept.hint("shuffle_hash"), "document", "left")
-        .withColumn("lines", evaluated_once(F.split("row.text", "\n")))
-        .withColumn("indexes", evaluated_once(F.sort_array(indexes)))
-    )
-    before, after = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("lines", "indexes"))
-    return unpack(
-        rows,
-        text=F.array_join(F.transform("indexes", lambda index: lines[index]), "\n"),
-        lines_kept=after,
-        lines_removed=before - after,
+        .select("row", let(F.split("row.text", "\n"), shorten).alias("outcome"))
     )
+    counts = {f"lines_{n}": F.coalesce(f"outcome.{n}", F.lit(0)) for n in ("kept", "removed")}
+    return unpack(rows, text=F.col("outcome.text"), **counts)
 
 
 def _indexes_by_document(lines: DataFrame) -> DataFrame:
