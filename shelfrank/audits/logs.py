@@ -1,12 +1,11 @@
 """What is wrong with the logs, and what that does to the rankings."""
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.columns import collect_in_order, sum_if, sums
+from shelfrank.functions.columns import collect_in_order, folded, sum_if, sums
 from shelfrank.functions.dates import DayRange
 from shelfrank.functions.rates import CLICK, IMPRESSION, is_type
 from shelfrank.operators.ranking import top_k_by_rule
@@ -51,7 +50,7 @@ def discarded_traffic(views: DataFrame, ads: DataFrame, advertisers: DataFrame)
 
     Ids are alike if they differ only in outer spaces and in the case of ASCII letters.
     """
-    plain_id = F.translate(F.trim("advertiser_id"), string.ascii_lowercase, string.ascii_uppercase)
+    plain_id = folded("advertiser_id")
     spellings = advertisers.groupBy(plain_id.alias("plain_id")).agg(
         F.min("advertiser_id").alias("likely_id")
     )

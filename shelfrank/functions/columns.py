@@ -1,9 +1,21 @@
 """General helpers for building columns."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A reference to the column of this very name, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def folded(name: str) -> Column:
+    """A text column without outer spaces and with a-z in upper case, to match misspelt values."""
+    return F.translate(F.trim(name), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a top-level column that later filters read instead of computing again.
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.columns import quoted
 from shelfrank.operators import skew
 from shelfrank.operators.skew import ROWS_PER_TASK, every_part, one_part, with_parts
 from shelfrank.plans.sizing import is_small
@@ -83,9 +84,9 @@ def _keys_with_large_results(
 
 def _typed_as(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
     """The keys in the types that ``rows`` has, so that both sides hash them alike."""
-    return [F.col(key).try_cast(rows.schema[key].dataType.toNullable()) for key in keys]
+    return [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
 
 
 def _in_input_order(joined: DataFrame, rows: DataFrame) -> DataFrame:
     added = [name for name in joined.columns if name not in rows.columns]
-    return joined.select(*rows.columns, *added)
+    return joined.select(*map(quoted, [*rows.columns, *added]))

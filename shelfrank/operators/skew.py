@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.columns import quoted
 from shelfrank.plans.scratch import materialize
 from shelfrank.plans.sizing import is_small
 
@@ -51,7 +52,7 @@ def with_parts(rows: DataFrame, keys: Sequence[Column | str], groups: DataFrame)
         copied = groups.withColumn("_copy", every_part(copies))
         joined = dealt.join(copied, ["_hash", "_copy"], "left")
     parts = [F.coalesce(name, F.lit(1)).alias(name) for name in groups.columns if name != "_hash"]
-    return joined.select(*rows.columns, *parts)
+    return joined.select(*map(quoted, rows.columns), *parts)
 
 
 def one_part(rows: DataFrame, parts: Column) -> Column:
@@ -62,7 +63,7 @@ def one_part(rows: DataFrame, parts: Column) -> Column:
     widely spread as it arrived.
     """
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), parts)
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, hashable)), parts)
 
 
 def every_part(parts: Column) -> Column:
@@ -96,3 +97,21 @@ def by_group_size(
     """
     fitting, large = split_by_group_size(rows, keys, rows_per_task)
     return ordinary(fitting) if large is None else ordinary(fitting).unionByName(oversized(large))
+
+
+def pack_groups(rows: DataFrame, keys: Sequence[str], rows_per_pack: int) -> DataFrame:
+    """Each group's ``count``, and the ``size_class`` and ``pack`` that together name its pack.
+
+    A pack holds at most ``rows_per_pack`` rows, or else a single group. Groups of a class have up
+    to the same power of two of rows, so counting them off is enough to keep that limit.
+    """
+    number = F.monotonically_increasing_id()
+    groups_per_pack = f"greatest(shiftright({rows_per_pack}L, size_class), 1)"
+    return materialize(
+        rows.groupBy(*keys)
+        .count()
+        .withColumn("size_class", F.ceil(F.log2("count")).cast("int"))
+        .sortWithinPartitions("size_class")
+        .withColumn("pack", number)
+        .withColumn("pack", F.expr(f"pack DIV {groups_per_pack}"))
+    )
