@@ -5,15 +5,14 @@ impressions. Impressions let it list products that are advertised but have not b
 """
 
 import math
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Mapping
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.columns import sum_if, sums
+from shelfrank.functions.columns import sums
 from shelfrank.functions.dates import DayRange, day_literal
 from shelfrank.learning.model_folder import ModelFolder, Report, require_later
 from shelfrank.operators.ranking import top_k
@@ -33,9 +32,7 @@ FEATURES = {
 # Days are weighed in whole millionths. Those add up alike in any order, so equal pasts tie exactly.
 WEIGHT_SCALE = 1_000_000
 
-TARGET_DAYS = 7
 LEAST_VARIANCE = 0.3
-FINEST_CELL = 0.02
 
 LIST_COLUMNS = (*LIST_KEY, "position", "product_id", "score")
 
@@ -45,27 +42,29 @@ def candidates(traffic: DataFrame, dates: DayRange) -> DataFrame:
 
     ``views`` is what the product then got on the date itself.
     """
-    weights = {fading: _fading_weights(fading) for _, fading in FEATURES.values()}
 
-    def features(age: Column) -> list[Column]:
-        weight = {fading: F.get(by_age, age - 1) for fading, by_age in weights.items()}
-        return [
-            (sum_if(age > 0, F.col(count) * weight[fading]) / WEIGHT_SCALE).alias(name)
-            for name, (count, fading) in FEATURES.items()
-        ]
+    def average(count: str, fading: float) -> Column:
+        weights = _fading_weights(fading)
+        return _weighed(count, lambda age: F.get(weights, age - 1)) / WEIGHT_SCALE
 
-    return _for_each_date(traffic, dates, features)
+    return _for_each_date(traffic, dates, {name: average(*how) for name, how in FEATURES.items()})
 
 
 def train(traffic: DataFrame, days: DayRange, folder: ModelFolder) -> None:
-    """Learn to predict each of the last of ``days`` from the days before it, and save the model."""
-    targets = days.without_first(max(len(days) - TARGET_DAYS, 0))
-    examples = _pooled(candidates(traffic.where(days.covers(F.col("date"))), targets))
+    """Learn to predict each of ``days`` from the days before it, and save the model.
+
+    Every candidate of every day is an example, and the normal equations need one pass over them.
+    """
+    # A count varies as much as it is large, so busy products must not dominate the fit.
+    weight = 1 / (sum(map(F.col, FEATURES)) / len(FEATURES) + LEAST_VARIANCE)
+    examples = candidates(traffic.where(days.covers(F.col("date"))), days).select(
+        weight.alias("weight"), *FEATURES, "views"
+    )
     # Two examples of "tomorrow is like before" keep the fit defined when there is little data.
     steady = traffic.sparkSession.range(2, numPartitions=1).select(
         F.lit(1.0).alias("weight"), *(F.col("id").alias(name) for name in (*FEATURES, "views"))
     )
-    vectors = materialize(examples.unionByName(steady)).withColumn(
+    vectors = examples.unionByName(steady).withColumn(
         "features", array_to_vector(F.array(*FEATURES))
     )
     learner = LinearRegression(solver="normal", labelCol="views", weightCol="weight", regParam=1e-3)
@@ -87,10 +86,8 @@ def recommend(
 def rank_from_logs(
     tables: Tables, folder: ModelFolder, dates: DayRange, depth: int = LIST_DEPTH
 ) -> DataFrame:
-    """The lists for ``dates`` by a model trained before, reading only days that still weigh."""
-    memory = max(_days_remembered(fading) for _, fading in FEATURES.values())
-    days = dates.with_lead_in(memory)
-    traffic = active_traffic(tables.views, tables.ads, tables.advertisers, days)
+    """The lists for ``dates`` by a model trained before; a product of any age is a candidate."""
+    traffic = active_traffic(tables.views, tables.ads, tables.advertisers)
     return recommend(traffic, dates, folder, depth).select(*LIST_COLUMNS)
 
 
@@ -117,53 +114,43 @@ def train_and_test(
     return lists.select(*LIST_COLUMNS)
 
 
-def _for_each_date(
-    traffic: DataFrame, dates: DayRange, figures: Callable[[Column], list[Column]]
-) -> DataFrame:
-    """Aggregate each product's days into ``figures`` of their age, for all dates in one shuffle."""
-
-    def on(day: date) -> Column:
-        age = F.datediff(day_literal(day), "date")
-        views = sum_if(age == 0, F.col("views")).alias("views")
-        return F.struct(day_literal(day).alias("date"), views, *figures(age))
+def _for_each_date(traffic: DataFrame, dates: DayRange, figures: Mapping[str, Column]) -> DataFrame:
+    """For each date and each product seen before it, its ``views`` then and ``figures``.
 
+    A product's ``days`` are gathered in one shuffle; the calendar bounds their number.
+    """
+    days = F.collect_list(F.struct("date", "views", "impressions")).alias("days")
+    tasks = int(traffic.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        traffic.groupBy(*PRODUCT_KEY)
-        .agg(F.min("date").alias("first_day"), F.array(*map(on, dates)).alias("dates"))
-        .select(*PRODUCT_KEY, "first_day", F.inline("dates"))
+        traffic.where(F.col("date") <= day_literal(dates.last))
+        .repartition(tasks, *PRODUCT_KEY)
+        .groupBy(*PRODUCT_KEY)
+        .agg(F.min("date").alias("first_day"), days)
+        .withColumn("date", F.explode(dates.as_array()))
         .where(F.col("first_day") < F.col("date"))
-        .drop("first_day")
+        .withColumns({"views": _weighed("views", lambda age: F.when(age == 0, 1)), **figures})
+        .drop("first_day", "days")
     )
 
 
-def _days_remembered(fading: float) -> int:
-    return math.ceil(math.log(1 / WEIGHT_SCALE, fading))
+def _weighed(count: str, weight_of: Callable[[Column], Column]) -> Column:
+    """The sum of a count over a product's days, weighed by their age; a null weight is 0."""
 
+    def add(total: Column, day: Column) -> Column:
+        return total + day[count] * F.coalesce(weight_of(F.datediff("date", day["date"])), F.lit(0))
 
-def _fading_weights(fading: float) -> Column:
-    """The weights of yesterday, the day before and so on, until nothing is left of them."""
-    days = range(_days_remembered(fading))
-    return F.lit([round(WEIGHT_SCALE * (1 - fading) * fading**day) for day in days])
-
+    return F.aggregate("days", F.lit(0).cast("long"), add)
 
-def _pooled(examples: DataFrame) -> DataFrame:
-    """Merge examples of similar features into their weighted mean, which fits the same line.
 
-    A feature's cells double in width, so even the largest log leaves few rows to fit.
-    """
-    # A count varies as much as it is large, so busy products must not dominate the fit.
-    weight = 1 / (sum(map(F.col, FEATURES)) / len(FEATURES) + LEAST_VARIANCE)
-    cells = [F.floor(F.log2(1 + F.col(name) / FINEST_CELL)) for name in FEATURES]
-    columns = (*FEATURES, "views")
-    means = [(F.sum(F.col("weight") * F.col(c)) / F.sum("weight")).alias(c) for c in columns]
-    pooled = examples.withColumn("weight", weight).groupBy(*cells).agg(*sums("weight"), *means)
-    return pooled.select("weight", *columns)
+def _fading_weights(fading: float) -> Column:
+    """The weights of yesterday, the day before and so on, until nothing is left of them."""
+    days = range(math.ceil(math.log(1 / WEIGHT_SCALE, fading)))
+    weights = (str(round(WEIGHT_SCALE * (1 - fading) * fading**day)) for day in days)
+    return F.expr(f"array({', '.join(weights)})")
 
 
 def _last_weeks_favourites(traffic: DataFrame, dates: DayRange) -> DataFrame:
-    def last_week(age: Column) -> list[Column]:
-        return [sum_if(age.between(1, 7), F.col("views")).alias("score")]
-
+    last_week = {"score": _weighed("views", lambda age: F.when(age.between(1, 7), 1))}
     scored = _for_each_date(traffic.where(F.col("views") > 0), dates, last_week)
     viewed = scored.where(F.col("score") > 0)
     return top_k(viewed, LIST_KEY, [F.desc("score"), "product_id"], LIST_DEPTH)

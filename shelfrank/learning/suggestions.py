@@ -1,15 +1,15 @@
 """Products that could fill an advertiser's lists although nobody has viewed them there yet.
 
-An advertiser's most similar advertisers vote for their own best sellers, each vote weighing by the
-similarity and by the product's views. Products without a vote score below all others, by how many
-advertisers have them. So every product has a score, yet advertisers and products are never crossed.
+Advertisers that deal in the same products are sorted into markets by label propagation. Every
+catalog entry then votes in its market's chart, and an advertiser is offered the best products of
+that chart which it lacks. Products outside its market score below all others, by how many
+advertisers have them. So every row counts and every product has a score, yet no pairs are formed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import DayRange
-from shelfrank.insights.competitors import most_similar
 from shelfrank.learning.model_folder import ModelFolder, Report, require_later
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ranking import number_rows, top_k
@@ -20,26 +20,36 @@ from shelfrank.rankings.events import active_view_counts
 from shelfrank.schemas import LIST_DEPTH, PRODUCT_KEY
 from shelfrank.sources.tables import Tables
 
-VOTERS = 20
-VOTES_PER_VOTER = 50
+PROPAGATION_STEPS = 2
 CHART_HEAD = 500
 PLACES_PER_BLOCK = 10_000
 
 KEY = list(PRODUCT_KEY)
 
 
-def suggest(catalogs: DataFrame, depth: int = LIST_DEPTH) -> tuple[DataFrame, DataFrame]:
+def suggest(
+    catalogs: DataFrame, depth: int = LIST_DEPTH, steps: int = PROPAGATION_STEPS
+) -> tuple[DataFrame, DataFrame]:
     """Each advertiser's best products from outside its catalog, and the merely most widespread.
 
-    ``catalogs`` holds ``views`` per advertiser and product and is read several times.
+    ``catalogs`` holds ``views`` per advertiser and product and is read several times. Markets
+    spread along shared products for ``steps`` steps.
     """
     spread = catalogs.groupBy("product_id").agg(F.count("*").alias("holders"))
-    votes, widespread = run_together(
+    entries = materialize(lookup_join(catalogs, spread, ["product_id"]))
+    overall = {"market": F.lit(""), "score": -1 / F.col("holders")}
+
+    def within_markets() -> DataFrame:
+        members = materialize(_in_markets(entries, steps))
+        votes = members.groupBy("market", "product_id").agg(_votes().alias("score"))
+        return _walk_charts(members, votes, depth)
+
+    voted, widespread = run_together(
         catalogs.sparkSession,
-        lambda: _votes(catalogs, spread),
-        lambda: materialize(_most_widespread(catalogs, spread, depth)),
+        within_markets,
+        lambda: _walk_charts(entries.withColumns(overall), spread.withColumns(overall), depth),
     )
-    scores = stack([votes, widespread]).groupBy(*KEY).agg(F.max("score").alias("score"))
+    scores = stack([voted, widespread]).groupBy(*KEY).agg(F.max("score").alias("score"))
     return _best(scores, depth), widespread
 
 
@@ -68,50 +78,63 @@ def _best(scores: DataFrame, depth: int) -> DataFrame:
     return ranked.select("advertiser_id", "position", "product_id", "score")
 
 
-def _votes(catalogs: DataFrame, spread: DataFrame) -> DataFrame:
+def _in_markets(entries: DataFrame, steps: int) -> DataFrame:
+    """Add each advertiser's ``market``, which is named after one of the advertisers.
+
+    Each starts in a market of its own. In a step, a shared product goes to the market of most of
+    its holders, and an advertiser to that of most of its products. Ties go to the market whose
+    namesake shares more products.
+    """
+    shared = entries.where(F.col("holders") > 1).select(*KEY)
+    namesake = F.struct(F.count("*").alias("products"), F.col("advertiser_id").alias("name"))
+    markets = shared.groupBy("advertiser_id").agg(namesake.alias("market"))
+    for _ in range(steps):
+        for known, other in (KEY, KEY[::-1]):
+            markets = materialize(
+                lookup_join(shared, markets, [known])
+                .groupBy(other, "market")
+                .count()
+                .groupBy(other)
+                .agg(F.max(F.struct("count", "market"))["market"].alias("market"))
+            )
+    placed = lookup_join(entries, markets, ["advertiser_id"], "left")
+    return placed.withColumn("market", F.coalesce("market.name", "advertiser_id"))
+
+
+def _votes() -> Column:
     # A product that only one advertiser has is probably not for resale, and counts for less.
     resale = F.col("holders") / (F.col("holders") + 1) - 0.4
-    appeal = lookup_join(catalogs, spread, ["product_id"]).withColumn(
-        "score", F.log1p("views") * resale
-    )
-    ballots = _best(appeal, VOTES_PER_VOTER).select(
-        F.col("advertiser_id").alias("other_id"), "product_id", "score"
-    )
-    voters = most_similar(catalogs, VOTERS).select("advertiser_id", "other_id", "similarity")
     # Decimals add up alike in any order, which keeps ties and positions the same from run to run.
-    vote = (F.col("similarity") * F.col("score")).cast("decimal(18,12)")
-    return (
-        lookup_join(voters, ballots, ["other_id"])
-        .groupBy(*KEY)
-        .agg(F.sum(vote).cast("double").alias("score"))
-        .join(catalogs, KEY, "left_anti")
-    )
+    return F.sum((F.log1p("views") * resale).cast("decimal(18,12)")).cast("double")
 
 
-def _most_widespread(catalogs: DataFrame, spread: DataFrame, depth: int) -> DataFrame:
-    """Walk down the chart of all products just far enough to pass ``depth`` that are not one's own.
+def _walk_charts(members: DataFrame, scores: DataFrame, depth: int) -> DataFrame:
+    """Walk down each advertiser's market's chart just far enough to pass ``depth`` new products.
 
-    The head of the chart will do unless some advertiser has nearly all of it. Then the walk can be
-    long, so it is dealt out over tasks in blocks of places.
+    The heads of the charts will do unless some advertiser has nearly all of one. Then the walk can
+    be long, so it is dealt out over tasks in blocks of places.
     """
-    order = [F.desc("holders"), "product_id"]
-    charted = materialize(spread.orderBy(*order).limit(CHART_HEAD))
-    walks = _walk_lengths(catalogs, charted, depth)
+    order = [F.desc("score"), "product_id"]
+    scores = scores.select("market", "product_id", "score")
+    charts = materialize(top_k(scores, ["market"], order, CHART_HEAD))
+    walks = _walk_lengths(members, charts, depth)
     if not walks.where(F.col("reach") > CHART_HEAD).isEmpty():
-        charted, walks = spread, _walk_lengths(catalogs, spread, depth)
-    chart = number_rows(charted.withColumn("chart", F.lit(0)), ["chart"], order)
+        charts = materialize(number_rows(materialize(scores), ["market"], order))
+        walks = _walk_lengths(members, charts, depth)
 
     block_start = F.explode(F.sequence(F.lit(1), "reach", F.lit(PLACES_PER_BLOCK)))
     block_end = F.least(F.col("start") + PLACES_PER_BLOCK - 1, "reach")
+    position = F.explode(F.sequence("start", block_end)).alias("position")
     places = (
         walks.withColumn("start", block_start)
         .repartition("advertiser_id", "start")
-        .select("advertiser_id", F.explode(F.sequence("start", block_end)).alias("position"))
+        .select("advertiser_id", "market", position)
     )
-    passed = lookup_join(places, chart, ["position"]).join(catalogs, KEY, "left_anti")
-    return _best(passed.select(*KEY, (-1 / F.col("holders")).alias("score")), depth)
+    passed = lookup_join(places, charts, ["market", "position"])
+    return materialize(_best(passed.join(members, KEY, "left_anti"), depth))
 
 
-def _walk_lengths(catalogs: DataFrame, charted: DataFrame, depth: int) -> DataFrame:
-    marked = lookup_join(catalogs, charted, ["product_id"], "left")
-    return marked.groupBy("advertiser_id").agg((F.count("holders") + depth).alias("reach"))
+def _walk_lengths(members: DataFrame, charts: DataFrame, depth: int) -> DataFrame:
+    marked = lookup_join(members.select(*KEY, "market"), charts, ["market", "product_id"], "left")
+    reach = (F.count("position") + depth).alias("reach")
+    return materialize(marked.groupBy("advertiser_id", "market").agg(reach))
