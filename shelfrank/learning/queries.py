@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.defaults import LAST_WEEK, LOGGED_DAYS, TRAINING_DAYS
+from shelfrank.defaults import LAST_WEEK, LOGGED_DAYS, TRAINING_DAYS, TRIAL_DAYS
 from shelfrank.functions.dates import DayRange
 from shelfrank.learning import click_model, forecast, next_day_ranker, suggestions
 from shelfrank.learning.ctr_prior import smoothed_rates
 from shelfrank.learning.model_folder import ModelFolder
 from shelfrank.learning.segments import segment_advertisers
-from shelfrank.learning.uplift import estimate_uplift
+from shelfrank.learning.uplift import estimate_uplift, trial_traffic
 from shelfrank.plans.scratch import scratch_path
 from shelfrank.rankings.events import active_traffic
 from shelfrank.rankings.lists import read_history
+from shelfrank.schemas import TRIAL_EVENTS, TRIAL_HISTORY, TRIAL_REQUESTS
 from shelfrank.sources.tables import Tables
 
 
@@ -81,5 +82,13 @@ def recommendation_uplift(
     return estimate_uplift(traffic, history, tables.requests, tables.advertisers, days)
 
 
+def trial_uplift(spark: SparkSession, data_dir: str, *, days: DayRange = TRIAL_DAYS) -> DataFrame:
+    """Per model, the extra daily views and clicks that served recommendations gave in the trial."""
+    tables = Tables(spark, data_dir)
+    traffic = trial_traffic(tables.read(TRIAL_EVENTS), days)
+    history, requests = tables.read(TRIAL_HISTORY), tables.read(TRIAL_REQUESTS)
+    return estimate_uplift(traffic, history, requests, tables.advertisers, days)
+
+
 def _new_folder(spark: SparkSession) -> ModelFolder:
     return ModelFolder(spark, scratch_path(spark, "model"))

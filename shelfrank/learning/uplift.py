@@ -13,15 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import DayRange
+from shelfrank.functions.rates import CLICK, is_type
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.totals import with_group_totals
 from shelfrank.operators.unions import stack
 from shelfrank.plans.scratch import materialize
-from shelfrank.rankings.events import keep_active
+from shelfrank.rankings.events import keep_active, rankable
 from shelfrank.rankings.lists import with_product
 from shelfrank.schemas import DAILY_PRODUCT_KEY, MODEL_LIST_KEY, MODELS, PRODUCT_KEY
 from shelfrank.serving.calls import RECOMMENDATIONS
 
+VIEW = "view"
 OUTCOMES = ("views", "clicks")
 Z_95 = 1.96
 
@@ -72,6 +74,12 @@ def estimate_uplift(
     )
 
 
+def trial_traffic(events: DataFrame, days: DayRange) -> DataFrame:
+    """The daily ``views`` and ``clicks`` in a trial's log, which holds both kinds of event."""
+    counts = (F.count_if(is_type(VIEW)).alias("views"), F.count_if(is_type(CLICK)).alias("clicks"))
+    return rankable(events, days).groupBy(*DAILY_PRODUCT_KEY).agg(*counts)
+
+
 def _exposure(history: DataFrame, requests: DataFrame, days: DayRange) -> DataFrame:
     """Per day and product, a column per model: 1 if served, 0 if only listed, null if unlisted."""
     called_on = F.col("requested_at").cast("date")

@@ -24,6 +24,11 @@ REQUESTS = "api_requests"
 UPLOADS = "csv_uploads"
 LOGS = (VIEWS_LOG, ADS_LOG)
 
+# What was published, called for and viewed or clicked during a trial of the recommendations.
+TRIAL_HISTORY = "trial_history"
+TRIAL_REQUESTS = "trial_requests"
+TRIAL_EVENTS = "trial_events"
+
 # A model is known by the name of its history table; each has its own score column.
 VIEWS_MODEL = "top_product_df"
 CTR_MODEL = "top_ctr_df"
@@ -58,7 +63,12 @@ SCHEMAS = {
     UPLOADS: schema_of(
         upload_id=LONG, dataset=TEXT, file_name=TEXT, uploaded_at=INSTANT, body=TEXT
     ),
+    TRIAL_HISTORY: schema_of(
+        advertiser_id=TEXT, date=DATE, product_id=TEXT, model=TEXT, score=DOUBLE
+    ),
+    TRIAL_EVENTS: schema_of(advertiser_id=TEXT, product_id=TEXT, type=TEXT, date=DATE),
 }
+SCHEMAS[TRIAL_REQUESTS] = SCHEMAS[REQUESTS]
 
 
 def dated_schema(log: str) -> StructType:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegressionModel
 
 from shelfrank.defaults import LAST_WEEK, TRAINING_DAYS
 from shelfrank.errors import InputError
@@ -13,6 +14,7 @@ from shelfrank.learning import click_model, forecast, next_day_ranker, queries,
 from shelfrank.learning.ctr_prior import HIGHEST, LOWEST, fit_prior
 from shelfrank.learning.model_folder import ModelFolder
 from shelfrank.learning.segments import segment_advertisers
+from shelfrank.rankings.events import active_traffic
 from shelfrank.schemas import CTR_MODEL, VIEWS_MODEL
 from shelfrank.sources.tables import Tables
 from tests import awkward_rows, brute_force
@@ -114,6 +116,47 @@ def test_suggestions_hit_twice_as_often_as_the_most_widespread_products(train, s
     assert report.model >= 2 * report.baseline
 
 
+def test_even_the_least_viewed_product_of_a_large_catalog_is_suggested(spark):
+    shared = [(name, f"p{n:02d}", 9) for name in "AB" for n in range(50)]
+    unrelated = [(name, f"q{n:02d}", 9) for name in "CDE" for n in range(30)]
+    rows = [*shared, *unrelated, ("B", "x", 1)]
+    catalogs = frame(spark, "advertiser_id string, product_id string, views long", rows)
+    suggested, _ = suggestions.suggest(catalogs)
+    assert ("A", 1, "x") in rows_of(suggested.drop("score"))
+
+
+def test_the_ranker_fits_every_day_and_keeps_old_products_as_candidates(spark, tmp_path, output):
+    views = [("A", "old", "2023-01-01", at(1))]
+    views += [("A", "p", f"2024-05-{day}", at(1)) for day in (1, 2, 2, 2, 3)]
+    tables = Tables(spark, write_tables(tmp_path, advertiser_ids=[("A",)], product_views=views))
+    folder = ModelFolder(spark, output)
+    traffic = active_traffic(tables.views, tables.ads, tables.advertisers, TRAINING_DAYS)
+    next_day_ranker.train(traffic, TRAINING_DAYS, folder)
+
+    # With an intercept, the weighted errors of exactly the fitted rows add up to nothing.
+    examples = next_day_ranker.candidates(traffic, TRAINING_DAYS)
+    rows = np.array(rows_of(examples.select(*next_day_ranker.FEATURES, "views")))
+    weights = [*1 / (rows[:, :-1].mean(axis=1) + next_day_ranker.LEAST_VARIANCE), 1, 1]
+    rows = np.vstack([rows, np.zeros(5), np.ones(5)])
+    fit = LinearRegressionModel.load(folder.regression_path)
+    errors = rows[:, :-1] @ fit.coefficients.toArray() + fit.intercept - rows[:, -1]
+    assert len(rows) == 22 and errors @ weights == pytest.approx(0, abs=1e-9)
+
+    lists = next_day_ranker.rank_from_logs(tables, folder, LAST_WEEK)
+    assert Counter(rows_of(lists.select("product_id"))) == {("old",): 7, ("p",): 7}
+
+
+def test_the_trial_gives_back_its_planted_effects(spark, sample_data):
+    planted = {
+        VIEWS_MODEL: {"views": 0.9, "clicks": 0.15},
+        CTR_MODEL: {"views": 0.5, "clicks": 0.35},
+    }
+    estimates = queries.trial_uplift(spark, str(sample_data / "sf0.1")).collect()
+    assert len(estimates) == 4
+    for row in estimates:
+        assert row.uplift == pytest.approx(planted[row.model][row.outcome], rel=0.2)
+
+
 @pytest.mark.parametrize("chart_head", [30, 500])
 def test_an_advertiser_with_nearly_everything_gets_what_is_left(
     spark, either_plan, monkeypatch, chart_head
