@@ -3,10 +3,12 @@
 Among owners of the very same items only the ``k + 1`` smallest sets can be anybody's nearest. With
 a few popular items, or many copies of one set, that leaves a handful of *contenders*. They are
 packed into blocks of bounded size, and every entry is sent to the blocks that have its item. A task
-counts the overlaps with one block in an array and passes on only the best for each set.
+counts the overlaps with one block in arrays and passes on only the best for each set. It goes from
+the block's small sets to its large ones, and skips those whose size alone rules them out.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from shelfrank.schemas import LONG, schema_of
 
 PAIR = ("owner", "size", "other", "other_size")
 
+SETS_PER_BAND = 1_024
+MEETINGS_AT_ONCE = 1 << 20
+
 
 def nearest_on_items(entries: DataFrame, k: int, entries_per_block: int) -> DataFrame:
     """Pairs with their number of ``shared`` entries, among them each owner's best ``k``.
@@ -69,36 +74,65 @@ def _contenders_in_blocks(entries: DataFrame, k: int, entries_per_block: int) ->
 def _search_block(rows: pa.Table, keep: int) -> pa.Table:
     seeking, block = (rows.filter(pc.equal(rows["side"], side)) for side in ("seeker", "block"))
     items = pc.unique(block["item"])
-    seekers, wanted = _sets(seeking, items)
-    others, held = _sets(block, items)
-    other_of_entry = np.repeat(np.arange(len(others)), [len(numbers) for numbers in held])
-    holders = _split_by(np.concatenate(held), other_of_entry)
-    other_sizes = others["size"].to_numpy()
-
-    found = [np.empty((3, 0), dtype=np.int64)]
-    for seeker, size in enumerate(seekers["size"].to_numpy()):
-        overlaps = np.bincount(np.concatenate([holders[item] for item in wanted[seeker]]))
-        met = np.flatnonzero(overlaps)
-        best = met[_highest(overlaps[met] / (size + other_sizes[met] - overlaps[met]), keep)]
-        found.append(np.stack([np.full_like(best, seeker), best, overlaps[best]]))
-    seeker, other, shared = np.concatenate(found, axis=1)
-    columns = [*seekers.take(seeker).columns, *others.take(other).columns, shared]
+    (seekers, wanted), (others, held) = _sets(seeking, items), _sets(block, items)
+    sizes, other_sizes = seekers["size"].to_numpy(), others["size"].to_numpy()
+    lengths, other_lengths = np.bincount(wanted[0]), np.bincount(held[0])
+
+    def similarity(seeker: np.ndarray, other: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        return shared / (sizes[seeker] + other_sizes[other] - shared)
+
+    best, floors = np.empty((3, 0), dtype=np.int64), np.zeros(len(seekers))
+    by_size = np.argsort(other_sizes)
+    for band in np.split(by_size, range(SETS_PER_BAND, len(by_size), SETS_PER_BAND)):
+        most = np.minimum(lengths, other_lengths[band].max())
+        may_gain = similarity(np.arange(len(seekers)), band[0], most) >= floors
+        found = [best]
+        for asking, overlaps in _overlaps(wanted[:, may_gain[wanted[0]]], held, band, len(items)):
+            scores = similarity(asking[:, None], band, overlaps)
+            cut = max(len(band) - keep, 0)
+            least = np.maximum(floors[asking], np.partition(scores, cut)[:, cut])
+            row, column = np.nonzero((scores >= least[:, None]) & (overlaps > 0))
+            found.append(np.stack([asking[row], band[column], overlaps[row, column]]))
+            found[-1] = _highest(found[-1], scores[row, column], keep)[0]
+        best = np.concatenate(found, axis=1)
+        best, is_last = _highest(best, similarity(*best), keep)
+        floors[best[0, is_last]] = similarity(*best[:, is_last])
+    columns = [*seekers.take(best[0]).columns, *others.take(best[1]).columns, best[2]]
     return pa.table(columns, names=[*PAIR, "shared"])
 
 
-def _sets(entries: pa.Table, items: pa.Array) -> tuple[pa.Table, list[np.ndarray]]:
-    """The owners in order with their sizes, and for each the places of its entries in ``items``."""
+def _sets(entries: pa.Table, items: pa.Array) -> tuple[pa.Table, np.ndarray]:
+    """The owners in order with their sizes, and the entries as places in those and in ``items``."""
     owners = entries.group_by(["owner", "size"], use_threads=False).aggregate([]).sort_by("owner")
     owner = pc.index_in(entries["owner"], owners["owner"]).to_numpy()
-    return owners, _split_by(owner, pc.index_in(entries["item"], items).to_numpy())
-
-
-def _split_by(group: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
-    return np.split(values[np.argsort(group)], np.cumsum(np.bincount(group))[:-1])
-
-
-def _highest(scores: np.ndarray, keep: int) -> np.ndarray:
-    """The places of the ``keep`` highest scores; ties go to the earlier place."""
-    keep = min(keep, len(scores))
-    close = np.flatnonzero(scores >= np.partition(scores, -keep)[-keep])
-    return close[np.argsort(-scores[close], kind="stable")[:keep]]
+    item = pc.index_in(entries["item"], items).to_numpy()
+    return owners, np.stack([owner, item]).astype(np.int64)[:, np.argsort(owner)]
+
+
+def _overlaps(
+    wanted: np.ndarray, held: np.ndarray, band: np.ndarray, items: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Seekers, a bounded number at a time, with a matrix of their overlaps with a band of sets."""
+    column_of = np.full(held[0, -1] + 1, -1)
+    column_of[band] = np.arange(len(band))
+    holder, item = held[:, column_of[held[0]] >= 0]
+    columns, holders = column_of[holder[np.argsort(item)]], np.bincount(item, minlength=items)
+    ends = np.cumsum(holders)
+
+    seekers, row = np.unique(wanted[0], return_inverse=True)
+    meetings = holders[wanted[1]]
+    chunk = (np.cumsum(np.bincount(row, meetings) + len(band)) // MEETINGS_AT_ONCE)[row]
+    for entries in filter(len, np.split(np.arange(len(row)), np.flatnonzero(np.diff(chunk)) + 1)):
+        counts, first, last = meetings[entries], row[entries[0]], row[entries[-1]] + 1
+        starts = ends[wanted[1, entries]] - np.cumsum(counts)
+        met = columns[np.repeat(starts, counts) + np.arange(counts.sum())]
+        cells = np.repeat((row[entries] - first) * len(band), counts) + met
+        overlaps = np.bincount(cells, minlength=(last - first) * len(band))
+        yield seekers[first:last], overlaps.reshape(-1, len(band))
+
+
+def _highest(pairs: np.ndarray, scores: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each seeker's ``keep`` best pairs, ties to the smaller other, and which fill a last place."""
+    pairs = pairs[:, np.lexsort((pairs[1], -scores, pairs[0]))]
+    place = np.arange(pairs.shape[1]) - np.searchsorted(pairs[0], pairs[0])
+    return pairs[:, place < keep], place[place < keep] == keep - 1

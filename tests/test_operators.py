@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import DayRange
-from shelfrank.operators import similarity, skew
+from shelfrank.operators import overlap_search, similarity, skew
 from shelfrank.operators.as_of import as_of_join
 from shelfrank.operators.components import connected_components
 from shelfrank.operators.intervals import condense_instants, merge_intervals
@@ -92,6 +92,13 @@ def test_only_groups_above_the_limit_take_the_costly_plan(
     assert rows_of(routed.agg(F.count("*"), F.count_if("oversized"))) == [(6_000, singled_out)]
 
 
+def test_a_pack_stays_within_its_limit_or_holds_one_group(skewed):
+    packs = skew.pack_groups(skewed, ["key"], rows_per_pack=100).groupBy("size_class", "pack")
+    sizes = rows_of(packs.agg(F.count("*"), F.sum("count")).drop("size_class", "pack"))
+    assert sum(rows for _, rows in sizes) == 6_000 and len(sizes) < 100
+    assert all(groups == 1 or rows <= 100 for groups, rows in sizes)
+
+
 @pytest.mark.parametrize("rows_per_task", [1, 100, 10_000])
 def test_group_totals_are_exact_whichever_groups_are_hot(skewed, either_plan, rows_per_task):
     totals = {"rows": F.count("*"), "total": F.sum("id")}
@@ -221,6 +228,8 @@ def test_nearest_sets_are_exact_across_many_blocks_and_with_sets_that_fit_none(
     spark, large_plans, monkeypatch, make_sets, block
 ):
     monkeypatch.setattr(similarity, "ENTRIES_PER_BLOCK", block)
+    monkeypatch.setattr(overlap_search, "SETS_PER_BAND", 3)
+    monkeypatch.setattr(overlap_search, "MEETINGS_AT_ONCE", 20)
     endings = ["", "é", "\N{REPLACEMENT CHARACTER}", "\N{GRINNING FACE}"]
     sets = {f"{n // 4}{endings[n % 4]}": items for n, items in make_sets(random.Random(5)).items()}
     members = [(owner, str(item or "")) for owner, items in sets.items() for item in items]
