@@ -55,10 +55,10 @@ def answer_recommendations(
     requests: DataFrame, advertisers: DataFrame, history: DataFrame
 ) -> DataFrame:
     """Each accepted recommendation call's rows: the list of the day before, just as published."""
-    calls = _recommendation_calls(requests)
-    asked = asked_for(_within_reach(history, requests, 1), calls, MODEL_LIST_KEY)
+    calls = _recommendation_calls(requests, advertisers)
+    asked = asked_for(_from_earliest(history, calls, "date"), calls, MODEL_LIST_KEY)
     lists = number_rows(reusable(asked), MODEL_LIST_KEY, served_order())
-    return _answers(fan_out_join(lists, keep_active(calls, advertisers), MODEL_LIST_KEY))
+    return _answers(fan_out_join(lists, calls, MODEL_LIST_KEY))
 
 
 def answer_history(
@@ -69,10 +69,9 @@ def answer_history(
     An answer is always the beginning of the advertiser's history read newest first, so positions
     are worked out once per advertiser and not once per call.
     """
-    calls = lookup_calls(_for_known_models(requests), HISTORY, lookback=lookback)
-    asked = asked_for(_within_reach(history, requests, lookback), calls, CALL_KEY)
-    numbered = number_rows(reusable(asked), CALL_KEY, newest_first())
-    rows = fan_out_join(numbered, keep_active(calls, advertisers), CALL_KEY)
+    calls = _accepted_calls(requests, advertisers, HISTORY, lookback)
+    asked = asked_for(_from_earliest(history, calls, "since"), calls, CALL_KEY)
+    rows = fan_out_join(number_rows(reusable(asked), CALL_KEY, newest_first()), calls, CALL_KEY)
     return _answers(rows.where(F.col("date") >= F.col("since")))
 
 
@@ -80,7 +79,7 @@ def answer_with_fallback(
     requests: DataFrame, advertisers: DataFrame, history: DataFrame, depth: int = LIST_DEPTH
 ) -> DataFrame:
     """Serve each accepted recommendation call from the newest list before its day, if any."""
-    calls = keep_active(_recommendation_calls(requests), advertisers)
+    calls = _recommendation_calls(requests, advertisers)
     lists = (
         clean_lists(history, depth)
         .groupBy(*MODEL_LIST_KEY)
@@ -96,20 +95,24 @@ def answer_with_fallback(
     )
 
 
-def _for_known_models(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("model").isin(*MODELS))
+def _accepted_calls(
+    requests: DataFrame, advertisers: DataFrame, endpoint: str, lookback: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The calls of one endpoint that are not refused, prepared once for their several readers."""
+    for_known_models = requests.where(F.col("model").isin(*MODELS))
+    calls = lookup_calls(for_known_models, endpoint, lookback=lookback)
+    return reusable(keep_active(calls, advertisers))
 
 
-def _recommendation_calls(requests: DataFrame) -> DataFrame:
+def _recommendation_calls(requests: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Each with the ``date`` of the list that it asks for."""
-    calls = lookup_calls(_for_known_models(requests), RECOMMENDATIONS)
+    calls = _accepted_calls(requests, advertisers, RECOMMENDATIONS)
     return calls.withColumnRenamed("yesterday", "date")
 
 
-def _within_reach(history: DataFrame, requests: DataFrame, days_back: int) -> DataFrame:
+def _from_earliest(history: DataFrame, calls: DataFrame, day: str) -> DataFrame:
     """Skip, at the scan, the days of the history that are too old for even the earliest call."""
-    earliest = requests.agg(F.date_sub(F.min("requested_at").cast("date"), days_back))
-    return history.where(F.col("date") >= earliest.scalar())
+    return history.where(F.col("date") >= calls.agg(F.min(day)).scalar())
 
 
 def _answers(rows: DataFrame) -> DataFrame:
