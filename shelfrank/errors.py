@@ -1,4 +1,4 @@
-"""The ways in which a job or lookup refuses its input."""
+"""The ways in which a job or lookup refuses its input, or to give a doubtful result."""
 
 
 class InputError(ValueError):
@@ -19,3 +19,7 @@ class UnknownModelError(InputError):
 
 class UnknownAdvertiserError(InputError):
     """The requested advertiser is not in the advertiser list."""
+
+
+class NotSettledError(RuntimeError):
+    """An iteration ran out of steps before it reached its tolerance."""

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.errors import NotSettledError
 from shelfrank.operators.joins import lookup_join
-from shelfrank.operators.skew import ROWS_PER_TASK, by_group_size
-from shelfrank.plans.scratch import materialize, reusable
+from shelfrank.operators.skew import ROWS_PER_TASK, by_group_size, pack_groups
+from shelfrank.plans.scratch import materialize, release, reusable, scratch_scope
 from shelfrank.plans.shipping import runs_on_executors
-from shelfrank.plans.sizing import is_small
 from shelfrank.rankings.lists import listed_products
 from shelfrank.schemas import MODEL_LIST_KEY, PRODUCT_KEY
 
@@ -43,14 +43,15 @@ def consensus_weights(
     """Each listed product's number of ``lists`` and its ``weight``; 1 in all per advertiser.
 
     The errors of an advertiser's weights add up to about ``tolerance`` at most. Advertisers with
-    up to ``rows_per_task`` list entries are solved inside tasks, many at a time. Larger ones are
-    solved by the same iteration spread over the cluster.
+    up to ``rows_per_task`` list entries are solved inside tasks: small ones in packs of bounded
+    size, large ones alone. Those beyond are solved by the same iteration spread over the cluster,
+    which raises :class:`NotSettledError` rather than return weights that still move.
     """
     entries = listed_products(history.where(F.col("score").isNotNull())).drop("copies")
     return by_group_size(
         reusable(entries),
         ["advertiser_id"],
-        lambda ordinary: _solve_in_tasks(ordinary, tolerance),
+        lambda ordinary: _solve_in_tasks(ordinary, tolerance, min(rows_per_task, ROWS_PER_TASK)),
         lambda oversized: _solve_on_cluster(oversized, tolerance),
         rows_per_task,
     )
@@ -66,18 +67,19 @@ def _settled_change(tolerance: float) -> float:
     return tolerance * JUMP / (1 - JUMP)
 
 
-def _solve_in_tasks(entries: DataFrame, tolerance: float) -> DataFrame:
-    buckets = 4 * entries.sparkSession.sparkContext.defaultParallelism
-    if not is_small(entries):
-        buckets = max(buckets, entries.count() // ROWS_PER_TASK)
-    bucket = F.pmod(F.xxhash64("advertiser_id"), F.lit(buckets)).alias("bucket")
-    return entries.groupBy(bucket).applyInArrow(
-        lambda table: _solve_bucket(table, tolerance), WEIGHTS_SCHEMA
+def _solve_in_tasks(entries: DataFrame, tolerance: float, rows_per_pack: int) -> DataFrame:
+    packs = pack_groups(entries, ["advertiser_id"], rows_per_pack)
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        lookup_join(entries, packs.drop("count"), ["advertiser_id"], sizes=packs)
+        .repartition(tasks, "size_class", "pack")
+        .groupBy("size_class", "pack")
+        .applyInArrow(lambda table: _solve_pack(table, tolerance), WEIGHTS_SCHEMA)
     )
 
 
 @runs_on_executors
-def _solve_bucket(entries: pa.Table, tolerance: float) -> pa.Table:
+def _solve_pack(entries: pa.Table, tolerance: float) -> pa.Table:
     product = _group_numbers(entries, *PRODUCT_KEY)
     first_entry = np.unique(product, return_index=True)[1]
     products = entries.select(list(PRODUCT_KEY)).take(first_entry)
@@ -122,7 +124,7 @@ def _solve_on_cluster(entries: DataFrame, tolerance: float) -> DataFrame:
     even = products.groupBy("advertiser_id").agg((1 / F.count("*")).alias("even"))
     products = _add_rivals_total(products, F.lit(1.0), F.desc("score"), "defeats")
     products = lookup_join(products, materialize(even), ["advertiser_id"])
-    products = materialize(products.withColumn("weight", F.col("even")))
+    products = stored = materialize(products.withColumn("weight", F.col("even")))
 
     staying = F.when(F.col("defeats") == 0, F.col("weight")).otherwise(0.0)
     next_weight = JUMP * F.col("even") + (1 - JUMP) * (F.col("inflow") + staying)
@@ -130,13 +132,17 @@ def _solve_on_cluster(entries: DataFrame, tolerance: float) -> DataFrame:
     per_defeat = F.try_divide("weight", "defeats")
     # At worst the leaps undo part of the progress, and the walk takes under three times as long.
     for number in range(1, 3 * _most_steps(tolerance)):
-        fed = _add_rivals_total(products, per_defeat, F.asc("score"), "inflow")
-        products = materialize(fed.withColumns(step).drop("inflow"))
-        changes = products.groupBy("advertiser_id").agg(F.sum("change").alias("change"))
+        with scratch_scope(entries.sparkSession) as survivors:
+            fed = _add_rivals_total(products, per_defeat, F.asc("score"), "inflow")
+            previous, stored = stored, materialize(fed.withColumns(step).drop("inflow"))
+            survivors.append(stored)
+        release(previous)
+        changes = stored.groupBy("advertiser_id").agg(F.sum("change").alias("change"))
         if changes.where(F.col("change") > _settled_change(tolerance)).isEmpty():
-            break
-        products = _leap_ahead(products, number)
-    return products.select(*PRODUCT_KEY, F.size("places").cast("long").alias("lists"), "weight")
+            lists = F.size("places").cast("long").alias("lists")
+            return stored.select(*PRODUCT_KEY, lists, "weight")
+        products = _leap_ahead(stored, number)
+    raise NotSettledError(f"the consensus weights did not settle to within {tolerance}")
 
 
 def _leap_ahead(products: DataFrame, steps_done: int) -> DataFrame:

@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.errors import NotSettledError
 from shelfrank.insights.queries import advertiser_groups
-from shelfrank.rankings import models
+from shelfrank.rankings import consensus, models
 from shelfrank.rankings.consensus import consensus_weights
 from shelfrank.rankings.events import active_ad_counts, active_view_counts
 from shelfrank.rankings.lists import read_history, stack_models
@@ -83,6 +86,24 @@ def test_an_oversized_advertiser_gets_the_same_weights(spark, tmp_path, large_pl
     assert_same_rows(weights, brute_force.consensus_weights(select(folder, LIST_ENTRIES)))
 
 
+def test_both_solvers_agree_on_the_sample_and_leave_no_steps(spark, sample_data, large_plans):
+    history = read_history(spark, str(sample_data / "sf0.01"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("shelfrank-*"))
+    on_cluster, in_tasks = (
+        {row[:3]: row[3] for row in rows_of(consensus_weights(history, 1e-6, rows_per_task))}
+        for rows_per_task in (1, 10**6)
+    )
+    assert on_cluster == pytest.approx(in_tasks, abs=2e-6)
+    assert len(set(shared.glob("shelfrank-*")) - before) < 12
+
+
+def test_a_walk_that_has_not_settled_is_an_error(spark, awkward_dir, large_plans, monkeypatch):
+    monkeypatch.setattr(consensus, "_most_steps", lambda tolerance: 1)
+    with pytest.raises(NotSettledError):
+        consensus_weights(read_history(spark, awkward_dir), rows_per_task=1)
+
+
 def test_a_large_catalog_keeps_its_precision_beside_many_small_ones(spark, tmp_path):
     small = [(f"A{n}", name, may(1), ord(name)) for n in range(30_000) for name in "ab"]
     large = [("LARGE", f"p{n}", may(1), n % 2) for n in range(100_000)]
