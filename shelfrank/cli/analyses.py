@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.catalog import named_queries
-from shelfrank.cli.options import LEARNERS, Assignments, day_range
+from shelfrank.cli.options import LEARNERS, Assignments, day_list, day_range
 from shelfrank.errors import InputError
 from shelfrank.functions.dates import DayRange
 from shelfrank.insights.sketches import DailySummaries
@@ -17,7 +17,7 @@ from shelfrank.schemas import LIST_DEPTH
 from shelfrank.sources.tables import Tables
 
 # How a query's setting is read from text, by the type of its default.
-PARSERS = {date: date.fromisoformat, DayRange: day_range, str: str}
+PARSERS = {date: date.fromisoformat, DayRange: day_range, str: str, tuple: day_list}
 
 
 def train(

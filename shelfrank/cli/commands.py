@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.cli.options import STREAMS, Assignments
 from shelfrank.errors import InputError
+from shelfrank.functions.columns import sums
 from shelfrank.functions.dates import DayRange
-from shelfrank.jobs import advertiser_list, compaction, database_export, landed
+from shelfrank.jobs import advertiser_list, compaction, database_export, erasure, landed, repair
 from shelfrank.jobs import backfill as many_days
 from shelfrank.jobs.daily import DailyRun
 from shelfrank.jobs.daily_counts import DailyCounts
@@ -45,10 +47,17 @@ def daily_csv(
     location: Assignments = (),
     depth: int = LIST_DEPTH,
     strict: bool = False,
+    resume: bool = False,
+    to_database: bool = False,
 ) -> None:
-    """Run the daily job from landed CSV files."""
-    lines = _landed_lines(spark, landing, location, (*LOGS, ADVERTISERS))
-    landed.run_daily_from_lines(lines, output, run_date, strict=strict, depth=depth)
+    """Stage yesterday's landed CSV events, rank them by both models and publish the rankings."""
+    read_lines = partial(_landed_lines, spark, landing, location, (*LOGS, ADVERTISERS))
+    options = {"strict": strict, "resume": resume, "depth": depth}
+    run = landed.LandedRun(spark, read_lines, output, run_date, **options)
+    if to_database:
+        run.export(Database.from_environment(spark))
+    else:
+        run.run()
 
 
 def daily_files(
@@ -150,10 +159,26 @@ def sync_advertisers(
 
 
 def store_logs(spark: SparkSession, data: str, output: str, location: Assignments = ()) -> None:
-    """Store both raw logs by day, and print the latest days stored."""
+    """Store the new files of both raw logs by day, and print the latest days stored."""
     store_by_day(Tables(spark, data, dict(location)), output).orderBy(F.desc("date"), "log").show()
 
 
+def repair_logs(spark: SparkSession, data: str, output: str, location: Assignments = ()) -> None:
+    """Write both logs with mended ids and types and no ad event twice, and print what changed."""
+    rows = repair.repair_logs(Tables(spark, data, dict(location)), output)
+    rows.groupBy("log", "repaired").agg(F.count("*").alias("rows"), *sums("copies")).show()
+
+
+def erase_departed(
+    spark: SparkSession, data: str, landing: str, output: str, location: Assignments = ()
+) -> None:
+    """Delete from the stored tables the listed advertisers that the landed list no longer has."""
+    old_list = Tables(spark, data).advertisers
+    new_list = advertiser_list.mentions(_landed_lines(spark, landing, location, [ADVERTISERS]))
+    account = erasure.erase_advertisers(erasure.departed_advertisers(old_list, new_list), output)
+    account.groupBy("table_name").agg(*sums("deleted", "kept")).show()
+
+
 def merge_counts(
     spark: SparkSession, data: str, output: str, today: date, location: Assignments = ()
 ) -> None:
@@ -204,6 +229,8 @@ COMMANDS = (
     ingest,
     sync_advertisers,
     store_logs,
+    repair_logs,
+    erase_departed,
     merge_counts,
     adopt_history,
     compact,

@@ -42,6 +42,11 @@ def day_range(text: str) -> DayRange:
     return DayRange(date.fromisoformat(first), date.fromisoformat(last or first))
 
 
+def day_list(text: str) -> tuple[date, ...]:
+    """Parse ``2024-05-30,2024-05-31``."""
+    return tuple(map(date.fromisoformat, text.split(",")))
+
+
 def assignment(text: str) -> tuple[str, str]:
     """Parse ``name=value``."""
     name, value = text.split("=", 1)
@@ -73,6 +78,7 @@ OPTIONS = {
     "strict": {**SWITCH, "help": "stop at unreadable input instead of only setting it aside"},
     "resume": {**SWITCH, "help": "continue from what the day's latest run has staged"},
     "from_database": {**SWITCH, "help": "read from the database named in the environment"},
+    "to_database": {**SWITCH, "help": "publish to the database named in the environment instead"},
     "advertiser": {"metavar": "ID", "help": "an id from the advertiser list"},
     "model": {"help": " or ".join(MODELS)},
     "kind": {"choices": list(REPORTS)},

@@ -18,6 +18,11 @@ from shelfrank.sources.tables import Tables, replace_table
 MERGED_PARTS = 256
 
 
+def mentions(lines: DataFrame) -> DataFrame:
+    """The readable lines of landed list files that name an ``advertiser_id``."""
+    return bind_lines(lines.where(F.col("dataset") == ADVERTISERS)).dropna(subset="advertiser_id")
+
+
 def sync_advertisers(lines: DataFrame, folder: str) -> DataFrame:
     """Make the advertiser table in ``folder`` hold each id of the landed list files once.
 
@@ -25,7 +30,7 @@ def sync_advertisers(lines: DataFrame, folder: str) -> DataFrame:
     number of ``files`` that hold it.
     """
     tables = Tables(lines.sparkSession, folder)
-    sources = [_mentions(lines).select("advertiser_id", "file_name").distinct()]
+    sources = [mentions(lines).select("advertiser_id", "file_name").distinct()]
     if tables.has(ADVERTISERS):
         sources.append(tables.advertisers.dropna())
     ids = materialize(
@@ -52,7 +57,7 @@ def activity_periods(uploads: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     terms = by_group_size(
         versions, ["file_name"], _with_next_upload, _with_next_upload_by_slots, rows_per_task
     ).select("upload_id", F.coalesce("next_at", forever).alias("last_at"))
-    held = _mentions(upload_lines(uploads.join(terms, "upload_id"))).select(
+    held = mentions(upload_lines(uploads.join(terms, "upload_id"))).select(
         "advertiser_id", "file_name", F.col("uploaded_at").alias("first_at"), "last_at"
     )
     # Merging in parts first keeps an id that is in very many uploads from filling one task.
@@ -86,7 +91,3 @@ def _with_next_upload_by_slots(versions: DataFrame) -> DataFrame:
     later = _with_next_upload(firsts).select(*slot_key, F.col("next_at").alias("later_at"))
     joined = _with_next_upload(slotted, slot_key).join(later, slot_key)
     return joined.select(*versions.columns, F.coalesce("next_at", "later_at").alias("next_at"))
-
-
-def _mentions(lines: DataFrame) -> DataFrame:
-    return bind_lines(lines.where(F.col("dataset") == ADVERTISERS)).dropna(subset="advertiser_id")

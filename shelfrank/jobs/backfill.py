@@ -6,17 +6,26 @@ All days are ranked in a single pass over the logs, with the same result as a ru
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import sums
 from shelfrank.functions.dates import DayRange, is_among
-from shelfrank.jobs.quarantine import screen_dates
+from shelfrank.jobs.screening import COPIES, REJECT, screened_days
 from shelfrank.operators.unions import stack, stack_tagged
-from shelfrank.plans.branches import run_for_each
-from shelfrank.rankings.events import on_days
-from shelfrank.rankings.models import rank_both_models
-from shelfrank.schemas import ADVERTISERS, LIST_DEPTH, LOGS, MODELS
+from shelfrank.plans.branches import run_together
+from shelfrank.rankings.events import keep_active, type_counts, with_both_ids
+from shelfrank.rankings.models import rank_by_ctr, rank_by_views
+from shelfrank.schemas import (
+    ADS_LOG,
+    ADVERTISERS,
+    CTR_MODEL,
+    DAILY_PRODUCT_KEY,
+    LIST_DEPTH,
+    MODELS,
+    VIEWS_LOG,
+    VIEWS_MODEL,
+)
 from shelfrank.sources.history import History
 from shelfrank.sources.tables import Tables
 
@@ -88,15 +97,23 @@ def _checked_rankings(
     tables: Tables, output: str, days: list[date], strict: bool, depth: int
 ) -> dict[str, DataFrame]:
     span = DayRange(days[0], days[-1])
-
-    def check(name: str) -> None:
-        tables.require(name)
-        if name in LOGS:
-            screen_dates(tables.read(name), output, name, span, strict)
-
-    run_for_each(tables.spark, (*LOGS, ADVERTISERS), check)
-    views, ads = on_days(tables.views, span), on_days(tables.ads, span)
-    if len(days) < len(span):
-        wanted = is_among(F.col("date"), days)
-        views, ads = views.where(wanted), ads.where(wanted)
-    return rank_both_models(views, ads, tables.advertisers, depth=depth)
+    tables.require(ADVERTISERS)
+
+    def counts(log: str, figures: list[Column], totals: list[Column]) -> DataFrame:
+        def count(rows: DataFrame) -> DataFrame:
+            groups = rows.groupBy(*DAILY_PRODUCT_KEY, REJECT)
+            return groups.agg(F.count("*").alias(COPIES), *figures)
+
+        parts = with_both_ids(screened_days(tables, log, span, output, strict, count))
+        if len(days) < len(span):
+            parts = parts.where(is_among(F.col("date"), days))
+        return keep_active(parts.groupBy(*DAILY_PRODUCT_KEY).agg(*totals), tables.advertisers)
+
+    ad_figures = [*type_counts(), F.min("seq").alias("first_seen")]
+    ad_totals = [*sums("impressions", "clicks"), F.min("first_seen").alias("first_seen")]
+    views, ads = run_together(
+        tables.spark,
+        lambda: counts(VIEWS_LOG, [], [F.sum(COPIES).alias("views")]),
+        lambda: counts(ADS_LOG, ad_figures, ad_totals),
+    )
+    return {VIEWS_MODEL: rank_by_views(views, depth), CTR_MODEL: rank_by_ctr(ads, depth)}

@@ -2,15 +2,16 @@
 
 import logging
 from datetime import date
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import sums
-from shelfrank.functions.dates import day_literal, is_among, week_start
+from shelfrank.functions.dates import day_literal, week_start
 from shelfrank.plans.scratch import materialize
 from shelfrank.rankings.events import both_logs, rankable, traffic_counts
-from shelfrank.schemas import DAILY_PRODUCT_KEY, DATE, LOGS, LONG, TEXT, schema_of
+from shelfrank.schemas import DAILY_PRODUCT_KEY, DATE, INSTANT, LOGS, LONG, TEXT, schema_of
 from shelfrank.sources import files
 from shelfrank.sources.day_table import MergedTable
 from shelfrank.sources.tables import Tables, table_path
@@ -28,6 +29,16 @@ COUNTS_SCHEMA = schema_of(
 )
 
 
+def not_logged_in(weeks: list[date]) -> Column:
+    """Leaves out the weeks of sorted Mondays, by bounds on ``logged_at`` that reach the scan."""
+    logged_at, outside = F.col("logged_at"), F.lit(True)
+    for _, run in groupby(enumerate(weeks), lambda week: week[1].toordinal() - 7 * week[0]):
+        mondays = [monday for _, monday in run]
+        start, end = day_literal(mondays[0]), F.date_add(day_literal(mondays[-1]), 7)
+        outside &= (logged_at < start.cast(INSTANT)) | (logged_at >= end.cast(INSTANT))
+    return outside
+
+
 class DailyCounts:
     """Views, impressions and clicks per day, advertiser and product, stored under ``folder``.
 
@@ -66,9 +77,9 @@ class DailyCounts:
 
     def _unmerged_counts(self, tables: Tables, before: date | None) -> DataFrame:
         batch = week_start(F.col("logged_at").cast("date"))
-        is_due = ~is_among(batch, self.merged_batches())
+        is_due = not_logged_in(self.merged_batches())
         if before:
-            is_due &= batch < week_start(day_literal(before))
+            is_due &= F.col("logged_at") < week_start(day_literal(before)).cast(INSTANT)
         events = rankable(both_logs(tables.views, tables.ads).where(is_due))
         return events.groupBy(*DAILY_PRODUCT_KEY, batch.alias("last_batch")).agg(*traffic_counts())
 

@@ -2,35 +2,55 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank.functions.dates import dated_name, event_day
-from shelfrank.jobs.quarantine import quarantine
+from shelfrank.jobs.quarantine import quarantine, quarantine_path
 from shelfrank.operators.unions import stack, stack_tagged
 from shelfrank.plans.branches import run_for_each, run_together
 from shelfrank.rankings.events import on_days
-from shelfrank.schemas import LOGS, dated_schema
-from shelfrank.sources.day_table import DayTable
+from shelfrank.schemas import LOGS, LONG, SCHEMAS, dated_schema
+from shelfrank.sources.day_table import BatchTable
+from shelfrank.sources.intake import Intake
 from shelfrank.sources.tables import Tables, table_path
 
+UNDATED = "undated"
+
+
+def undated_path(output: str, log: str) -> str:
+    """Where the rows of a log that have no day are stored."""
+    return quarantine_path(output, log, UNDATED)
+
+
+def with_batch(schema: StructType) -> StructType:
+    """A stored log's schema together with the number of the batch that stored a row."""
+    return StructType([*schema]).add("batch", LONG)
+
 
 def store_by_day(tables: Tables, output: str) -> DataFrame:
     """Write every row of both logs under its day; rows without one go to quarantine as they are.
 
-    The days that the logs hold are replaced and other stored days stay. ``output`` can then be
-    the input of any job. Returns per log and day what is stored, the quarantine under a null day.
+    Each run adds, as a batch of its own, the log files that no earlier run has stored. So a late
+    row joins its day, and running again doubles nothing. A file that was replaced counts as a new
+    delivery. ``output`` can then be the input of any job. Returns per log and day all that is
+    stored, the quarantine under a null day.
     """
     spark = tables.spark
 
     def store(log: str) -> DataFrame:
         tables.require(log)
-        rows = tables.read(log)
-        by_day = DayTable(spark, table_path(output, log), dated_schema(log))
-        without_day = rows.where(event_day(F.col("date")).isNull())
-        undated, _ = run_together(
-            spark,
-            lambda: quarantine(without_day, output, log, "undated"),
-            lambda: by_day.replace_days(on_days(rows), days=()),
-        )
+        by_day = BatchTable(spark, table_path(output, log), dated_schema(log))
+        intake = Intake(spark, tables.path(log), f"{by_day.path}.files")
+        if intake.new:
+            rows = intake.read(intake.new, SCHEMAS[log])
+            without_day = rows.where(event_day(F.col("date")).isNull())
+            run_together(
+                spark,
+                lambda: quarantine(without_day, output, log, f"{UNDATED}/batch={intake.batch}"),
+                lambda: by_day.add(on_days(rows), intake.batch),
+            )
+            intake.commit()
+        undated = spark.read.schema(with_batch(SCHEMAS[log])).parquet(undated_path(output, log))
         return stack([by_day.read().select("date", "logged_at"), undated.select("logged_at")])
 
     return (

@@ -11,6 +11,11 @@ from shelfrank.sources.tables import replace_table
 logger = logging.getLogger(__name__)
 
 
+def quarantine_path(output: str, dataset: str, label: object) -> str:
+    """Where jobs with this output folder set rows aside."""
+    return f"{output}/quarantine/{dataset}/{label}"
+
+
 def quarantine(
     rejects: DataFrame, output: str, dataset: str, label: object, strict: bool = False
 ) -> DataFrame:
@@ -18,7 +23,7 @@ def quarantine(
 
     A rerun with the same label replaces them. A strict run then stops if there are any.
     """
-    path = f"{output}/quarantine/{dataset}/{label}"
+    path = quarantine_path(output, dataset, label)
     stored = replace_table(rejects, path)
     count = stored.count()
     if count and strict:

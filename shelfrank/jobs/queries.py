@@ -7,18 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank import defaults
 from shelfrank.functions.dates import DayRange
-from shelfrank.jobs import advertiser_list, database_export, file_run, landed, reports
+from shelfrank.jobs import (
+    advertiser_list,
+    database_export,
+    erasure,
+    file_run,
+    landed,
+    repair,
+    reports,
+)
 from shelfrank.jobs import backfill as many_days
 from shelfrank.jobs.compaction import adopt_history, compact
 from shelfrank.jobs.daily import DailyRun
 from shelfrank.jobs.daily_counts import DailyCounts
 from shelfrank.jobs.log_store import store_by_day
+from shelfrank.operators.unions import stack, stack_tagged
+from shelfrank.plans.branches import run_for_each, run_together
 from shelfrank.plans.scratch import materialize, scratch_path
 from shelfrank.rankings.lists import stack_models
-from shelfrank.schemas import ADS_LOG, ADVERTISERS, LOGS, VIEWS_LOG
+from shelfrank.rankings.models import RANKED_PRODUCT
+from shelfrank.schemas import ADS_LOG, ADVERTISERS, CTR_MODEL, LOGS, SCHEMAS, VIEWS_LOG
 from shelfrank.sources.database import embedded_database
+from shelfrank.sources.extras import gather_extras
 from shelfrank.sources.history import History
-from shelfrank.sources.landing import current_lines
+from shelfrank.sources.landing import FILE_KEY, RECORD_COLUMNS, current_lines
 from shelfrank.sources.tables import Tables, table_path
 
 
@@ -33,23 +45,49 @@ def filter_product_views(
     spark: SparkSession, data_dir: str, *, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
     """The product views that the daily job stages."""
-    return _daily_run(spark, data_dir, run_date).staged_events(VIEWS_LOG)
+    staged = _daily_run(spark, data_dir, run_date).staged_events(VIEWS_LOG)
+    return staged.select(SCHEMAS[VIEWS_LOG].names)
 
 
 def filter_ads_views(
     spark: SparkSession, data_dir: str, *, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
     """The ad events that the daily job stages."""
-    return _daily_run(spark, data_dir, run_date).staged_events(ADS_LOG)
+    staged = _daily_run(spark, data_dir, run_date).staged_events(ADS_LOG)
+    return staged.select(SCHEMAS[ADS_LOG].names)
 
 
 def run_daily_from_csv(
     spark: SparkSession, data_dir: str, *, run_date: date = defaults.LANDING_RUN_DATE
 ) -> DataFrame:
     """Both rankings of the day before ``run_date``, published from the uploaded CSV files."""
-    lines = current_lines(Tables(spark, data_dir).uploads, (*LOGS, ADVERTISERS))
-    history = landed.run_daily_from_lines(lines, scratch_path(spark, "landed-run"), run_date)
-    return stack_models(history.read())
+    run = _landed_run(spark, data_dir, scratch_path(spark, "landed-run"), run_date)
+    return stack_models(run.run().read())
+
+
+def stage_csv_logs(
+    spark: SparkSession, data_dir: str, *, run_date: date = defaults.LANDING_RUN_DATE
+) -> DataFrame:
+    """The uploaded lines that a run stages, with every column that their files carry."""
+    run = _landed_run(spark, data_dir, scratch_path(spark, "landed-run"), run_date)
+    staged = run_for_each(spark, LOGS, lambda log: gather_extras(run.staged_events(log)))
+    return stack_tagged(staged, "dataset").select(*FILE_KEY, "line_no", *RECORD_COLUMNS, "extras")
+
+
+def run_csv_to_database(
+    spark: SparkSession, data_dir: str, *, run_dates: Iterable[date] = defaults.DATABASE_RUN_DATES
+) -> DataFrame:
+    """An in-process database after runs over the uploaded files, with the staged ad counts."""
+    output, counts = scratch_path(spark, "landed-run"), {}
+    with embedded_database(spark) as database:
+        for run_date in run_dates:
+            run = _landed_run(spark, data_dir, output, run_date)
+            run.export(database)
+            staged = run.staged_ranking(CTR_MODEL)
+            counts[run.day] = staged.select(*RANKED_PRODUCT, "impressions", "clicks")
+        stored = materialize(stack_models(database_export.read_rankings(database)))
+    staged = stack_tagged({CTR_MODEL: stack(counts.values())}, "model")
+    return stored.join(staged, ["model", *RANKED_PRODUCT], "left")
 
 
 def run_daily_to_files(
@@ -130,6 +168,24 @@ def store_logs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_by_day(Tables(spark, data_dir), scratch_path(spark, "logs"))
 
 
+def repair_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both logs as written after mending ids and types and dropping ad events sent twice."""
+    return repair.repair_logs(Tables(spark, data_dir), scratch_path(spark, "repaired"))
+
+
+def erase_departed_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored table and day, what goes and stays when those who left the list are erased."""
+    tables, folder = Tables(spark, data_dir), scratch_path(spark, "erased")
+    new_list = advertiser_list.mentions(current_lines(tables.uploads, [ADVERTISERS]))
+    departed, *_ = run_together(
+        spark,
+        lambda: erasure.departed_advertisers(tables.advertisers, new_list),
+        lambda: store_by_day(tables, folder),
+        lambda: adopt_history(tables, folder),
+    )
+    return erasure.erase_advertisers(departed, folder)
+
+
 def merge_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily counts after merging every weekly batch of the logs."""
     counts = DailyCounts(spark, scratch_path(spark, "counts"))
@@ -146,6 +202,13 @@ def _daily_run(spark: SparkSession, data_dir: str, run_date: date) -> DailyRun:
     return DailyRun(Tables(spark, data_dir), scratch_path(spark, "daily-run"), run_date)
 
 
+def _landed_run(
+    spark: SparkSession, data_dir: str, output: str, run_date: date
+) -> landed.LandedRun:
+    lines = current_lines(Tables(spark, data_dir).uploads, (*LOGS, ADVERTISERS))
+    return landed.LandedRun(spark, lambda: lines, output, run_date)
+
+
 def _copy_of_history(tables: Tables) -> str:
     folder = scratch_path(tables.spark, "history")
     adopt_history(tables, folder)

@@ -31,15 +31,16 @@ def rank_by_views(counts: DataFrame, depth: int = LIST_DEPTH) -> DataFrame:
     return ranked.select(*RANKED_PRODUCT, F.col("views").alias("count"), "position")
 
 
-def rank_by_ctr(counts: DataFrame, depth: int = LIST_DEPTH) -> DataFrame:
+def rank_by_ctr(counts: DataFrame, depth: int = LIST_DEPTH, also: Sequence[str] = ()) -> DataFrame:
     """The click-through model over daily ad counts.
 
     No impressions count as one, so two clicks alone score 2. Products that score 0 qualify. Ties
     go to the product seen first in the log, or to the smaller id if the log has no order.
+    ``also`` names further columns of the counts to keep.
     """
     scored = counts.withColumn("ctr", ctr_floor_one(F.col("clicks"), F.col("impressions")))
     ranked = top_k(scored, LIST_KEY, [F.desc("ctr"), "first_seen", "product_id"], depth)
-    return ranked.select(*RANKED_PRODUCT, "impressions", "clicks", "ctr", "position")
+    return ranked.select(*RANKED_PRODUCT, "impressions", "clicks", "ctr", "position", *also)
 
 
 def rank_by_ctr_zero(counts: DataFrame, depth: int = LIST_DEPTH) -> DataFrame:

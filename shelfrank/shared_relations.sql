@@ -86,6 +86,7 @@ upload_fields AS (
 ),
 upload_records AS (
     SELECT upload_id, dataset, file_name, uploaded_at, is_latest, line_no::BIGINT AS line_no,
+           names, fields,
            fields[list_position(names, 'advertiser_id')] AS advertiser_id,
            fields[list_position(names, 'product_id')] AS product_id,
            if(dataset = 'ads_views', fields[list_position(names, 'type')], NULL) AS type,

@@ -1,13 +1,16 @@
 """Headered CSV that gives every value back unchanged, and the daily staging area built on it."""
 
+import json
 import logging
 import uuid
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.functions.columns import quoted
 from shelfrank.sources import files
 
 logger = logging.getLogger(__name__)
@@ -52,6 +55,12 @@ def staged_path(folder: str, dataset: str, day: date) -> str:
     return f"{folder}/{dataset}/{day.isoformat()}"
 
 
+def read_staged(spark: SparkSession, path: str) -> DataFrame:
+    """One day of a dataset, with the columns and types that it was staged with."""
+    schema = json.loads(files.read_marker(spark, f"{path}/_schema"))
+    return read_csv(spark, path, StructType.fromJson(schema))
+
+
 def staged_days(spark: SparkSession, folder: str, dataset: str) -> list[date]:
     """The days of a dataset whose staging has finished."""
     days = map(date.fromisoformat, files.child_names(spark, f"{folder}/{dataset}"))
@@ -79,13 +88,24 @@ class StagedDay:
         """Whether this run has finished staging ``dataset``."""
         return files.read_marker(self.spark, f"{self._path(dataset)}/_run") == self.run_id
 
-    def stage(self, dataset: str, schema: StructType, rows: Callable[[], DataFrame]) -> DataFrame:
-        """The staged dataset, which is first written from ``rows()`` unless this run has it."""
+    def stage(self, dataset: str, make_rows: Callable[[], DataFrame]) -> DataFrame:
+        """The staged dataset, first written from ``make_rows()`` unless this run has it."""
+        path = self._path(dataset)
         if not self.has(dataset):
-            write_csv(rows().select(*schema.names), self._path(dataset))
-            files.write_marker(self.spark, f"{self._path(dataset)}/_run", self.run_id)
-            logger.info("staged %s", self._path(dataset))
-        return read_csv(self.spark, self._path(dataset), schema)
+            rows = _flattened(make_rows())
+            write_csv(rows, path)
+            files.write_marker(self.spark, f"{path}/_schema", rows.schema.json())
+            files.write_marker(self.spark, f"{path}/_run", self.run_id)
+            logger.info("staged %s", path)
+        return read_staged(self.spark, path)
 
     def _path(self, dataset: str) -> str:
         return staged_path(self.folder, dataset, self.day)
+
+
+def _flattened(rows: DataFrame) -> DataFrame:
+    """CSV holds neither nested nor binary values, so those become JSON and hex."""
+    writers = {"array": F.to_json, "map": F.to_json, "struct": F.to_json, "binary": F.hex}
+    kinds = {field.name: field.dataType.typeName() for field in rows.schema}
+    texts = {name: writers[kind](quoted(name)) for name, kind in kinds.items() if kind in writers}
+    return rows.withColumns(texts) if texts else rows

@@ -12,6 +12,7 @@ from shelfrank.errors import InputError
 from shelfrank.plans.branches import run_for_each
 from shelfrank.sources import files
 from shelfrank.sources.journal import Journal
+from shelfrank.sources.tables import no_rows
 
 DAY_FOLDER = "date="
 DATA_FILES = "[^_.]*"
@@ -22,6 +23,12 @@ def days_in(rows: DataFrame, column: str = "date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
+def require_partitioned(spark: SparkSession, path: str) -> None:
+    """Stop if ``path`` holds a flat table, in which a day cannot be replaced alone."""
+    if files.is_file(spark, path) or any(files.matching(spark, f"{path}/*.parquet")):
+        raise InputError(f"{path} holds a table that is not stored by day")
+
+
 @dataclass(frozen=True)
 class DayTable:
     """A table with one ``date=`` folder per day. ``schema`` includes the ``date`` column.
@@ -50,7 +57,7 @@ class DayTable:
         else:
             folders = [self._folder(day) for day in self._stored_among(days)]
         if not folders:
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
@@ -75,14 +82,13 @@ class DayTable:
         """Leave the given days without rows."""
 
         def write_nothing(day: date) -> None:
-            self._no_rows().drop("date").write.mode("overwrite").parquet(self._folder(day))
+            nothing = no_rows(self.spark, self.schema).drop("date")
+            nothing.write.mode("overwrite").parquet(self._folder(day))
 
         run_for_each(self.spark, self._stored_among(days), write_nothing)
 
     def _overwrite_folders(self, rows: DataFrame, *partitioning: str) -> None:
-        flat_files = files.matching(self.spark, f"{self.path}/*.parquet")
-        if files.is_file(self.spark, self.path) or any(flat_files):
-            raise InputError(f"{self.path} holds a table that is not stored by day")
+        require_partitioned(self.spark, self.path)
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
         laid_out = rows.hint("rebalance", "date")
         if self.sorted_by:
@@ -97,10 +103,6 @@ class DayTable:
     def _folder(self, day: date) -> str:
         return f"{self.path}/{DAY_FOLDER}{day.isoformat()}"
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.spark.range(1).select(*nulls).limit(0)
-
 
 @dataclass(frozen=True)
 class BatchTable(DayTable):

@@ -39,6 +39,21 @@ def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def data_files(spark: SparkSession, location: str) -> dict[str, str]:
+    """The files of a table, each with a version that changes when the file is replaced."""
+    system, path = locate(spark, location)
+    versions = {}
+    for status in system.listStatus(path):
+        child = status.getPath().toString()
+        if child.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            versions |= data_files(spark, child)
+        else:
+            versions[child] = f"{status.getLen()} bytes at {status.getModificationTime()}"
+    return versions
+
+
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
     """Create or replace a small text file, and the folders above it."""
     system, path = locate(spark, location)

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank import schemas
 from shelfrank.errors import MissingColumnsError
@@ -92,6 +94,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of a job's own table, and continue from the stored copy."""
     rows.write.mode("overwrite").parquet(path)

@@ -48,7 +48,7 @@ def test_lookups_from_the_database(spark, example, shelfrank, monkeypatch):
     assert [entry["product_id"] for entry in json.loads(answer)] == ["p1", "p2"]
 
 
-def test_jobs_over_landed_folders(spark, shelfrank, tmp_path, output):
+def test_jobs_over_landed_folders(spark, shelfrank, tmp_path, output, monkeypatch):
     # The cut-off line is made up for the test.
     bodies = {
         "advertiser_ids": "advertiser_id\r\n007\r\n",
@@ -70,6 +70,11 @@ def test_jobs_over_landed_folders(spark, shelfrank, tmp_path, output):
     shelfrank(f"backfill-csv {folders} --run-dates 2024-05-02..2024-05-09")
     later = (VIEWS_MODEL, "007", "r", may(3), 1.0)
     assert_same_rows(read_history(spark, output), [*expected, later])
+    with embedded_database(spark) as database:
+        monkeypatch.setenv("SHELFRANK_DB_URL", database.url)
+        shelfrank(f"daily-csv {folders} --run-date 2024-05-02 --resume --to-database")
+        assert_same_rows(database.read(CTR_MODEL), [expected[1][1:]])
+    assert "deleted" in shelfrank(f"erase-departed {folders} --data {{data}}")
     assert "malformed" in shelfrank(f"ingest {folders}")
     assert "unreadable" in shelfrank(f"ingest {folders} --strict", status=1)
     assert "added" in shelfrank(f"sync-advertisers {folders}")
@@ -100,6 +105,7 @@ def test_saved_summaries_and_models_are_used_by_later_commands(spark, shelfrank,
         ),
         ("report --kind visits", "visits_report/*.csv"),
         ("store-logs", "ads_views.parquet/date=2024-05-03"),
+        ("repair-logs", "ads_views.parquet/repaired=false"),
         ("merge-counts --today 2024-05-13", "daily_counts.parquet/date=2024-05-09"),
         ("adopt-history", "top_ctr_df.parquet"),
         ("compact", "top_product_df.parquet"),

@@ -20,6 +20,7 @@ from shelfrank.rankings.lists import read_history, stack_models
 from shelfrank.rankings.models import rank_both_models
 from shelfrank.schemas import ADS_LOG, ADVERTISERS, CTR_MODEL, LOGS, VIEWS_MODEL
 from shelfrank.sources.day_table import DayTable
+from shelfrank.sources.extras import gather_extras
 from shelfrank.sources.history import History
 from shelfrank.sources.landing import NEEDED_COLUMNS, current_lines
 from shelfrank.sources.tables import Tables
@@ -60,11 +61,11 @@ def test_a_daily_run_stages_quarantines_and_publishes(spark, example, output):
         "product_views": "advertiser_id,product_id,date,logged_at",
         "ads_views": "seq,advertiser_id,product_id,type,date,logged_at",
         "top_product_df": "advertiser_id,product_id,date,count",
-        "top_ctr_df": "advertiser_id,product_id,date,ctr",
+        "top_ctr_df": "advertiser_id,product_id,date,impressions,clicks,ctr",
     }
     assert {name: csv_rows(f"{output}/staging/{name}/2024-05-09")[0] for name in headers} == headers
-    quarantined = spark.read.parquet(f"{output}/quarantine/product_views/2024-05-09")
-    assert rows_of(quarantined) == [("A", "p1", "09/05/2024", at(9))]
+    quarantined = spark.read.parquet(f"{output}/quarantine/product_views/unreadable")
+    assert rows_of(quarantined.drop("batch")) == [("A", "p1", "09/05/2024", at(9))]
     assert_same_rows(read_history(spark, output), ranked(example, DayRange(may(9), may(9))))
 
 
@@ -208,15 +209,35 @@ def test_compacting_again_in_place_removes_nothing(spark, awkward_dir, output):
 def test_the_landed_run_can_be_repeated_or_made_strict(spark, awkward_dir, output):
     lines = current_lines(Tables(spark, awkward_dir).uploads, NEEDED_COLUMNS)
     for run_date in (may(30), may(31), may(30)):
-        landed.run_daily_from_lines(lines, output, run_date)
+        landed.LandedRun(spark, lambda: lines, output, run_date).run()
     with pytest.raises(UnreadableInputError):
-        landed.run_daily_from_lines(lines, output, may(30), strict=True, depth=1)
+        landed.LandedRun(spark, lambda: lines, output, may(30), strict=True, depth=1).run()
     history = read_history(spark, output)
     assert not history.where(F.col("date") == may(30)).isEmpty()
     rerun_day = history.where(F.col("date") == may(29))
     assert_matches_sql(rerun_day, queries.run_daily_from_csv, awkward_dir)
 
 
+def test_a_landed_run_stages_every_column_and_resumes_without_the_files(spark, tmp_path, output):
+    ads = (
+        "Note,advertiser_id,product_id,type,date,note,ctr,a.b,,note\n"
+        'x,A,p,impression,2024-05-01,"y, z",9,dot,unnamed,second\n'
+        ",A,p,click,2024-05-01,,,,,\n"
+    )
+    uploads = [(1, ADS_LOG, "a", at(1), ads), (2, ADVERTISERS, "a", at(1), "advertiser_id\nA")]
+    tables = Tables(spark, write_tables(tmp_path / "data", csv_uploads=uploads))
+    lines = current_lines(tables.uploads, NEEDED_COLUMNS)
+    stopped = landed.LandedRun(spark, lambda: lines, output, may(2))
+    staged = {log: gather_extras(stopped.staged_events(log)).collect() for log in LOGS}
+    extras = [("Note", "x"), ("a.b", "dot"), ("ctr", "9"), ("note", "y, z")]
+    assert sorted((row.line_no, row.extras) for row in staged[ADS_LOG]) == [(2, extras), (3, [])]
+
+    landed.LandedRun(spark, pytest.fail, output, may(2), resume=True).run()
+    header, (row,) = csv_rows(f"{output}/staging/top_ctr_df/2024-05-01")
+    assert header.endswith("impressions,clicks,ctr,file_name,line_no,type,extras,Note")
+    assert row[3:9] + row[10:] == ["1", "1", "1.0", "a", "2", "impression", "x"]
+
+
 def test_ingest_keeps_the_text_of_every_refused_line(spark, awkward_dir, output):
     lines = current_lines(Tables(spark, awkward_dir).uploads, LOGS)
     landed.ingest_events(lines, output)

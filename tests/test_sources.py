@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.errors import MissingColumnsError
 from shelfrank.schemas import ADS_LOG, DATE, LONG, schema_of
-from shelfrank.sources import landing
+from shelfrank.sources import bucketed, landing
 from shelfrank.sources.csv_files import read_csv, replace_csv, write_csv
 from shelfrank.sources.day_table import BatchTable, DayTable, MergedTable
 from shelfrank.sources.tables import Tables
@@ -144,3 +144,13 @@ def test_each_line_gets_the_first_status_that_applies(spark):
             ("bad", 2, "missing_column", None, None, None),
         ],
     )
+
+
+def test_a_bucketed_set_stays_compact_and_is_not_shuffled(spark, output, large_plans, monkeypatch):
+    monkeypatch.setattr(bucketed, "MOST_APPENDS", 2)
+    table = bucketed.BucketedSet(spark, f"{output}/it's 100%", SCHEMA, ["n"])
+    for n in (1, 2, 2, 3, 3, 3, 3):
+        table.append(numbers(spark, (1, n)))
+    assert_same_rows(table.read(), [(may(1), n) for n in (1, 2, 3)])
+    joined = table.read().groupBy("n").count().join(spark.range(5).toDF("n"), "n", "right")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
