@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfrank.plans.scratch import scratch_scope
 from shelfrank.sources.day_table import BatchTable, DayTable, MergedTable
 from shelfrank.sources.journal import Journal
 from shelfrank.sources.tables import Tables, table_path
@@ -18,8 +19,6 @@ class StreamJob(ABC):
     :meth:`store` must leave the same tables however often and however far it has run before.
     """
 
-    output_mode = "append"
-
     def __init__(self, tables: Tables, folder: str) -> None:
         self.tables = tables
         self.spark = tables.spark
@@ -42,9 +41,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.source(files_per_batch)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.store)
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -54,6 +52,10 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.read()
 
+    def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(rows, batch)
+
     def _day_table(self, name: str, schema: StructType) -> DayTable:
         return DayTable(self.spark, table_path(self.folder, name), schema)
 

@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from shelfrank.functions.columns import sums
 from shelfrank.functions.dates import day_literal
@@ -18,12 +17,7 @@ from shelfrank.sources.tables import Tables
 from shelfrank.streaming.job import StreamJob
 
 SLOTS_SCHEMA = schema_of(
-    advertiser_id=TEXT,
-    slot_start=INSTANT,
-    intake_day=TimestampType(),
-    impressions=LONG,
-    clicks=LONG,
-    date=DATE,
+    advertiser_id=TEXT, slot_start=INSTANT, impressions=LONG, clicks=LONG, date=DATE
 )
 SPELLS_SCHEMA = schema_of(
     advertiser_id=TEXT, first_at=INSTANT, last_at=INSTANT, resumed_at=INSTANT, date=DATE
@@ -37,14 +31,10 @@ class SlidingCtrStream(StreamJob):
     """Each active advertiser's click-through rate over ``length_hours``, every ``slide_hours``.
 
     Events are counted once, in slots as long as the slide, and a window is the sum of its slots.
-
-    Spark's state holds the running counts of what is taken in on one day. The watermark is on that
-    intake day and not on the event time: it clears the state daily, yet no event is ever late for
-    it. A slot that was fed on several days has a stored row for each.
+    Each batch's counts are added to the stored slots of its days. No watermark is involved, so
+    neither an event's age nor the clock or time zone of a restart can drop it.
     """
 
-    output_mode = "update"
-
     def __init__(
         self, tables: Tables, folder: str, length_hours: int = 24, slide_hours: int = 6
     ) -> None:
@@ -56,26 +46,24 @@ class SlidingCtrStream(StreamJob):
         self.slots = self._merged_table("slots", SLOTS_SCHEMA)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        slot_start = F.window("logged_at", self.slide)["start"]
-        return (
-            self.tables.stream(ADS_LOG, files_per_batch)
-            .where(F.col("type").isin(CLICK, IMPRESSION))
-            .select("advertiser_id", "type", "logged_at")
-            .withColumn("intake_day", F.date_trunc("day", F.current_timestamp()))
-            .withWatermark("intake_day", "1 hour")
-            .groupBy("advertiser_id", slot_start.alias("slot_start"), "intake_day")
-            .agg(*type_counts())
-        )
+        events = self.tables.stream(ADS_LOG, files_per_batch)
+        counted = events.where(F.col("type").isin(CLICK, IMPRESSION))
+        return counted.select("advertiser_id", "type", "logged_at")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        updated = self._hold("updated", rows.withColumn("date", F.col("slot_start").cast("date")))
-        days = days_in(updated)
+        slot_start = F.window("logged_at", self.slide)["start"].alias("slot_start")
+        counts = rows.groupBy("advertiser_id", slot_start).agg(*type_counts())
+        arrived = self._hold("arrived", counts.withColumn("date", F.col("slot_start").cast("date")))
+        days = days_in(arrived)
         if not days:
             return
-        key = ["advertiser_id", "slot_start", "intake_day"]
-        unchanged = self.slots.read_before(batch, days).join(updated, key, "left_anti")
-        active = keep_active(updated, self.tables.advertisers)
-        self.slots.replace_days(unchanged.unionByName(active), days)
+        totals = (
+            self.slots.read_before(batch, days)
+            .unionByName(keep_active(arrived, self.tables.advertisers))
+            .groupBy("advertiser_id", "slot_start", "date")
+            .agg(*sums("impressions", "clicks"))
+        )
+        self.slots.replace_days(totals, days)
 
     def read(self) -> DataFrame:
         window_start = F.window("slot_start", self.length, self.slide)["start"]

@@ -4,10 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank.rankings.events import both_logs, keep_active, with_both_ids
 from shelfrank.rankings.lists import stack_models
 from shelfrank.schemas import ADS_LOG, DATE, INSTANT, LOGS, PRODUCT_KEY, TEXT, VIEWS_LOG, schema_of
+from shelfrank.sources.bucketed import BucketedSet
 from shelfrank.sources.day_table import days_in
 from shelfrank.sources.tables import Tables
 from shelfrank.streaming.job import StreamJob
@@ -21,12 +23,15 @@ class NewProductStream(StreamJob):
     """Keeps one row per unrecommended product of an active advertiser: its first sighting.
 
     Rows are filed under the day of that sighting, so only a delayed file rewrites an older day.
+    The sightings and the recommended products are also kept in buckets by product, so a batch is
+    looked up in both without shuffling either.
     """
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
         self.register = self._merged_table("new_products", REGISTER_SCHEMA)
         self.sightings = self._journal("sightings")
+        self.known = self._by_product("known", "first_at", "first_log")
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         logs = both_logs(*(self.tables.stream(log, files_per_batch) for log in LOGS))
@@ -35,7 +40,7 @@ class NewProductStream(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         key = list(PRODUCT_KEY)
         sighting = F.struct("first_at", "first_log")
-        known = self.register.read().select(*key, sighting.alias("known"))
+        known = self.known.read().groupBy(*key).agg(F.min(sighting).alias("known"))
         earlier = self.sightings.keep(
             batch,
             keep_active(_first_sightings(rows), self.tables.advertisers)
@@ -47,6 +52,7 @@ class NewProductStream(StreamJob):
         days = days_in(earlier.select(F.explode(old_and_new_day).alias("date")))
         unchanged = self.register.read_before(batch, days).join(earlier, key, "left_anti")
         self.register.replace_days(unchanged.unionByName(earlier.drop("known")), days)
+        self.known.append(earlier)
 
     def read(self) -> DataFrame:
         return self.register.read().drop("date")
@@ -54,8 +60,13 @@ class NewProductStream(StreamJob):
     @cached_property
     def _recommended(self) -> DataFrame:
         """Read once per run: whatever is first recommended later has been sighted before that."""
-        history = stack_models(self.tables.rankings)
-        return self._hold("recommended", history.select(*PRODUCT_KEY).distinct())
+        recommended = self._by_product("recommended")
+        recommended.replace(stack_models(self.tables.rankings))
+        return recommended.read()
+
+    def _by_product(self, name: str, *others: str) -> BucketedSet:
+        schema = StructType([REGISTER_SCHEMA[column] for column in (*PRODUCT_KEY, *others)])
+        return BucketedSet(self.spark, f"{self.folder}/work/{name}", schema, PRODUCT_KEY)
 
 
 def _first_sightings(rows: DataFrame) -> DataFrame:

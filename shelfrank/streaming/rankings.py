@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -30,9 +30,10 @@ KEY_TYPES = {"date": DATE, "advertiser_id": TEXT, "product_id": TEXT}
 
 
 class RankingStream(StreamJob):
-    """Appends each batch's counts, then ranks anew the lists that the batch has events for.
+    """Adds each batch to the stored counts, then ranks anew the lists that it has events for.
 
-    The counts of unlisted products are kept too, so a product returns with all its events.
+    The counts of unlisted products are kept too, so a product returns with all its events. A day
+    holds one row per product, so a batch costs no more for the batches that came before it.
     """
 
     log: str
@@ -42,27 +43,33 @@ class RankingStream(StreamJob):
     def __init__(self, tables: Tables, folder: str, depth: int = LIST_DEPTH) -> None:
         super().__init__(tables, folder)
         self.depth = depth
-        self.counts = self._batch_table("counts", self.counts_schema)
+        self.counts = self._merged_table("counts", self.counts_schema)
         self.ranking = self._merged_table("ranking", self.ranking_schema)
 
     @abstractmethod
     def count(self, rows: DataFrame) -> DataFrame:
         """The daily counts of one batch."""
 
+    @abstractmethod
+    def totals(self) -> list[Column]:
+        """The aggregates that add up the counts of several batches."""
+
     @abstractmethod
     def rank(self, counts: DataFrame) -> DataFrame:
-        """The lists that follow from the counts of several batches."""
+        """The lists that follow from daily counts."""
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         return self.tables.stream(self.log, files_per_batch).drop("logged_at")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.counts.add(self.count(rows), batch)
-        days = self.counts.days_of(batch)
-        arrived = self.counts.read_batches(range(batch, batch + 1), days)
+        arrived = self._hold("arrived", self.count(rows))
+        days = days_in(arrived)
+        if not days:
+            return
+        old_and_new = self.counts.read_before(batch, days).unionByName(arrived)
+        self.counts.replace_days(old_and_new.groupBy(*DAILY_PRODUCT_KEY).agg(*self.totals()), days)
         changed = arrived.select(*LIST_KEY).distinct()
-        earlier = self.counts.read_batches(range(batch), days)
-        counts = stack([lookup_join(earlier, changed, LIST_KEY, "left_semi"), arrived])
+        counts = lookup_join(self.counts.read(days), changed, LIST_KEY, "left_semi")
         unchanged = self.ranking.read_before(batch, days).join(changed, list(LIST_KEY), "left_anti")
         self.ranking.replace_days(stack([unchanged, self.rank(counts)]), days)
 
@@ -80,8 +87,11 @@ class TopProductsStream(RankingStream):
     def count(self, rows: DataFrame) -> DataFrame:
         return active_view_counts(rows, self.tables.advertisers)
 
+    def totals(self) -> list[Column]:
+        return sums("views")
+
     def rank(self, counts: DataFrame) -> DataFrame:
-        return rank_by_views(counts.groupBy(*DAILY_PRODUCT_KEY).agg(*sums("views")), self.depth)
+        return rank_by_views(counts, self.depth)
 
 
 class TopCtrStream(RankingStream):
@@ -94,8 +104,8 @@ class TopCtrStream(RankingStream):
     def count(self, rows: DataFrame) -> DataFrame:
         return active_ad_counts(rows, self.tables.advertisers)
 
+    def totals(self) -> list[Column]:
+        return [*sums("impressions", "clicks"), F.min("first_seen").alias("first_seen")]
+
     def rank(self, counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy(*DAILY_PRODUCT_KEY).agg(
-            *sums("impressions", "clicks"), F.min("first_seen").alias("first_seen")
-        )
-        return rank_by_ctr(totals, self.depth)
+        return rank_by_ctr(counts, self.depth)
