@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 input tables. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from shelfrank.llm import line_dedup, mixing, quality, simhash
 from shelfrank.llm.queries import SOURCE_WEIGHTS, load_codec
 from shelfrank.llm.rows import pack, unpack
 from shelfrank.plans.scratch import materialize, release, releasing_shuffles, scratch_scope
+from shelfrank.session import build_session
 from shelfrank.sources.tables import Tables
 
 
@@ -70,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             survivors.append(docs)
         release(previous)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenized training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    arguments, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
