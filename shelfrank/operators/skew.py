@@ -72,10 +72,10 @@ def every_part(parts: Column) -> Column:
 
 
 def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], rows_per_task: int
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int, sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups up to ``rows_per_task``, and those of larger groups if there are any."""
-    groups = oversized_groups(rows, keys, rows_per_task)
+    groups = oversized_groups(rows, keys, rows_per_task, sizes)
     if groups is None:
         return rows, None
     marked = with_parts(rows, keys, groups)
@@ -88,14 +88,15 @@ def by_group_size(
     ordinary: Plan,
     oversized: Plan,
     rows_per_task: int = ROWS_PER_TASK,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups of at most ``rows_per_task`` rows, ``oversized`` to others.
 
     Both plans must give the same result for any group. ``ordinary`` may gather a group in one
     task, as a window does; ``oversized`` must not, and may cost more for it. ``rows`` is read up
-    to three times, so it should be cheap to read.
+    to three times, so it should be cheap to read. ``sizes`` spares the count, and may be estimated.
     """
-    fitting, large = split_by_group_size(rows, keys, rows_per_task)
+    fitting, large = split_by_group_size(rows, keys, rows_per_task, sizes)
     return ordinary(fitting) if large is None else ordinary(fitting).unionByName(oversized(large))
 
 

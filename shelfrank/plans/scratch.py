@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
@@ -12,6 +12,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.plans.sizing import is_small
+from shelfrank.session import overriding
 from shelfrank.sources import files
 
 SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
@@ -88,15 +89,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[list[DataFrame]]:
         _remove(spark, set(paths) - kept)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Free each query's shuffle files as soon as it ends, for a block that writes all results."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return overriding(spark, {SHUFFLE_CLEANUP: "true"})
 
 
 def discard_scratch(spark: SparkSession) -> None:
