@@ -14,20 +14,29 @@ RESULTS_PER_BATCH = 256
 
 
 @runs_on_executors
-def map_values(
-    values: Column, function: Callable[[pa.Scalar], Any], result_type: pa.DataType
+def map_batches(
+    values: Column, function: Callable[[pa.Array], Iterator[pa.Array]], result_type: pa.DataType
 ) -> Column:
-    """``function`` of each value. Results go back in small batches, however large they are."""
+    """The results that ``function`` yields for each batch of values, one for each value."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), RESULTS_PER_BATCH):
-                part = batch.slice(start, RESULTS_PER_BATCH)
-                yield pa.array([function(value) for value in part], result_type)
+            yield from function(batch)
 
     return F.arrow_udf(apply, from_arrow_type(result_type))(values)
 
 
+def map_values(
+    values: Column, function: Callable[[pa.Scalar], Any], result_type: pa.DataType
+) -> Column:
+    """``function`` of each value. Results go back in small batches, however large they are."""
+
+    def apply(batch: pa.Array) -> Iterator[pa.Array]:
+        return (pa.array(list(map(function, part)), result_type) for part in small_batches(batch))
+
+    return map_batches(values, apply, result_type)
+
+
 def map_texts(text: Column, function: Callable[[str], Any], result_type: pa.DataType) -> Column:
     """``function`` of each whole text, read as :func:`as_text` does."""
     return map_values(text.cast("binary"), lambda value: function(as_text(value)), result_type)
@@ -36,3 +45,8 @@ def map_texts(text: Column, function: Callable[[str], Any], result_type: pa.Data
 def as_text(value: pa.Scalar) -> str:
     """A text from its bytes: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return (value.as_py() or b"").decode(errors="replace")
+
+
+def small_batches(values: pa.Array, size: int = RESULTS_PER_BATCH) -> Iterator[pa.Array]:
+    """Consecutive slices of at most ``size`` values."""
+    return (values.slice(start, size) for start in range(0, len(values), size))

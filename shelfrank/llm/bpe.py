@@ -1,25 +1,18 @@
-"""Byte-level BPE as a monoid: halves are encoded on their own, and their encodings are joined.
-
-A sequence of tokens is the encoding of its bytes exactly if each two neighbours in it are the
-encoding of theirs (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). Joining two
-encodings therefore only has to re-encode a window around the seam, widened until its outermost
-tokens come out unchanged: every pair of neighbours is then one of a true encoding.
-"""
+"""Byte-level BPE encoding and decoding of columns, with the ids that tiktoken would give."""
 
 import base64
-import re
-from collections.abc import Callable
-from dataclasses import dataclass
-from heapq import heappop, heappush
+from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfrank.llm.batches import map_texts, map_values
+from shelfrank.llm.batches import map_batches, map_values, small_batches
+from shelfrank.llm.bpe_tree import INSIDE, MergeTree
 from shelfrank.plans.shipping import runs_on_executors
 
 # The pieces that are encoded separately: contractions, words, numbers, other marks, white space.
@@ -27,28 +20,30 @@ PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-# A space before a visible character always starts a piece, so no token spans a cut there.
-SEAMLESS_CUT = re.compile(r" (?=\S)")
+# The bytes with which no white space starts. A space before one of them always starts a piece.
+SPACE_LEADS = [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()]
+IS_VISIBLE = ~np.isin(np.arange(256), SPACE_LEADS)
 
-TEXT_LEAF_CHARS = 1 << 16
-PIECE_LEAF_BYTES = 6
+BYTES_AT_ONCE = 1 << 24
+WORDS_AT_ONCE = 1 << 14
 DECODING_LEAF_TOKENS = 1 << 10
-REMEMBERED_RESULTS = 1 << 18
-LONGEST_REMEMBERED_KEY = 64
 
 IDS = pa.list_(pa.int32())
-Tokens = tuple[int, ...]
+ROUND_TRIP = pa.struct({"ids": IDS, "decoded": pa.binary()})
 
 
-@dataclass(frozen=True)
+@runs_on_executors
 class BytePairCodec:
-    """Encodes and decodes columns by a vocabulary in which a token's id is its merge rank."""
+    """Encodes and decodes by a vocabulary in which a token's id is its merge rank."""
 
-    ranks: dict[bytes, int]
-
-    def __post_init__(self) -> None:
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        self.ranks = ranks
+        self._tree = MergeTree(ranks)
+        self._tokens = np.full(max(ranks.values()) + 1, None)
+        for token, rank in ranks.items():
+            self._tokens[rank] = token
 
     @classmethod
     def from_rank_file(cls, path: str) -> "BytePairCodec":
@@ -58,111 +53,69 @@ class BytePairCodec:
             return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def encode(self, text: Column) -> Column:
-        """The token ids of a whole text, without special tokens. Null or empty text has none."""
-        return map_texts(text, _Reducer(self.ranks).encode, IDS)
+        """The token ids of a whole text, without special tokens.
+
+        Null or empty text has none, and bytes that are not UTF-8 count as U+FFFD.
+        """
+        return map_batches(_valid_bytes(text), self._encode, IDS)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for. Nulls stand for nothing; an unknown id is an error."""
-        reducer = _Reducer(self.ranks)
         present = F.coalesce(F.array_compact(ids), F.array())
-        return map_values(present, lambda row: reducer.decode(row.values.to_numpy()), pa.binary())
+        return map_values(present, lambda row: self._decode(row.values.to_numpy()), pa.binary())
 
     def round_trip(self, text: Column) -> Column:
         """A struct of a text's ``ids`` and the bytes ``decoded`` from them, made in one pass."""
-        fields = pa.struct({"ids": IDS, "decoded": pa.binary()})
-        return map_texts(text, _Reducer(self.ranks).round_trip, fields)
-
+        return map_batches(_valid_bytes(text), self._round_trip, ROUND_TRIP)
+
+    def _round_trip(self, texts: pa.Array) -> Iterator[pa.Array]:
+        for ids in self._encode(texts):
+            decoded = pa.array([self._decode(row.values.to_numpy()) for row in ids], pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], type=ROUND_TRIP)
+
+    def _encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """No token spans two words, so their encodings are joined by putting them side by side."""
+        portions = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_AT_ONCE
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(portions)) + 1, len(texts)]):
+            words, first_words = _split_into_words(texts[start:end])
+            distinct = small_batches(words.dictionary, WORDS_AT_ONCE)
+            encoded = pa.concat_arrays([pa.array([], IDS), *map(self._encode_words, distinct)])
+            by_word = encoded.take(words.indices)
+            by_text = pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+            yield from small_batches(by_text)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        pieces = chain.from_iterable(map(PIECE.findall, texts))
+        marks = self._tree.marks(list(map(str.encode, pieces)))
+        places = np.flatnonzero(marks != INSIDE)
+        return pa.ListArray.from_arrays(places.searchsorted(_edges(words)), marks[places])
+
+    def _decode(self, ids: np.ndarray) -> bytes:
+        if len(ids) > DECODING_LEAF_TOKENS:
+            return self._decode(ids[: len(ids) // 2]) + self._decode(ids[len(ids) // 2 :])
+        if ids.min(initial=0) < 0 or ids.max(initial=0) >= len(self._tokens):
+            raise ValueError("a token id is not in the vocabulary")
+        return b"".join(self._tokens[ids].tolist())
 
-class _Memo(dict):
-    """A function's results for short keys, forgotten when there are too many."""
 
-    def __init__(self, function: Callable) -> None:
-        self.function = function
+def _split_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, each with the space before it, and the places at which the texts start and end."""
+    joined, edges = b"".join(texts.to_pylist()), _edges(texts)
+    data = np.frombuffer(joined, np.uint8)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = IS_VISIBLE[data[spaces + 1]]
+    is_cut[edges] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words.dictionary_encode(), cuts.searchsorted(edges)
 
-    def __missing__(self, key):
-        result = self.function(key)
-        if len(self) >= REMEMBERED_RESULTS:
-            self.clear()
-        if len(key) <= LONGEST_REMEMBERED_KEY:
-            self[key] = result
-        return result
 
+def _edges(values: pa.Array) -> np.ndarray:
+    return np.append(0, np.cumsum(pc.binary_length(values).to_numpy()))
 
-@runs_on_executors
-class _Reducer:
-    """The tree reductions. Each task has its own copy, which remembers the subtrees it has seen."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
-        self.tokens = np.full(max(ranks.values()) + 1, None)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
-        self.words = _Memo(self._encode_spaced_word)
-        self.spans = _Memo(self._encode_span)
-        self.windows = _Memo(self._merge_by_rank)
-
-    def round_trip(self, text: str) -> tuple[np.ndarray, bytes]:
-        ids = self.encode(text)
-        return ids, self.decode(ids)
-
-    def encode(self, text: str) -> np.ndarray:
-        if len(text) > TEXT_LEAF_CHARS and (cut := SEAMLESS_CUT.search(text, len(text) // 2)):
-            return np.append(self.encode(text[: cut.start()]), self.encode(text[cut.start() :]))
-        first, *words = SEAMLESS_CUT.split(text)
-        packed = self._encode_pieces(first) + b"".join(map(self.words.__getitem__, words))
-        return np.frombuffer(packed, np.int32)
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        if len(ids) > DECODING_LEAF_TOKENS:
-            return self.decode(ids[: len(ids) // 2]) + self.decode(ids[len(ids) // 2 :])
-        if ids.min(initial=0) < 0 or ids.max(initial=0) >= len(self.tokens):
-            raise ValueError("a token id is not in the vocabulary")
-        return b"".join(self.tokens[ids].tolist())
-
-    def _encode_spaced_word(self, word: str) -> bytes:
-        return self._encode_pieces(f" {word}")
-
-    def _encode_pieces(self, text: str) -> bytes:
-        pieces = map(str.encode, PIECE.findall(text))
-        encodings = ((self.ranks[p],) if p in self.ranks else self.spans[p] for p in pieces)
-        return np.fromiter(chain.from_iterable(encodings), np.int32).tobytes()
-
-    def _encode_span(self, span: bytes) -> Tokens:
-        if len(span) <= PIECE_LEAF_BYTES:
-            return self.windows[span]
-        middle = len(span) // 2
-        return self._join(self.spans[span[:middle]], self.spans[span[middle:]])
-
-    def _join(self, left: Tokens, right: Tokens) -> Tokens:
-        back = ahead = 1
-        while True:
-            old = left[-back:] + right[:ahead]
-            new = self.windows[b"".join(map(self.tokens.__getitem__, old))]
-            left_holds = back >= len(left) or new[0] == old[0]
-            right_holds = ahead >= len(right) or new[-1] == old[-1]
-            if left_holds and right_holds:
-                return left[:-back] + new + right[ahead:]
-            back *= 1 if left_holds else 2
-            ahead *= 1 if right_holds else 2
-
-    def _merge_by_rank(self, window: bytes) -> Tokens:
-        """Plain BPE, for a leaf or a window: always merge the leftmost pair of the lowest rank."""
-        ranks, size = self.ranks, len(window)
-        end_of = dict(pairwise(range(size + 1)))
-        start_of = {end: start for start, end in end_of.items()}
-        merges: list[tuple[int, int, int]] = []
-
-        def offer(start: int | None, end: int | None) -> None:
-            if start is not None and end and (rank := ranks.get(window[start:end])) is not None:
-                heappush(merges, (rank, start, end))
-
-        for start in range(size - 1):
-            offer(start, start + 2)
-        while merges:
-            _, start, end = heappop(merges)
-            if end_of.get(middle := end_of.get(start)) == end:
-                del end_of[middle]
-                end_of[start], start_of[end] = end, start
-                offer(start_of.get(start), end)
-                offer(start, end_of.get(end))
-        return tuple(ranks[window[start:end]] for start, end in end_of.items())
+def _valid_bytes(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary")
