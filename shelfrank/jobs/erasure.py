@@ -72,7 +72,8 @@ class _StoredTable:
         if folders := touched.collect():
             rows = self._read().join(F.broadcast(touched), list(self.partitions))
             others = lookup_join(rows, active_ids(deleted), ["advertiser_id"], "left_anti")
-            self._rewrite(Journal(self.spark, f"{self.records}/_kept").keep(number, others), folders)
+            kept = Journal(self.spark, f"{self.records}/_kept").keep(number, others)
+            self._rewrite(kept, folders)
         files.write_marker(self.spark, f"{self.records}/_finished/{number}")
         return deleted
 
