@@ -18,8 +18,8 @@ def test_held_out_documents_are_identified_with_honest_chances(spark, sample_dat
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = queries.language_id(spark, folder).where("held_out").join(docs, "doc_id")
     is_right = (F.col("lang_pred") == F.col("lang")).cast("int")
-    count, accuracy, confidence = held_out.agg(F.count("*"), F.avg(is_right), F.avg("score")).first()
-    assert count > 200 and accuracy > 0.97 and abs(confidence - accuracy) < 0.03
+    count, accuracy, chance = held_out.agg(F.count("*"), F.avg(is_right), F.avg("score")).first()
+    assert count > 200 and accuracy > 0.97 and abs(chance - accuracy) < 0.03
 
 
 def test_odd_rows_a_rare_language_and_whole_texts(spark):

@@ -19,7 +19,7 @@ LAYOUTS = {
         <header><h1>Title</h1></header><p>{A}<aside>{NOISE}</aside><p>{B}<p>{C}</article>
         <section id="comments"><article><p>{A}<p>{A}<p>{A}</article></section></main>
         <form><p>{NOISE}<input></form><footer>{NOISE}</footer>""",
-    "named": f"""<div class="page has-sidebar"><div class="cookieBar">{NOISE}</div><div class="post">
+    "named": f"""<div class="page has-sidebar"><div id="cookieBar">{NOISE}</div><div class="post">
         <h1>Title</h1><div class="body"><p>{A}</p><div class="ad-slot">{NOISE}</div><p>{B}</p>
         <p hidden>{NOISE}</p><p>{C}</p></div></div><div id="sidebar"><p>{B}</p></div></div>""",
     "unnamed": f"""<div><ul>{LINKS}</ul></div><div>{NOISE}</div><div><h1>Title</h1><p>{A}</p>
