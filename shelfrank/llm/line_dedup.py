@@ -4,18 +4,25 @@ Only DataFrame operations are used. A line is known by its place: the id of its
 of that document's text and its index. Texts are fetched only for the lines that share a bucket.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm import union_find
-from shelfrank.llm.minhash import MinHash
-from shelfrank.llm.rows import let, pack, unpack
+from shelfrank.llm.minhash import SIGNING_SETTINGS, MinHash, may_be_similar
+from shelfrank.llm.rows import drawn, let, pack, unpack
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ranking import top_k
-from shelfrank.plans.scratch import materialize, release, releasing_shuffles, scratch_scope
+from shelfrank.operators.skew import by_group_size
+from shelfrank.plans.scratch import materialize, releasing_shuffles, scratch_scope
+from shelfrank.session import overriding
 
 THRESHOLD = 0.8
-PIVOT_GROWTH = 31
+PIVOT_GROWTH = 500
+SIZING_SHARE = 0.01
+WINDOW_ROWS = 100_000
 PADDING = " \t\r\f\v"
 PLACE = ["doc_id", "content", "index"]
 
@@ -35,13 +42,12 @@ def remove_repeated_lines(
     """
     spark = docs.sparkSession
     with releasing_shuffles(spark), scratch_scope(spark) as survivors:
-        lines = materialize(_first_occurrences(docs, minhash))
+        with overriding(spark, SIGNING_SETTINGS):
+            lines = materialize(_first_occurrences(docs, minhash))
         members = materialize(_bucket_members(lines))
-        texts = materialize(_texts_of(members, docs))
-        forest = _link_similar(members, texts, threshold, minhash)
-        firsts = lines.select("line")
-        if forest is not None:
-            firsts = firsts.join(forest.select(F.col("node").alias("line")), "line", "left_anti")
+        details = materialize(_details_of(members, docs, minhash))
+        forest = _link_similar(members, details, threshold, minhash)
+        firsts = lines.join(forest.select(F.col("node").alias("line")), "line", "left_anti")
         kept = materialize(_indexes_by_document(firsts))
         survivors.append(kept)
     return _keep_lines(docs, kept)
@@ -56,61 +62,93 @@ def _first_occurrences(docs: DataFrame, minhash: MinHash) -> DataFrame:
         .where(F.col("text") != "")
     )
     digest = {f"digest{seed}": F.xxhash64(F.lit(seed), "text") for seed in range(2)}
-    signed = minhash.sign(lines.withColumns(digest), "text", PLACE, list(digest))
-    return top_k(signed, list(digest), PLACE, 1).select(F.struct(*PLACE).alias("line"), "buckets")
+    firsts = top_k(lines.withColumns(digest), list(digest), PLACE, 1)
+    signed = minhash.sign(firsts, "text", list(digest), PLACE)
+    return signed.select(F.struct(*PLACE).alias("line"), "buckets")
 
 
 def _bucket_members(lines: DataFrame) -> DataFrame:
-    """``bucket`` and ``line`` for the buckets that hold more than one line."""
-    entries = lines.select(F.explode("buckets").alias("bucket"), "line")
-    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    keys = shared.select("bucket").hint("shuffle_hash")
-    return lookup_join(entries, keys, ["bucket"], "left_semi", sizes=shared)
+    """Each ``line`` of a ``bucket`` that has several, with their ``count`` and the ``first``."""
+
+    def entries(some_lines: DataFrame) -> DataFrame:
+        return some_lines.select(F.explode("buckets").alias("bucket"), "line")
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        bucket = Window.partitionBy("bucket")
+        shared = rows.withColumn("count", F.count("*").over(bucket)).where("count > 1")
+        return shared.withColumn("first", F.min("line").over(bucket))
+
+    def joined_back(rows: DataFrame) -> DataFrame:
+        totals = F.count("*").alias("count"), F.min("line").alias("first")
+        buckets = materialize(rows.groupBy("bucket").agg(*totals).where("count > 1"))
+        return lookup_join(rows, buckets, ["bucket"], sizes=buckets)
 
+    # The sample only tells which buckets are too large for a window; both plans see every row.
+    sample = lines.where(drawn(F.xxhash64("line"), SIZING_SHARE))
+    sizes = entries(sample).groupBy("bucket").agg((F.count("*") / SIZING_SHARE).alias("count"))
+    return by_group_size(entries(lines), ["bucket"], in_windows, joined_back, WINDOW_ROWS, sizes)
+
+
+def _details_of(members: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``text`` and the ``sketch`` of each ``line`` among the members."""
 
-def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.transform(
             "indexes", lambda index: F.struct(index.alias("index"), lines[index].alias("text"))
         )
 
-    return (
+    line = F.struct(*PLACE).alias("line")
+    texts = materialize(
         docs.select(_document().alias("document"), "text")
         .join(_indexes_by_document(members).hint("shuffle_hash"), "document")
-        .select("document.*", F.inline(let(F.split("text", "\n"), pick)))
-        .select(F.struct(*PLACE).alias("line"), _trimmed(F.col("text")).alias("text"))
+        .select("document", F.inline(let(F.split("text", "\n"), pick)))
+        .distinct()
+        .select("document.*", "index", _trimmed(F.col("text")).alias("text"))
     )
+    sketches = minhash.sketch(texts, "text", PLACE).select(line, "sketch")
+    return texts.select(line, "text").join(sketches.hint("shuffle_hash"), "line")
 
 
 def _link_similar(
-    members: DataFrame, texts: DataFrame, threshold: float, minhash: MinHash
-) -> DataFrame | None:
+    members: DataFrame, details: DataFrame, threshold: float, minhash: MinHash
+) -> DataFrame:
     """The forest that verifying all pairs within all buckets would give, without forming them.
 
-    In each pass a few pivots per bucket are compared with its lines of other components, and then
-    leave it. A bucket is done when one component is left in it. A large family of similar lines is
-    thus joined by its first pivots, and lines already connected are never compared.
+    Every line is first compared with the first of its bucket, which joins a family of similar lines
+    however large it is. Then, pass by pass, some lines outside a bucket's largest component become
+    pivots: they are compared with its lines of other components, and leave it. A bucket is done
+    when one component is left. Lines that are already connected never meet, and neither do those
+    whose sketches prove them too different.
     """
-    forest, pivots_per_bucket = None, 1
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        detailed = pairs = materialize(pairs.toDF("a", "b").distinct())
+        for end in ("a", "b"):
+            lookup = details.select("line", F.struct("text", "sketch")).toDF(end, f"of_{end}")
+            sizes = pairs.groupBy(end).count()
+            detailed = lookup_join(detailed, lookup.hint("shuffle_hash"), [end], sizes=sizes)
+        return detailed.where(minhash.is_similar("of_a", "of_b", threshold)).select("a", "b")
+
+    followers = members.where("line != first")
+    forest = union_find.union(verified(followers.select("first", "line")))
+    members, pivots_per_bucket = followers.where("count > 2").select("bucket", "line"), PIVOT_GROWTH
     while not (unsettled := _unsettled_buckets(members, forest)).isEmpty():
-        with scratch_scope(members.sparkSession) as survivors:
-            strays = unsettled.where("root != main_root")
-            pivots = materialize(top_k(strays, ["bucket"], ["line"], pivots_per_bucket))
-            links = _verified(_pairs_with(pivots, unsettled), texts, threshold, minhash)
-            spent = [members, unsettled] + ([] if forest is None else [forest])
-            forest = materialize(union_find.union(materialize(links), forest))
-            members = materialize(
-                unsettled.select("bucket", "line").join(pivots, ["bucket", "line"], "left_anti")
-            )
-            survivors += [forest, members]
-        release(*spent)
+        strays = unsettled.where("root != main_root")
+        pivots = materialize(top_k(strays, ["bucket"], ["line"], pivots_per_bucket))
+        links = materialize(verified(_pairs_with(pivots, unsettled, details, threshold)))
+        forest = union_find.union(links, forest)
+        crowded = pivots.where(F.col("position") == pivots_per_bucket).select("bucket")
+        if crowded.isEmpty():
+            break
+        members = lookup_join(unsettled.select("bucket", "line"), crowded, ["bucket"])
+        members = materialize(members.join(pivots, ["bucket", "line"], "left_anti"))
         pivots_per_bucket *= PIVOT_GROWTH
     return forest
 
 
-def _unsettled_buckets(members: DataFrame, forest: DataFrame | None) -> DataFrame:
+def _unsettled_buckets(members: DataFrame, forest: DataFrame) -> DataFrame:
     """The members of buckets with several components, with their own and the largest one's root."""
-    rooted = union_find.find(members, "line", forest)
+    rooted = materialize(union_find.find(members, "line", forest))
     buckets = (
         rooted.groupBy("bucket", "root")
         .count()
@@ -121,25 +159,22 @@ def _unsettled_buckets(members: DataFrame, forest: DataFrame | None) -> DataFram
     return materialize(lookup_join(rooted, buckets.drop("n"), ["bucket"]))
 
 
-def _pairs_with(pivots: DataFrame, members: DataFrame) -> DataFrame:
-    pivots = pivots.selectExpr("bucket", "line AS pivot", "root AS pivot_root")
+def _pairs_with(
+    pivots: DataFrame, members: DataFrame, details: DataFrame, threshold: float
+) -> DataFrame:
+    sketches = details.select("line", "sketch").hint("shuffle_hash")
+    pivots = pivots.join(sketches, "line").selectExpr(
+        "bucket", "line AS pivot", "root AS pivot_root", "sketch AS pivot_sketch"
+    )
+    sizes = members.groupBy("bucket").count()
     return (
-        lookup_join(members, pivots, ["bucket"])
+        lookup_join(members.join(sketches, "line"), pivots, ["bucket"], sizes=sizes)
         .where("root != pivot_root")
-        .select(F.least("line", "pivot").alias("a"), F.greatest("line", "pivot").alias("b"))
-        .distinct()
+        .where(may_be_similar("sketch", "pivot_sketch", threshold))
+        .select(F.least("line", "pivot"), F.greatest("line", "pivot"))
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
-    with_texts = pairs = materialize(pairs)
-    for end in ("a", "b"):
-        sizes = pairs.groupBy(end).count()
-        with_texts = lookup_join(with_texts, texts.toDF(end, f"text_{end}"), [end], sizes=sizes)
-    similarity = minhash.similarity(F.col("text_a"), F.col("text_b"))
-    return with_texts.where(similarity >= threshold).select("a", "b")
-
-
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     def shorten(lines: Column) -> Column:
         def outcome(indexes: Column) -> Column:
@@ -177,4 +212,6 @@ def _document() -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(PADDING))
+    """Trimming by a set of characters reads the whole line, so it is done only where needed."""
+    is_padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in PADDING))
+    return F.when(is_padded, F.btrim(line, F.lit(PADDING))).otherwise(line)

@@ -2,6 +2,7 @@
 
 Texts are handled as UTF-16, in which a shingle is cut out in constant time. A character beyond
 the Basic Multilingual Plane therefore counts as two. A text shorter than a shingle is one shingle.
+A shingle is known by its 64-bit hash.
 """
 
 import random
@@ -14,6 +15,11 @@ from pyspark.sql import functions as F
 from shelfrank.llm.rows import let
 
 UNIT_BYTES = 2
+SKETCH_WORDS = 32
+ROUNDING = 1e-6
+
+# Signing is faster if all bins are tested in one generated method, not in one call each.
+SIGNING_SETTINGS = {"spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -37,11 +43,11 @@ class MinHash:
         minimum, all in generated code and before the shuffle.
         """
         bins = self.bands * self.rows
-        start, hashed = F.col("_start"), F.col("_hash")
+        units, hashed = F.col("_units"), F.col("_hash")
         shingles = (
             texts.select(*keys, *carried, _units(F.col(text)).alias("_units"))
-            .withColumn("_start", F.explode(self._starts(F.col("_units"))))
-            .withColumn("_hash", F.xxhash64(self._shingle(F.col("_units"), start)))
+            .withColumn("_start", F.explode(self._starts(units)))
+            .withColumn("_hash", self._shingle(units, F.col("_start")))
             .withColumn("_bin", hashed.bitwiseAND(0xFFFFFFFF) % bins)
             .withColumn("_rank", F.shiftrightunsigned(hashed, 32))
         )
@@ -53,33 +59,42 @@ class MinHash:
         buckets = F.transform(bands, lambda values, band: F.xxhash64(band, values))
         return signatures.select(*keys, *carried, buckets.alias("buckets"))
 
+    def sketch(self, texts: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+        """Per value of ``keys``, a ``sketch``: the size of its set, and a bit for each member."""
+        members = F.array_distinct(self.shingles(F.col(text)))
+        words = (
+            f"coalesce(bit_or(shiftleft(1L, _bit)) FILTER (WHERE _word = {n}), 0) AS word{n}"
+            for n in range(SKETCH_WORDS)
+        )
+        return (
+            texts.select(*keys, F.explode(members).alias("_hash"))
+            .withColumn("_bit", F.shiftrightunsigned("_hash", 58).cast("int"))
+            .withColumn("_word", F.col("_hash").bitwiseAND(SKETCH_WORDS - 1))
+            .groupBy(*keys)
+            .agg(F.expr(f"struct(count(*) AS shingles, {', '.join(words)}) AS sketch"))
+        )
+
     def shingles(self, text: Column) -> Column:
-        """The distinct shingles of a text, in a form that only serves to compare them."""
+        """All shingles of a text, repeats included."""
 
         def cut(units: Column) -> Column:
-            # Spark compares strings through a hash set, but binary values one by one.
-            return F.transform(
-                self._starts(units), lambda start: self._shingle(units, start).cast("string")
-            )
-
-        return F.array_distinct(let(_units(text), cut))
+            return F.transform(self._starts(units), lambda start: self._shingle(units, start))
 
-    def similarity(self, text: Column, other: Column) -> Column:
-        """The exact Jaccard similarity of two texts' sets of shingles."""
+        return let(_units(text), cut)
 
-        def jaccard(sets: Column) -> Column:
-            both = F.size(sets[0]) + F.size(sets[1])
-            shared = F.size(F.array_intersect(sets[0], sets[1]))
-            return let(shared, lambda size: size / (both - size))
-
-        return let(F.array(self.shingles(text), self.shingles(other)), jaccard)
+    def is_similar(self, a: str, b: str, threshold: float) -> Column:
+        """Whether two structs of ``text`` and ``sketch`` have an exact Jaccard of ``threshold``."""
+        shared = F.size(F.array_intersect(*(self.shingles(F.col(f"{x}.text")) for x in (a, b))))
+        members = F.col(f"{a}.sketch.shingles") + F.col(f"{b}.sketch.shingles")
+        is_enough = shared >= members * (threshold / (1 + threshold)) - ROUNDING
+        return may_be_similar(f"{a}.sketch", f"{b}.sketch", threshold) & is_enough
 
     def _starts(self, units: Column) -> Column:
         last = F.greatest(F.length(units) - UNIT_BYTES * self.shingle_chars + 1, F.lit(1))
         return F.sequence(F.lit(1), last, F.lit(UNIT_BYTES))
 
     def _shingle(self, units: Column, start: Column) -> Column:
-        return F.substring(units, start, UNIT_BYTES * self.shingle_chars)
+        return F.xxhash64(F.substring(units, start, UNIT_BYTES * self.shingle_chars))
 
     def _band(self, band: int) -> Column:
         """A band's values. Short texts leave bins empty, so each value has a chain of stand-ins.
@@ -94,5 +109,17 @@ class MinHash:
         return F.array(*(F.expr(f"coalesce({chain})") for chain in chains))
 
 
+def may_be_similar(sketch: str, other: str, threshold: float) -> Column:
+    """A cheap test on two columns of sketches that every pair at or above ``threshold`` passes.
+
+    Each differing bit proves a shingle that only one text has. Sets of similarity ``t`` have at
+    most ``(1 - t) / (1 + t)`` of all their members outside the other set.
+    """
+    words = (f"{sketch}.word{n} ^ {other}.word{n}" for n in range(SKETCH_WORDS))
+    differing = F.expr(" + ".join(f"double(bit_count({word}))" for word in words))
+    members = F.col(sketch)["shingles"] + F.col(other)["shingles"]
+    return differing <= members * ((1 - threshold) / (1 + threshold)) + ROUNDING
+
+
 def _units(text: Column) -> Column:
     return F.encode(text, "UTF-16LE")

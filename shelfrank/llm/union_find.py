@@ -18,15 +18,18 @@ def union(links: DataFrame, forest: DataFrame | None = None) -> DataFrame:
     that it has a link to, and the paths are compressed. Any two steps at least halve the number of
     sets that still have links, so long chains take logarithmically many.
     """
-    links = _between_sets(links, forest)
-    grown = links.limit(0).toDF("node", "root") if forest is None else forest
+    links, grown = _between_sets(links, forest), forest
     while not links.isEmpty():
-        hooks = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+        hooks = _compress(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
         spent = [links] if grown is forest else [links, grown]
-        grown = _compress(materialize(grown.unionByName(hooks)))
-        links = _between_sets(links, grown)
+        links = _between_sets(links, hooks)
+        if grown is None:
+            grown = hooks
+        else:
+            grown = materialize(find(grown, "root", hooks).unionByName(hooks))
+            spent.append(hooks)
         release(*spent)
-    return grown
+    return materialize(links.toDF("node", "root")) if grown is None else grown
 
 
 def find(rows: DataFrame, node: str, forest: DataFrame | None, into: str = "root") -> DataFrame:
@@ -44,9 +47,10 @@ def _between_sets(links: DataFrame, forest: DataFrame | None) -> DataFrame:
     return materialize(roots.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _compress(forest: DataFrame) -> DataFrame:
+def _compress(hooks: DataFrame) -> DataFrame:
     """Point every node at its grandparent until all parents are roots."""
-    while not find(forest, "root", forest, "above").where("above != root").isEmpty():
+    forest = materialize(hooks)
+    while not forest.select(F.col("root").alias("node")).distinct().join(forest, "node").isEmpty():
         taller, forest = forest, materialize(find(forest, "root", forest))
         release(taller)
     return forest
