@@ -20,7 +20,8 @@ from shelfrank.plans.scratch import materialize, releasing_shuffles, scratch_sco
 from shelfrank.session import overriding
 
 THRESHOLD = 0.8
-PIVOT_GROWTH = 500
+FIRST_PIVOTS = 1_000
+MEMBERS_PER_TASK = 250
 SIZING_SHARE = 0.01
 WINDOW_ROWS = 100_000
 PADDING = " \t\r\f\v"
@@ -90,7 +91,7 @@ def _bucket_members(lines: DataFrame) -> DataFrame:
 
 
 def _details_of(members: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``text`` and the ``sketch`` of each ``line`` among the members."""
+    """For each ``line`` among the members a ``detail``: its ``text`` and its ``sketch``."""
 
     def pick(lines: Column) -> Column:
         return F.transform(
@@ -106,73 +107,85 @@ def _details_of(members: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFr
         .select("document.*", "index", _trimmed(F.col("text")).alias("text"))
     )
     sketches = minhash.sketch(texts, "text", PLACE).select(line, "sketch")
-    return texts.select(line, "text").join(sketches.hint("shuffle_hash"), "line")
+    details = texts.select(line, "text").join(sketches.hint("shuffle_hash"), "line")
+    return details.select("line", F.struct("text", "sketch").alias("detail"))
 
 
 def _link_similar(
     members: DataFrame, details: DataFrame, threshold: float, minhash: MinHash
 ) -> DataFrame:
-    """The forest that verifying all pairs within all buckets would give, without forming them.
+    """The forest that verifying all pairs within all buckets would give, at far less cost.
 
     Every line is first compared with the first of its bucket, which joins a family of similar lines
     however large it is. Then, pass by pass, some lines outside a bucket's largest component become
     pivots: they are compared with its lines of other components, and leave it. A bucket is done
-    when one component is left. Lines that are already connected never meet, and neither do those
-    whose sketches prove them too different.
+    when one component is left. Lines that are already connected are never verified, and neither are
+    those whose sketches prove them too different.
     """
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        detailed = pairs = materialize(pairs.toDF("a", "b").distinct())
-        for end in ("a", "b"):
-            lookup = details.select("line", F.struct("text", "sketch")).toDF(end, f"of_{end}")
-            sizes = pairs.groupBy(end).count()
-            detailed = lookup_join(detailed, lookup.hint("shuffle_hash"), [end], sizes=sizes)
-        return detailed.where(minhash.is_similar("of_a", "of_b", threshold)).select("a", "b")
-
     followers = members.where("line != first")
-    forest = union_find.union(verified(followers.select("first", "line")))
-    members, pivots_per_bucket = followers.where("count > 2").select("bucket", "line"), PIVOT_GROWTH
-    while not (unsettled := _unsettled_buckets(members, forest)).isEmpty():
+    pairs = materialize(followers.selectExpr("first AS a", "line AS b").distinct())
+    forest = union_find.union(_similar_among(pairs, details, threshold, minhash))
+    members, pivots_per_bucket = followers.where("count > 2").select("bucket", "line"), FIRST_PIVOTS
+    while not (unsettled := materialize(_unsettled_buckets(members, forest, details))).isEmpty():
         strays = unsettled.where("root != main_root")
         pivots = materialize(top_k(strays, ["bucket"], ["line"], pivots_per_bucket))
-        links = materialize(verified(_pairs_with(pivots, unsettled, details, threshold)))
+        links = materialize(_similar_to_pivots(unsettled, pivots, threshold, minhash))
         forest = union_find.union(links, forest)
         crowded = pivots.where(F.col("position") == pivots_per_bucket).select("bucket")
         if crowded.isEmpty():
             break
         members = lookup_join(unsettled.select("bucket", "line"), crowded, ["bucket"])
         members = materialize(members.join(pivots, ["bucket", "line"], "left_anti"))
-        pivots_per_bucket *= PIVOT_GROWTH
+        pivots_per_bucket *= 2
     return forest
 
 
-def _unsettled_buckets(members: DataFrame, forest: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with their own and the largest one's root."""
+def _similar_among(
+    pairs: DataFrame, details: DataFrame, threshold: float, minhash: MinHash
+) -> DataFrame:
+    detailed, test = pairs, ("of_a", "of_b", threshold)
+    for end in ("a", "b"):
+        lookup = details.toDF(end, f"of_{end}").hint("shuffle_hash")
+        detailed = lookup_join(detailed, lookup, [end], sizes=pairs.groupBy(end).count())
+    return detailed.where(may_be_similar(*test) & minhash.is_similar(*test)).select("a", "b")
+
+
+def _unsettled_buckets(members: DataFrame, forest: DataFrame, details: DataFrame) -> DataFrame:
+    """The members of buckets that have several components.
+
+    Each has its ``root``, the ``main_root`` of its bucket, its ``detail`` and all its ``buckets``.
+    """
     rooted = materialize(union_find.find(members, "line", forest))
     buckets = (
         rooted.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("main_root"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("count"))
+        .where("main.count < count")
+    )
+    buckets = materialize(buckets.selectExpr("bucket", "main.root AS main_root", "count"))
+    return (
+        lookup_join(rooted, buckets.drop("count"), ["bucket"], sizes=buckets)
+        .join(details, "line")
+        .withColumn("buckets", F.collect_list("bucket").over(Window.partitionBy("line")))
     )
-    return materialize(lookup_join(rooted, buckets.drop("n"), ["bucket"]))
 
 
-def _pairs_with(
-    pivots: DataFrame, members: DataFrame, details: DataFrame, threshold: float
+def _similar_to_pivots(
+    members: DataFrame, pivots: DataFrame, threshold: float, minhash: MinHash
 ) -> DataFrame:
-    sketches = details.select("line", "sketch").hint("shuffle_hash")
-    pivots = pivots.join(sketches, "line").selectExpr(
-        "bucket", "line AS pivot", "root AS pivot_root", "sketch AS pivot_sketch"
-    )
-    sizes = members.groupBy("bucket").count()
-    return (
-        lookup_join(members.join(sketches, "line"), pivots, ["bucket"], sizes=sizes)
-        .where("root != pivot_root")
-        .where(may_be_similar("sketch", "pivot_sketch", threshold))
-        .select(F.least("line", "pivot"), F.greatest("line", "pivot"))
+    """Only links leave this join. Lines that share several buckets are verified in the lowest."""
+    sides = (
+        side.select("bucket", "line", "root", "detail", "buckets").toDF(
+            "bucket", end, f"root_{end}", f"of_{end}", f"buckets_{end}"
+        )
+        for side, end in ((members, "a"), (pivots, "b"))
     )
+    is_lowest = F.array_min(F.array_intersect("buckets_a", "buckets_b")) == F.col("bucket")
+    are_apart, test = F.col("root_a") != F.col("root_b"), ("of_a", "of_b", threshold)
+    is_link = are_apart & may_be_similar(*test) & is_lowest & minhash.is_similar(*test)
+    met = lookup_join(*sides, ["bucket"], rows_per_task=MEMBERS_PER_TASK)
+    return met.where(is_link).select("a", "b")
 
 
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ A shingle is known by its 64-bit hash.
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm.rows import let
 
 UNIT_BYTES = 2
-SKETCH_WORDS = 32
+SKETCH_WORDS = [f"word{number}" for number in range(32)]
 ROUNDING = 1e-6
 
 # Signing is faster if all bins are tested in one generated method, not in one call each.
@@ -60,18 +60,24 @@ class MinHash:
         return signatures.select(*keys, *carried, buckets.alias("buckets"))
 
     def sketch(self, texts: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
-        """Per value of ``keys``, a ``sketch``: the size of its set, and a bit for each member."""
-        members = F.array_distinct(self.shingles(F.col(text)))
+        """Per value of ``keys``, a ``sketch`` in which each distinct shingle sets a bit.
+
+        It also has the number of those ``shingles``, and how many are ``hidden`` behind others.
+        """
+        members = F.array_distinct(self.shingles(F.col(text))).alias("_members")
         words = (
-            f"coalesce(bit_or(shiftleft(1L, _bit)) FILTER (WHERE _word = {n}), 0) AS word{n}"
-            for n in range(SKETCH_WORDS)
+            F.expr(f"coalesce(bit_or(_bit) FILTER (WHERE _word = {n}), 0)").alias(word)
+            for n, word in enumerate(SKETCH_WORDS)
         )
+        hidden = (F.col("shingles") - _set_bits(SKETCH_WORDS)).alias("hidden")
         return (
-            texts.select(*keys, F.explode(members).alias("_hash"))
-            .withColumn("_bit", F.shiftrightunsigned("_hash", 58).cast("int"))
-            .withColumn("_word", F.col("_hash").bitwiseAND(SKETCH_WORDS - 1))
+            texts.select(*keys, members)
+            .select(*keys, F.explode_outer("_members").alias("_hash"))
+            .withColumn("_bit", F.expr("shiftleft(1L, int(_hash >>> 58))"))
+            .withColumn("_word", F.col("_hash").bitwiseAND(len(SKETCH_WORDS) - 1))
             .groupBy(*keys)
-            .agg(F.expr(f"struct(count(*) AS shingles, {', '.join(words)}) AS sketch"))
+            .agg(F.count("*").alias("shingles"), *words)
+            .select(*keys, F.struct("shingles", hidden, *SKETCH_WORDS).alias("sketch"))
         )
 
     def shingles(self, text: Column) -> Column:
@@ -85,9 +91,7 @@ class MinHash:
     def is_similar(self, a: str, b: str, threshold: float) -> Column:
         """Whether two structs of ``text`` and ``sketch`` have an exact Jaccard of ``threshold``."""
         shared = F.size(F.array_intersect(*(self.shingles(F.col(f"{x}.text")) for x in (a, b))))
-        members = F.col(f"{a}.sketch.shingles") + F.col(f"{b}.sketch.shingles")
-        is_enough = shared >= members * (threshold / (1 + threshold)) - ROUNDING
-        return may_be_similar(f"{a}.sketch", f"{b}.sketch", threshold) & is_enough
+        return shared >= _least_shared(a, b, threshold)
 
     def _starts(self, units: Column) -> Column:
         last = F.greatest(F.length(units) - UNIT_BYTES * self.shingle_chars + 1, F.lit(1))
@@ -109,16 +113,23 @@ class MinHash:
         return F.array(*(F.expr(f"coalesce({chain})") for chain in chains))
 
 
-def may_be_similar(sketch: str, other: str, threshold: float) -> Column:
-    """A cheap test on two columns of sketches that every pair at or above ``threshold`` passes.
+def may_be_similar(a: str, b: str, threshold: float) -> Column:
+    """A cheap test that every pair passes for which :meth:`MinHash.is_similar` holds.
 
-    Each differing bit proves a shingle that only one text has. Sets of similarity ``t`` have at
-    most ``(1 - t) / (1 + t)`` of all their members outside the other set.
+    A shared shingle either sets a bit that both sketches have, or is hidden in both.
     """
-    words = (f"{sketch}.word{n} ^ {other}.word{n}" for n in range(SKETCH_WORDS))
-    differing = F.expr(" + ".join(f"double(bit_count({word}))" for word in words))
-    members = F.col(sketch)["shingles"] + F.col(other)["shingles"]
-    return differing <= members * ((1 - threshold) / (1 + threshold)) + ROUNDING
+    shared = _set_bits(f"{a}.sketch.{word} & {b}.sketch.{word}" for word in SKETCH_WORDS)
+    hidden = F.least(f"{a}.sketch.hidden", f"{b}.sketch.hidden")
+    return shared + hidden >= _least_shared(a, b, threshold)
+
+
+def _least_shared(a: str, b: str, threshold: float) -> Column:
+    members = F.col(f"{a}.sketch.shingles") + F.col(f"{b}.sketch.shingles")
+    return members * (threshold / (1 + threshold)) - ROUNDING
+
+
+def _set_bits(words: Iterable[str]) -> Column:
+    return F.expr(" + ".join(f"double(bit_count({word}))" for word in words))
 
 
 def _units(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import line_dedup
 from shelfrank.llm.line_dedup import PADDING, remove_repeated_lines
-from shelfrank.llm.minhash import MinHash
+from shelfrank.llm.minhash import MinHash, may_be_similar
 from tests import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, runs_python, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
@@ -43,7 +43,8 @@ def edited(dice, line, edits):
 
 
 def test_families_chains_and_near_misses_equal_brute_force(spark, large_plans, monkeypatch):
-    for name, value in {"PIVOT_GROWTH": 4, "SIZING_SHARE": 0.5, "WINDOW_ROWS": 8}.items():
+    limits = {"FIRST_PIVOTS": 8, "MEMBERS_PER_TASK": 4, "SIZING_SHARE": 0.5, "WINDOW_ROWS": 8}
+    for name, value in limits.items():
         monkeypatch.setattr(line_dedup, name, value)
     dice = random.Random(0)
     lines = [prose(dice, 50) for _ in range(8)]
@@ -93,3 +94,4 @@ def test_pairs_near_the_threshold_nearly_all_share_a_band_and_are_judged_exactly
         detail = F.struct(F.col(side).alias("text"), "sketch")
         table = sketched.withColumn(side, detail).drop("sketch")
     assert table.where(minhash.is_similar("a", "b", 0.8) != F.col("is_similar")).isEmpty()
+    assert table.where(F.col("is_similar") & ~may_be_similar("a", "b", 0.8)).isEmpty()
