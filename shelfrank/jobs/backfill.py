@@ -104,16 +104,19 @@ def _checked_rankings(
             groups = rows.groupBy(*DAILY_PRODUCT_KEY, REJECT)
             return groups.agg(F.count("*").alias(COPIES), *figures)
 
-        parts = with_both_ids(screened_days(tables, log, span, output, strict, count))
+        parts = screened_days(tables, log, span, output, strict, count)
+        rows = with_both_ids(stack(parts))
         if len(days) < len(span):
-            parts = parts.where(is_among(F.col("date"), days))
-        return keep_active(parts.groupBy(*DAILY_PRODUCT_KEY).agg(*totals), tables.advertisers)
+            rows = rows.where(is_among(F.col("date"), days))
+        if len(parts) > 1:
+            rows = rows.groupBy(*DAILY_PRODUCT_KEY).agg(*totals)
+        return keep_active(rows, tables.advertisers)
 
     ad_figures = [*type_counts(), F.min("seq").alias("first_seen")]
     ad_totals = [*sums("impressions", "clicks"), F.min("first_seen").alias("first_seen")]
     views, ads = run_together(
         tables.spark,
-        lambda: counts(VIEWS_LOG, [], [F.sum(COPIES).alias("views")]),
+        lambda: counts(VIEWS_LOG, [F.count("*").alias("views")], sums("views")),
         lambda: counts(ADS_LOG, ad_figures, ad_totals),
     )
     return {VIEWS_MODEL: rank_by_views(views, depth), CTR_MODEL: rank_by_ctr(ads, depth)}
