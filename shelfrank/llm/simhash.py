@@ -86,8 +86,8 @@ def links_within_radius(
     numbers differ by more than ``radius`` hold no close pair and never meet. All others of a group
     are compared in full, and each such pair of tiles gives only a spanning forest of its links.
     """
-    if not 0 <= radius < BITS:
-        raise ValueError(f"the radius must be from 0 to {BITS - 1}, not {radius}")
+    if not 0 <= radius <= BITS // 2:
+        raise ValueError(f"the radius must be from 0 to {BITS // 2}, not {radius}")
     tiles = _tiles(prints, _group_masks(prints.count(), radius, group_size), tile_size)
     reach = F.explode(F.sequence("ones", F.col("ones") + radius))
     others = tiles.toDF("mask", "key", "other_ones", "other_slice", "other_members")
@@ -109,13 +109,14 @@ def _group_masks(count: int, radius: int, group_size: int) -> list[int]:
 
     Of ``radius + n`` disjoint blocks of bits, at least ``n`` hold no differing bit. Comparing only
     within groups that agree on ``n`` blocks thus loses nothing, and keeps the work per fingerprint
-    nearly constant. The cheapest layout with groups of at least ``group_size`` is taken.
+    nearly constant. The cheapest layout is taken whose groups still hold ``group_size``
+    fingerprints, or half of all.
     """
-    layouts = [(count, 0, 0)] + [
+    layouts = [
         (comb(radius + agreeing, agreeing) * (count >> agreeing * width), agreeing, width)
         for agreeing in range(1, MOST_AGREEING_BLOCKS + 1)
         for width in range(1, (BITS - 1) // (radius + agreeing) + 1)
-        if count >> agreeing * width >= group_size
+        if count >> agreeing * width >= min(group_size, count // 2)
     ]
     _, agreeing, width = min(layouts)
     blocks = [((1 << width) - 1) << index * width for index in range(radius + agreeing)]
