@@ -1,5 +1,6 @@
 """Screening, storing, repairing and erasing logs whose files keep arriving."""
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -102,6 +103,37 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_row_in_any_file(spark, tabl
     assert sum(row["deleted"] for row in about_b) == 6
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, tmp_path, output, large_plans):
+    dice = random.Random(0)
+    views = [("AB"[n % 2], dice.randbytes(50).hex(), "2024-05-01", at(1)) for n in range(10_000)]
+    store_by_day(Tables(spark, write_tables(tmp_path, product_views=views)), output)
+    before = shuffled_bytes(spark)
+    account = erasure.erase_advertisers(frame(spark, "advertiser_id string", [("B",)]), output)
+    assert_same_rows(account, [(VIEWS_LOG, may(1), 5_000, 5_000, 1)])
+    assert 0 < shuffled_bytes(spark) - before < 50_000
+
+
+@pytest.mark.parametrize("most_broadcast_bytes", [0, 1 << 20])
+def test_few_and_many_ids_are_erased_alike(
+    spark, tables, output, large_plans, monkeypatch, most_broadcast_bytes
+):
+    monkeypatch.setattr(erasure, "MOST_BROADCAST_BYTES", most_broadcast_bytes)
+    for number, advertiser in enumerate(["A", "B", "b", None]):
+        deliver(tables, number, "2024-05-01", "2024-05-01", advertiser=advertiser)
+    deliver(tables, "late", "2024-05-02", advertiser="B")
+    store_by_day(tables, output)
+    account = erasure.erase_advertisers(frame(spark, "advertiser_id string", [("B",)]), output)
+    assert_same_rows(account, [(VIEWS_LOG, may(1), 2, 6, 2), (VIEWS_LOG, may(2), 1, 0, 0)])
+    kept = [(advertiser, "p", at(2), may(1), 0) for advertiser in ("A", "b", None)]
+    assert_same_rows(Tables(spark, output).as_stored(VIEWS_LOG), kept * 2)
+
+
 def test_nobody_leaves_through_an_empty_list(spark, tables):
     new_list = frame(spark, "advertiser_id string", [(None,)])
     assert erasure.departed_advertisers(tables.advertisers, new_list).isEmpty()
