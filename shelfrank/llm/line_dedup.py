@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm import union_find
-from shelfrank.llm.minhash import SIGNING_SETTINGS, MinHash, may_be_similar
+from shelfrank.llm.minhash import SIGNING_SETTINGS, SKETCH_FIELDS, MinHash, may_be_similar
 from shelfrank.llm.rows import drawn, let, pack, unpack
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ranking import top_k
@@ -174,18 +174,29 @@ def _unsettled_buckets(members: DataFrame, forest: DataFrame, details: DataFrame
 def _similar_to_pivots(
     members: DataFrame, pivots: DataFrame, threshold: float, minhash: MinHash
 ) -> DataFrame:
-    """Only links leave this join. Lines that share several buckets are verified in the lowest."""
-    sides = (
-        side.select("bucket", "line", "root", "detail", "buckets").toDF(
-            "bucket", end, f"root_{end}", f"of_{end}", f"buckets_{end}"
-        )
-        for side, end in ((members, "a"), (pivots, "b"))
-    )
+    """Only links leave this join. Lines that share several buckets are verified in the lowest.
+
+    The sketches cross it as plain columns that cannot be null. Read from nested structs for each
+    pair, they would make the join's generated method too long for the JVM to compile.
+    """
+
+    def side(lines: DataFrame, end: str) -> DataFrame:
+        numbers = (F.coalesce(f"detail.sketch.{name}", F.lit(0)) for name in SKETCH_FIELDS)
+        flat = lines.select("bucket", "line", "root", "buckets", "detail.text", *numbers)
+        names = ("root", "buckets", "text", *SKETCH_FIELDS)
+        return flat.toDF("bucket", end, *(f"{name}_{end}" for name in names))
+
+    def detail(end: str) -> Column:
+        sketch = F.struct(*(F.col(f"{name}_{end}").alias(name) for name in SKETCH_FIELDS))
+        return F.struct(F.col(f"text_{end}").alias("text"), sketch.alias("sketch"))
+
     is_lowest = F.array_min(F.array_intersect("buckets_a", "buckets_b")) == F.col("bucket")
     are_apart, test = F.col("root_a") != F.col("root_b"), ("of_a", "of_b", threshold)
-    is_link = are_apart & may_be_similar(*test) & is_lowest & minhash.is_similar(*test)
+    is_link = may_be_similar(*test) & are_apart & is_lowest & minhash.is_similar(*test)
+    sides = side(members, "a"), side(pivots, "b")
     met = lookup_join(*sides, ["bucket"], rows_per_task=MEMBERS_PER_TASK)
-    return met.where(is_link).select("a", "b")
+    detailed = met.withColumns({f"of_{end}": detail(end) for end in ("a", "b")})
+    return detailed.where(is_link).select("a", "b")
 
 
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:

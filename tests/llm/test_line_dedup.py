@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -6,9 +7,12 @@ from pyspark.sql import functions as F
 from shelfrank.llm import line_dedup
 from shelfrank.llm.line_dedup import PADDING, remove_repeated_lines
 from shelfrank.llm.minhash import MinHash, may_be_similar
+from shelfrank.plans.scratch import materialize
 from tests import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, runs_python, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, settings
+
+LONGEST_COMPILED_METHOD = 8_000
 
 
 def shingles(line):
@@ -75,6 +79,24 @@ def test_a_document_of_very_many_lines(spark):
     assert rows_of(result) == [(1, "\n".join(map(str, range(30_000))), 30_000, 30_000)]
 
 
+def test_the_join_with_pivots_is_short_enough_for_the_jvm_to_compile(spark, large_plans, capsys):
+    minhash, dice = MinHash(), random.Random(2)
+    line = prose(dice, 50)
+    rows = enumerate([line, edited(dice, line, 1), prose(dice, 50)])
+    texts = frame(spark, "line int, text string", rows)
+    members = materialize(
+        texts.join(minhash.sketch(texts, "text", ["line"]), "line").selectExpr(
+            "7L bucket", "array(7L) buckets", "line", "line root", "struct(text, sketch) detail"
+        )
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        links = line_dedup._similar_to_pivots(members, members.where("line = 0"), 0.8, minhash)
+        links.explain("codegen")
+        assert rows_of(links) == [(1, 0)]
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
 def test_pairs_near_the_threshold_nearly_all_share_a_band_and_are_judged_exactly(spark):
     dice, minhash, pairs = random.Random(1), MinHash(), []
     while len(pairs) < 2_000:
